@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from rosterbridge.errors import JobError
 
 Result = TypeVar("Result")
 
+# What a failed action raises.
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+
 # Far more terms than any calendar has. Reaching it means that the term column is corrupt.
 MAX_TERMS = 10_000
 

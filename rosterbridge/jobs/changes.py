@@ -5,11 +5,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from rosterbridge.actions import concurrently
+from rosterbridge.actions import SPARK_FAILURES, concurrently
 from rosterbridge.campus import Campus
 from rosterbridge.plans import course_dates, rosters, section_dates
 from rosterbridge.sinks.json_files import publish_json
@@ -55,7 +53,7 @@ def write_end_date_changes(
 
     try:
         return publish(campus.for_terms([term]).course_snapshot)
-    except (PySparkException, Py4JJavaError) as error:
+    except SPARK_FAILURES as error:
         if not any(condition in str(error) for condition in _UNREADABLE_INPUT):
             raise
         log.error("The course snapshot of term %s cannot be read, so nothing is changed", term)
@@ -105,6 +103,13 @@ def write_section_date_changes(
     return SheetReport(*published)
 
 
+def write_remaining_section_dates(campus: Campus, workspace: Workspace) -> DataFrame:
+    """Publish the section date changes that have failed or were never sent, and return them."""
+    states = section_dates.with_update_states(campus.sheet_records, campus["landed_files"])
+    remaining = section_dates.still_to_send(states)
+    return publish_json(remaining, workspace.change_set("remaining_section_dates"))
+
+
 def apply_section_dates(campus: Campus, workspace: Workspace) -> AppliedSheets:
     """Apply all date sheets to the stored copy of the section listing."""
     store = workspace.lms_copy("lms_sections")

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.actions import collect_per_term
+from rosterbridge.actions import SPARK_FAILURES, collect_per_term
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
 from rosterbridge.jobs import statistics, tracking
@@ -88,6 +86,6 @@ def _backfill(imported: Campus, workspace: Workspace, live: bool | None) -> Data
             return None
         report = tracking.run_backfill(imported.for_terms(known), workspace, live)
         return materialize(report.counts.select("term", "sections", "enrollments"))
-    except (JobError, PySparkException, Py4JJavaError):
+    except (JobError, *SPARK_FAILURES):
         log.exception("The import succeeded but the backfill failed; run the backfill on its own")
         return None

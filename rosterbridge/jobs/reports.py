@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterbridge.campus import Campus
 from rosterbridge.functions.dates import calendar_term
+from rosterbridge.operators.ranking import first_rows
 from rosterbridge.plans import briefing, documents, rosters
 from rosterbridge.sinks.json_files import publish_json, publish_json_by_term, read_json
 from rosterbridge.sinks.location import Location
@@ -29,6 +30,13 @@ def write_briefings(campus: Campus, workspace: Workspace, target_date: date) ->
     return _publish_pages(pages, workspace.reports("unpublished_briefing"))
 
 
+def summary_items(briefing_pages: DataFrame) -> DataFrame:
+    """The critical items that lead each term's briefing."""
+    items = briefing_pages.select("term_code", F.inline("critical_items"))
+    leading = first_rows(items, ["term_code"], ["course_id"], briefing.SUMMARY_ITEMS, "item_no")
+    return leading.orderBy("term_code", "item_no")
+
+
 def write_detailed_reports(campus: Campus, workspace: Workspace, target_date: date) -> DataFrame:
     """Publish the detailed report of each term that has unpublished courses; return the pages."""
     campus.require_known_terms()

@@ -132,6 +132,27 @@ def user_names(lms_users: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def outdated_accounts(lms_users: DataFrame, identities: DataFrame) -> DataFrame:
+    """The LMS accounts under a campus id that nobody holds any more.
+
+    If exactly one person once held it, they are named with their current id. The next import
+    gives them a second account unless the id of this one is corrected first.
+    """
+    accounts = lms_users.where(has_text("sis_user_id")).select(
+        F.col("id").alias("lms_user_id"), "sis_user_id"
+    )
+    holders = identities.groupBy(F.col("campus_id").alias("sis_user_id")).agg(
+        F.max(is_current()).alias("in_use"),
+        F.when(F.min("pidm") == F.max("pidm"), F.min("pidm")).alias("pidm"),
+    )
+    outdated = lookup(accounts.distinct(), holders, ["sis_user_id"], "left").where(
+        ~or_else("in_use", False)
+    )
+    return lookup(outdated, campus_ids(identities), ["pidm"], "left").select(
+        *accounts.columns, "pidm", F.col("campus_id").alias("current_id")
+    )
+
+
 def stale_tracking_rows(
     tracking_rows: DataFrame, sections: DataFrame, resolved: DataFrame
 ) -> DataFrame:

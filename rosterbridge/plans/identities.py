@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.people import is_placeholder
-from rosterbridge.functions.text import has_text
+from rosterbridge.functions.text import has_text, strip
 
 
 def is_current() -> Column:
@@ -23,6 +23,12 @@ def has_usable_name() -> Column:
     return has_both_names() & ~is_placeholder("first_name") & ~is_placeholder("last_name")
 
 
+def held_ids(identities: DataFrame) -> DataFrame:
+    """``(pidm, campus_id)`` for every row whose id is not blank, with the id stripped."""
+    held = identities.select("pidm", strip("campus_id").alias("campus_id"))
+    return held.where(has_text("campus_id"))
+
+
 def person_numbers(identities: DataFrame) -> DataFrame:
     """``(sis_user_id, pidm)``: who holds each current campus id; the lowest of several."""
     return (

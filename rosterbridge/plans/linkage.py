@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import has_text, or_else, strip
+from rosterbridge.functions.text import or_else
 from rosterbridge.operators.components import connected_components, link_to_lowest
 from rosterbridge.operators.joins import lookup
-
-
-def held_ids(identities: DataFrame) -> DataFrame:
-    """``(pidm, campus_id)`` for every current or former id that is not blank, stripped."""
-    held = identities.select("pidm", strip("campus_id").alias("campus_id"))
-    return held.where(has_text("campus_id"))
+from rosterbridge.plans.identities import held_ids
 
 
 def identity_clusters(identities: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterbridge.operators.joins import flag_present, lookup
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans.drift import with_import_keys
 from rosterbridge.plans.extracts import ENROLLMENT_KEY
-from rosterbridge.plans.identities import has_both_names, has_usable_name, is_current
+from rosterbridge.plans.identities import has_both_names, has_usable_name, held_ids, is_current
 
 
 def registration_rejects(
@@ -78,6 +78,21 @@ def login_collisions(new_users: DataFrame, lms_users: DataFrame) -> DataFrame:
     return lookup(wanted, clashes, ["login_id"])
 
 
+def shared_campus_ids(identities: DataFrame) -> DataFrame:
+    """The people who currently hold the same campus id as someone else, once it is stripped.
+
+    The LMS has one account per id. It goes to the lowest person number among those who register,
+    and the enrollments of all the others end up on it.
+    """
+    held = held_ids(identities.where(is_current())).distinct()
+    shared = (
+        held.groupBy("campus_id")
+        .agg(F.count("*").alias("holders"), F.min("pidm").alias("lowest_pidm"))
+        .where(F.col("holders") > 1)
+    )
+    return lookup(held, shared, ["campus_id"])
+
+
 def sections_without_teacher(courses_extract: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The offered sections that the import gives no teacher, with their active students."""
     key = ["term_code", "section_id"]

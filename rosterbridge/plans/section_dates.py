@@ -118,6 +118,19 @@ def update_summary(states: DataFrame) -> DataFrame:
     )
 
 
+def still_to_send(states: DataFrame) -> DataFrame:
+    """Each section's last change, if it has failed or is pending.
+
+    Earlier changes are left out, since sending one again would undo the last.
+    """
+    error = F.when(F.col("update_state") == "failed", landed.error_text())
+    requested = states.where(_is_change()).select(
+        *CHANGE_COLUMNS, "landed_at", "update_state", error.alias("error_text")
+    )
+    last = keep_last(requested, ["section_id"], CHANGE_ORDER)
+    return last.where(F.col("update_state") != "succeeded").drop("landed_at")
+
+
 def _section_id_text() -> Column:
     return F.col("id").cast("string").alias("section_id")
 

@@ -13,22 +13,47 @@ from pyspark.sql import functions as F
 from rosterbridge.functions.dates import MICROS_PER_DAY
 from rosterbridge.functions.text import or_else
 from rosterbridge.operators.ranking import first_rows
-from rosterbridge.plans.landed import USERS_PAGE, of_kind, reply_json
+from rosterbridge.plans.landed import USERS_PAGE, is_ok, of_kind, reply_json
 from rosterbridge.sources.schemas import USER_FIELDS
 
 MAX_AGE_DAYS = 7.0
 COMPARED_FIELDS = ("name", "sis_user_id", "login_id")
 
 
-def fetches(landed_files: DataFrame) -> DataFrame:
-    """Each fetch with its pages, those that are not JSON arrays of objects, and its time."""
+def _is_bad_page() -> Column:
+    """Whether a page is anything but a successful reply holding a JSON array of objects."""
     good = F.forall(reply_json("array<struct<>>"), lambda entry: entry.isNotNull())
+    return ~or_else(good, False)
+
+
+def bad_pages(landed_files: DataFrame) -> DataFrame:
+    """The pages that spoil their fetch, and so would have to be requested again."""
+    reason = (
+        F.when(F.isnull("http_status"), "no_reply")
+        .when(~is_ok(), "error_status")
+        .otherwise("damaged_body")
+    )
+    return (
+        of_kind(landed_files, USERS_PAGE)
+        .where(_is_bad_page())
+        .select(
+            F.col("subject").alias("fetch_name"),
+            "file_id",
+            "landed_at",
+            "http_status",
+            reason.alias("reason"),
+        )
+    )
+
+
+def fetches(landed_files: DataFrame) -> DataFrame:
+    """Each fetch with its number of pages and of bad ones, and the time that it ended."""
     return (
         of_kind(landed_files, USERS_PAGE)
         .groupBy(F.col("subject").alias("fetch_name"))
         .agg(
             F.count("*").alias("pages"),
-            F.count_if(~or_else(good, False)).alias("bad_pages"),
+            F.count_if(_is_bad_page()).alias("bad_pages"),
             F.max("landed_at").alias("saved_at"),
         )
     )

@@ -34,6 +34,11 @@ def login_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return preflight.login_collisions(campus.users_import, campus.user_snapshot)
 
 
+def shared_campus_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who would share one LMS account, because they hold the same campus id."""
+    return preflight.shared_campus_ids(Campus.open(spark, data_dir)["identities"])
+
+
 def sections_without_teacher(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The offered sections that would have no teacher to publish them."""
     campus = Campus.open(spark, data_dir, terms)
@@ -72,6 +77,12 @@ def user_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.user_names(campus.user_snapshot, campus["identities"])
 
 
+def outdated_lms_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The LMS accounts whose campus id is no longer in use, with the id that replaced it."""
+    campus = Campus.open(spark, data_dir)
+    return drift.outdated_accounts(campus.user_snapshot, campus["identities"])
+
+
 def stale_tracking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking rows that no longer match the LMS."""
     campus = Campus.open(spark, data_dir)

@@ -92,6 +92,20 @@ def section_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return section_dates.update_summary(states)
 
 
+def section_update_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each section's last requested dates where the LMS has not confirmed them yet."""
+    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    return changes.write_remaining_section_dates(campus, workspace)
+
+
+def unmatched_section_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date changes whose id is that of no LMS section, so that they are bound to fail."""
+    campus = Campus.open(spark, data_dir)
+    return section_dates.unmatched_changes(campus["lms_sections"], campus.section_changes)
+
+
 def apply_section_dates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.campus import Campus, Terms
+from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import extracts, imports
 from rosterbridge.settings import Settings
 
@@ -28,6 +29,19 @@ def enrollments_extract(spark: SparkSession, data_dir: str, terms: Terms = None)
     return Campus.open(spark, data_dir, terms).enrollments_extract
 
 
+def input_checks(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+    """The size of each term's three extracts. A term without students cannot be provisioned."""
+    campus = Campus.open(spark, data_dir, terms)
+    sizes = with_counts(
+        campus.registrar_terms,
+        "term_code",
+        student_rows=campus.students_extract,
+        course_rows=campus.courses_extract.withColumnRenamed("term_id", "term_code"),
+        enrollment_rows=campus.enrollments_extract,
+    )
+    return sizes.withColumn("can_provision", sizes["student_rows"] > 0)
+
+
 def catalog_as_of(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The catalogue title in force for every section in its own term."""
     campus = Campus.open(spark, data_dir, terms)

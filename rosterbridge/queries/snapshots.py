@@ -61,6 +61,11 @@ def snapshot_freshness(
     return user_fetches.freshness(fetches, now, max_age_days)
 
 
+def bad_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that keep a fetch of LMS users from being complete, and what is wrong with each."""
+    return user_fetches.bad_pages(Campus.open(spark, data_dir)["landed_files"])
+
+
 def users_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The LMS users added, removed or changed between the last two complete fetches."""
     return user_fetches.changes_between_fetches(Campus.open(spark, data_dir)["landed_files"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from typing import Any
 
 from rosterbridge.errors import JobError
 
@@ -40,6 +41,13 @@ FORMAT_SEQUENCES: CodeMap = {
 DEFAULT_FORMAT = "on_campus"
 
 
+def parse_toml(text: str) -> dict[str, Any]:
+    try:
+        return tomllib.loads(text)
+    except tomllib.TOMLDecodeError as error:
+        raise JobError(f"The configuration is not valid TOML: {error}") from error
+
+
 @dataclass(frozen=True)
 class Settings:
     """An institution's conventions and safety limits.
@@ -60,10 +68,19 @@ class Settings:
     max_shrink_pct: float = 20.0
     backfill_live: bool = False
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.backfill_live, bool):
+            raise JobError("backfill_live must be true or false, without quotes")
+        if not isinstance(self.max_shrink_pct, int | float) or not 0 <= self.max_shrink_pct <= 100:
+            raise JobError("max_shrink_pct must be a number from 0 to 100")
+        for name, codes in [*self.account_subjects.items(), *self.format_sequences.items()]:
+            if isinstance(codes, str):
+                raise JobError(f"The codes of {name} must be a list")
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Settings from TOML text; a misspelt key is an error rather than a silent default."""
-        values = tomllib.loads(text)
+        values = parse_toml(text)
         unknown = sorted(set(values) - {known.name for known in fields(cls)})
         if unknown:
             raise JobError(f"Unknown settings: {', '.join(unknown)}")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rosterbridge.errors import JobError
 from rosterbridge.operators.reshape import quoted
+from rosterbridge.settings import parse_toml
 from rosterbridge.sources.schemas import REGISTRAR_TABLES
 
 FETCH_SIZE = 10_000
@@ -54,3 +55,24 @@ class DatabaseTable:
                 for stored, own in zip(wanted, schema)
             ]
         )
+
+
+def database_tables(config: str) -> dict[str, DatabaseTable]:
+    """The tables of a TOML text: shared ``[options]``, and a ``[tables.<name>]`` for each."""
+    described = parse_toml(config)
+    unknown = sorted(set(described.get("tables", {})) - set(REGISTRAR_TABLES))
+    if unknown:
+        raise JobError(f"The registrar has no tables called {', '.join(unknown)}")
+    return {
+        name: DatabaseTable(
+            {**described.get("options", {}), **table.get("options", {})},
+            table.get("prefix", ""),
+            table.get("columns", {}),
+        )
+        for name, table in described.get("tables", {}).items()
+    }
+
+
+def read_registrar(spark: SparkSession, config: str) -> dict[str, DataFrame]:
+    """The registrar tables that a TOML text describes, ready for ``Campus.with_tables``."""
+    return {name: table.read(spark, name) for name, table in database_tables(config).items()}

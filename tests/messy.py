@@ -113,7 +113,7 @@ def _lms(rng: random.Random, class_sections: list[dict]) -> dict[str, list[dict]
             workflow_state=["unpublished", "unpublished", "available", None],
             end_at=["2026-08-07T17:00:00Z", "", None],
             restrict_enrollments_to_course_dates=[True, False, None],
-            syllabus_body=["<p> \\\x00</p>", "", None],
+            syllabus_body=["<p>\u2028\\\x00</p>", "", None],
             sections=[entries, entries, entries + [None], [], None],
         )
         sections += _draw(
@@ -195,7 +195,7 @@ def _sheet(rng: random.Random) -> str | None:
     ]
     lines = [",".join(rng.choices(cells, k=rng.randint(0, 6))) for _ in range(rng.choice([0, 9]))]
     text = rng.choice(["\n", "\r\n"]).join([",".join(header), *lines])
-    return rng.choice(["", "﻿", "\n"]) + text + rng.choice(["", "\n", '\n506,"open\n507,x'])
+    return rng.choice(["", "\ufeff", "\n"]) + text + rng.choice(["", "\n", '\n506,"open\n507,x'])
 
 
 def _landed_files(rng: random.Random) -> list[dict]:
