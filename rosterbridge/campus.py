@@ -42,7 +42,7 @@ _ENROLLMENT_SOURCES = (
 
 @dataclass(frozen=True)
 class Campus:
-    """One institution's data. Every property is a lazy plan; none of them reads a row.
+    """One institution's data. The datasets are lazy plans; only the list of terms is read early.
 
     Attributes:
         tables: the source tables.
@@ -91,13 +91,9 @@ class Campus:
     def in_terms(self, rows: DataFrame, term: str = "term_code") -> DataFrame:
         return rows if self.terms is None else rows.where(F.col(term).isin(list(self.terms)))
 
-    def known_terms(self) -> list[str]:
-        """The codes of this campus's terms that the LMS has. This runs a small job."""
-        return sorted(row.term_code for row in collect_per_term(self.term_ids))
-
     def require_known_terms(self) -> None:
         """Fail if a term was asked for by name and the LMS does not have it."""
-        unknown = sorted(set(self.terms) - set(self.known_terms())) if self.terms else []
+        unknown = sorted(set(self.terms) - set(self.known_terms)) if self.terms else []
         if unknown:
             raise UnknownTermError(f"The LMS has no active term with code {', '.join(unknown)}")
 
@@ -111,6 +107,11 @@ class Campus:
     def term_ids(self) -> DataFrame:
         return self.in_terms(terms.term_ids(self.active_terms))
 
+    @cached_property
+    def known_terms(self) -> dict[str, int]:
+        """The LMS's id for each of this campus's terms that it has. This runs a small job."""
+        return dict(sorted(collect_per_term(self.term_ids)))
+
     @cached_property
     def registrar_terms(self) -> DataFrame:
         return terms.registrar_terms(self["registrations"], self["class_sections"])
@@ -122,7 +123,7 @@ class Campus:
     @cached_property
     def term_courses(self) -> DataFrame:
         """The courses as listed now, which just after an import is more than the snapshot has."""
-        return terms.term_courses(self["lms_courses"], self.term_ids)
+        return terms.term_courses(self["lms_courses"], self.known_terms)
 
     @cached_property
     def course_snapshot(self) -> DataFrame:
@@ -145,6 +146,12 @@ class Campus:
 
     # From the registrar to the import
 
+    @cached_property
+    def terms_with_students(self) -> DataFrame:
+        return extracts.terms_with_students(
+            self["registrations"], self["identities"], self["status_codes"]
+        )
+
     @cached_property
     def students_extract(self) -> DataFrame:
         return extracts.students(

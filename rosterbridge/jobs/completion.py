@@ -79,7 +79,7 @@ def _save_sizes(imported: Campus, latest: DataFrame, workspace: Workspace) -> Da
 def _backfill(imported: Campus, workspace: Workspace, live: bool | None) -> DataFrame | None:
     """The backfill's sections and enrollments by term, or None if it failed or had no term."""
     try:
-        known = imported.known_terms()
+        known = imported.known_terms
         for term in sorted(set(imported.terms) - set(known)):
             log.error("Term %s was imported, but cannot be backfilled: the LMS lacks it", term)
         if not known:

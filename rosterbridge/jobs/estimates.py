@@ -31,7 +31,7 @@ def score_drop_risk(campus: Campus, workspace: Workspace, term: str) -> Estimate
     """Learn drop risk from all other terms, save the model, and score the term's seats."""
     store = workspace.model("drop_risk")
     sections = section_facts(campus["class_sections"], campus.settings)
-    seats = drop_risk.seats(campus["registrations"], sections)
+    seats = drop_risk.seats(campus["registrations"])
     held_out = F.col("term_code") == term
     drop_risk.DropRiskModel.fit(seats.where(~held_out), sections.where(~held_out)).save(store)
     model = drop_risk.DropRiskModel.load(store)

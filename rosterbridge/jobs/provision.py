@@ -10,7 +10,6 @@ import json
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, fields
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +18,10 @@ from rosterbridge.actions import collect_per_term, concurrently, term_table
 from rosterbridge.campus import Campus
 from rosterbridge.jobs import statistics
 from rosterbridge.operators.reshape import with_counts
-from rosterbridge.plans import guards
+from rosterbridge.plans import guards, imports
 from rosterbridge.sinks import import_files
 from rosterbridge.sinks.location import Location
+from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sinks.versions import VersionedFolder, term_partitions
 from rosterbridge.workspace import Workspace
 
@@ -97,7 +97,7 @@ def provision(
     finished = _finished_by(options.run_id, workspace, terms)
     pending = campus.for_terms(term for term in terms if term not in finished)
     if pending.terms:
-        with_students = _codes(pending.students_extract)
+        with_students = _codes(pending.terms_with_students)
         with output.staging() as staging:
             staged = _write_tables(pending.for_terms(with_students), staging)
             statuses = _decide(pending, workspace, with_students, staging, staged, options)
@@ -122,8 +122,8 @@ def written_records(workspace: Workspace, terms: Iterable[str] | None = None) ->
     return import_files.read_records(output.root, tables)
 
 
-def _codes(rows: DataFrame) -> list[str]:
-    return [row.term_code for row in collect_per_term(rows.select("term_code").distinct())]
+def _codes(terms: DataFrame) -> list[str]:
+    return [row.term_code for row in collect_per_term(terms)]
 
 
 def _finished_by(
@@ -141,19 +141,28 @@ def _finished_by(
 
 def _write_tables(campus: Campus, staging: Location) -> dict[str, dict[str, Location]]:
     """Write the four import tables, and return the folder of each by table and term."""
-    tables = {
-        "users": campus.users_import,
-        "courses": campus.courses_import.withColumn("term_code", F.col("term_id")),
-        "sections": campus.sections_import,
-        "enrollments": campus.enrollments_import,
-    }
+
+    def write(table: str, rows: DataFrame) -> None:
+        import_files.write_by_term(rows, TABLE_ORDER[table], staging / table)
+
+    def write_courses_and_sections() -> None:
+        offerings = materialize(campus.new_offerings)
+        courses = imports.courses(offerings).withColumn("term_code", F.col("term_id"))
+        sections = imports.sections(offerings)
+        concurrently(
+            campus.spark, [lambda: write("courses", courses), lambda: write("sections", sections)]
+        )
+
     if campus.terms:
-        writes = [
-            partial(import_files.write_by_term, rows, TABLE_ORDER[table], staging / table)
-            for table, rows in tables.items()
-        ]
-        concurrently(campus.spark, writes)
-    return {table: term_partitions(staging / table) for table in tables}
+        concurrently(
+            campus.spark,
+            [
+                write_courses_and_sections,
+                lambda: write("users", campus.users_import),
+                lambda: write("enrollments", campus.enrollments_import),
+            ],
+        )
+    return {table: term_partitions(staging / table) for table in TABLE_ORDER}
 
 
 def _decide(

@@ -32,7 +32,7 @@ def save_courses(campus: Campus, workspace: Workspace, skip_unknown: bool = Fals
     """
     if not skip_unknown:
         campus.require_known_terms()
-    known = campus.known_terms()
+    known = list(campus.known_terms)
     publish_json_by_term(campus.term_courses, workspace.course_snapshots(), even_if_empty=known)
     return known
 

@@ -20,7 +20,7 @@ from rosterbridge.actions import concurrently
 from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.text import or_else
 from rosterbridge.models.features import summable
-from rosterbridge.operators.joins import lookup
+from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sinks.table_store import TableStore
@@ -37,13 +37,12 @@ SECTION_WEIGHT = 100
 AUC_STEPS = 10_000
 
 
-def seats(registrations: DataFrame, sections: DataFrame) -> DataFrame:
-    """The seats in known sections, each ``dropped`` unless its latest status holds the seat."""
+def seats(registrations: DataFrame) -> DataFrame:
+    """Each student's seat in each section, ``dropped`` unless its latest status holds it."""
     last_registered = F.max(F.when(is_registered(), F.col("activity_date")))
-    held = registrations.groupBy(*SEAT_KEY).agg(
+    return registrations.groupBy(*SEAT_KEY).agg(
         (~last_registered.eqNullSafe(F.max("activity_date"))).alias("dropped")
     )
-    return lookup(held, sections.select(*SECTION_KEY), SECTION_KEY, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -57,27 +56,23 @@ class DropRiskModel:
 
     @classmethod
     def fit(cls, training: DataFrame, sections: DataFrame) -> DropRiskModel:
-        """Learn from ``seats``. With nothing to learn from, every risk is one half."""
-        training = materialize(training)
-        total, dropped = training.agg(F.count("*"), F.count_if("dropped")).first()
-        overall = (dropped + 1) / (total + 2)
-        fact_history, student_history = concurrently(
+        """Learn from the ``seats`` in known sections. Without any, every risk is one half."""
+        training = materialize(present_in(training, sections.select(*SECTION_KEY)))
+        (total, dropped), fact_history, student_history = concurrently(
             training.sparkSession,
             [
+                lambda: training.agg(F.count("*"), F.count_if("dropped")).first(),
                 lambda: materialize(_fact_history(training, sections)),
                 lambda: materialize(_tally(training, "pidm")),
             ],
         )
+        overall = (dropped + 1) / (total + 2)
 
         intercept, weights = math.log(overall / (1 - overall)), [0.0] * len(FEATURES)
         if 0 < dropped < total:
-            examples = _with_features(
-                training,
-                sections,
-                _lifts_from_other_terms(fact_history, ["fact", "value"], overall),
-                _lifts_from_other_terms(student_history, ["pidm"], overall),
-            )
-            intercept, weights = _regress(examples)
+            by_student = _lifts_from_other_terms(student_history, ["pidm"], overall)
+            by_fact = _lifts_from_other_terms(fact_history, ["fact", "value"], overall)
+            intercept, weights = _regress(_with_features(training, sections, by_fact, by_student))
         return cls(
             _lifts(fact_history, ["fact", "value"], overall),
             _lifts(student_history, ["pidm"], overall),
@@ -86,7 +81,7 @@ class DropRiskModel:
         )
 
     def score(self, new_seats: DataFrame, sections: DataFrame) -> DataFrame:
-        """The seats with their ``risk``. Only their keys are looked at."""
+        """The seats in known sections, with their ``risk``. Only their keys are looked at."""
         log_odds = sum(
             (F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept)
         )
@@ -183,12 +178,18 @@ def _with_features(
         )
     )
     by_student = with_lift(rows, student_lifts).withColumnRenamed("lift", "student")
-    return lookup(by_student, by_section, SECTION_KEY, "left").fillna(0.0, list(FEATURES))
+    return lookup(by_student, by_section, SECTION_KEY).fillna(0.0, list(FEATURES))
 
 
 def _regress(examples: DataFrame) -> tuple[float, list[float]]:
-    """The intercept and weights, cut to a precision that the order of summation cannot reach."""
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    labelled = assembled.select("features", F.col("dropped").cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=1e-3, tol=1e-5).fit(labelled)
+    """The intercept and weights, cut to a precision that the order of summation cannot reach.
+
+    Seats whose features agree to a tenth become one weighted example, so the optimiser's many
+    passes run over a grid that stops growing, rather than over all seats.
+    """
+    steps = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in FEATURES]
+    grid = examples.groupBy(*steps, F.col("dropped").cast("double").alias("label")).count()
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
+    fitted = regression.fit(assembler.transform(materialize(grid)))
     return round(fitted.intercept, 4), [round(float(each), 4) for each in fitted.coefficients]

@@ -23,6 +23,7 @@ from rosterbridge.operators.components import link_to_lowest
 from rosterbridge.operators.joins import flag_present, lookup, present_in
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.operators.reshape import stack
+from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 from rosterbridge.sinks.scratch import materialize
 
 # The share of people assumed to have a second record, before any evidence.
@@ -66,7 +67,8 @@ def _with_spellings(records: DataFrame) -> DataFrame:
 
 
 def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
-    """``(pidm, trait, token)``: a hash of each combination of columns that a row has in full."""
+    """The rows once for each combination of columns that they have in full, with a hash of it as
+    ``token`` and the name of its last column as ``trait``."""
     tokens = [
         F.when(
             F.concat(*names).isNotNull(),
@@ -77,42 +79,49 @@ def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
         )
         for names in combinations
     ]
-    return rows.select("pidm", F.inline(F.array(*tokens))).where(F.col("token").isNotNull())
+    return rows.select("*", F.inline(F.array(*tokens))).where(F.col("token").isNotNull())
 
 
-def _pairs(records: DataFrame, registrations: DataFrame) -> DataFrame:
-    """``(pidm, lowest)``: the pairs to compare."""
+def _pairs_by_name_or_id(records: DataFrame) -> DataFrame:
+    """``(pidm, lowest)``: each record with the oldest one of every group that it is in."""
     name = ("first", "last")
-    groups = _tokens(
+    exact = _tokens(
         records, ("id",), ("first", "id"), ("last", "id"), name, (*name, "id"), (*name, "middle")
-    ).unionByName(_tokens(_with_spellings(records), ("first", "spelling")))
-    pairs = materialize(link_to_lowest(groups, "pidm", "token").distinct())
+    )
+    near = _tokens(_with_spellings(records), ("first", "spelling"))
+    return link_to_lowest(stack([exact, near]), "pidm", "token").distinct()
+
 
-    classmates = lookup(registrations, pairs, ["pidm"]).select(
-        "pidm", F.xxhash64("lowest", "term_code", "crn").alias("token")
+def _pairs_by_section(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The further pairs among those who have the same partner and sit in the same section."""
+    classmates = lookup(seats, pairs, ["pidm"]).select(
+        "pidm", F.xxhash64("lowest", *SECTION_KEY).alias("token")
     )
-    return materialize(pairs.unionByName(link_to_lowest(classmates, "pidm", "token")).distinct())
+    return link_to_lowest(classmates, "pidm", "token")
 
 
 def _traits(
-    records: DataFrame, registrations: DataFrame, pairs: DataFrame, people: int
+    records: DataFrame, paired: DataFrame, seats: DataFrame, registrations: DataFrame, people: int
 ) -> DataFrame:
-    """The traits of the paired people, each with its rarity among all people in ``bits``."""
+    """``(pidm, trait, token, bits)``: what the paired people have, and how rare it is among all."""
+
+    def bits(holders: Column) -> Column:
+        return F.greatest(F.log2(people / holders), F.lit(0.0)).alias("bits")
+
+    everyone = _tokens(records, ("id",), ("first",), ("last",), ("middle",))
+    rarity = everyone.groupBy("token").agg(bits(F.count_distinct("pidm")))
+    own = lookup(present_in(everyone, paired), rarity, ["token"])
+    # A spelling is as rare as the last name that it comes from.
+    last_names = own.where(F.col("trait") == "last").drop("trait", "token")
+    section_rarity = registrations.groupBy(*SECTION_KEY).agg(bits(F.count("*")))
     traits = stack(
         [
-            _tokens(records, ("id",), ("first",), ("last",), ("middle",)),
-            _tokens(_with_spellings(records), ("spelling",)),
-            _tokens(registrations, ("term_code",), ("term_code", "crn")),
+            own,
+            _tokens(_with_spellings(last_names), ("spelling",)),
+            _tokens(lookup(seats, section_rarity, SECTION_KEY), ("term_code",), (*SECTION_KEY,)),
         ]
     )
-    paired = pairs.select(F.explode(F.array("pidm", "lowest")).alias("pidm"))
-    own = materialize(present_in(traits, paired).distinct())
-    rarity = (
-        present_in(traits, own.select("token"))
-        .groupBy("token")
-        .agg(F.greatest(F.log2(people / F.count_distinct("pidm")), F.lit(0.0)).alias("bits"))
-    )
-    return materialize(lookup(own, rarity, ["token"]))
+    return traits.groupBy("pidm", "trait", "token").agg(F.max("bits").alias("bits"))
 
 
 def _evidence(pairs: DataFrame, traits: DataFrame) -> DataFrame:
@@ -137,7 +146,11 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
     """The pairs that are more likely than not one person, ranked from the most certain."""
     records = materialize(_records(identities))
     people = max(records.select("pidm").distinct().count(), 1)
-    pairs = _pairs(records, registrations)
+    pairs = materialize(_pairs_by_name_or_id(records))
+    paired = pairs.select(F.explode(F.array("pidm", "lowest")).alias("pidm"))
+    seats = materialize(present_in(registrations.select(*SEAT_KEY), paired).distinct())
+    traits = materialize(_traits(records, paired, seats, registrations, people))
+    pairs = pairs.unionByName(_pairs_by_section(pairs, seats)).distinct()
 
     both_have_middle = F.col("has_middle") & F.col("lowest_has_middle")
     same_term = F.col("term_code").isNotNull()
@@ -151,7 +164,7 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
     )
     last_name = F.when(F.col("last").isNotNull(), "same").when(F.isnull("spelling"), "different")
     likely = (
-        _evidence(pairs, _traits(records, registrations, pairs, people))
+        _evidence(pairs, traits)
         .select(
             F.col("lowest").alias("pidm"),
             F.col("pidm").alias("duplicate_pidm"),

@@ -17,12 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     splits oversized partitions, but only where both sides come straight from a shuffle and
     nothing later relies on the join's partitioning. A table that was just grouped by the join
     key, as most lookup tables are, silently turns the splitting off. Joining on a hash of the
-    key as well gives the join a partitioning of its own, so both conditions always hold.
+    key as well gives the join a partitioning of its own, so both conditions always hold. The
+    hash comes first, so that sorting compares integers where it would compare term codes.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.hash(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     return (
         rows.withColumn(_KEY_HASH, key_hash)
-        .join(table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
+        .join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
         .drop(_KEY_HASH)
     )
 

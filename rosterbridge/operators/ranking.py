@@ -37,7 +37,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     """Each key's least row by ``order``, null being least.
 
     The remaining columns break ties, so the choice never depends on partitioning. This is an
-    aggregate: each task sends one row per key to the shuffle, however hot the key.
+    aggregate: each task sends one row per key to the shuffle, however hot the key. It sorts by
+    the keys, which is fastest with the most selective one first.
     """
     return _keep_extreme(F.min, rows, keys, order)
 

@@ -23,7 +23,7 @@ ROLES = {STUDENT: "student", TEACHER: "teacher"}
 SECTIONS_TABLE, ENROLLMENTS_TABLE = "tracked_sections", "tracked_enrollments"
 URL_LENGTH = 128
 TRACKED_SECTION_KEY = ["term", "crn", "course_id", "section_id"]
-TRACKED_ENROLLMENT_KEY = ["term", "crn", "enrollment_id", "course_id", "section_id"]
+TRACKED_ENROLLMENT_KEY = ["enrollment_id", *TRACKED_SECTION_KEY]
 SIS_COLUMNS = ["sis_course_id", "sis_section_id"]
 TRACKED_COLUMNS = {
     "section": [*TRACKED_SECTION_KEY, *SIS_COLUMNS],
@@ -72,7 +72,7 @@ def skipped_sections(listed: DataFrame) -> DataFrame:
 def gathered_sections(listed: DataFrame) -> DataFrame:
     """Each term's own sections, once. A moved section counts under its newest course."""
     kept = listed.where(F.col("parsed_term") == F.col("term")).select(*TRACKED_COLUMNS["section"])
-    return keep_last(kept, ["term", "section_id"], ["course_id", "sis_section_id"])
+    return keep_last(kept, ["section_id", "term"], ["course_id", "sis_section_id"])
 
 
 def member_campus_id() -> Column:

@@ -17,7 +17,7 @@ from rosterbridge.functions.dates import day_at
 from rosterbridge.functions.people import student_email
 from rosterbridge.functions.text import empty_as_null, has_text, run_together
 from rosterbridge.operators.asof import join_version_in_force
-from rosterbridge.operators.joins import lookup
+from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.identities import has_usable_name, is_current
 from rosterbridge.settings import Settings
 
@@ -38,6 +38,15 @@ def counted_registrations(registrations: DataFrame, status_codes: DataFrame) ->
     return registrations.join(codes, "rsts_code", "left_semi")
 
 
+def terms_with_students(
+    registrations: DataFrame, identities: DataFrame, status_codes: DataFrame
+) -> DataFrame:
+    """The ``term_code`` values that ``students`` has, at a fraction of its cost."""
+    people = identities.where(is_current() & has_usable_name()).select("pidm")
+    counted = counted_registrations(registrations, status_codes)
+    return present_in(counted, people).select("term_code").distinct()
+
+
 def students(
     registrations: DataFrame, identities: DataFrame, status_codes: DataFrame, email_domain: str
 ) -> DataFrame:

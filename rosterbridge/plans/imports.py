@@ -39,7 +39,7 @@ def user_candidates(students: DataFrame) -> DataFrame:
         *[cleaned(name).alias(name) for name in details],
     )
     return keep_first(
-        tidy.where(has_text("user_id")), ["term_code", "user_id"], ["integration_id", *details]
+        tidy.where(has_text("user_id")), ["user_id", "term_code"], ["integration_id", *details]
     )
 
 
@@ -63,7 +63,7 @@ def users(students: DataFrame, known_ids: DataFrame, auth_provider_id: str) -> D
 def course_candidates(courses_extract: DataFrame) -> DataFrame:
     """One extract row per course: the smallest section id, then the smallest title."""
     return keep_first(
-        courses_extract, ["term_id", "course_id"], ["section_id", *nulls_last("long_name")]
+        courses_extract, ["course_id", "term_id"], ["section_id", *nulls_last("long_name")]
     )
 
 

@@ -49,20 +49,27 @@ def dangling_enrollments(
     lms_sections: DataFrame,
 ) -> DataFrame:
     """The import's enrollments whose user or section is neither imported nor in the LMS."""
-    places = {
-        "new_user": new_users.select("term_code", "user_id"),
-        "known_user": known_user_ids,
-        "new_section": new_sections.select("term_code", "section_id"),
-        "known_section": lms_sections.select(F.col("sis_section_id").alias("section_id")),
-    }
-    checked = enrollments
-    for flag, keys in places.items():
-        checked = flag_present(checked, keys, flag)
-    return checked.select(
-        *enrollments.columns,
-        (~F.col("new_user") & ~F.col("known_user")).alias("missing_user"),
-        (~F.col("new_section") & ~F.col("known_section")).alias("missing_section"),
-    ).where(F.col("missing_user") | F.col("missing_section"))
+    user_ids = stack([new_users.select("user_id", "term_code"), known_user_ids])
+    section_ids = stack(
+        [
+            new_sections.select("section_id", "term_code"),
+            lms_sections.select(F.col("sis_section_id").alias("section_id")),
+        ]
+    )
+    checked = _flag_missing(enrollments, user_ids, "user_id", "missing_user")
+    checked = _flag_missing(checked, section_ids, "section_id", "missing_section")
+    return checked.where(F.col("missing_user") | F.col("missing_section"))
+
+
+def _flag_missing(rows: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+    """Flag the rows whose id is not listed for their term, nor without a term for all of them."""
+    listed = ids.groupBy(key).agg(
+        F.max(F.isnull("term_code")).alias("always"), F.collect_set("term_code").alias("terms")
+    )
+    exists = F.col("always") | F.array_contains("terms", F.col("term_code"))
+    return lookup(rows, listed, [key], "left").select(
+        *rows.columns, (~or_else(exists, False)).alias(flag)
+    )
 
 
 def login_collisions(new_users: DataFrame, lms_users: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.text import or_else
 from rosterbridge.operators.joins import lookup
-from rosterbridge.plans.extracts import SECTION_KEY
+from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 
 ALL = "ALL"
 
@@ -25,21 +25,30 @@ LARGE_SECTION_SHARE = 0.01
 def department_load(registrations: DataFrame, offered: DataFrame) -> DataFrame:
     """Sections, seats, students and credits by term, account and format, with subtotals."""
     levels = ["term_code", "account_id", "course_format"]
-    seats = (
-        registrations.where(is_registered())
-        .groupBy(*SECTION_KEY, "pidm")
+
+    def subtotals(rows: DataFrame, *measures: Column) -> DataFrame:
+        grains = rows.groupingSets([levels, levels[:2], levels[:1]], *levels)
+        return grains.agg(*measures).fillna(ALL, levels[1:])
+
+    # Everything but the students adds up, so it is totalled per section before any subtotal.
+    registered = registrations.where(is_registered())
+    per_section = (
+        registered.groupBy(*SEAT_KEY)
         .agg(or_else(F.max("credit_hr"), 0).alias("credits"))
+        .groupBy(*SECTION_KEY)
+        .agg(F.count("*").alias("seats"), F.sum("credits").alias("credits"))
     )
-    return (
-        lookup(seats, offered, SECTION_KEY)
-        .groupingSets([levels, levels[:2], levels[:1]], *levels)
-        .agg(
-            F.count_distinct("crn").alias("sections"),
-            F.count("*").alias("seats"),
-            F.count_distinct("pidm").alias("students"),
-            F.sum("credits").cast("decimal(20,3)").alias("credit_hours"),
-        )
-        .fillna(ALL, levels[1:])
+    sums = subtotals(
+        per_section.join(offered, SECTION_KEY),
+        F.count("*").alias("sections"),
+        F.sum("seats").alias("seats"),
+        F.sum("credits").cast("decimal(20,3)").alias("credit_hours"),
+    )
+    people = subtotals(
+        lookup(registered, offered, SECTION_KEY), F.count_distinct("pidm").alias("students")
+    )
+    return sums.join(people, levels).select(
+        *levels, "sections", "seats", "students", "credit_hours"
     )
 
 

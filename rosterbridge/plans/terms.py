@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.operators.joins import lookup
 from rosterbridge.operators.reshape import stack
 
 
@@ -43,9 +44,14 @@ def resolve(registrar: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
-def term_courses(lms_courses: DataFrame, ids: DataFrame) -> DataFrame:
-    """The LMS courses that belong to a resolved term, with that term's ``term_code``."""
-    terms = ids.withColumnRenamed("lms_term_id", "enrollment_term_id")
-    return lookup(lms_courses, terms, ["enrollment_term_id"]).select(
-        "term_code", *lms_courses.columns
+def term_courses(lms_courses: DataFrame, ids: Mapping[str, int]) -> DataFrame:
+    """The LMS courses under the given term ids, each with the ``term_code`` of its id.
+
+    The ids are literals rather than a join, so that the scan skips the courses of other terms.
+    """
+    term_id = F.col("enrollment_term_id")
+    pairs = [F.lit(part) for code, number in ids.items() for part in (number, code)]
+    codes = F.create_map(*pairs).cast("map<bigint,string>")
+    return lms_courses.where(term_id.isin(list(ids.values()))).select(
+        codes[term_id].alias("term_code"), "*"
     )

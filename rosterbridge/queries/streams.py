@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.campus import Campus
 from rosterbridge.jobs import tracking
-from rosterbridge.plans.backfill import ENROLLMENTS_TABLE, TRACKED_ENROLLMENT_KEY
+from rosterbridge.plans.backfill import ENROLLMENTS_TABLE
 from rosterbridge.streaming.enrollments import ProvisioningLag, TrackingMerge
 from rosterbridge.streaming.landed import DateSheets, ImportMonitor
 from rosterbridge.streaming.registrations import (
@@ -58,7 +58,9 @@ def stream_tracking_merge(
     campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
     tracking.create_tables(campus, workspace, [ENROLLMENTS_TABLE])
     inserted = TrackingMerge(campus, workspace).run()
-    return inserted.select(*TRACKED_ENROLLMENT_KEY, "type", "pidm", "user_id", "url")
+    return inserted.select(
+        "term", "crn", "enrollment_id", "course_id", "section_id", "type", "pidm", "user_id", "url"
+    )
 
 
 def stream_provisioning_lag(

@@ -148,11 +148,11 @@ class ProvisioningLag(StreamJob):
         lags = next_event_within(
             with_history(registered, "lags", enrolled),
             with_history(enrolled, "enrollments", registered),
-            SEAT_KEY,
+            ["pidm", "crn", "term_code"],
             "registered_at",
             "provisioned_at",
             MAX_LAG,
-        )
+        ).select(*SEAT_KEY, "registered_at", "provisioned_at")
         return {"lags": lags, "enrollments": enrolled.distinct()}
 
     def result(self) -> DataFrame:
