@@ -15,17 +15,18 @@ def json_document(text: ColumnOrName, data_type: str) -> Column:
     that shape. A struct field of the wrong type is null on its own.
 
     ``from_json`` alone ignores whatever follows the first value and takes an object for an
-    array of one. Parsing the text inside an envelope, whose end must be reached, rules both out.
+    array of one. Parsing the text inside an envelope, which must come out whole, rules both out.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"struct<values:array<{data_type}>,closed:boolean>",
+        F.concat(F.lit('{"values":['), text, F.lit('],"end":[]}')),
+        f"map<string,array<{data_type}>>",
         _STANDARD_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["closed"] & (F.size(values) == 1), F.get(values, 0))
+        is_intact = F.map_keys(parsed) == F.lit(["values", "end"])
+        return F.when(is_intact & (F.size(values) == 1), F.get(values, 0))
 
     # Passing the envelope through a lambda parses it once, however often it is used there.
     return F.get(F.transform(F.array(envelope), only_value), 0)

@@ -61,10 +61,11 @@ def require_tables(store: TableStore, names: Sequence[str] = BOTH_TABLES) -> Non
     """Fail before any work is done if a tracking table is missing, pointing at likely typos."""
     missing = [name for name in names if name not in store.names()]
     if missing:
-        similar = {match for name in missing for match in get_close_matches(name, store.names())}
+        others = [name for name in store.names() if name not in names]
+        similar = [name for name in others if get_close_matches(name.lower(), missing)]
         raise MissingTableError(
             f"{store.root.uri} lacks {', '.join(missing)}. "
-            f"Tables with similar names: {', '.join(sorted(similar)) or 'none'}"
+            f"Tables with similar names: {', '.join(similar) or 'none'}"
         )
 
 

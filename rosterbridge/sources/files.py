@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.text import or_else
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.sources.schemas import LMS_TABLES
 
@@ -29,14 +30,23 @@ def read_listing_pages(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 def read_as_landed(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
     """UTF-8 files as rows of ``landed_files``, numbered by modification time and then path."""
-    files = spark.read.format("binaryFile").load(list(paths)).select(
+
+    def location(uri: str) -> Column:
+        return F.regexp_replace(uri, ":/+", ":/").alias("location")
+
+    scan = spark.read.format("binaryFile").load(list(paths))
+    contents = scan.select(location("_metadata.file_path"), "modificationTime", "content")
+    # A scan passes over empty files, but they too have to be reported.
+    listed = spark.createDataFrame(scan.inputFiles(), "string").select(location("value"))
+    name = F.replace(F.substring_index("location", "/", -1), F.lit("+"), F.lit("%2B"))
+    files = listed.join(contents, "location", "left").select(
         F.lit(kind).alias("kind"),
         F.lit(None).cast("string").alias("term_code"),
-        F.substring_index("path", "/", -1).alias("subject"),
-        F.col("modificationTime").alias("landed_at"),
+        F.url_decode(name).alias("subject"),
+        F.coalesce("modificationTime", F.current_timestamp()).alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        "path",
+        or_else(F.make_valid_utf8(F.col("content").cast("string")), "").alias("body"),
+        "location",
     )
-    numbered = number_rows(files, [], ["landed_at", "path"], "file_id", "files")
-    return numbered.drop("path", "files")
+    numbered = number_rows(files, [], ["landed_at", "location"], "file_id", "files")
+    return numbered.drop("location", "files")

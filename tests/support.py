@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,12 +40,19 @@ def frame(spark: SparkSession, ddl: str, records: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(table, StructType.fromDDL(ddl))
 
 
+def failing(table: DataFrame) -> DataFrame:
+    """The table, but any task that reads a row of it fails."""
+    return table.where(F.assert_true(F.rand() < 0, "made-up failure").isNull())
+
+
 def add_file(folder: Path | str, name: str, records: Iterable[Mapping]) -> None:
     """Land one more file in a source table. Columns that a record leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     content = pa.Table.from_pylist(list(records), _arrow_schema(SCHEMAS[name]))
-    pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(content, table / "_landing")
+    (table / "_landing").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
