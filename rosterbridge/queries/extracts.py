@@ -30,14 +30,14 @@ def enrollments_extract(spark: SparkSession, data_dir: str, terms: Terms = None)
 
 
 def input_checks(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
-    """The size of each term's three extracts. A term without students cannot be provisioned."""
+    """Each term's students, courses and distinct enrollments; without students it is aborted."""
     campus = Campus.open(spark, data_dir, terms)
     sizes = with_counts(
         campus.registrar_terms,
         "term_code",
         student_rows=campus.students_extract,
         course_rows=campus.courses_extract.withColumnRenamed("term_id", "term_code"),
-        enrollment_rows=campus.enrollments_extract,
+        enrollment_rows=campus.enrollments_import,
     )
     return sizes.withColumn("can_provision", sizes["student_rows"] > 0)
 

@@ -10,6 +10,7 @@ from rosterbridge.campus import Campus, Terms
 from rosterbridge.jobs import snapshots
 from rosterbridge.plans import course_dates, user_fetches
 from rosterbridge.queries.defaults import NOW
+from rosterbridge.sources.files import read_listing_pages
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.workspace import Workspace
 
@@ -21,10 +22,17 @@ def resolve_terms(spark: SparkSession, data_dir: str, terms: Terms = None) -> Da
     return campus.resolved_terms
 
 
-def terms_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the LMS's active terms as JSON, and return what was saved."""
-    workspace = Workspace.at(spark, output_dir)
-    snapshots.save_terms(Campus.open(spark, data_dir), workspace)
+def terms_snapshot(
+    spark: SparkSession, data_dir: str, pages: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Save the LMS's active terms as JSON, and return what was saved.
+
+    They are taken from the JSON ``pages`` of the term listing if given, else from the table.
+    """
+    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    if pages:
+        campus = campus.with_tables(lms_terms=read_listing_pages(spark, "lms_terms", pages))
+    snapshots.save_terms(campus, workspace)
     return Snapshots(workspace).terms()
 
 
