@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterbridge.actions import collect_per_term
 from rosterbridge.errors import UnknownTermError
 from rosterbridge.operators.joins import absent_from
 from rosterbridge.plans import (
@@ -103,14 +102,10 @@ class Campus:
     def active_terms(self) -> DataFrame:
         return self.snapshots.terms() if self.snapshots else terms.active_terms(self["lms_terms"])
 
-    @cached_property
-    def term_ids(self) -> DataFrame:
-        return self.in_terms(terms.term_ids(self.active_terms))
-
     @cached_property
     def known_terms(self) -> dict[str, int]:
         """The LMS's id for each of this campus's terms that it has. This runs a small job."""
-        return dict(sorted(collect_per_term(self.term_ids)))
+        return terms.term_ids(self.in_terms(self.active_terms, "sis_term_id"))
 
     @cached_property
     def registrar_terms(self) -> DataFrame:
@@ -170,8 +165,8 @@ class Campus:
         return extracts.enrollments(**{name: self[name] for name in _ENROLLMENT_SOURCES})
 
     @cached_property
-    def enrollment_tallies(self) -> DataFrame:
-        return extracts.enrollment_tallies(**{name: self[name] for name in _ENROLLMENT_SOURCES})
+    def weighted_enrollments(self) -> DataFrame:
+        return extracts.weighted_enrollments(**{name: self[name] for name in _ENROLLMENT_SOURCES})
 
     @cached_property
     def new_offerings(self) -> DataFrame:
@@ -194,7 +189,7 @@ class Campus:
 
     @cached_property
     def enrollments_import(self) -> DataFrame:
-        return imports.enrollments(self.enrollment_tallies)
+        return imports.enrollments(self.weighted_enrollments)
 
     @cached_property
     def upload_modes(self) -> DataFrame:
@@ -203,17 +198,21 @@ class Campus:
     # From the LMS back to the registrar
 
     @cached_property
-    def listed_sections(self) -> DataFrame:
-        return backfill.listed_sections(self["lms_sections"], self.term_courses)
+    def own_sections(self) -> DataFrame:
+        return backfill.own_sections(self["lms_sections"], self.term_courses)
+
+    @cached_property
+    def skipped_sections(self) -> DataFrame:
+        return backfill.skipped_sections(self["lms_sections"], self.term_courses)
 
     @cached_property
     def gathered_sections(self) -> DataFrame:
-        return backfill.gathered_sections(self.listed_sections)
+        return backfill.gathered_sections(self.own_sections, self.term_courses)
 
     @cached_property
     def gathered_enrollments(self) -> DataFrame:
         return backfill.gathered_enrollments(
-            self["lms_enrollments"], self.term_courses, self.gathered_sections
+            self["lms_enrollments"], self.term_courses, self.own_sections
         )
 
     @cached_property

@@ -40,6 +40,11 @@ def lms_status(active: ColumnOrName) -> Column:
     return F.when(column(active), "active").otherwise("deleted")
 
 
+def is_active(status: ColumnOrName = "status") -> Column:
+    """Whether an import row's status is ``active``."""
+    return column(status) == "active"
+
+
 def _group_of(code: ColumnOrName, groups: CodeMap, default: str) -> Column:
     """The name of the first group that lists the code exactly."""
     code = column(code)
@@ -68,17 +73,14 @@ def parse_section_id(sis_section_id: ColumnOrName) -> Column:
     The form is ``canonical``, ``legacy`` or ``unparsable``; the last has no term or crn.
     """
     text = column(sis_section_id)
-    canonical, legacy = text.rlike(CANONICAL_SECTION_ID), text.rlike(LEGACY_SECTION_ID)
-    pieces = F.split(text, ":")
-    return F.struct(
-        F.when(canonical, "canonical")
-        .when(legacy, "legacy")
-        .otherwise("unparsable")
-        .alias("id_form"),
-        F.when(canonical, F.substring(text, 1, TERM_CODE_LENGTH))
-        .when(legacy, F.get(pieces, 0))
-        .alias("term"),
-        F.when(canonical, F.substr(text, F.lit(TERM_CODE_LENGTH + 1)))
-        .when(legacy, F.get(pieces, 1))
-        .alias("crn"),
+    pieces, unknown = F.split(text, ":"), F.lit(None).cast("string")
+
+    def parsed(id_form: str, term: Column, crn: Column) -> Column:
+        return F.struct(F.lit(id_form).alias("id_form"), term.alias("term"), crn.alias("crn"))
+
+    head, rest = F.substring(text, 1, TERM_CODE_LENGTH), F.substr(text, F.lit(TERM_CODE_LENGTH + 1))
+    return (
+        F.when(text.rlike(CANONICAL_SECTION_ID), parsed("canonical", head, rest))
+        .when(text.rlike(LEGACY_SECTION_ID), parsed("legacy", F.get(pieces, 0), F.get(pieces, 1)))
+        .otherwise(parsed("unparsable", unknown, unknown))
     )

@@ -13,7 +13,9 @@ PLACEHOLDER_PATTERN = "%do%not%use%"
 
 def is_placeholder(name: ColumnOrName) -> Column:
     """Whether a name is a "do not use" note, in any case and spacing."""
-    return F.lower(name).like(PLACEHOLDER_PATTERN)
+    lowered = F.lower(name)
+    # Looking for the last word first spares nearly all names the far slower pattern.
+    return lowered.contains("use") & lowered.like(PLACEHOLDER_PATTERN)
 
 
 def student_email(first_name: ColumnOrName, last_name: ColumnOrName, domain: str) -> Column:

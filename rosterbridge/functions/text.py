@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def mapped(key: ColumnOrName, values: Mapping[object, object], data_type: str) -> Column:
+    """The key's value in a small mapping, such as one with an entry per term; null if absent."""
+    if not values:
+        return F.lit(None).cast(data_type)
+    literals = [F.lit(part) for entry in values.items() for part in entry]
+    return F.create_map(*literals)[column(key)].cast(data_type)
+
+
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at its ends; Spark's ``trim`` removes spaces only."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterbridge.actions import SPARK_FAILURES, collect_per_term
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
-from rosterbridge.jobs import statistics, tracking
+from rosterbridge.functions.text import mapped
+from rosterbridge.jobs import provision, statistics, tracking
 from rosterbridge.plans import polls
 from rosterbridge.sinks.scratch import materialize
 from rosterbridge.workspace import Workspace
@@ -35,57 +36,52 @@ def complete_imports(
     succeeded = F.col("outcome") == "succeeded"
     imported = campus.for_terms(row.term_code for row in collect_per_term(latest.where(succeeded)))
 
-    sizes = _save_sizes(imported, latest, workspace)
-    backfilled = None if skip_backfill else _backfill(imported, workspace, live_backfill)
-    if backfilled is None:
-        nothing = F.lit(None).cast("bigint")
-        backfilled = latest.select("term_code", nothing, nothing)
+    size = mapped("term_code", _imported_sizes(imported, workspace), "bigint")
+    if imported.terms:
+        sizes = latest.select("term_code", "import_id", size).where(size.isNotNull())
+        statistics.save(sizes.toDF("term", "import_id", "enrollment_rows"), workspace)
+    backfilled = [] if skip_backfill else _backfill(imported, workspace, live_backfill)
+
+    def gathered(kind: str) -> Column:
+        return mapped("term_code", {row.term: row[kind] for row in backfilled}, "bigint")
 
     failed_step = F.when(F.col("outcome").isin("failed", "timeout"), "import").when(
-        succeeded & F.isnull("gathered_sections") & F.lit(not skip_backfill), "backfill"
+        succeeded & gathered("sections").isNull() & F.lit(not skip_backfill), "backfill"
     )
-    exit_code = F.when(failed_step.isNotNull(), 1).when(succeeded, 0)
-    return (
-        latest.join(sizes.select("term_code", "enrollment_rows"), "term_code", "left")
-        .join(statistics.previous_sizes(campus, workspace), "term_code", "left")
-        .join(
-            backfilled.toDF("term_code", "gathered_sections", "gathered_enrollments"),
-            "term_code",
-            "left",
-        )
-        .select(
-            *latest.columns,
-            F.col("enrollment_rows").isNotNull().alias("stats_saved"),
-            F.col("previous_rows").alias("guard_rows"),
-            "gathered_sections",
-            "gathered_enrollments",
-            exit_code.alias("exit_code"),
-            failed_step.alias("failed_step"),
-        )
+    return latest.join(statistics.previous_sizes(campus, workspace), "term_code", "left").select(
+        *latest.columns,
+        size.isNotNull().alias("stats_saved"),
+        F.col("previous_rows").alias("guard_rows"),
+        gathered("sections").alias("gathered_sections"),
+        gathered("enrollments").alias("gathered_enrollments"),
+        F.when(failed_step.isNotNull(), 1).when(succeeded, 0).alias("exit_code"),
+        failed_step.alias("failed_step"),
     )
 
 
-def _save_sizes(imported: Campus, latest: DataFrame, workspace: Workspace) -> DataFrame:
-    """Save and return the enrollment count of each imported term that has any."""
-    counts = imported.enrollments_import.groupBy("term_code").agg(
-        F.count("*").alias("enrollment_rows")
-    )
-    sizes = materialize(counts.join(latest.select("term_code", "import_id"), "term_code"))
-    if imported.terms:
-        statistics.save(sizes.withColumnRenamed("term_code", "term"), workspace)
-    return sizes
+def _imported_sizes(imported: Campus, workspace: Workspace) -> dict[str, int]:
+    """The number of enrollments in each imported term that has any.
+
+    That is the size of the files that were handed over, since the registrar's data may have
+    changed meanwhile. Only a term that was provisioned elsewhere is counted from the sources.
+    """
+    sizes = provision.requested_sizes(workspace, imported.terms)
+    others = imported.for_terms(term for term in imported.terms if term not in sizes)
+    if others.terms:
+        sizes.update(collect_per_term(others.enrollments_import.groupBy("term_code").count()))
+    return {term: size for term, size in sizes.items() if size}
 
 
-def _backfill(imported: Campus, workspace: Workspace, live: bool | None) -> DataFrame | None:
-    """The backfill's sections and enrollments by term, or None if it failed or had no term."""
+def _backfill(imported: Campus, workspace: Workspace, live: bool | None) -> list[Row]:
+    """The backfill's counts by term; none if it failed."""
     try:
         known = imported.known_terms
         for term in sorted(set(imported.terms) - set(known)):
             log.error("Term %s was imported, but cannot be backfilled: the LMS lacks it", term)
         if not known:
-            return None
+            return []
         report = tracking.run_backfill(imported.for_terms(known), workspace, live)
-        return materialize(report.counts.select("term", "sections", "enrollments"))
+        return collect_per_term(report.counts)
     except (JobError, *SPARK_FAILURES):
         log.exception("The import succeeded but the backfill failed; run the backfill on its own")
-        return None
+        return []

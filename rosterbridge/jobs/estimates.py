@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,7 +14,7 @@ from rosterbridge.campus import Campus
 from rosterbridge.functions.codes import is_offered
 from rosterbridge.models import accounts, demand, drop_risk
 from rosterbridge.models.features import section_facts
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import TableChange
 from rosterbridge.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -29,42 +30,39 @@ class Estimates:
 
 def score_drop_risk(campus: Campus, workspace: Workspace, term: str) -> Estimates:
     """Learn drop risk from all other terms, save the model, and score the term's seats."""
-    store = workspace.model("drop_risk")
     sections = section_facts(campus["class_sections"], campus.settings)
     seats = drop_risk.seats(campus["registrations"])
     held_out = F.col("term_code") == term
-    drop_risk.DropRiskModel.fit(seats.where(~held_out), sections.where(~held_out)).save(store)
-    model = drop_risk.DropRiskModel.load(store)
-    scored = _save_rows(model.score(seats.where(held_out), sections.where(held_out)), store)
-    return _report(scored, drop_risk.quality(scored), store)
+    with workspace.model("drop_risk").changing() as change:
+        drop_risk.DropRiskModel.fit(seats.where(~held_out), sections.where(~held_out)).save(change)
+        saved = drop_risk.DropRiskModel.load(change)
+        scored = saved.score(seats.where(held_out), sections.where(held_out))
+        return _record(scored, drop_risk.quality, change)
 
 
 def forecast_demand(campus: Campus, workspace: Workspace, term: str) -> Estimates:
     """Learn section sizes from all other terms, save the model, and forecast the term's."""
-    store = workspace.model("section_demand")
     offered = section_facts(campus["class_sections"].where(is_offered()), campus.settings)
     sections = demand.sized_sections(offered, campus["registrations"])
     held_out = F.col("term_code") == term
-    demand.DemandModel.fit(sections.where(~held_out)).save(store)
-    forecasts = _save_rows(demand.DemandModel.load(store).forecast(sections.where(held_out)), store)
-    return _report(forecasts, demand.quality(forecasts), store)
+    with workspace.model("section_demand").changing() as change:
+        demand.DemandModel.fit(sections.where(~held_out)).save(change)
+        forecasts = demand.DemandModel.load(change).forecast(sections.where(held_out))
+        return _record(forecasts, demand.quality, change)
 
 
 def suggest_accounts(campus: Campus, workspace: Workspace) -> Estimates:
     """Suggest a sub-account for every course, each from the titles of all the others."""
-    store = workspace.model("account_suggestions")
     suggested = accounts.suggestions(campus["catalog_versions"], campus.settings.account_subjects)
-    suggested = _save_rows(suggested, store)
-    return _report(suggested, accounts.quality(suggested), store)
-
-
-def _save_rows(rows: DataFrame, store: TableStore) -> DataFrame:
-    store.write(replace={"estimates": rows}, quality=None)
-    return store.read("estimates")
-
-
-def _report(rows: DataFrame, measured: DataFrame, store: TableStore) -> Estimates:
-    quality = measured.first().asDict()
-    store.write(quality=quality)
-    log.info("Held-out quality of %s: %s", store.root.name, quality)
-    return Estimates(rows, quality)
+    with workspace.model("account_suggestions").changing() as change:
+        return _record(suggested, accounts.quality, change)
+
+
+def _record(
+    rows: DataFrame, measure: Callable[[DataFrame], DataFrame], change: TableChange
+) -> Estimates:
+    """Store the estimates and their quality, in one change with the model that made them."""
+    stored = change.replace("estimates", rows)
+    change.notes["quality"] = quality = measure(stored).first().asDict()
+    log.info("Held-out quality of %s: %s", change.root.name, quality)
+    return Estimates(stored, quality)

@@ -29,9 +29,9 @@ log = logging.getLogger(__name__)
 
 UPLOAD_REQUEST = "upload_request.json"
 
-# The import tables, each with the order of its records.
+# The import tables, each with the order of its records. Users need none.
 TABLE_ORDER = {
-    "users": ["user_id"],
+    "users": [],
     "courses": ["integration_id"],
     "sections": ["section_id"],
     "enrollments": ["section_id", "role", "user_id"],
@@ -114,6 +114,13 @@ def recorded_statuses(workspace: Workspace, terms: Iterable[str] | None = None)
     return workspace.spark.read.schema(STATUS_SCHEMA).json(manifests)
 
 
+def requested_sizes(workspace: Workspace, terms: Iterable[str] | None = None) -> dict[str, int]:
+    """The enrollments in the last upload that was requested for each term, if there was one."""
+    versions = workspace.imports().current(terms)
+    sizes = {term: version.notes["requested_enrollments"] for term, version in versions.items()}
+    return {term: size for term, size in sizes.items() if size is not None}
+
+
 def written_records(workspace: Workspace, terms: Iterable[str] | None = None) -> DataFrame:
     """The data records of each term's current files, exactly as they stand there."""
     output = workspace.imports()
@@ -179,10 +186,6 @@ def _decide(
         for table, folders in staged.items()
     }
     uploads = with_counts(term_table(campus.spark, campus.terms), "term_code", **written)
-    if options.skip_upload:
-        uploads = uploads.withColumn("lms_term_id", F.lit(None).cast("bigint"))
-    else:
-        uploads = uploads.join(campus.term_ids, "term_code", "left")
     has_students = F.col("term_code").isin(with_students)
     uploads = uploads.withColumns(
         {
@@ -195,11 +198,12 @@ def _decide(
         uploads, statistics.previous_sizes(campus, workspace), max_shrink_pct, options.force
     )
 
+    term_ids = {} if options.skip_upload else campus.known_terms
     statuses = []
     for row in collect_per_term(checked):
         if row.upload_mode is None:
             run_status, detail = "no_students", "has no students, so nothing was written"
-        elif row.lms_term_id is None and not options.skip_upload:
+        elif row.term_code not in term_ids and not options.skip_upload:
             run_status, detail = "unknown_term", "is not an active term of the LMS"
         elif options.uploads and not row.passed:
             run_status = "blocked"
@@ -215,7 +219,7 @@ def _decide(
             TermStatus(
                 row.term_code,
                 *(row[table] for table in TABLE_ORDER),
-                row.lms_term_id,
+                term_ids.get(row.term_code),
                 row.upload_mode,
                 run_status,
                 f"Term {row.term_code} {detail}",
@@ -236,6 +240,7 @@ def _publish(
             if status.term_code in folders:
                 folders[status.term_code].move_to(draft.folder / f"{table}.csv")
         requested = options.uploads and not status.aborted
+        last_size = output.current.notes["requested_enrollments"] if output.current else None
         if requested:
             request = {
                 "term_code": status.term_code,
@@ -245,5 +250,9 @@ def _publish(
             }
             draft.folder.create_file(UPLOAD_REQUEST, json.dumps(request))
         draft.notes.update(
-            asdict(status), files=status.files, upload_requested=requested, run_id=options.run_id
+            asdict(status),
+            files=status.files,
+            upload_requested=requested,
+            requested_enrollments=status.enrollments if requested else last_size,
+            run_id=options.run_id,
         )

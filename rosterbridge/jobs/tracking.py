@@ -10,6 +10,7 @@ from difflib import get_close_matches
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import term_table
 from rosterbridge.campus import Campus
 from rosterbridge.errors import MissingTableError
 from rosterbridge.operators.reshape import with_counts
@@ -72,10 +73,10 @@ def require_tables(store: TableStore, names: Sequence[str] = BOTH_TABLES) -> Non
 def dry_run(campus: Campus) -> BackfillReport:
     """Count what a backfill would gather, from the LMS's listings alone."""
     campus.require_known_terms()
-    skipped = backfill.skipped_sections(campus.listed_sections)
+    skipped = campus.skipped_sections
     counts = _count_by_term(
         campus,
-        sections=campus.gathered_sections,
+        sections=campus.own_sections,
         enrollments=campus.gathered_enrollments,
         skipped_sections=skipped,
     )
@@ -101,10 +102,7 @@ def run_backfill(campus: Campus, workspace: Workspace, live: bool | None = None)
     enrollments = backfill.enrollments_to_track(resolved, store.read(ENROLLMENTS_TABLE))
     store.write(
         append={SECTIONS_TABLE: sections, ENROLLMENTS_TABLE: enrollments},
-        replace={
-            SKIPPED: backfill.skipped_sections(campus.listed_sections),
-            UNRESOLVED: backfill.unresolved_users(resolved),
-        },
+        replace={SKIPPED: campus.skipped_sections, UNRESOLVED: backfill.unresolved_users(resolved)},
     )
     skipped, unresolved = store.read(SKIPPED), store.read(UNRESOLVED)
     counts = _count_by_term(
@@ -136,4 +134,4 @@ def _insert(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
 
 
 def _count_by_term(campus: Campus, **frames: DataFrame) -> DataFrame:
-    return with_counts(campus.term_ids.select(F.col("term_code").alias("term")), "term", **frames)
+    return with_counts(term_table(campus.spark, campus.known_terms).toDF("term"), "term", **frames)

@@ -7,19 +7,21 @@ leave unexplained, so an unseen course still gets the size of its level, format
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import or_else
+from rosterbridge.actions import collect_per_term
+from rosterbridge.functions.text import mapped, or_else
 from rosterbridge.models.features import summable
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import SECTION_KEY
 from rosterbridge.plans.sizing import section_sizes
 from rosterbridge.sinks.scratch import materialize
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import StoredTables, TableChange
 
 EFFECTS = {"kind": ["level", "format"], "subject": ["subject"], "course": ["course"]}
 # An effect is shrunk as if this many more sections had shown none.
@@ -45,15 +47,21 @@ class DemandModel:
         A term whose sections are nearly all empty has been truncated or has not opened, and says
         little about demand. Each term is therefore weighted by the squared share that is in use.
         """
-        training = materialize(training)
-        share_in_use = F.count_if(F.col("students") > 0) / F.count("*")
-        weights = training.groupBy("term_code").agg((share_in_use**2).alias("weight"))
-        rows = lookup(training, weights, ["term_code"]).withColumn("rest", F.log1p("students"))
+        rows = materialize(training).withColumn("rest", F.log1p("students"))
+        terms = collect_per_term(
+            rows.groupBy("term_code").agg(
+                ((F.count_if(F.col("students") > 0) / F.count("*")) ** 2).alias("weight"),
+                F.count("*").alias("sections"),
+                F.sum(summable(F.col("rest"))).cast("double").alias("total"),
+            )
+        )
+        sections = math.fsum(term.weight * term.sections for term in terms)
+        mean = math.fsum(term.weight * term.total for term in terms) / sections if sections else 0.0
+
+        weights = mapped("term_code", {term.term_code: term.weight for term in terms}, "double")
+        rows = rows.withColumns({"weight": weights, "rest": F.col("rest") - mean})
         total = F.sum(summable(F.col("weight") * F.col("rest"))).cast("double")
         weight = F.sum(summable(F.col("weight"))).cast("double")
-
-        mean = rows.agg(F.try_divide(total, weight)).first()[0] or 0.0
-        rows = rows.withColumn("rest", F.col("rest") - mean)
         effects = {}
         for name, facts in EFFECTS.items():
             effect = (total / (weight + PRIOR_SECTIONS)).alias(name + "_effect")
@@ -71,11 +79,12 @@ class DemandModel:
         size = F.greatest(F.expm1(log_size), F.lit(0.0))
         return rows.select(*sections.columns, size.alias("forecast"))
 
-    def save(self, store: TableStore) -> None:
-        store.write(replace=self.effects, mean=self.mean)
+    def save(self, change: TableChange) -> None:
+        change.write(replace=self.effects)
+        change.notes["mean"] = self.mean
 
     @classmethod
-    def load(cls, store: TableStore) -> DemandModel:
+    def load(cls, store: StoredTables) -> DemandModel:
         effects = {name: store.read(name) for name in EFFECTS}
         return cls(store.notes["mean"], effects)
 

@@ -23,7 +23,7 @@ from rosterbridge.models.features import summable
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 from rosterbridge.sinks.scratch import materialize
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import StoredTables, TableChange
 
 SECTION_FACTS = ("subject", "course", "level", "format", "status")
 FEATURES = (*SECTION_FACTS, "student")
@@ -89,12 +89,12 @@ class DropRiskModel:
             *new_seats.columns, (1 / (1 + F.exp(-log_odds))).alias("risk")
         )
 
-    def save(self, store: TableStore) -> None:
-        tables = {"fact_lifts": self.fact_lifts, "student_lifts": self.student_lifts}
-        store.write(replace=tables, intercept=self.intercept, weights=dict(self.weights))
+    def save(self, change: TableChange) -> None:
+        change.write(replace={"fact_lifts": self.fact_lifts, "student_lifts": self.student_lifts})
+        change.notes.update(intercept=self.intercept, weights=dict(self.weights))
 
     @classmethod
-    def load(cls, store: TableStore) -> DropRiskModel:
+    def load(cls, store: StoredTables) -> DropRiskModel:
         tables = store.read("fact_lifts"), store.read("student_lifts")
         return cls(*tables, store.notes["intercept"], store.notes["weights"])
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.people import is_placeholder
@@ -58,12 +58,12 @@ def _with_spellings(records: DataFrame) -> DataFrame:
 
     Two names one edit apart always have one of these ``spelling`` values in common.
     """
-
-    def without(place: Column) -> Column:
-        return F.concat(F.left("last", place), F.substr("last", place + 2))
-
-    spellings = F.transform(F.sequence(F.lit(0), F.length("last")), without)
-    return records.withColumn("spelling", F.explode(spellings))
+    place = F.col("place")
+    return (
+        records.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("last"))))
+        .withColumn("spelling", F.concat(F.left("last", place), F.substr("last", place + 2)))
+        .drop("place")
+    )
 
 
 def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
@@ -85,11 +85,25 @@ def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
 def _pairs_by_name_or_id(records: DataFrame) -> DataFrame:
     """``(pidm, lowest)``: each record with the oldest one of every group that it is in."""
     name = ("first", "last")
-    exact = _tokens(
+    groups = _tokens(
         records, ("id",), ("first", "id"), ("last", "id"), name, (*name, "id"), (*name, "middle")
     )
-    near = _tokens(_with_spellings(records), ("first", "spelling"))
-    return link_to_lowest(stack([exact, near]), "pidm", "token").distinct()
+    return link_to_lowest(groups, "pidm", "token")
+
+
+def _pairs_by_spelling(records: DataFrame) -> DataFrame:
+    """``(pidm, lowest)``: the oldest holders of names whose last parts differ by a letter.
+
+    A name enters once however many hold it, and the alphabet bounds the number of names that
+    share a spelling, so no window grows with the data.
+    """
+    names = records.groupBy("first", "last").agg(F.min("pidm").alias("pidm")).dropna()
+    same_spelling = Window.partitionBy(F.xxhash64("first", "spelling"))
+    return (
+        _with_spellings(names)
+        .select("pidm", F.min("pidm").over(same_spelling).alias("lowest"))
+        .where(F.col("pidm") != F.col("lowest"))
+    )
 
 
 def _pairs_by_section(pairs: DataFrame, seats: DataFrame) -> DataFrame:
@@ -146,7 +160,7 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
     """The pairs that are more likely than not one person, ranked from the most certain."""
     records = materialize(_records(identities))
     people = max(records.select("pidm").distinct().count(), 1)
-    pairs = materialize(_pairs_by_name_or_id(records))
+    pairs = materialize(_pairs_by_name_or_id(records).union(_pairs_by_spelling(records)).distinct())
     paired = pairs.select(F.explode(F.array("pidm", "lowest")).alias("pidm"))
     seats = materialize(present_in(registrations.select(*SEAT_KEY), paired).distinct())
     traits = materialize(_traits(records, paired, seats, registrations, people))

@@ -26,39 +26,37 @@ def join_version_in_force(
     return lookup(dated, versions, [*keys, effective])
 
 
-def next_event_within(
-    moments: DataFrame,
-    events: DataFrame,
+def with_next_event(
+    timeline: DataFrame,
     keys: Sequence[str],
-    moment_at: str,
-    event_at: str,
+    at: str,
+    is_event: str,
     tolerance: timedelta,
+    next_at: str,
 ) -> DataFrame:
-    """Each distinct key and moment, with the key's earliest event from then to ``tolerance``
-    later, both inclusive, or null.
+    """The distinct rows, each with the time of its key's earliest event from then to
+    ``tolerance`` later, both inclusive, or null. The events are the rows flagged ``is_event``.
 
     Time is cut into slots as long as the tolerance, and an event is filed under its own slot
-    and the one before. A moment then finds its match in its own slot with one backward scan, and
+    and the one before. A row then finds its match in its own slot with one backward scan, and
     a busy key is split across its slots.
     """
-    width = tolerance // timedelta(microseconds=1)
-    slot = F.floor(F.unix_micros("_at").cast("decimal(20,0)") / max(width, 1)).cast("bigint")
-    asked = moments.select(*keys, F.col(moment_at).alias("_at"), F.lit(False).alias("_is_event"))
-    found = events.select(*keys, F.col(event_at).alias("_at"), F.lit(True).alias("_is_event"))
-    slots = F.when(F.col("_is_event"), F.array(slot, slot - 1)).otherwise(F.array(slot))
-    timeline = asked.unionByName(found).distinct().withColumn("_slot", F.explode(slots))
-
+    reach = tolerance // timedelta(microseconds=1)
+    width = max(reach, 1)
+    micros = F.unix_micros(at)
+    slot = micros - F.pmod(micros, F.lit(width)) - F.col("_slots_back") * width
+    filed = timeline.distinct().withColumn(
+        "_slots_back", F.explode(F.when(F.col(is_event), F.lit([0, 1])).otherwise(F.lit([0])))
+    )
     backwards = (
-        Window.partitionBy(*keys, "_slot")
-        .orderBy(F.desc("_at"), F.desc("_is_event"))
+        Window.partitionBy(*keys, slot)
+        .orderBy(F.desc(at), F.desc(is_event))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    upcoming = F.min(F.when(F.col("_is_event"), F.col("_at"))).over(backwards)
-    in_time = F.unix_micros("_next") - F.unix_micros("_at") <= width
+    upcoming = F.min(F.when(F.col(is_event), F.col(at))).over(backwards)
+    in_reach = F.unix_micros("_upcoming") - micros <= reach
     return (
-        timeline.withColumn("_next", upcoming)
-        .where(~F.col("_is_event"))
-        .select(
-            *keys, F.col("_at").alias(moment_at), F.when(in_time, F.col("_next")).alias(event_at)
-        )
+        filed.withColumn("_upcoming", upcoming)
+        .where(F.col("_slots_back") == 0)
+        .select(*timeline.columns, F.when(in_reach, F.col("_upcoming")).alias(next_at))
     )

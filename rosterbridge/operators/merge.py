@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +20,8 @@ def rows_to_insert(
     a key that holds a null matches nothing, not even its own repeats, and a column that the
     source does not give is left null.
     """
-    has_null = reduce(or_, map(F.isnull, keys))
+    # One test on all keys stays above the source's joins, so both branches share their shuffles.
+    has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
     firsts = keep_first(source.where(~has_null), keys, order)
     # Both sides now hold one row per key and are partitioned by it, so no key is hot.
     new = firsts.join(target.select(*keys).distinct(), list(keys), "left_anti")

@@ -40,39 +40,41 @@ def tracked(tracking_rows: DataFrame, kind: str) -> DataFrame:
 
 def parsed_sections(lms_sections: DataFrame) -> DataFrame:
     """The LMS's sections with the ``id_form``, ``term`` and ``crn`` of their import ids."""
-    sections = lms_sections.withColumnRenamed("id", "section_id")
-    return sections.withColumn("parsed", parse_section_id("sis_section_id")).select(
-        *sections.columns, "parsed.*"
-    )
+    # Filters are not pushed through a generator, where each would parse the id once more.
+    parsed = F.inline(F.array(parse_section_id("sis_section_id")))
+    return lms_sections.withColumnRenamed("id", "section_id").select("*", parsed)
 
 
 def _course_terms(term_courses: DataFrame) -> DataFrame:
-    return term_courses.select(
-        F.col("id").alias("course_id"), F.col("term_code").alias("term"), "sis_course_id"
-    )
+    return term_courses.select(F.col("id").alias("course_id"), F.col("term_code").alias("term"))
 
 
-def listed_sections(lms_sections: DataFrame, term_courses: DataFrame) -> DataFrame:
-    """The sections of each term's courses, with the ``reason`` to skip those that have one."""
-    parsed = parsed_sections(lms_sections).withColumnRenamed("term", "parsed_term")
-    reason = F.when(F.isnull("parsed_term"), "unparsable").when(
-        F.col("parsed_term") != F.col("term"), "foreign_term"
-    )
-    return lookup(parsed, _course_terms(term_courses), ["course_id"]).select(
-        *TRACKED_COLUMNS["section"], "parsed_term", reason.alias("reason")
-    )
+def own_sections(lms_sections: DataFrame, term_courses: DataFrame) -> DataFrame:
+    """The sections whose import id names the term of their course, once per term.
+
+    A moved section counts under its newest course.
+    """
+    parsed = parsed_sections(lms_sections).select(*TRACKED_SECTION_KEY, "sis_section_id")
+    kept = lookup(parsed, _course_terms(term_courses), ["course_id", "term"], "left_semi")
+    return keep_last(kept, ["section_id", "term"], ["course_id", "sis_section_id"])
 
 
-def skipped_sections(listed: DataFrame) -> DataFrame:
-    return listed.where(F.col("reason").isNotNull()).select(
-        "term", "course_id", "section_id", "sis_section_id", "parsed_term", "reason"
+def skipped_sections(lms_sections: DataFrame, term_courses: DataFrame) -> DataFrame:
+    """The other sections of each term's courses, with the reason."""
+    parsed = parsed_sections(lms_sections).withColumnRenamed("term", "parsed_term")
+    reason = F.when(F.isnull("parsed_term"), "unparsable").otherwise("foreign_term")
+    return (
+        lookup(parsed, _course_terms(term_courses), ["course_id"])
+        .where(~F.col("parsed_term").eqNullSafe(F.col("term")))
+        .withColumn("reason", reason)
+        .select("term", "course_id", "section_id", "sis_section_id", "parsed_term", "reason")
     )
 
 
-def gathered_sections(listed: DataFrame) -> DataFrame:
-    """Each term's own sections, once. A moved section counts under its newest course."""
-    kept = listed.where(F.col("parsed_term") == F.col("term")).select(*TRACKED_COLUMNS["section"])
-    return keep_last(kept, ["section_id", "term"], ["course_id", "sis_section_id"])
+def gathered_sections(own: DataFrame, term_courses: DataFrame) -> DataFrame:
+    """``own_sections`` as the section table takes them, with the import id of their course."""
+    import_ids = term_courses.select(F.col("id").alias("course_id"), "sis_course_id")
+    return lookup(own, import_ids, ["course_id"]).select(*TRACKED_COLUMNS["section"])
 
 
 def member_campus_id() -> Column:
@@ -83,7 +85,7 @@ def member_campus_id() -> Column:
 def gathered_enrollments(
     lms_enrollments: DataFrame, term_courses: DataFrame, sections: DataFrame
 ) -> DataFrame:
-    """The active students and teachers of the gathered sections, repeats kept."""
+    """The active students and teachers of each term's own sections, repeats kept."""
     members = lms_enrollments.where(
         F.col("type").isin(*ROLES) & (F.col("enrollment_state") == "active")
     ).select(

@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.codes import is_offered, section_import_id
+from rosterbridge.functions.codes import is_active, is_offered, section_import_id
 from rosterbridge.functions.dates import local_day
 from rosterbridge.functions.people import full_name
 from rosterbridge.functions.text import has_text, or_else, strip
@@ -38,9 +38,9 @@ def with_import_keys(gathered: DataFrame) -> DataFrame:
     )
 
 
-def enrollments(imported: DataFrame, gathered: DataFrame) -> DataFrame:
+def enrollments(extract: DataFrame, gathered: DataFrame) -> DataFrame:
     """The enrollments that are active on only one side, found with a single grouping."""
-    registrar = imported.select(*ENROLLMENT_KEY, (F.col("status") == "active").alias("wanted"))
+    registrar = extract.select(*ENROLLMENT_KEY, is_active().alias("wanted"))
     lms = with_import_keys(gathered).select(*ENROLLMENT_KEY, F.lit(True).alias("in_lms"))
     finding = (
         F.when(F.isnull("wanted"), "not_in_registrar")

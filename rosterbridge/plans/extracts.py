@@ -15,7 +15,7 @@ from rosterbridge.functions.codes import (
 )
 from rosterbridge.functions.dates import day_at
 from rosterbridge.functions.people import student_email
-from rosterbridge.functions.text import empty_as_null, has_text, run_together
+from rosterbridge.functions.text import ColumnOrName, empty_as_null, has_text, run_together
 from rosterbridge.operators.asof import join_version_in_force
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.identities import has_usable_name, is_current
@@ -121,31 +121,21 @@ def courses(
     class_sections: DataFrame, catalog_versions: DataFrame, settings: Settings
 ) -> DataFrame:
     """The sections on offer under their LMS ids. Each becomes an LMS course of its own."""
-    offered = with_account_and_format(class_sections.where(is_offered()), settings).select(
-        "term_code",
-        *COURSE_KEY,
+    offered = class_sections.where(is_offered()).drop("ssts_code")
+    titled = with_account_and_format(with_catalog_titles(offered, catalog_versions), settings)
+    space = F.lit(" ")
+    return titled.select(
         run_together("term_code", *COURSE_KEY, "seq_numb", "crn").alias("course_id"),
         section_import_id().alias("section_id"),
-        run_together("subj_code", F.lit(" "), "crse_numb", F.lit(" "), "seq_numb").alias(
-            "short_name"
-        ),
-        "account_id",
-        "course_format",
-        day_at("ptrm_start_date", OPENING_TIME).alias("start_date"),
-        day_at("ptrm_end_date", CLOSING_TIME).alias("end_date"),
-    )
-    return with_catalog_titles(offered, catalog_versions).select(
-        "course_id",
-        "section_id",
-        "short_name",
+        run_together("subj_code", space, "crse_numb", space, "seq_numb").alias("short_name"),
         F.col("title").alias("long_name"),
         F.col("term_code").alias("term_id"),
         "account_id",
         F.lit("active").alias("status"),
-        F.col("section_id").alias("integration_id"),
+        section_import_id().alias("integration_id"),
         F.col("course_format").alias("format"),
-        "start_date",
-        "end_date",
+        day_at("ptrm_start_date", OPENING_TIME).alias("start_date"),
+        day_at("ptrm_end_date", CLOSING_TIME).alias("end_date"),
     )
 
 
@@ -172,6 +162,11 @@ def _section_states(class_sections: DataFrame) -> DataFrame:
     return class_sections.select(*SECTION_KEY, is_offered().alias("active"))
 
 
+def _enrollment_columns() -> list[ColumnOrName]:
+    section_id, status = section_import_id(), lms_status("active")
+    return ["term_code", section_id.alias("section_id"), "user_id", "role", status.alias("status")]
+
+
 def enrollments(
     registrations: DataFrame,
     identities: DataFrame,
@@ -183,23 +178,17 @@ def enrollments(
     places = _student_places(registrations, status_codes).unionByName(
         _teacher_places(teaching_assignments, _section_states(class_sections))
     )
-    return lookup(places, _people(identities), ["pidm"]).select(
-        "term_code",
-        section_import_id().alias("section_id"),
-        "user_id",
-        "role",
-        lms_status("active").alias("status"),
-    )
+    return lookup(places, _people(identities), ["pidm"]).select(*_enrollment_columns())
 
 
-def enrollment_tallies(
+def weighted_enrollments(
     registrations: DataFrame,
     identities: DataFrame,
     status_codes: DataFrame,
     class_sections: DataFrame,
     teaching_assignments: DataFrame,
 ) -> DataFrame:
-    """``enrollments`` by section, user and role: ``extract_rows``, ``any_active``, ``all_active``.
+    """The same enrollments for those who go on to group them: a row stands for ``copies`` rows.
 
     Repeated people and sections enter the joins once, with a count, so that repeats on both
     sides of a join multiply numbers instead of rows.
@@ -215,13 +204,5 @@ def enrollment_tallies(
         .withColumn("places", F.lit(1))
         .unionByName(_teacher_places(teaching_assignments, sections))
     )
-    return (
-        lookup(places, people, ["pidm"])
-        .withColumn("section_id", section_import_id())
-        .groupBy(*ENROLLMENT_KEY)
-        .agg(
-            F.sum(F.col("places") * F.col("people")).alias("extract_rows"),
-            F.max("active").alias("any_active"),
-            F.min("active").alias("all_active"),
-        )
-    )
+    copies = F.col("places") * F.col("people")
+    return lookup(places, people, ["pidm"]).select(*_enrollment_columns(), copies.alias("copies"))

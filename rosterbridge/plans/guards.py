@@ -6,9 +6,12 @@ step with the registrar, but after a truncated extract it would drop students en
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import collect_per_term
 from rosterbridge.functions.json_text import json_document
 from rosterbridge.functions.text import ColumnOrName, column
 from rosterbridge.operators.ranking import keep_last
@@ -42,6 +45,12 @@ def upload_modes(terms: DataFrame, new_offerings: DataFrame) -> DataFrame:
     )
 
 
+def batch_terms(terms: Iterable[str], new_offerings: DataFrame) -> list[str]:
+    """Those of the terms that offer nothing new, and so are uploaded as a batch."""
+    standard = {row.term_id for row in collect_per_term(new_offerings.select("term_id").distinct())}
+    return [term for term in terms if term not in standard]
+
+
 def landed_statistics(landed_files: DataFrame) -> DataFrame:
     """``(term_code, previous_rows)`` from each term's latest statistics file.
 

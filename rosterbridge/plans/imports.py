@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.codes import lms_status
+from rosterbridge.functions.codes import is_active, lms_status
 from rosterbridge.functions.people import full_name, login_id, sortable_name
 from rosterbridge.functions.text import cleaned, has_text
 from rosterbridge.operators.joins import absent_from, flag_present
 from rosterbridge.operators.ranking import keep_first, nulls_last
 from rosterbridge.plans.extracts import ENROLLMENT_KEY
 
+_USER_DETAILS = ("first_name", "last_name", "email")
+
 
 def known_user_ids(lms_users: DataFrame) -> DataFrame:
     """``user_id`` of the accounts that the LMS has."""
@@ -29,23 +31,24 @@ def known_course_ids(term_courses: DataFrame) -> DataFrame:
     )
 
 
-def user_candidates(students: DataFrame) -> DataFrame:
-    """One cleaned student per term and non-blank id: the lowest person number, then by name."""
-    details = ["first_name", "last_name", "email"]
-    tidy = students.select(
+def _cleaned_students(students: DataFrame) -> DataFrame:
+    """The students whose id is not blank, with their text cleaned."""
+    return students.select(
         "term_code",
         cleaned("student_id").alias("user_id"),
         "integration_id",
-        *[cleaned(name).alias(name) for name in details],
-    )
-    return keep_first(
-        tidy.where(has_text("user_id")), ["user_id", "term_code"], ["integration_id", *details]
-    )
+        *[cleaned(name).alias(name) for name in _USER_DETAILS],
+    ).where(has_text("user_id"))
 
 
 def users(students: DataFrame, known_ids: DataFrame, auth_provider_id: str) -> DataFrame:
-    """Each term's students who have no account yet."""
-    return absent_from(user_candidates(students), known_ids).select(
+    """Each term's students who have no account yet.
+
+    Of several with one id, the lowest person number is taken, and then the first by name. Most
+    students have an account, so they are left out before that choice is made.
+    """
+    new = absent_from(_cleaned_students(students), known_ids)
+    return keep_first(new, ["user_id", "term_code"], ["integration_id", *_USER_DETAILS]).select(
         "term_code",
         "user_id",
         login_id("email", "user_id").alias("login_id"),
@@ -97,13 +100,23 @@ def sections(new_offerings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def enrollments(tallies: DataFrame) -> DataFrame:
-    """The enrollment import. Where statuses conflict, active wins: nobody is locked out."""
-    return tallies.select(*ENROLLMENT_KEY, lms_status("any_active").alias("status"))
+def enrollments(extract: DataFrame, *carried: str) -> DataFrame:
+    """The enrollment import. Where statuses conflict, active wins: nobody is locked out.
+
+    The ``carried`` columns, which must be the same on all rows of an enrollment, are kept.
+    """
+    status = lms_status(F.max(is_active())).alias("status")
+    distinct = extract.groupBy(*ENROLLMENT_KEY, *carried).agg(status)
+    return distinct.select(*ENROLLMENT_KEY, "status", *carried)
 
 
-def role_counts(tallies: DataFrame) -> DataFrame:
+def role_counts(weighted: DataFrame) -> DataFrame:
     """Each term's enrollment import by role, with the repeats and conflicts that it resolved."""
+    tallies = weighted.groupBy(*ENROLLMENT_KEY).agg(
+        F.sum("copies").alias("extract_rows"),
+        F.max(is_active()).alias("any_active"),
+        F.min(is_active()).alias("all_active"),
+    )
     return tallies.groupBy("term_code").agg(
         F.count("*").alias("total"),
         F.count_if(F.col("role") == "student").alias("students"),
@@ -130,6 +143,7 @@ def new_only_counts(
         )
 
     offered = courses_extract.select("term_id", "course_id").distinct()
-    return tally("users", user_candidates(students), "term_code", user_ids).unionByName(
+    registered = _cleaned_students(students).select("term_code", "user_id").distinct()
+    return tally("users", registered, "term_code", user_ids).unionByName(
         tally("courses", offered, "term_id", course_ids)
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.codes import is_active
 from rosterbridge.functions.text import empty_as_null, or_else
-from rosterbridge.operators.joins import flag_present, lookup
+from rosterbridge.operators.joins import absent_from, flag_present, lookup
 from rosterbridge.operators.reshape import stack
+from rosterbridge.plans import imports
 from rosterbridge.plans.drift import with_import_keys
 from rosterbridge.plans.extracts import ENROLLMENT_KEY
 from rosterbridge.plans.identities import has_both_names, has_usable_name, held_ids, is_current
+from rosterbridge.sinks.scratch import materialize, materialize_all
 
 
 def registration_rejects(
@@ -42,32 +45,39 @@ def registration_rejects(
 
 
 def dangling_enrollments(
-    enrollments: DataFrame,
+    extract: DataFrame,
     new_users: DataFrame,
     known_user_ids: DataFrame,
     new_sections: DataFrame,
     lms_sections: DataFrame,
 ) -> DataFrame:
-    """The import's enrollments whose user or section is neither imported nor in the LMS."""
-    user_ids = stack([new_users.select("user_id", "term_code"), known_user_ids])
-    section_ids = stack(
-        [
-            new_sections.select("section_id", "term_code"),
-            lms_sections.select(F.col("sis_section_id").alias("section_id")),
-        ]
+    """The import's enrollments whose user or section is neither imported nor in the LMS.
+
+    The extract is checked as it is, so that only the few rows that fail have to be grouped.
+    """
+    known_section_ids = lms_sections.select(F.col("sis_section_id").alias("section_id"))
+    users, sections = materialize_all(
+        _existing_ids("user_id", new_users, known_user_ids),
+        _existing_ids("section_id", new_sections, known_section_ids),
     )
-    checked = _flag_missing(enrollments, user_ids, "user_id", "missing_user")
-    checked = _flag_missing(checked, section_ids, "section_id", "missing_section")
-    return checked.where(F.col("missing_user") | F.col("missing_section"))
+    checked = _flag_missing(extract, users, "user_id", "missing_user")
+    checked = _flag_missing(checked, sections, "section_id", "missing_section")
+    dangling = checked.where(F.col("missing_user") | F.col("missing_section"))
+    return imports.enrollments(dangling, "missing_user", "missing_section")
 
 
-def _flag_missing(rows: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
-    """Flag the rows whose id is not listed for their term, nor without a term for all of them."""
-    listed = ids.groupBy(key).agg(
-        F.max(F.isnull("term_code")).alias("always"), F.collect_set("term_code").alias("terms")
+def _existing_ids(key: str, imported: DataFrame, in_lms: DataFrame) -> DataFrame:
+    """Each id once, with whether it is ``in_lms`` and the ``terms`` whose import brings it."""
+    return (
+        stack([imported.select(key, "term_code"), in_lms])
+        .groupBy(key)
+        .agg(F.max(F.isnull("term_code")).alias("in_lms"), F.collect_set("term_code").alias("terms"))
     )
-    exists = F.col("always") | F.array_contains("terms", F.col("term_code"))
-    return lookup(rows, listed, [key], "left").select(
+
+
+def _flag_missing(rows: DataFrame, existing: DataFrame, key: str, flag: str) -> DataFrame:
+    exists = F.col("in_lms") | F.array_contains("terms", F.col("term_code"))
+    return lookup(rows, existing, [key], "left").select(
         *rows.columns, (~or_else(exists, False)).alias(flag)
     )
 
@@ -100,35 +110,34 @@ def shared_campus_ids(identities: DataFrame) -> DataFrame:
     return lookup(held, shared, ["campus_id"])
 
 
-def sections_without_teacher(courses_extract: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """The offered sections that the import gives no teacher, with their active students."""
+def sections_without_teacher(courses_extract: DataFrame, extract: DataFrame) -> DataFrame:
+    """The offered sections that the import gives no teacher, with their active students.
+
+    The sections are found from the teachers alone, and only their own students are counted.
+    """
     key = ["term_code", "section_id"]
-    staffing = (
-        enrollments.where(F.col("status") == "active")
-        .groupBy(*key)
-        .agg(
-            F.count(F.when(F.col("role") == "teacher", F.col("user_id"))).alias("teachers"),
-            F.count_if(F.col("role") == "student").alias("students"),
-        )
+    active = extract.where(is_active())
+    taught = active.where((F.col("role") == "teacher") & F.col("user_id").isNotNull()).select(*key)
+    offered = courses_extract.withColumnRenamed("term_id", "term_code")
+    untaught = materialize(
+        absent_from(offered.select(*key, "course_id", "short_name"), taught).distinct()
     )
-    return (
-        courses_extract.withColumnRenamed("term_id", "term_code")
-        .select(*key, "course_id", "short_name")
+    students = (
+        lookup(active.where(F.col("role") == "student"), untaught, key, "left_semi")
+        .select(*key, "user_id")
         .distinct()
-        .join(staffing, key, "left")
-        .where(or_else("teachers", 0) == 0)
-        .select(*key, "course_id", "short_name", or_else("students", 0).alias("students"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("students"))
     )
+    return untaught.join(students, key, "left").fillna(0, ["students"])
 
 
-def batch_deletions(gathered: DataFrame, enrollments: DataFrame, modes: DataFrame) -> DataFrame:
+def batch_deletions(gathered: DataFrame, extract: DataFrame) -> DataFrame:
     """By LMS section, the enrollments that a batch upload would remove by not listing them."""
-    batch_terms = modes.where(F.col("upload_mode") == "batch").select("term_code")
-    in_lms = with_import_keys(gathered.withColumnRenamed("section_id", "lms_section_id"))
-    at_risk = lookup(in_lms, batch_terms, ["term_code"], "left_semi")
+    at_risk = with_import_keys(gathered.withColumnRenamed("section_id", "lms_section_id"))
     section = ["term", "lms_section_id", "crn"]
     return (
-        flag_present(at_risk, enrollments.select(*ENROLLMENT_KEY), "listed")
+        flag_present(at_risk, extract.select(*ENROLLMENT_KEY), "listed")
         .groupBy(*section, "enrollment_id")
         .agg(F.max("listed").alias("listed"))
         .groupBy(*section)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def department_load(registrations: DataFrame, offered: DataFrame) -> DataFrame:
     """Sections, seats, students and credits by term, account and format, with subtotals."""
     levels = ["term_code", "account_id", "course_format"]
 
-    def subtotals(rows: DataFrame, *measures: Column) -> DataFrame:
-        grains = rows.groupingSets([levels, levels[:2], levels[:1]], *levels)
-        return grains.agg(*measures).fillna(ALL, levels[1:])
+    def subtotals(rows: DataFrame, *measures: Column, per: Sequence[str] = ()) -> DataFrame:
+        grains = [[*levels[:depth], *per] for depth in (3, 2, 1)]
+        return rows.groupingSets(grains, *levels, *per).agg(*measures).fillna(ALL, levels[1:])
 
     # Everything but the students adds up, so it is totalled per section before any subtotal.
     registered = registrations.where(is_registered())
@@ -44,8 +46,14 @@ def department_load(registrations: DataFrame, offered: DataFrame) -> DataFrame:
         F.sum("seats").alias("seats"),
         F.sum("credits").cast("decimal(20,3)").alias("credit_hours"),
     )
-    people = subtotals(
-        lookup(registered, offered, SECTION_KEY), F.count_distinct("pidm").alias("students")
+    # Students are counted as bits, 64 neighbouring person numbers to a word. That is exact, and
+    # shuffles a row per word where a distinct count would shuffle one per student.
+    placed = lookup(registered, offered, SECTION_KEY).withColumn("word", F.shiftright("pidm", 6))
+    bits = F.bit_or(F.expr("shiftleft(1L, int(pidm & 63))")).alias("bits")
+    people = (
+        subtotals(placed, bits, per=["word"])
+        .groupBy(*levels)
+        .agg(F.sum(F.bit_count("bits")).alias("students"))
     )
     return sums.join(people, levels).select(
         *levels, "sections", "seats", "students", "credit_hours"

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import collect_per_term
+from rosterbridge.functions.text import mapped
 from rosterbridge.operators.reshape import stack
 
 
@@ -20,9 +22,12 @@ def _coded(active: DataFrame) -> DataFrame:
     )
 
 
-def term_ids(active: DataFrame) -> DataFrame:
-    """``(term_code, lms_term_id)``. Of several terms with one code, the oldest is the real one."""
-    return _coded(active).groupBy("term_code").agg(F.min("id").alias("lms_term_id"))
+def term_ids(active: DataFrame) -> dict[str, int]:
+    """The LMS's id for each code. Of several terms with one code, the oldest is the real one."""
+    ids: dict[str, int] = {}
+    for code, term_id in sorted(collect_per_term(_coded(active).select("term_code", "id"))):
+        ids.setdefault(code, term_id)
+    return ids
 
 
 def registrar_terms(registrations: DataFrame, class_sections: DataFrame) -> DataFrame:
@@ -50,8 +55,5 @@ def term_courses(lms_courses: DataFrame, ids: Mapping[str, int]) -> DataFrame:
     The ids are literals rather than a join, so that the scan skips the courses of other terms.
     """
     term_id = F.col("enrollment_term_id")
-    pairs = [F.lit(part) for code, number in ids.items() for part in (number, code)]
-    codes = F.create_map(*pairs).cast("map<bigint,string>")
-    return lms_courses.where(term_id.isin(list(ids.values()))).select(
-        codes[term_id].alias("term_code"), "*"
-    )
+    code = mapped(term_id, {number: code for code, number in ids.items()}, "string")
+    return lms_courses.where(term_id.isin(list(ids.values()))).select(code.alias("term_code"), "*")

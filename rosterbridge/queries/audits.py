@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.campus import Campus, Terms
-from rosterbridge.plans import backfill, drift, linkage, preflight
+from rosterbridge.plans import backfill, drift, guards, linkage, preflight
 
 
 def registration_rejects(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
@@ -20,7 +20,7 @@ def import_reference_check(spark: SparkSession, data_dir: str, terms: Terms = No
     """The enrollments that the LMS would refuse, because their user or section will not exist."""
     campus = Campus.open(spark, data_dir, terms)
     return preflight.dangling_enrollments(
-        campus.enrollments_import,
+        campus.weighted_enrollments,
         campus.users_import,
         campus.known_user_ids,
         campus.sections_import,
@@ -42,21 +42,20 @@ def shared_campus_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sections_without_teacher(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The offered sections that would have no teacher to publish them."""
     campus = Campus.open(spark, data_dir, terms)
-    return preflight.sections_without_teacher(campus.courses_extract, campus.enrollments_import)
+    return preflight.sections_without_teacher(campus.courses_extract, campus.weighted_enrollments)
 
 
 def batch_mode_deletions(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """By section, how many LMS enrollments a batch upload would remove."""
     campus = Campus.open(spark, data_dir, terms)
-    return preflight.batch_deletions(
-        campus.gathered_enrollments, campus.enrollments_import, campus.upload_modes
-    )
+    batch = campus.for_terms(guards.batch_terms(campus.known_terms, campus.new_offerings))
+    return preflight.batch_deletions(batch.gathered_enrollments, batch.weighted_enrollments)
 
 
 def enrollment_drift(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The enrollments that are active at the registrar or in the LMS, but not in both."""
     campus = Campus.open(spark, data_dir, terms)
-    return drift.enrollments(campus.enrollments_import, campus.gathered_enrollments)
+    return drift.enrollments(campus.weighted_enrollments, campus.gathered_enrollments)
 
 
 def course_drift(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
@@ -87,7 +86,7 @@ def stale_tracking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking rows that no longer match the LMS."""
     campus = Campus.open(spark, data_dir)
     return drift.stale_tracking_rows(
-        campus["tracking_rows"], campus.gathered_sections, campus.resolved_enrollments
+        campus["tracking_rows"], campus.own_sections, campus.resolved_enrollments
     )
 
 

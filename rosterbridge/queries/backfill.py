@@ -23,7 +23,7 @@ def backfill_sections(spark: SparkSession, data_dir: str, terms: Terms = None) -
 
 def skipped_sections(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The LMS sections that the backfill passes over, and why."""
-    return backfill.skipped_sections(Campus.open(spark, data_dir, terms).listed_sections)
+    return Campus.open(spark, data_dir, terms).skipped_sections
 
 
 def backfill_enrollments(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:

@@ -95,4 +95,4 @@ def new_only_counts(spark: SparkSession, data_dir: str, terms: Terms = None) ->
 
 def enrollment_role_counts(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
     """The size of the enrollment import by role, with the repeats and conflicts it resolved."""
-    return imports.role_counts(Campus.open(spark, data_dir, terms).enrollment_tallies)
+    return imports.role_counts(Campus.open(spark, data_dir, terms).weighted_enrollments)

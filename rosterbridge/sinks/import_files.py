@@ -39,7 +39,7 @@ def write_by_term(rows: DataFrame, order: Sequence[str], folder: Location) -> No
 
     The sort cuts the rows into ranges, which spreads a large term or section over many tasks.
     """
-    ordered = rows.orderBy("term_code", *order)
+    ordered = rows.orderBy("term_code", *order) if order else rows
     ordered.write.options(**_CSV_OPTIONS).partitionBy("term_code").csv(folder.uri)
 
 

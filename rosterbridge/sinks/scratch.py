@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterbridge.actions import concurrently
 from rosterbridge.errors import JobError
 from rosterbridge.sinks.location import Location
 
@@ -38,3 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     table = (scratch_folder(rows.sparkSession) / "rows").uri
     rows.write.parquet(table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
+def materialize_all(first: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """``materialize`` for several frames, side by side."""
+    return concurrently(
+        first.sparkSession, [partial(materialize, rows) for rows in (first, *others)]
+    )

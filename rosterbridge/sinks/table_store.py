@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,34 +15,30 @@ from pyspark.sql.types import StructType
 from rosterbridge.actions import concurrently
 from rosterbridge.errors import MissingTableError
 from rosterbridge.sinks.location import Location
-from rosterbridge.sinks.versions import VersionedFolder
+from rosterbridge.sinks.versions import Version, VersionedFolder
 
 Frames = Mapping[str, DataFrame]
 
 
-class TableStore:
+class StoredTables:
     """Named tables under one manifest, which lists the folders that make up each of them.
 
-    Appending writes the new rows only, so its cost does not grow with the table. A DataFrame
-    from ``read`` keeps showing the version that it was read from.
+    A DataFrame from ``read`` keeps showing the version that it was read from.
+
+    Attributes:
+        root: the folder that holds the tables.
+        notes: the manifest, with whatever writers have recorded beside the tables.
     """
 
-    def __init__(self, root: Location):
-        self.root = root
-        self._versions = VersionedFolder(root)
-
-    @property
-    def notes(self) -> dict[str, Any]:
-        """What writers have recorded beside the tables."""
-        current = self._versions.current
-        return current.notes if current else {}
+    root: Location
+    notes: dict[str, Any]
 
     def names(self) -> list[str]:
         return sorted(self.notes.get("tables", {}))
 
     def folders(self, name: str) -> list[str]:
-        """The folders of a table, one for each write since it was last replaced."""
-        return [(self.root / folder).uri for folder in self._entry(name)["folders"]]
+        """The folders that make up a table, oldest first."""
+        return [(self.root / part["folder"]).uri for part in self._entry(name)["parts"]]
 
     def read(self, name: str) -> DataFrame:
         return self._read(name, self.folders(name))
@@ -48,24 +47,6 @@ class TableStore:
         """The rows that the latest write put into a table."""
         return self._read(name, self.folders(name)[-1:])
 
-    def write(
-        self, append: Frames | None = None, replace: Frames | None = None, **notes: object
-    ) -> None:
-        """Add rows to some tables and replace others, in one step. New names are created."""
-        append, replace = append or {}, replace or {}
-        tables = dict(self.notes.get("tables", {}))
-        with self._versions.publishing() as draft:
-            writes = []
-            for name, rows in {**append, **replace}.items():
-                earlier = tables[name]["folders"] if name in append and name in tables else []
-                tables[name] = {
-                    "schema": tables[name]["schema"] if earlier else rows.schema.jsonValue(),
-                    "folders": [*earlier, f"{draft.folder.name}/{name}"],
-                }
-                writes.append(partial(rows.write.parquet, (draft.folder / name).uri))
-            concurrently(self.root.spark, writes)
-            draft.notes.update({**self.notes, **notes, "tables": tables})
-
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(name)["schema"])
         return self.root.spark.read.schema(schema).parquet(*folders)
@@ -74,3 +55,79 @@ class TableStore:
         if name not in self.names():
             raise MissingTableError(f"There is no table {name} in {self.root.uri}")
         return self.notes["tables"][name]
+
+
+class TableChange(StoredTables):
+    """The tables as a change under way sees them; others see them as they were until it ends.
+
+    A write returns its rows as stored, so that deriving a second table from them does not compute
+    them again.
+    """
+
+    def __init__(self, root: Location, draft: Version):
+        self.root = root
+        self.notes = draft.notes
+        self._draft = draft
+
+    def append(self, name: str, rows: DataFrame, also_to: str | None = None) -> DataFrame:
+        """Add rows to a table, or to two, at a cost that does not grow with what they hold."""
+        part = self._write(name, rows)
+        for table in filter(None, (name, also_to)):
+            created = {"schema": rows.schema.jsonValue(), "parts": []}
+            self.notes["tables"].setdefault(table, created)["parts"].append(part)
+        return self.last_added(name)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows a table's whole content."""
+        self.notes["tables"].pop(name, None)
+        return self.append(name, rows)
+
+    def write(self, append: Frames | None = None, replace: Frames | None = None) -> None:
+        """Append to some tables and replace others, side by side."""
+        writes = [partial(self.append, *table) for table in (append or {}).items()]
+        writes += [partial(self.replace, *table) for table in (replace or {}).items()]
+        concurrently(self.root.spark, writes)
+
+    def compact(self, name: str, at: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold a table's newest folders into one, once ``at`` of them were folded equally often.
+
+        Large old folders are left alone, so a row is rewritten a logarithmic number of times.
+        """
+        parts = self._entry(name)["parts"]
+        while True:
+            folds = parts[-1]["folds"]
+            alike = len(list(takewhile(lambda part: part["folds"] == folds, reversed(parts))))
+            if alike < max(at, 2):
+                return
+            newest = self._read(name, self.folders(name)[-alike:])
+            parts[-alike:] = [self._write(name, fold(newest), folds + 1)]
+
+    def _write(self, name: str, rows: DataFrame, folds: int = 0) -> dict[str, Any]:
+        folder = f"{self._draft.folder.name}/{name}" + (f"-fold-{folds}" if folds else "")
+        rows.write.parquet((self.root / folder).uri)
+        return {"folder": folder, "folds": folds}
+
+
+class TableStore(StoredTables):
+    """The published tables in a folder. Writing to a new name creates that table."""
+
+    def __init__(self, root: Location):
+        self.root = root
+        self._versions = VersionedFolder(root)
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        current = self._versions.current
+        return current.notes if current else {}
+
+    @contextmanager
+    def changing(self) -> Iterator[TableChange]:
+        """A change whose writes are published together if the block succeeds."""
+        with self._versions.publishing() as draft:
+            draft.notes.update({"tables": {}, **deepcopy(self.notes)})
+            yield TableChange(self.root, draft)
+
+    def write(self, append: Frames | None = None, replace: Frames | None = None) -> None:
+        """Append to some tables and replace others, as one change."""
+        with self.changing() as change:
+            change.write(append, replace)

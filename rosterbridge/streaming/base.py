@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterbridge.actions import cached
 from rosterbridge.campus import Campus
 from rosterbridge.operators.reshape import empty_table
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import TableChange, TableStore
 from rosterbridge.workspace import Workspace
 
 # The local property under which Spark names the checkpoint that a micro-batch belongs to.
@@ -38,7 +37,7 @@ class Pace:
         files_per_batch: the most files in one micro-batch; by default all that are waiting.
         interval: how often to look for files, such as ``"1 minute"``. Without it, the stream
             works off what has landed and stops.
-        compact_after: how many increments a table may have before it is rewritten as one.
+        compact_after: how many increments of a table are folded into one at a time.
     """
 
     files_per_batch: int | None = None
@@ -64,15 +63,14 @@ class StreamJob(ABC):
         self.campus = campus
         self.workspace = workspace
         self.pace = pace
-        self._batch_caches = ExitStack()
 
     @abstractmethod
     def source(self) -> DataFrame:
         """The streaming input, with all the work done that needs no other streamed row."""
 
     @abstractmethod
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        """What one micro-batch adds to each table, already folded."""
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        """Append what one micro-batch adds to each table, already folded."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -82,11 +80,6 @@ class StreamJob(ABC):
         """The static frames that are worth keeping from one micro-batch to the next."""
         return []
 
-    def reuse(self, rows: DataFrame) -> DataFrame:
-        """Cache a frame that several increments read, until the micro-batch is stored."""
-        self._batch_caches.enter_context(cached(rows))
-        return rows
-
     def open_store(self) -> TableStore:
         return TableStore(self.workspace.stream(self.name) / "tables")
 
@@ -134,24 +127,21 @@ class StreamJob(ABC):
         stored = store.notes.get("batches", {})
         if stored.get(query_id, -1) >= batch_id:
             return
-        with self._batch_caches:
-            append, replace = {}, {}
-            for name, rows in self.increments(batch, store).items():
-                if name in store.names() and len(store.folders(name)) >= self.pace.compact_after:
-                    replace[name] = self.tables[name].fold(store.read(name).unionByName(rows))
-                else:
-                    append[name] = rows
-            store.write(append, replace, batches={**stored, query_id: batch_id})
+        with store.changing() as change:
+            self.ingest(batch, change)
+            for name, table in self.tables.items():
+                change.compact(name, self.pace.compact_after, table.fold)
+            change.notes["batches"] = {**stored, query_id: batch_id}
 
 
 def near_in_time(
-    history: DataFrame, at: str, batch: DataFrame, batch_at: str, margin: timedelta = timedelta()
+    history: DataFrame, batch: DataFrame, at: str, margin: timedelta = timedelta()
 ) -> DataFrame:
     """The stored rows within ``margin`` of a batch's time span.
 
     History is stored in order of arrival, so the scan can skip most of its files.
     """
-    micros = F.unix_micros(batch_at)
+    micros = F.unix_micros(at)
     span = batch.agg(F.min(micros), F.max(micros)).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
     return history.where(F.col(at).between(first - F.lit(margin), last + F.lit(margin)))

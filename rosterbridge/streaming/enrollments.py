@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.dates import MICROS_PER_SECOND
 from rosterbridge.jobs.tracking import require_tables
-from rosterbridge.operators.asof import next_event_within
+from rosterbridge.operators.asof import with_next_event
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans import backfill
 from rosterbridge.plans.backfill import ENROLLMENTS_TABLE
 from rosterbridge.plans.extracts import SEAT_KEY
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import TableChange, TableStore
 from rosterbridge.streaming.base import StoredTable, StreamJob, near_in_time
 
 # An enrollment made later than this after a registration is not taken to result from it.
@@ -59,23 +58,19 @@ class TrackingMerge(StreamJob):
         return arriving.resolved_enrollments
 
     def lookups(self) -> list[DataFrame]:
-        return [self.campus.gathered_sections, self.campus.person_numbers]
+        return [self.campus.own_sections, self.campus.person_numbers]
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        batch = self.reuse(batch)
-        new = self.reuse(backfill.enrollments_to_track(batch, store.read(ENROLLMENTS_TABLE)))
-        return {
-            ENROLLMENTS_TABLE: new,
-            "streamed_inserts": new,
-            "streamed_unresolved": backfill.unresolved_users(batch).distinct(),
-        }
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        new = backfill.enrollments_to_track(batch, change.read(ENROLLMENTS_TABLE))
+        change.append(ENROLLMENTS_TABLE, new, also_to="streamed_inserts")
+        change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
 
     def result(self) -> DataFrame:
         return self.read("streamed_inserts")
 
 
-def _earliest_match(lags: DataFrame) -> DataFrame:
-    return lags.groupBy(*SEAT_KEY, "registered_at").agg(
+def _earliest_match(timeline: DataFrame) -> DataFrame:
+    return timeline.groupBy(*SEAT_KEY, "at", "in_lms").agg(
         F.min("provisioned_at").alias("provisioned_at")
     )
 
@@ -83,21 +78,17 @@ def _earliest_match(lags: DataFrame) -> DataFrame:
 class ProvisioningLag(StreamJob):
     """How long each registration waited for its LMS enrollment.
 
-    Either side may arrive first, so both are stored, and each batch is matched with the stored
-    rows of the other side for the seats that it touches.
+    Either side may arrive first, so both are stored on one timeline, and each batch is matched
+    together with the stored rows of the seats that it touches.
     """
 
     name = "provisioning_lag"
     tables = {
-        "lags": StoredTable(
-            "term_code string, crn string, pidm bigint, registered_at timestamp, "
+        "timeline": StoredTable(
+            "term_code string, crn string, pidm bigint, at timestamp, in_lms boolean, "
             "provisioned_at timestamp",
             _earliest_match,
-        ),
-        "enrollments": StoredTable(
-            "term_code string, crn string, pidm bigint, provisioned_at timestamp",
-            lambda rows: rows.distinct(),
-        ),
+        )
     }
 
     def section_keys(self) -> DataFrame:
@@ -132,29 +123,26 @@ class ProvisioningLag(StreamJob):
         both = side(registered, "activity_date", False).union(side(enrolled, "created_at", True))
         return self.campus.in_terms(both)
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        batch = self.reuse(batch)
-        in_lms, at = F.col("in_lms"), F.col("at")
-        registered = batch.where(~in_lms).select(*SEAT_KEY, at.alias("registered_at"))
-        enrolled = batch.where(in_lms).select(*SEAT_KEY, at.alias("provisioned_at"))
-
-        def with_history(new: DataFrame, table: str, other_side: DataFrame) -> DataFrame:
-            if table not in store.names():
-                return new
-            stored = store.read(table).select(*new.columns)
-            nearby = near_in_time(stored, new.columns[-1], batch, "at", MAX_LAG)
-            return new.unionByName(present_in(nearby, other_side.select(*SEAT_KEY)))
-
-        lags = next_event_within(
-            with_history(registered, "lags", enrolled),
-            with_history(enrolled, "enrollments", registered),
-            ["pidm", "crn", "term_code"],
-            "registered_at",
-            "provisioned_at",
-            MAX_LAG,
-        ).select(*SEAT_KEY, "registered_at", "provisioned_at")
-        return {"lags": lags, "enrollments": enrolled.distinct()}
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        timeline = batch
+        if "timeline" in change.names():
+            stored = change.read("timeline").select(*batch.columns)
+            nearby = near_in_time(stored, batch, "at", MAX_LAG)
+            timeline = batch.unionByName(present_in(nearby, batch.select(*SEAT_KEY)))
+        seat = ["pidm", "crn", "term_code"]
+        change.append(
+            "timeline", with_next_event(timeline, seat, "at", "in_lms", MAX_LAG, "provisioned_at")
+        )
 
     def result(self) -> DataFrame:
-        waited = F.unix_micros("provisioned_at") - F.unix_micros("registered_at")
-        return self.read("lags").withColumn("lag_seconds", F.floor(waited / MICROS_PER_SECOND))
+        waited = F.unix_micros("provisioned_at") - F.unix_micros("at")
+        return (
+            self.read("timeline")
+            .where(~F.col("in_lms"))
+            .select(
+                *SEAT_KEY,
+                F.col("at").alias("registered_at"),
+                "provisioned_at",
+                F.floor(waited / MICROS_PER_SECOND).alias("lag_seconds"),
+            )
+        )

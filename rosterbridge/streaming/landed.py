@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import cached
 from rosterbridge.plans import polls, section_dates
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import TableChange
 from rosterbridge.streaming.base import StoredTable, StreamJob
 
 
@@ -44,8 +43,7 @@ class ImportMonitor(StreamJob):
     def source(self) -> DataFrame:
         return polls.read_polls(self.stream("landed_files")).drop("body", "term_code")
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        batch = self.reuse(batch)
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
         ending = F.when(F.col("final_state").isNotNull(), F.struct("file_id", "final_state"))
         seen = batch.groupBy("import_id").agg(
             F.min(ending).alias("ending"),
@@ -58,7 +56,8 @@ class ImportMonitor(StreamJob):
             .groupBy("import_id")
             .agg(F.collect_list("file_id").alias("awaited"))
         )
-        return {"imports": seen.join(awaited, "import_id")}
+        with cached(batch):
+            change.append("imports", seen.join(awaited, "import_id"))
 
     def result(self) -> DataFrame:
         in_time = F.col("ending.file_id") <= F.array_max("awaited")
@@ -97,14 +96,15 @@ class DateSheets(StreamJob):
     def source(self) -> DataFrame:
         return section_dates.sheet_records(self.stream("landed_files"))
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        batch = self.reuse(batch)
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
         requests = section_dates.changes(batch).select(
             "section_id",
             F.struct(*section_dates.CHANGE_ORDER, "start_at", "end_at").alias("change"),
             F.lit(1).alias("requests"),
         )
-        return {"changes": _last_requests(requests), "issues": section_dates.issues(batch)}
+        increments = {"changes": _last_requests(requests), "issues": section_dates.issues(batch)}
+        with cached(batch):
+            change.write(append=increments)
 
     def result(self) -> DataFrame:
         return self.read("changes").select(

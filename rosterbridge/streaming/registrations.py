@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from rosterbridge.operators.joins import absent_from, lookup, present_in
 from rosterbridge.operators.ranking import keep_first
 from rosterbridge.plans import backfill, identities
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
-from rosterbridge.sinks.table_store import TableStore
+from rosterbridge.sinks.table_store import TableChange
 from rosterbridge.sources.schemas import SCHEMAS
 from rosterbridge.streaming.base import StoredTable, StreamJob, near_in_time
 
@@ -48,8 +46,8 @@ class EnrollmentFeed(StreamJob):
             F.when(is_registered(), F.col("activity_date")).alias("registered_at"),
         )
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        return {"seats": _latest_times(batch)}
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        change.append("seats", _latest_times(batch))
 
     def result(self) -> DataFrame:
         people = identities.campus_ids(self.campus["identities"])
@@ -80,12 +78,12 @@ class NewUsers(StreamJob):
     def lookups(self) -> list[DataFrame]:
         return [self.campus.known_user_ids]
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
         needed = self.campus.with_tables(registrations=batch).users_import.drop("term_code")
         users = keep_first(needed, ["user_id"], [F.col("integration_id").cast("bigint")])
-        if "users" in store.names():
-            users = users.join(store.read("users"), "user_id", "left_anti")
-        return {"users": users}
+        if "users" in change.names():
+            users = users.join(change.read("users"), "user_id", "left_anti")
+        change.append("users", users)
 
     def result(self) -> DataFrame:
         return self.read("users")
@@ -116,18 +114,18 @@ class RegistrationActivity(StreamJob):
             *SEAT_KEY, "rsts_code", "activity_date"
         )
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
         events = batch.distinct()
-        if "events" in store.names():
-            seen = near_in_time(store.read("events"), "activity_date", batch, "activity_date")
+        if "events" in change.names():
+            seen = near_in_time(change.read("events"), batch, "activity_date")
             events = events.join(seen, events.columns, "left_anti")
-        days = events.select(
+        days = change.append("events", events).select(
             "term_code",
             utc_day("activity_date").alias("activity_day"),
             is_registered().cast("bigint").alias("adds"),
             (~is_registered()).cast("bigint").alias("drops"),
         )
-        return {"events": events, "days": _daily_sums(days)}
+        change.append("days", _daily_sums(days))
 
     def result(self) -> DataFrame:
         return self.read("days").withColumn("net_change", F.col("adds") - F.col("drops"))
@@ -145,7 +143,7 @@ class UntrackedRegistrations(StreamJob):
     """Registration events in sections that the tracking table lacks.
 
     Event handling would discard them, so they are kept whole in the table ``events``, to be
-    replayed after a backfill.
+    replayed after a backfill. Each micro-batch sees the tracking table as it is by then.
     """
 
     name = "untracked_registrations"
@@ -168,17 +166,17 @@ class UntrackedRegistrations(StreamJob):
         return sections.select("term", "crn").toDF(*SECTION_KEY)
 
     def source(self) -> DataFrame:
-        registrations = self.campus.in_terms(self.stream("registrations"))
-        return absent_from(registrations, self.tracked_sections())
+        return self.campus.in_terms(self.stream("registrations"))
 
-    def increments(self, batch: DataFrame, store: TableStore) -> Mapping[str, DataFrame]:
-        sections = batch.select(
+    def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        untracked = change.append("events", absent_from(batch, self.tracked_sections()))
+        sections = untracked.select(
             *SECTION_KEY,
             F.lit(1).alias("event_count"),
             F.col("activity_date").alias("first_at"),
             F.col("activity_date").alias("last_at"),
         )
-        return {"events": batch, "sections": _section_sums(sections)}
+        change.append("sections", _section_sums(sections))
 
     def result(self) -> DataFrame:
         return self.read("sections")

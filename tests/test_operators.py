@@ -10,7 +10,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from rosterbridge.operators.asof import join_version_in_force, next_event_within
+from rosterbridge.operators.asof import join_version_in_force, with_next_event
 from rosterbridge.operators.components import connected_components, link_to_lowest
 from rosterbridge.operators.joins import absent_from, flag_present, lookup, present_in
 from rosterbridge.operators.merge import rows_to_insert
@@ -82,25 +82,21 @@ def test_version_in_force_keeps_ties_and_ignores_the_future(spark):
     assert rows(joined, "term", "title") == [("20", "a"), ("30", "b"), ("30", "c")]
 
 
-def test_next_event_within_matches_a_search_of_all_pairs(spark):
+def test_the_next_event_matches_a_search_of_all_pairs(spark):
     rng = random.Random(2)
     moments, events = (
-        [(rng.randrange(4), at(hours=rng.randrange(-90, 90))) for _ in range(count)]
-        for count in (300, 60)
+        [(rng.randrange(4), at(hours=rng.randrange(-90, 90)), is_event) for _ in range(count)]
+        for count, is_event in ((300, False), (60, True))
     )
     limit = timedelta(hours=7)
-    expected = {
-        (key, start, min((t for k, t in events if k == key and start <= t <= start + limit), default=None))
-        for key, start in moments
-    }
-    found = next_event_within(
-        frame(spark, "k int, asked timestamp", moments),
-        frame(spark, "k int, came timestamp", events),
-        ["k"],
-        "asked",
-        "came",
-        limit,
-    )
+
+    def search(key, start):
+        times = (time for own, time, _ in events if own == key and start <= time <= start + limit)
+        return min(times, default=None)
+
+    expected = {(*row, search(*row[:2])) for row in moments + events}
+    timeline = frame(spark, "k int, at timestamp, is_event boolean", moments + events)
+    found = with_next_event(timeline, ["k"], "at", "is_event", limit, "next_at")
     assert Counter(rows(found)) == Counter(expected)
 
 
