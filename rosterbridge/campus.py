@@ -60,11 +60,14 @@ class Campus:
     def open(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        source: Source,
         terms: Terms = None,
         settings: Settings | None = None,
     ) -> Campus:
-        campus = cls(Tables(spark, data_dir), settings or Settings())
+        """The campus in a folder, or the given one, with any terms and settings put in."""
+        campus = source if isinstance(source, Campus) else cls(Tables(spark, source))
+        if settings:
+            campus = replace(campus, settings=settings)
         return campus if terms is None else campus.for_terms(terms)
 
     def for_terms(self, codes: Iterable[str]) -> Campus:
@@ -128,8 +131,7 @@ class Campus:
     def user_snapshot(self) -> DataFrame:
         if self.snapshots:
             return self.snapshots.users()
-        pages = self["landed_files"]
-        return user_fetches.latest_users(pages, user_fetches.fetches(pages))
+        return user_fetches.latest_users(self["landed_files"])
 
     @cached_property
     def known_course_ids(self) -> DataFrame:
@@ -231,8 +233,12 @@ class Campus:
 
     @cached_property
     def sheet_records(self) -> DataFrame:
-        return section_dates.sheet_records(self["landed_files"])
+        return section_dates.sheet_records(self["landed_files"], self.settings.sheet_headings)
 
     @cached_property
     def section_changes(self) -> DataFrame:
         return section_dates.changes(self.sheet_records)
+
+
+# Where a query finds its data: a folder of source tables, or a campus that is already set up.
+Source = str | Campus

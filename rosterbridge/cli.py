@@ -6,10 +6,17 @@ job was aborted, for example by an unknown term, a missing table or the shrink g
 
 from __future__ import annotations
 
+import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
+from argparse import (
+    ArgumentParser,
+    ArgumentTypeError,
+    BooleanOptionalAction,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +26,20 @@ from rosterbridge import queries
 from rosterbridge.actions import MAX_TERMS, SPARK_FAILURES
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
-from rosterbridge.jobs import changes, completion, provision, reports, snapshots, tracking
-from rosterbridge.plans import course_dates, landed, rosters, user_fetches
+from rosterbridge.jobs import (
+    changes,
+    completion,
+    estimates,
+    provision,
+    reports,
+    snapshots,
+    tracking,
+)
+from rosterbridge.plans import course_dates, landed, polls, rosters, section_dates, user_fetches
 from rosterbridge.session import build_session
 from rosterbridge.settings import Settings
 from rosterbridge.sources.database import read_registrar
-from rosterbridge.sources.files import read_as_landed, read_listing_pages
+from rosterbridge.sources.files import read_as_landed, read_as_user_fetch, read_listing_pages
 from rosterbridge.sources.schemas import LMS_TABLES
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.streaming import STREAMS, Pace
@@ -36,6 +51,8 @@ SUCCEEDED, FAILED, ABORTED = 0, 1, 2
 # How much of a long result is printed. The whole of it is in the output folder.
 LINES_SHOWN = 20
 
+MODELS = {"drop-risk": estimates.score_drop_risk, "section-demand": estimates.forecast_demand}
+
 Command = Callable[[Campus, Workspace, Namespace], int]
 
 
@@ -43,6 +60,10 @@ def _show(rows: DataFrame, lines: int = LINES_SHOWN) -> None:
     rows.show(lines, truncate=False)
 
 
+def _worst_exit_code(outcomes: DataFrame) -> int:
+    return SUCCEEDED if outcomes.where(F.col("exit_code") == FAILED).isEmpty() else FAILED
+
+
 def _from_snapshots(campus: Campus, workspace: Workspace) -> Campus:
     return campus.with_snapshots(Snapshots(workspace))
 
@@ -63,6 +84,8 @@ def snapshot_courses(campus: Campus, workspace: Workspace, args: Namespace) -> i
 
 def snapshot_users(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Save the LMS's users, unless the saved ones are still fresh."""
+    if args.fetch:
+        campus = campus.with_tables(landed_files=read_as_user_fetch(campus.spark, args.fetch))
     snapshots.save_users(campus, workspace, args.force, args.max_age_days)
     return SUCCEEDED if workspace.users_snapshot().current else ABORTED
 
@@ -83,8 +106,12 @@ def complete(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     completed = completion.complete_imports(
         _from_snapshots(campus, workspace), workspace, args.skip_backfill, args.live_backfill
     )
+    latest = campus.import_results.join(completed.select("import_id"), "import_id")
+    _show(polls.entity_counts(latest).orderBy("term_code", "entity"), MAX_TERMS)
+    messages = polls.messages(latest, polls.MESSAGES_SHOWN)
+    _show(messages.orderBy("import_id", "severity", "message_no"), MAX_TERMS)
     _show(completed.orderBy("term_code"), MAX_TERMS)
-    return SUCCEEDED if completed.where(F.col("exit_code") == FAILED).isEmpty() else FAILED
+    return _worst_exit_code(completed)
 
 
 def create_tracking(campus: Campus, workspace: Workspace, args: Namespace) -> int:
@@ -134,13 +161,16 @@ def course_end_dates(campus: Campus, workspace: Workspace, args: Namespace) -> i
         _show(course_dates.update_summary(changes.end_date_states(campus, args.term, args.end_at)))
         _show(changes.write_remaining_end_dates(campus, workspace, args.term, args.end_at))
     else:
-        _show(changes.write_end_date_changes(campus, workspace, args.term, args.end_at))
+        written = changes.write_end_date_changes(campus, workspace, args.term, args.end_at)
+        _show(written.orderBy("change_no"))
+        if args.batch_size:
+            changes.write_end_date_batches(written, workspace, args.term, args.batch_size)
     if args.apply:
         changes.apply_end_dates(campus, workspace, args.term, args.end_at)
     return SUCCEEDED
 
 
-def section_dates(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+def date_sheets(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Check CSV sheets of new section dates, and write the changes that they ask for."""
     if args.sheets:
         sheets = read_as_landed(campus.spark, args.sheets, landed.DATE_SHEET)
@@ -156,6 +186,20 @@ def section_dates(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     return SUCCEEDED if rejected.isEmpty() else FAILED
 
 
+def resume_date_sheets(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+    """Tell from the LMS's replies how each date sheet fared, and write what is still to be sent."""
+    summary = section_dates.update_summary(changes.section_date_states(campus))
+    _show(summary.orderBy(F.desc("exit_code"), F.desc("file_id")))
+    _show(changes.write_remaining_section_dates(campus, workspace))
+    return _worst_exit_code(summary)
+
+
+def estimate(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+    """Fit a model to all other terms, save it, and write its estimates for one term."""
+    _show(MODELS[args.model](campus, workspace, args.term).rows)
+    return SUCCEEDED
+
+
 def stream(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Run a stream: over what has landed since it last ran, or for good with --interval."""
     pace = Pace(args.files_per_batch, args.interval)
@@ -164,8 +208,12 @@ def stream(campus: Campus, workspace: Workspace, args: Namespace) -> int:
 
 
 def query(campus: Campus, workspace: Workspace, args: Namespace) -> int:
-    """Run a query with its default parameters on the Parquet tables, and show or save its rows."""
-    rows = queries.catalog()[args.name](campus.spark, args.data)
+    """Run a query, and show or save its rows. Nothing is published to the output folder."""
+    function = queries.catalog()[args.name]
+    if args.term and "term" in inspect.signature(function).parameters:
+        rows = function(campus.spark, campus, term=args.term)
+    else:
+        rows = function(campus.spark, campus.for_terms([args.term]) if args.term else campus)
     if args.to:
         rows.write.parquet(args.to)
     else:
@@ -173,10 +221,25 @@ def query(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     return SUCCEEDED
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError("expected a whole number above 0")
+    return int(text)
+
+
+def _iso_timestamp(text: str) -> str:
+    """The text as given, once it is known that the LMS will be able to read it."""
+    try:
+        datetime.fromisoformat(text)
+    except ValueError as error:
+        raise ArgumentTypeError("expected a time such as 2026-08-07T17:00:00Z") from error
+    return text
+
+
 def _listing_pages(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in LMS_TABLES or not path:
-        raise ArgumentTypeError(f"expected TABLE=PATH, the table being one of {', '.join(LMS_TABLES)}")
+        raise ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(LMS_TABLES)}")
     return name, path
 
 
@@ -208,6 +271,7 @@ def build_parser() -> ArgumentParser:
     add("snapshot-terms", snapshot_terms)
     add("snapshot-courses", snapshot_courses, "all")
     job = add("snapshot-users", snapshot_users)
+    job.add_argument("fetch", nargs="?", help="folder of JSON pages; the landed fetches if none")
     job.add_argument("--force", action="store_true", help="save even if the snapshot is fresh")
     job.add_argument("--max-age-days", type=float, default=user_fetches.MAX_AGE_DAYS)
 
@@ -242,23 +306,36 @@ def build_parser() -> ArgumentParser:
 
     job = add("course-end-dates", course_end_dates)
     job.add_argument("term", type=str.strip)
-    job.add_argument("end_at", help="ISO 8601 timestamp")
-    job.add_argument("--resume", action="store_true", help="only those failed or not yet sent")
+    job.add_argument("end_at", type=_iso_timestamp, help="ISO 8601 timestamp")
+    mode = job.add_mutually_exclusive_group()
+    mode.add_argument("--resume", action="store_true", help="only those failed or not yet sent")
+    mode.add_argument("--batch-size", type=_positive, help="pack them into bulk requests as well")
     job.add_argument("--apply", action="store_true", help="update the stored course table too")
 
-    job = add("section-dates", section_dates)
+    job = add("section-dates", date_sheets)
     job.add_argument("sheets", nargs="*", help="CSV files; the landed date sheets if none")
     mode = job.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="only check the sheets")
     mode.add_argument("--apply", action="store_true", help="update the stored section table too")
+    add("resume-section-dates", resume_date_sheets)
+
+    job = add("estimate", estimate)
+    job.add_argument("model", choices=MODELS)
+    job.add_argument("term", type=str.strip)
 
     job = add("stream", stream)
     job.add_argument("name", choices=STREAMS)
     job.add_argument("--interval", help='how often to look for new files, such as "1 minute"')
-    job.add_argument("--files-per-batch", type=int)
+    job.add_argument("--files-per-batch", type=_positive)
 
     job = add("query", query)
-    job.add_argument("name", choices=queries.catalog(), metavar="NAME", help="one of %(choices)s")
+    job.formatter_class = RawDescriptionHelpFormatter
+    job.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}"
+        for name, function in queries.catalog().items()
+    )
+    job.add_argument("name", choices=queries.catalog(), metavar="NAME", help="one of those below")
+    job.add_argument("--term", type=str.strip, help="the one term to cover, if it goes by term")
     job.add_argument("--to", help="a new folder to save the rows in, as Parquet")
     return parser
 

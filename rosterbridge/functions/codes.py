@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName, column, run_together
+from rosterbridge.functions.text import ColumnOrName, column, mapped, or_else, run_together
 from rosterbridge.settings import (
     ACCOUNT_SUBJECTS,
     DEFAULT_FORMAT,
@@ -47,9 +47,8 @@ def is_active(status: ColumnOrName = "status") -> Column:
 
 def _group_of(code: ColumnOrName, groups: CodeMap, default: str) -> Column:
     """The name of the first group that lists the code exactly."""
-    code = column(code)
-    matches = [F.when(code.isin(*codes), name) for name, codes in groups.items() if codes]
-    return F.coalesce(*matches, F.lit(default))
+    names = {listed: name for name, codes in reversed(groups.items()) for listed in codes}
+    return or_else(mapped(code, names, "string"), default)
 
 
 def sub_account(subj_code: ColumnOrName, accounts: CodeMap = ACCOUNT_SUBJECTS) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -27,12 +28,13 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def mapped(key: ColumnOrName, values: Mapping[object, object], data_type: str) -> Column:
-    """The key's value in a small mapping, such as one with an entry per term; null if absent."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    literals = [F.lit(part) for entry in values.items() for part in entry]
-    return F.create_map(*literals)[column(key)].cast(data_type)
+def mapped(key: ColumnOrName, values: Mapping[str | int, object], data_type: str) -> Column:
+    """The key's value in a small mapping, such as one with an entry per term; null if absent.
+
+    The mapping reaches Spark as one literal, which is folded to a constant before any task runs.
+    """
+    entries = F.from_json(F.lit(json.dumps(values)), f"map<string,{data_type}>")
+    return entries[column(key).cast("string")]
 
 
 def strip(text: ColumnOrName) -> Column:

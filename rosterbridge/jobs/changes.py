@@ -60,6 +60,14 @@ def write_end_date_changes(
         return publish(campus.for_terms([]).course_snapshot)
 
 
+def write_end_date_batches(
+    changes: DataFrame, workspace: Workspace, term: str, size: int = course_dates.BATCH_SIZE
+) -> DataFrame:
+    """Publish a term's end-date changes as bulk requests of ``size`` courses, and return them."""
+    batches = course_dates.batches(changes, size)
+    return publish_json(batches, workspace.term_change_sets("course_end_date_batches").of(term))
+
+
 def end_date_states(campus: Campus, term: str, end_at: str) -> DataFrame:
     """How far sending a term's end-date changes has got, by course."""
     courses = campus.for_terms([term]).course_snapshot
@@ -103,10 +111,14 @@ def write_section_date_changes(
     return SheetReport(*published)
 
 
+def section_date_states(campus: Campus) -> DataFrame:
+    """How far sending the date sheets has got, by record."""
+    return section_dates.with_update_states(campus.sheet_records, campus["landed_files"])
+
+
 def write_remaining_section_dates(campus: Campus, workspace: Workspace) -> DataFrame:
     """Publish the section date changes that have failed or were never sent, and return them."""
-    states = section_dates.with_update_states(campus.sheet_records, campus["landed_files"])
-    remaining = section_dates.still_to_send(states)
+    remaining = section_dates.still_to_send(section_date_states(campus))
     return publish_json(remaining, workspace.change_set("remaining_section_dates"))
 
 

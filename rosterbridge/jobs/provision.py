@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import collect_per_term, concurrently, term_table
 from rosterbridge.campus import Campus
 from rosterbridge.jobs import statistics
-from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import guards, imports
 from rosterbridge.sinks import import_files
 from rosterbridge.sinks.location import Location
@@ -37,6 +36,9 @@ TABLE_ORDER = {
     "enrollments": ["section_id", "role", "user_id"],
 }
 
+# The written folders, by table and term.
+Staged = Mapping[str, Mapping[str, Location]]
+
 
 @dataclass(frozen=True)
 class ProvisionOptions:
@@ -100,8 +102,8 @@ def provision(
         with_students = _codes(pending.terms_with_students)
         with output.staging() as staging:
             staged = _write_tables(pending.for_terms(with_students), staging)
-            statuses = _decide(pending, workspace, with_students, staging, staged, options)
-            for status in statuses:
+            uploads = _uploads(pending, with_students, staging, staged)
+            for status in _decide(uploads, pending, workspace, options):
                 _publish(status, staged, output.of(status.term_code), options)
                 finished[status.term_code] = status
                 log.log(logging.ERROR if status.aborted else logging.INFO, "%s", status.message)
@@ -146,11 +148,12 @@ def _finished_by(
     }
 
 
-def _write_tables(campus: Campus, staging: Location) -> dict[str, dict[str, Location]]:
-    """Write the four import tables, and return the folder of each by table and term."""
+def _write_tables(campus: Campus, staging: Location) -> Staged:
+    """Write the four import tables for all of the campus's terms."""
+    folders = {table: import_files.staged_table(staging, table) for table in TABLE_ORDER}
 
     def write(table: str, rows: DataFrame) -> None:
-        import_files.write_by_term(rows, TABLE_ORDER[table], staging / table)
+        import_files.write_by_term(rows, TABLE_ORDER[table], folders[table])
 
     def write_courses_and_sections() -> None:
         offerings = materialize(campus.new_offerings)
@@ -169,30 +172,29 @@ def _write_tables(campus: Campus, staging: Location) -> dict[str, dict[str, Loca
                 lambda: write("enrollments", campus.enrollments_import),
             ],
         )
-    return {table: term_partitions(staging / table) for table in TABLE_ORDER}
+    return {table: term_partitions(folder) for table, folder in folders.items()}
+
+
+def _uploads(
+    campus: Campus, with_students: list[str], staging: Location, staged: Staged
+) -> DataFrame:
+    """Each term's sizes and mode. Records are counted in the files, as those are what is sent."""
+    folders = [folder for by_term in staged.values() for folder in by_term.values()]
+    counts = [F.count_if(F.col("file_name") == f"{name}.csv").alias(name) for name in TABLE_ORDER]
+    sizes = import_files.read_records(staging, folders).groupBy("term_code").agg(*counts)
+    mode = F.when(F.col("term_code").isin(with_students), guards.upload_mode("courses", "sections"))
+    return (
+        term_table(campus.spark, campus.terms)
+        .join(sizes, "term_code", "left")
+        .fillna(0, list(TABLE_ORDER))
+        .withColumns({"upload_mode": mode, "current_rows": F.col("enrollments")})
+    )
 
 
 def _decide(
-    campus: Campus,
-    workspace: Workspace,
-    with_students: list[str],
-    staging: Location,
-    staged: Mapping[str, Mapping[str, Location]],
-    options: ProvisionOptions,
+    uploads: DataFrame, campus: Campus, workspace: Workspace, options: ProvisionOptions
 ) -> list[TermStatus]:
-    """Each term's status. The records are counted in the files, since those are what is sent."""
-    written = {
-        table: import_files.read_records(staging / table, folders.values())
-        for table, folders in staged.items()
-    }
-    uploads = with_counts(term_table(campus.spark, campus.terms), "term_code", **written)
-    has_students = F.col("term_code").isin(with_students)
-    uploads = uploads.withColumns(
-        {
-            "upload_mode": F.when(has_students, guards.upload_mode("courses", "sections")),
-            "current_rows": F.col("enrollments"),
-        }
-    )
+    """Each term's status: ready, or the first reason to abort it."""
     max_shrink_pct = campus.settings.max_shrink_pct
     checked = guards.shrink_verdicts(
         uploads, statistics.previous_sizes(campus, workspace), max_shrink_pct, options.force
@@ -229,10 +231,7 @@ def _decide(
 
 
 def _publish(
-    status: TermStatus,
-    staged: Mapping[str, Mapping[str, Location]],
-    output: VersionedFolder,
-    options: ProvisionOptions,
+    status: TermStatus, staged: Staged, output: VersionedFolder, options: ProvisionOptions
 ) -> None:
     """Replace a term's files. An aborted term is published too, which withdraws older requests."""
     with output.publishing() as draft:

@@ -11,7 +11,6 @@ from rosterbridge.actions import concurrently
 from rosterbridge.campus import Campus
 from rosterbridge.plans import terms, user_fetches
 from rosterbridge.sinks.json_files import publish_json, publish_json_by_term
-from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.workspace import Workspace
 
@@ -57,25 +56,30 @@ def save_users(
             log.info("The user snapshot is %.1f days old and is kept", age_days)
             return False
 
-    fetches = materialize(user_fetches.fetches(campus["landed_files"]))
+    pages = campus["landed_files"]
     incomplete = F.col("bad_pages") > 0
-    found = fetches.agg(
-        F.sum("bad_pages").alias("bad_pages"),
-        F.max_by("fetch_name", F.when(incomplete, F.col("saved_at"))).alias("last_incomplete"),
-        F.max(F.when(~incomplete, F.unix_micros("saved_at"))).alias("complete_at"),
-    ).first()
+    fetch = F.struct(F.unix_micros("saved_at").alias("micros"), "fetch_name")
+    (found,) = (
+        user_fetches.fetches(pages)
+        .agg(
+            F.sum("bad_pages").alias("bad_pages"),
+            F.max(F.when(incomplete, fetch)).alias("last_incomplete"),
+            F.max(F.when(~incomplete, fetch)).alias("last_complete"),
+        )
+        .collect()
+    )
     if found.bad_pages:
         log.warning(
             "%d bad user pages, the latest in %s; their fetches are not used",
             found.bad_pages,
-            found.last_incomplete,
+            found.last_incomplete.fetch_name,
         )
-    if found.complete_at is None:
+    if found.last_complete is None:
         log.warning("No user fetch is complete; the user snapshot is left as it is")
         return False
 
-    users = user_fetches.latest_users(campus["landed_files"], fetches)
-    fetched_at = _EPOCH + timedelta(microseconds=found.complete_at)
+    users = user_fetches.users_of(pages, found.last_complete.fetch_name)
+    fetched_at = _EPOCH + timedelta(microseconds=found.last_complete.micros)
     publish_json(users, snapshot, fetched_at=fetched_at.isoformat())
     return True
 

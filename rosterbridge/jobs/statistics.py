@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rosterbridge.campus import Campus
+from rosterbridge.operators.reshape import empty_table
 from rosterbridge.plans import guards
 from rosterbridge.workspace import Workspace
 
@@ -13,7 +14,10 @@ TABLE = "statistics"
 
 def previous_sizes(campus: Campus, workspace: Workspace) -> DataFrame:
     """``(term_code, previous_rows)``: as saved here, or else as a landed statistics file says."""
-    landed = guards.landed_statistics(campus["landed_files"])
+    if campus.tables.has("landed_files"):
+        landed = guards.landed_statistics(campus["landed_files"])
+    else:
+        landed = empty_table(campus.spark, "term_code string, previous_rows bigint")
     store = workspace.guard_statistics()
     if TABLE not in store.names():
         return landed

@@ -28,9 +28,8 @@ def suggestions(catalog_versions: DataFrame, account_subjects: CodeMap) -> DataF
         "account_id", sub_account("subj_code", account_subjects)
     )
     is_labelled = F.col("account_id") != ROOT_ACCOUNT
-    words = titled.select(
-        *course, F.explode_outer(F.regexp_extract_all(F.lower("title"), F.lit(WORD), 0)).alias("word")
-    ).distinct()
+    word = F.explode_outer(F.regexp_extract_all(F.lower("title"), F.lit(WORD), 0))
+    words = titled.select(*course, word.alias("word")).distinct()
 
     # Both the collected sizes and each word's map have at most one entry per configured account.
     labelled = titled.where(is_labelled).select(*course).distinct()

@@ -90,7 +90,7 @@ def still_to_send(states: DataFrame) -> DataFrame:
 
 def apply_changes(courses: DataFrame, changes: DataFrame) -> DataFrame:
     """The course table after the changes, with whether each course ``changed``."""
-    updates = changes.select(F.col("course_id").alias("id"), F.struct(*UPDATED_COLUMNS).alias("new"))
+    updates = changes.select("course_id", F.struct(*UPDATED_COLUMNS)).toDF("id", "new")
     new, old = F.col("new"), F.struct(*UPDATED_COLUMNS)
     return (
         courses.join(updates, "id", "left")

@@ -68,10 +68,9 @@ def dangling_enrollments(
 
 def _existing_ids(key: str, imported: DataFrame, in_lms: DataFrame) -> DataFrame:
     """Each id once, with whether it is ``in_lms`` and the ``terms`` whose import brings it."""
-    return (
-        stack([imported.select(key, "term_code"), in_lms])
-        .groupBy(key)
-        .agg(F.max(F.isnull("term_code")).alias("in_lms"), F.collect_set("term_code").alias("terms"))
+    ids = stack([imported.select(key, "term_code"), in_lms])
+    return ids.groupBy(key).agg(
+        F.max(F.isnull("term_code")).alias("in_lms"), F.collect_set("term_code").alias("terms")
     )
 
 

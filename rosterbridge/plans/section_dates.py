@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,9 @@ from rosterbridge.functions.text import cleaned, empty_as_null, or_else
 from rosterbridge.operators.joins import absent_from, lookup
 from rosterbridge.operators.ranking import keep_last
 from rosterbridge.plans import landed
+from rosterbridge.settings import SHEET_HEADINGS
 
-# The columns that a sheet must have, by the name that they get in a change.
-SHEET_COLUMNS = {
-    "section_id": "lms_section_id",
-    "start_at": "sectionStartDate",
-    "end_at": "sectionEndDate",
-}
-CHANGE_COLUMNS = ["file_id", "row_no", *SHEET_COLUMNS]
+CHANGE_COLUMNS = ["file_id", "row_no", *SHEET_HEADINGS]
 CHANGE_ORDER = ["landed_at", "file_id", "row_no"]
 
 
@@ -28,22 +24,24 @@ def _place_in_header(heading: str) -> Column:
     return F.array_max(F.transform("header", lambda name, index: F.when(name == heading, index)))
 
 
-def sheet_records(landed_files: DataFrame) -> DataFrame:
+def sheet_records(
+    landed_files: DataFrame, headings: Mapping[str, str] = SHEET_HEADINGS
+) -> DataFrame:
     """Every data record of every sheet, with the ``reason`` to skip those that have one.
 
     A rejected sheet is one row that stands for its header, and an accepted sheet without records
     is one row without ``row_no``. Changes, issues and summaries so all come from a single parse.
     """
-    places = {name: f"{name}_place" for name in SHEET_COLUMNS}
+    places = {name: f"{name}_place" for name in headings}
     missing = F.concat_ws(
-        ",", *[F.when(F.isnull(places[name]), heading) for name, heading in SHEET_COLUMNS.items()]
+        ",", *[F.when(F.isnull(places[name]), heading) for name, heading in headings.items()]
     )
     sheets = (
         landed.of_kind(landed_files, landed.DATE_SHEET)
         .withColumn("records", csv_records("body"))
         .withColumn("header", F.transform(csv_cells(F.get("records", 0)), cell_value))
         .withColumns(
-            {places[name]: _place_in_header(heading) for name, heading in SHEET_COLUMNS.items()}
+            {places[name]: _place_in_header(heading) for name, heading in headings.items()}
         )
         .withColumn("missing_columns", empty_as_null(missing))
     )

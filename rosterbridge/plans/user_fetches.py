@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rosterbridge.functions.dates import MICROS_PER_DAY
 from rosterbridge.functions.text import or_else
-from rosterbridge.operators.ranking import first_rows
 from rosterbridge.plans.landed import USERS_PAGE, is_ok, of_kind, reply_json
 from rosterbridge.sources.schemas import USER_FIELDS
 
@@ -20,6 +19,10 @@ MAX_AGE_DAYS = 7.0
 COMPARED_FIELDS = ("name", "sis_user_id", "login_id")
 
 
+def _pages(landed_files: DataFrame) -> DataFrame:
+    return of_kind(landed_files, USERS_PAGE).withColumnRenamed("subject", "fetch_name")
+
+
 def _is_bad_page() -> Column:
     """Whether a page is anything but a successful reply holding a JSON array of objects."""
     good = F.forall(reply_json("array<struct<>>"), lambda entry: entry.isNotNull())
@@ -33,24 +36,15 @@ def bad_pages(landed_files: DataFrame) -> DataFrame:
         .when(~is_ok(), "error_status")
         .otherwise("damaged_body")
     )
-    return (
-        of_kind(landed_files, USERS_PAGE)
-        .where(_is_bad_page())
-        .select(
-            F.col("subject").alias("fetch_name"),
-            "file_id",
-            "landed_at",
-            "http_status",
-            reason.alias("reason"),
-        )
-    )
+    bad = _pages(landed_files).where(_is_bad_page())
+    return bad.select("fetch_name", "file_id", "landed_at", "http_status", reason.alias("reason"))
 
 
 def fetches(landed_files: DataFrame) -> DataFrame:
     """Each fetch with its number of pages and of bad ones, and the time that it ended."""
     return (
-        of_kind(landed_files, USERS_PAGE)
-        .groupBy(F.col("subject").alias("fetch_name"))
+        _pages(landed_files)
+        .groupBy("fetch_name")
         .agg(
             F.count("*").alias("pages"),
             F.count_if(_is_bad_page()).alias("bad_pages"),
@@ -69,40 +63,43 @@ def freshness(
     )
 
 
-def _newest_first() -> list[Column]:
-    return [F.desc("saved_at"), F.desc("fetch_name")]
+def _latest_complete(landed_files: DataFrame, count: int) -> DataFrame:
+    """The newest fetches that have no bad page.
 
+    Pages are matched to them with a subquery, as a join could send a whole fetch to one task.
+    """
+    complete = fetches(landed_files).where(F.col("bad_pages") == 0)
+    return complete.orderBy(F.desc("saved_at"), F.desc("fetch_name")).limit(count)
 
-def latest_complete(all_fetches: DataFrame, count: int = 1) -> DataFrame:
-    """The newest fetches that have no bad page."""
-    return all_fetches.where(F.col("bad_pages") == 0).orderBy(*_newest_first()).limit(count)
 
-
-def users_of(landed_files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The entries on the pages of the ``chosen`` complete fetches, with that frame's columns."""
-    pages = of_kind(landed_files, USERS_PAGE).withColumnRenamed("subject", "fetch_name")
+def _entries(pages: DataFrame, *kept: str) -> DataFrame:
+    """The users on good pages, each with its page, its place there and the ``kept`` columns."""
     entries = F.from_json("body", f"array<struct<{USER_FIELDS}>>")
-    return (
-        pages.join(chosen, "fetch_name")
-        .select(*chosen.columns, "file_id", F.posexplode(entries).alias("place", "entry"))
-        .select(*chosen.columns, "file_id", (F.col("place") + 1).alias("entry_no"), "entry.*")
-    )
+    listed = pages.select(*kept, "file_id", F.posexplode(entries).alias("place", "entry"))
+    return listed.select(*kept, "file_id", (F.col("place") + 1).alias("entry_no"), "entry.*")
+
+
+def users_of(landed_files: DataFrame, fetch_name: str | Column) -> DataFrame:
+    """The users of one complete fetch, repeats kept."""
+    return _entries(_pages(landed_files).where(F.col("fetch_name") == fetch_name))
 
 
-def latest_users(landed_files: DataFrame, all_fetches: DataFrame) -> DataFrame:
+def latest_users(landed_files: DataFrame) -> DataFrame:
     """The users of the latest complete fetch, repeats kept; none if no fetch is complete."""
-    latest = latest_complete(all_fetches).select("fetch_name")
-    return users_of(landed_files, latest).drop("fetch_name")
+    latest = _latest_complete(landed_files, 1).select("fetch_name")
+    return users_of(landed_files, latest.scalar())
 
 
 def changes_between_fetches(landed_files: DataFrame) -> DataFrame:
     """The users added, removed or changed from the second latest complete fetch to the latest."""
-    last_two = latest_complete(fetches(landed_files), 2)
-    sides = first_rows(last_two, ["bad_pages"], _newest_first(), 2, "recency")
+    newest_first = F.sort_array(F.collect_list(F.struct("saved_at", "fetch_name")), asc=False)
+    last_two = _latest_complete(landed_files, 2).agg(newest_first["fetch_name"]).scalar()
+    recency = F.array_position(last_two, F.col("fetch_name"))
+    pages = _pages(landed_files).withColumn("recency", recency).where(F.col("recency") > 0)
 
-    def last_listed(recency: int) -> Column:
+    def last_listed(place: int) -> Column:
         entry = F.struct("file_id", "entry_no", F.struct(*COMPARED_FIELDS).alias("user"))
-        return F.max(F.when(F.col("recency") == recency, entry))["user"]
+        return F.max(F.when(F.col("recency") == place, entry))["user"]
 
     change = (
         F.when(F.isnull("old"), "added")
@@ -110,7 +107,7 @@ def changes_between_fetches(landed_files: DataFrame) -> DataFrame:
         .when(F.col("old") != F.col("new"), "changed")
     )
     return (
-        users_of(landed_files, sides.select("fetch_name", "recency"))
+        _entries(pages, "recency")
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(last_listed(1).alias("new"), last_listed(2).alias("old"))

@@ -1,7 +1,8 @@
-"""Every result by name, as a function of ``(spark, data_dir)`` that returns a DataFrame.
+"""Every result by name, as a function of ``(spark, source)`` that returns a DataFrame.
 
-``data_dir`` holds the source tables. A query whose job writes files also takes ``output_dir``;
-without it, the files go to a folder on shared storage that lasts as long as the session.
+``source`` is the folder of source tables, or a ``Campus`` that brings its own settings, terms and
+tables. A query whose job writes files also takes ``output_dir``; without it, the files go to a
+folder on shared storage that lasts as long as the session.
 """
 
 from __future__ import annotations

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.plans import backfill, drift, guards, linkage, preflight
 
 
-def registration_rejects(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def registration_rejects(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The registrations that put nobody into the student extract, and why."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return preflight.registration_rejects(
         campus["registrations"], campus["identities"], campus["status_codes"]
     )
 
 
-def import_reference_check(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def import_reference_check(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The enrollments that the LMS would refuse, because their user or section will not exist."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return preflight.dangling_enrollments(
         campus.weighted_enrollments,
         campus.users_import,
@@ -28,81 +28,80 @@ def import_reference_check(spark: SparkSession, data_dir: str, terms: Terms = No
     )
 
 
-def login_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """The new users whose constructed login is someone else's too."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return preflight.login_collisions(campus.users_import, campus.user_snapshot)
 
 
-def shared_campus_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_campus_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The people who would share one LMS account, because they hold the same campus id."""
-    return preflight.shared_campus_ids(Campus.open(spark, data_dir)["identities"])
+    return preflight.shared_campus_ids(Campus.open(spark, source)["identities"])
 
 
-def sections_without_teacher(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def sections_without_teacher(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The offered sections that would have no teacher to publish them."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return preflight.sections_without_teacher(campus.courses_extract, campus.weighted_enrollments)
 
 
-def batch_mode_deletions(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def batch_mode_deletions(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """By section, how many LMS enrollments a batch upload would remove."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     batch = campus.for_terms(guards.batch_terms(campus.known_terms, campus.new_offerings))
     return preflight.batch_deletions(batch.gathered_enrollments, batch.weighted_enrollments)
 
 
-def enrollment_drift(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def enrollment_drift(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The enrollments that are active at the registrar or in the LMS, but not in both."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return drift.enrollments(campus.weighted_enrollments, campus.gathered_enrollments)
 
 
-def course_drift(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def course_drift(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The LMS courses that the registrar no longer offers, or names differently."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return drift.courses(campus.term_courses, campus.courses_extract)
 
 
-def section_date_drift(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def section_date_drift(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The LMS sections whose first or last day is not the registrar's."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return drift.section_dates(campus["class_sections"], campus["lms_sections"])
 
 
-def user_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_name_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The LMS users whose name is out of date."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return drift.user_names(campus.user_snapshot, campus["identities"])
 
 
-def outdated_lms_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_lms_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """The LMS accounts whose campus id is no longer in use, with the id that replaced it."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return drift.outdated_accounts(campus.user_snapshot, campus["identities"])
 
 
-def stale_tracking_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_tracking_rows(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The tracking rows that no longer match the LMS."""
-    campus = Campus.open(spark, data_dir)
-    return drift.stale_tracking_rows(
-        campus["tracking_rows"], campus.own_sections, campus.resolved_enrollments
-    )
+    campus = Campus.open(spark, source, terms)
+    tracked = campus.in_terms(campus["tracking_rows"], "term")
+    return drift.stale_tracking_rows(tracked, campus.own_sections, campus.resolved_enrollments)
 
 
-def former_id_recovery(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def former_id_recovery(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The campus ids that the backfill cannot resolve, traced through former and mistyped ids."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     unresolved = backfill.unresolved_users(campus.resolved_enrollments)
     return drift.former_id_recovery(unresolved, campus["identities"])
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The registrar's people, grouped by the chains of campus ids that they share."""
-    return linkage.identity_clusters(Campus.open(spark, data_dir)["identities"])
+    return linkage.identity_clusters(Campus.open(spark, source)["identities"])
 
 
-def linked_course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_course_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The courses that moved sections tie together, whose tracking must be repaired as one."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return linkage.course_groups(campus["lms_sections"], campus["tracking_rows"])

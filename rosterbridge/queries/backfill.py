@@ -4,65 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.jobs import tracking
 from rosterbridge.plans import backfill
 from rosterbridge.workspace import Workspace
 
 
-def parse_section_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_section_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The registrar's term and section number in each LMS section's import id."""
-    parsed = backfill.parsed_sections(Campus.open(spark, data_dir)["lms_sections"])
+    parsed = backfill.parsed_sections(Campus.open(spark, source)["lms_sections"])
     return parsed.select("section_id", "course_id", "sis_section_id", "id_form", "term", "crn")
 
 
-def backfill_sections(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def backfill_sections(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Each term's LMS sections under the registrar's keys."""
-    return Campus.open(spark, data_dir, terms).gathered_sections
+    return Campus.open(spark, source, terms).gathered_sections
 
 
-def skipped_sections(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def skipped_sections(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The LMS sections that the backfill passes over, and why."""
-    return Campus.open(spark, data_dir, terms).skipped_sections
+    return Campus.open(spark, source, terms).skipped_sections
 
 
-def backfill_enrollments(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def backfill_enrollments(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The active students and teachers of those sections, with the registrar's person number."""
-    return Campus.open(spark, data_dir, terms).resolved_enrollments
+    return Campus.open(spark, source, terms).resolved_enrollments
 
 
-def unresolved_users(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def unresolved_users(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The enrollments that cannot be tracked, because nobody now holds their campus id."""
-    return backfill.unresolved_users(Campus.open(spark, data_dir, terms).resolved_enrollments)
+    return backfill.unresolved_users(Campus.open(spark, source, terms).resolved_enrollments)
 
 
-def backfill_dry_run(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def backfill_dry_run(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """What a backfill would gather for each term. Nothing is written."""
-    return tracking.dry_run(Campus.open(spark, data_dir, terms)).counts
+    return tracking.dry_run(Campus.open(spark, source, terms)).counts
 
 
 def backfill_tracking(
-    spark: SparkSession, data_dir: str, terms: Terms = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
 ) -> DataFrame:
     """Run a live backfill of both tracking tables; return what it inserted and passed over."""
-    campus, workspace = Campus.open(spark, data_dir, terms), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     tracking.create_tables(campus, workspace)
     return tracking.run_backfill(campus, workspace, live=True).counts
 
 
 def merge_tracked_sections(
-    spark: SparkSession, data_dir: str, terms: Terms = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the untracked sections; return the whole section table with the new rows marked."""
-    campus, workspace = Campus.open(spark, data_dir, terms), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     store = tracking.create_tables(campus, workspace, [backfill.SECTIONS_TABLE])
     return tracking.merge_sections(campus, store)
 
 
 def merge_tracked_enrollments(
-    spark: SparkSession, data_dir: str, terms: Terms = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
 ) -> DataFrame:
     """Insert the untracked enrollments; return the whole table with the new rows marked."""
-    campus, workspace = Campus.open(spark, data_dir, terms), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     store = tracking.create_tables(campus, workspace, [backfill.ENROLLMENTS_TABLE])
     return tracking.merge_enrollments(campus, store)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus
+from rosterbridge.campus import Campus, Source
 from rosterbridge.jobs import changes, snapshots
 from rosterbridge.plans import course_dates, rosters, section_dates
 from rosterbridge.queries.defaults import CLOSING_AT, CLOSING_TERM
@@ -14,13 +14,13 @@ from rosterbridge.workspace import Workspace
 
 def course_end_date_changes(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     term: str = CLOSING_TERM,
     end_at: str = CLOSING_AT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Snapshot a term's courses, and write the changes that close them all on one date."""
-    campus, workspace = Campus.open(spark, data_dir, [term]), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, [term]), Workspace.at(spark, output_dir)
     snapshots.save_courses(campus, workspace, skip_unknown=True)
     campus = campus.with_snapshots(Snapshots(workspace))
     return changes.write_end_date_changes(campus, workspace, term, end_at)
@@ -28,102 +28,100 @@ def course_end_date_changes(
 
 def course_change_batches(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     term: str = CLOSING_TERM,
     end_at: str = CLOSING_AT,
     batch_size: int = course_dates.BATCH_SIZE,
 ) -> DataFrame:
     """A term's end-date changes, packed into requests for the LMS's bulk update."""
-    courses = Campus.open(spark, data_dir, [term]).term_courses
+    courses = Campus.open(spark, source, [term]).term_courses
     return course_dates.batches(course_dates.end_date_changes(courses, term, end_at), batch_size)
 
 
 def course_update_summary(
-    spark: SparkSession, data_dir: str, term: str = CLOSING_TERM, end_at: str = CLOSING_AT
+    spark: SparkSession, source: Source, term: str = CLOSING_TERM, end_at: str = CLOSING_AT
 ) -> DataFrame:
     """How many of a term's end-date changes have succeeded, have failed or are pending."""
-    states = changes.end_date_states(Campus.open(spark, data_dir), term, end_at)
+    states = changes.end_date_states(Campus.open(spark, source), term, end_at)
     return course_dates.update_summary(states)
 
 
 def course_update_resume(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     term: str = CLOSING_TERM,
     end_at: str = CLOSING_AT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the end-date changes that are still to be sent, with the errors of those that failed."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    """Write the end-date changes still to be sent, with the errors of those that failed."""
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.write_remaining_end_dates(campus, workspace, term, end_at)
 
 
 def apply_course_end_dates(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     term: str = CLOSING_TERM,
     end_at: str = CLOSING_AT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Apply a term's end date to the stored course table; return its dates and what changed."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.apply_end_dates(campus, workspace, term, end_at).select(
         "id", "sis_course_id", "workflow_state", *course_dates.UPDATED_COLUMNS, "changed"
     )
 
 
 def section_date_changes(
-    spark: SparkSession, data_dir: str, dry_run: bool = False, output_dir: str | None = None
+    spark: SparkSession, source: Source, dry_run: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Check the landed date sheets, and write the section date changes that they ask for."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.write_section_date_changes(campus, workspace, dry_run).changes
 
 
-def section_date_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_date_issues(spark: SparkSession, source: Source) -> DataFrame:
     """The date sheets and records that cannot be used, with row number and reason."""
-    return section_dates.issues(Campus.open(spark, data_dir).sheet_records)
+    return section_dates.issues(Campus.open(spark, source).sheet_records)
 
 
-def section_update_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_update_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each date sheet's records succeeded, failed, are pending or were skipped."""
-    campus = Campus.open(spark, data_dir)
-    states = section_dates.with_update_states(campus.sheet_records, campus["landed_files"])
-    return section_dates.update_summary(states)
+    return section_dates.update_summary(changes.section_date_states(Campus.open(spark, source)))
 
 
 def section_update_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Write each section's last requested dates where the LMS has not confirmed them yet."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.write_remaining_section_dates(campus, workspace)
 
 
-def unmatched_section_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_section_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The date changes whose id is that of no LMS section, so that they are bound to fail."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return section_dates.unmatched_changes(campus["lms_sections"], campus.section_changes)
 
 
 def apply_section_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the date sheets to the stored section table; return its dates and their sources."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     sections = changes.apply_section_dates(campus, workspace).sections
     return sections.select("id", "course_id", "start_at", "end_at", "file_id", "row_no")
 
 
-def changed_section_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_section_rosters(spark: SparkSession, source: Source) -> DataFrame:
     """The members of every section that a date sheet names, who may need to be told."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return rosters.members_of_sections(campus["lms_enrollments"], campus.section_changes)
 
 
 def pending_invitations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Write the course invitations that are still waiting to be accepted."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.write_pending_invitations(campus, workspace)

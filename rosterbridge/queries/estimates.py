@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.jobs import estimates
 from rosterbridge.models import anomalies, duplicates
 from rosterbridge.plans import extracts, sizing
@@ -12,61 +12,61 @@ from rosterbridge.queries.defaults import COMING_TERM
 from rosterbridge.workspace import Workspace
 
 
-def approx_headcounts(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def approx_headcounts(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Estimated distinct students by term and sub-account, for sizing LMS accounts."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     accounts = extracts.section_accounts(campus["class_sections"], campus.settings)
     return sizing.headcounts(campus["registrations"], accounts)
 
 
 def approx_section_size_quantiles(
-    spark: SparkSession, data_dir: str, terms: Terms = None
+    spark: SparkSession, source: Source, terms: Terms = None
 ) -> DataFrame:
     """Each term's median and upper section sizes, as a quick check on an extract's shape."""
-    return sizing.size_quantiles(Campus.open(spark, data_dir, terms)["registrations"])
+    return sizing.size_quantiles(Campus.open(spark, source, terms)["registrations"])
 
 
 def approx_large_sections(
-    spark: SparkSession, data_dir: str, share: float = sizing.LARGE_SECTION_SHARE
+    spark: SparkSession, source: Source, share: float = sizing.LARGE_SECTION_SHARE
 ) -> DataFrame:
     """The sections that hold a large share of their term's registrations."""
-    return sizing.large_sections(Campus.open(spark, data_dir)["registrations"], share)
+    return sizing.large_sections(Campus.open(spark, source)["registrations"], share)
 
 
 def drop_risk_scores(
-    spark: SparkSession, data_dir: str, term: str = COMING_TERM, output_dir: str | None = None
+    spark: SparkSession, source: Source, term: str = COMING_TERM, output_dir: str | None = None
 ) -> DataFrame:
     """How likely each of a term's seats is to be dropped, as learnt from the other terms."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     scored = estimates.score_drop_risk(campus, workspace, term).rows
     return scored.select("crn", "pidm", "dropped", "risk")
 
 
 def section_demand_forecast(
-    spark: SparkSession, data_dir: str, term: str = COMING_TERM, output_dir: str | None = None
+    spark: SparkSession, source: Source, term: str = COMING_TERM, output_dir: str | None = None
 ) -> DataFrame:
     """How many students each of a term's sections will hold, as learnt from the other terms."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     forecasts = estimates.forecast_demand(campus, workspace, term).rows
     return forecasts.select("crn", "students", "forecast")
 
 
 def account_suggestions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """A sub-account for each course by its titles, to place those whose subject has none."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return estimates.suggest_accounts(campus, workspace).rows
 
 
-def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of registrar records that are probably one person, the most certain first."""
-    campus = Campus.open(spark, data_dir)
+    campus = Campus.open(spark, source)
     return duplicates.candidates(campus["identities"], campus["registrations"])
 
 
 def abnormal_import_detection(
-    spark: SparkSession, data_dir: str, threshold: float = anomalies.THRESHOLD
+    spark: SparkSession, source: Source, threshold: float = anomalies.THRESHOLD
 ) -> DataFrame:
     """Each successful import scored against its term's usual loads, deletions and messages."""
-    return anomalies.abnormal_imports(Campus.open(spark, data_dir).import_results, threshold)
+    return anomalies.abnormal_imports(Campus.open(spark, source).import_results, threshold)

@@ -4,34 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import extracts, imports
 from rosterbridge.settings import Settings
 
 
 def students_extract(
-    spark: SparkSession, data_dir: str, terms: Terms = None, settings: Settings | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, settings: Settings | None = None
 ) -> DataFrame:
     """Registered students, with a constructed email address and full-time status."""
-    return Campus.open(spark, data_dir, terms, settings).students_extract
+    return Campus.open(spark, source, terms, settings).students_extract
 
 
 def courses_extract(
-    spark: SparkSession, data_dir: str, terms: Terms = None, settings: Settings | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, settings: Settings | None = None
 ) -> DataFrame:
     """Sections on offer, with LMS ids, catalogue title, sub-account, format and dates."""
-    return Campus.open(spark, data_dir, terms, settings).courses_extract
+    return Campus.open(spark, source, terms, settings).courses_extract
 
 
-def enrollments_extract(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def enrollments_extract(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Students and primary teachers by section, with the status that the LMS should give them."""
-    return Campus.open(spark, data_dir, terms).enrollments_extract
+    return Campus.open(spark, source, terms).enrollments_extract
 
 
-def input_checks(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def input_checks(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Each term's students, courses and distinct enrollments; without students it is aborted."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     sizes = with_counts(
         campus.registrar_terms,
         "term_code",
@@ -42,49 +42,49 @@ def input_checks(spark: SparkSession, data_dir: str, terms: Terms = None) -> Dat
     return sizes.withColumn("can_provision", sizes["student_rows"] > 0)
 
 
-def catalog_as_of(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def catalog_as_of(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The catalogue title in force for every section in its own term."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     sections = campus["class_sections"].select(*extracts.SECTION_KEY, *extracts.COURSE_KEY)
     titled = extracts.with_catalog_titles(sections, campus["catalog_versions"])
     return titled.select(*sections.columns, "eff_term", "title")
 
 
 def section_accounts(
-    spark: SparkSession, data_dir: str, terms: Terms = None, settings: Settings | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, settings: Settings | None = None
 ) -> DataFrame:
     """Every section's sub-account and delivery format, by the code maps in the settings."""
-    campus = Campus.open(spark, data_dir, terms, settings)
+    campus = Campus.open(spark, source, terms, settings)
     return extracts.section_accounts(campus["class_sections"], campus.settings)
 
 
 def users_import(
-    spark: SparkSession, data_dir: str, terms: Terms = None, settings: Settings | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, settings: Settings | None = None
 ) -> DataFrame:
     """The students who need an LMS account, cleaned and listed once per term."""
-    return Campus.open(spark, data_dir, terms, settings).users_import
+    return Campus.open(spark, source, terms, settings).users_import
 
 
 def courses_import(
-    spark: SparkSession, data_dir: str, terms: Terms = None, settings: Settings | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, settings: Settings | None = None
 ) -> DataFrame:
     """The courses that the LMS does not have yet under their term."""
-    return Campus.open(spark, data_dir, terms, settings).courses_import
+    return Campus.open(spark, source, terms, settings).courses_import
 
 
-def sections_import(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def sections_import(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The sections of the courses that the LMS does not have yet."""
-    return Campus.open(spark, data_dir, terms).sections_import
+    return Campus.open(spark, source, terms).sections_import
 
 
-def enrollments_import(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def enrollments_import(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """All enrollments, once per section, person and role."""
-    return Campus.open(spark, data_dir, terms).enrollments_import
+    return Campus.open(spark, source, terms).enrollments_import
 
 
-def new_only_counts(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def new_only_counts(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """How many users and courses an import leaves out because the LMS has them."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     return imports.new_only_counts(
         campus.students_extract,
         campus.known_user_ids,
@@ -93,6 +93,6 @@ def new_only_counts(spark: SparkSession, data_dir: str, terms: Terms = None) ->
     )
 
 
-def enrollment_role_counts(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def enrollment_role_counts(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The size of the enrollment import by role, with the repeats and conflicts it resolved."""
-    return imports.role_counts(Campus.open(spark, data_dir, terms).weighted_enrollments)
+    return imports.role_counts(Campus.open(spark, source, terms).weighted_enrollments)

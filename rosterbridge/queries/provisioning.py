@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.jobs import completion, provision, snapshots
 from rosterbridge.jobs.provision import ProvisionOptions
 from rosterbridge.operators.reshape import with_counts
@@ -25,13 +25,13 @@ def _snapshot_and_provision(
 
 def provision_term(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     term: str = PROVISIONED_TERM,
     output_dir: str | None = None,
     options: ProvisionOptions = ProvisionOptions(),
 ) -> DataFrame:
     """Snapshot the LMS and provision one term; return the size and fate of its four files."""
-    workspace = _snapshot_and_provision(Campus.open(spark, data_dir, [term]), output_dir, options)
+    workspace = _snapshot_and_provision(Campus.open(spark, source, [term]), output_dir, options)
     outcome = ["lms_term_id", "upload_mode", "run_status"]
     return (
         provision.recorded_statuses(workspace, [term])
@@ -48,38 +48,38 @@ def provision_term(
 
 def provision_all_terms(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     options: ProvisionOptions = ProvisionOptions(),
 ) -> DataFrame:
     """Snapshot the LMS and provision every term of the registrar; return each term's status."""
-    workspace = _snapshot_and_provision(Campus.open(spark, data_dir), output_dir, options)
+    workspace = _snapshot_and_provision(Campus.open(spark, source), output_dir, options)
     return provision.recorded_statuses(workspace)
 
 
 def export_import_files(
-    spark: SparkSession, data_dir: str, terms: Terms = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write the import files without requesting an upload; return their records as written."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     workspace = _snapshot_and_provision(campus, output_dir, ProvisionOptions(skip_upload=True))
     return provision.written_records(workspace, campus.terms)
 
 
-def upload_mode(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def upload_mode(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Whether each term's upload would be a standard one, or a batch that removes what it omits."""
-    return Campus.open(spark, data_dir, terms).upload_modes
+    return Campus.open(spark, source, terms).upload_modes
 
 
 def shrink_guard(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     terms: Terms = None,
     max_shrink_pct: float = Settings.max_shrink_pct,
     force: bool = False,
 ) -> DataFrame:
     """Whether each term's upload is safe, going by the size of its last successful import."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     modes = campus.upload_modes.select("term_code", "upload_mode")
     uploads = with_counts(modes, "term_code", current_rows=campus.enrollments_import)
     previous = guards.landed_statistics(campus["landed_files"])
@@ -88,34 +88,34 @@ def shrink_guard(
 
 def complete_import_run(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     skip_backfill: bool = False,
     live_backfill: bool | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """For each term whose latest import succeeded, save its size and run the backfill."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     completed = completion.complete_imports(campus, workspace, skip_backfill, live_backfill)
     return completed.drop("failed_step")
 
 
-def import_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each import succeeded, failed, timed out or is still running."""
-    return Campus.open(spark, data_dir).import_results.drop("result")
+    return Campus.open(spark, source).import_results.drop("result")
 
 
-def import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_counts(spark: SparkSession, source: Source) -> DataFrame:
     """What each successful import loaded, by entity."""
-    return polls.entity_counts(Campus.open(spark, data_dir).import_results)
+    return polls.entity_counts(Campus.open(spark, source).import_results)
 
 
 def import_messages(
-    spark: SparkSession, data_dir: str, shown: int = polls.MESSAGES_SHOWN
+    spark: SparkSession, source: Source, shown: int = polls.MESSAGES_SHOWN
 ) -> DataFrame:
     """The first errors and warnings of each ended import, with how many there are in all."""
-    return polls.messages(Campus.open(spark, data_dir).import_results, shown)
+    return polls.messages(Campus.open(spark, source).import_results, shown)
 
 
-def import_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_message_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """All import errors and warnings by their wording, to show which problems recur."""
-    return polls.message_patterns(polls.messages(Campus.open(spark, data_dir).import_results))
+    return polls.message_patterns(polls.messages(Campus.open(spark, source).import_results))

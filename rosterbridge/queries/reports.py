@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.functions.codes import is_offered
 from rosterbridge.functions.dates import calendar_term, local_day
 from rosterbridge.jobs import reports
@@ -18,56 +18,56 @@ from rosterbridge.workspace import Workspace
 
 def unpublished_briefing(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     terms: Terms = None,
     target_date: date = BRIEFING_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each term's briefing on unpublished courses; return the totals that head them."""
-    campus, workspace = Campus.open(spark, data_dir, terms), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     pages = reports.write_briefings(campus, workspace, target_date)
     return pages.where(F.col("page") == 1).select("term_code", "target_date", "summary.*")
 
 
 def unpublished_detailed_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     terms: Terms = None,
     target_date: date = BRIEFING_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each term's report on unpublished courses about to start; return a line per section."""
-    campus, workspace = Campus.open(spark, data_dir, terms), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     return documents.report_lines(reports.write_detailed_reports(campus, workspace, target_date))
 
 
-def briefing_by_department(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def briefing_by_department(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Each term's unpublished courses, listed by department."""
-    courses = Campus.open(spark, data_dir, terms).term_courses
+    courses = Campus.open(spark, source, terms).term_courses
     return briefing.by_department(briefing.unpublished_courses(courses, BRIEFING_DATE))
 
 
 def critical_items(
-    spark: SparkSession, data_dir: str, terms: Terms = None, target_date: date = BRIEFING_DATE
+    spark: SparkSession, source: Source, terms: Terms = None, target_date: date = BRIEFING_DATE
 ) -> DataFrame:
     """The unpublished courses with sections that start on the target date."""
-    courses = Campus.open(spark, data_dir, terms).term_courses
+    courses = Campus.open(spark, source, terms).term_courses
     return briefing.critical_items(briefing.unpublished_courses(courses, target_date))
 
 
 def unpublished_course_impact(
-    spark: SparkSession, data_dir: str, terms: Terms = None, target_date: date = BRIEFING_DATE
+    spark: SparkSession, source: Source, terms: Terms = None, target_date: date = BRIEFING_DATE
 ) -> DataFrame:
     """For each unpublished course, how many students wait for it and which teachers to remind."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     unpublished = briefing.unpublished_courses(campus.term_courses, target_date)
     return briefing.impact(unpublished, campus["lms_enrollments"])
 
 
-def section_start_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_start_days(spark: SparkSession, source: Source) -> DataFrame:
     """The local day on which each LMS section starts, and the term that this day falls in."""
     return (
-        Campus.open(spark, data_dir)["lms_sections"]
+        Campus.open(spark, source)["lms_sections"]
         .select(F.col("id").alias("section_id"), "course_id", "start_at")
         .withColumn("start_day", local_day("start_at"))
         .withColumn("calendar_term", calendar_term("start_day"))
@@ -76,27 +76,27 @@ def section_start_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_listing(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     course_id: int | None = None,
     section_id: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the LMS's enrollments as flat JSON; return them with underscores for the dots."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     listed = reports.write_listing(campus, workspace, course_id, section_id)
     return listed.toDF(*[name.replace(".", "_") for name in listed.columns])
 
 
 def enrollment_preview(
-    spark: SparkSession, data_dir: str, shown: int = rosters.PREVIEW_ROWS
+    spark: SparkSession, source: Source, shown: int = rosters.PREVIEW_ROWS
 ) -> DataFrame:
     """The first enrollments of each course, and how many more it has."""
-    return rosters.preview(rosters.listing(Campus.open(spark, data_dir)["lms_enrollments"]), shown)
+    return rosters.preview(rosters.listing(Campus.open(spark, source)["lms_enrollments"]), shown)
 
 
-def department_load(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def department_load(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Sections, seats, students and credit hours by term, account and format, with subtotals."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     offered = campus["class_sections"].where(is_offered())
     accounts = extracts.section_accounts(offered, campus.settings)
     return sizing.department_load(campus["registrations"], accounts)

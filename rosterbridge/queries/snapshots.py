@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus, Terms
+from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.jobs import snapshots
 from rosterbridge.plans import course_dates, user_fetches
 from rosterbridge.queries.defaults import NOW
@@ -15,21 +15,21 @@ from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.workspace import Workspace
 
 
-def resolve_terms(spark: SparkSession, data_dir: str, terms: Terms = None) -> DataFrame:
+def resolve_terms(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """Every term code with its LMS term. Asking for an unknown term by name is an error."""
-    campus = Campus.open(spark, data_dir, terms)
+    campus = Campus.open(spark, source, terms)
     campus.require_known_terms()
     return campus.resolved_terms
 
 
 def terms_snapshot(
-    spark: SparkSession, data_dir: str, pages: str | None = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, pages: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Save the LMS's active terms as JSON, and return what was saved.
 
     They are taken from the JSON ``pages`` of the term listing if given, else from the table.
     """
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     if pages:
         campus = campus.with_tables(lms_terms=read_listing_pages(spark, "lms_terms", pages))
     snapshots.save_terms(campus, workspace)
@@ -37,43 +37,43 @@ def terms_snapshot(
 
 
 def courses_snapshot(
-    spark: SparkSession, data_dir: str, terms: Terms = None, output_dir: str | None = None
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
 ) -> DataFrame:
     """Save each term's LMS courses as JSON, and return their main fields as saved."""
     workspace = Workspace.at(spark, output_dir)
-    saved = snapshots.save_courses(Campus.open(spark, data_dir, terms), workspace)
+    saved = snapshots.save_courses(Campus.open(spark, source, terms), workspace)
     return Snapshots(workspace).courses(saved).drop(course_dates.RESTRICTED, "sections")
 
 
 def users_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     force: bool = False,
     max_age_days: float = user_fetches.MAX_AGE_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the latest complete fetch of LMS users unless a fresh one is saved; return its users."""
     workspace = Workspace.at(spark, output_dir)
-    snapshots.save_users(Campus.open(spark, data_dir), workspace, force, max_age_days)
+    snapshots.save_users(Campus.open(spark, source), workspace, force, max_age_days)
     return Snapshots(workspace).users()
 
 
 def snapshot_freshness(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     now: datetime = NOW,
     max_age_days: float = user_fetches.MAX_AGE_DAYS,
 ) -> DataFrame:
     """Every fetch of LMS users with its age and bad pages. If none is fresh, a new one is due."""
-    fetches = user_fetches.fetches(Campus.open(spark, data_dir)["landed_files"])
+    fetches = user_fetches.fetches(Campus.open(spark, source)["landed_files"])
     return user_fetches.freshness(fetches, now, max_age_days)
 
 
-def bad_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_user_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The pages that keep a fetch of LMS users from being complete, and what is wrong with each."""
-    return user_fetches.bad_pages(Campus.open(spark, data_dir)["landed_files"])
+    return user_fetches.bad_pages(Campus.open(spark, source)["landed_files"])
 
 
-def users_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The LMS users added, removed or changed between the last two complete fetches."""
-    return user_fetches.changes_between_fetches(Campus.open(spark, data_dir)["landed_files"])
+    return user_fetches.changes_between_fetches(Campus.open(spark, source)["landed_files"])

@@ -26,12 +26,13 @@ def has_sql(name: str) -> bool:
 
 
 def sql_for(name: str) -> str:
-    """One statement over the source tables alone, with the files that it reads as ``WITH`` parts."""
+    """One statement over the source tables alone, with the files it reads as ``WITH`` parts."""
     statements, reads, waiting = _statements(), {}, [name]
     while waiting:
         part = waiting.pop()
         if part not in reads:
             reads[part] = sorted(set(_TABLE_NAME.findall(statements[part])) & set(statements))
             waiting += reads[part]
-    parts = [f"{part} AS (\n{statements[part]})" for part in TopologicalSorter(reads).static_order()]
+    in_order = TopologicalSorter(reads).static_order()
+    parts = [f"{part} AS (\n{statements[part]})" for part in in_order]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterbridge.campus import Campus
+from rosterbridge.campus import Campus, Source
 from rosterbridge.jobs import tracking
 from rosterbridge.plans.backfill import ENROLLMENTS_TABLE
 from rosterbridge.streaming.enrollments import ProvisioningLag, TrackingMerge
@@ -22,40 +22,40 @@ from rosterbridge.workspace import Workspace
 
 
 def stream_enrollment_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each student's current status in each section, kept from the stream of registrations."""
-    return EnrollmentFeed(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    return EnrollmentFeed(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()
 
 
 def stream_new_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The students who need an account, each announced once as their registrations arrive."""
-    users = NewUsers(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    users = NewUsers(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()
     return users.select("user_id", "login_id", "integration_id")
 
 
 def stream_registration_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Adds and drops by term and day, so that mass drops show before a batch upload."""
-    return RegistrationActivity(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    return RegistrationActivity(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()
 
 
 def stream_untracked_registrations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The sections that get registration events but are not tracked; the events are kept."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return UntrackedRegistrations(campus, workspace).run()
 
 
 def stream_tracking_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The rows that the stream of LMS enrollments adds to the enrollment tracking table."""
-    campus, workspace = Campus.open(spark, data_dir), Workspace.at(spark, output_dir)
+    campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     tracking.create_tables(campus, workspace, [ENROLLMENTS_TABLE])
     inserted = TrackingMerge(campus, workspace).run()
     return inserted.select(
@@ -64,21 +64,21 @@ def stream_tracking_merge(
 
 
 def stream_provisioning_lag(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """How long each registration waited for its LMS enrollment, from both streams."""
-    return ProvisioningLag(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    return ProvisioningLag(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()
 
 
 def stream_import_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The outcome of each import, kept from the stream of status polls."""
-    return ImportMonitor(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    return ImportMonitor(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()
 
 
 def stream_date_sheets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The dates last asked for each section, kept from the stream of date sheets."""
-    return DateSheets(Campus.open(spark, data_dir), Workspace.at(spark, output_dir)).run()
+    return DateSheets(Campus.open(spark, source), Workspace.at(spark, output_dir)).run()

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     # Jobs share most of their plans, and so can share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Noting the Python call site of every expression takes half of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

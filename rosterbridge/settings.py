@@ -40,6 +40,13 @@ FORMAT_SEQUENCES: CodeMap = {
 }
 DEFAULT_FORMAT = "on_campus"
 
+# The headings that a date sheet must have, by the name that their column gets in a change.
+SHEET_HEADINGS: Mapping[str, str] = {
+    "section_id": "lms_section_id",
+    "start_at": "sectionStartDate",
+    "end_at": "sectionEndDate",
+}
+
 
 def parse_toml(text: str) -> dict[str, Any]:
     try:
@@ -57,6 +64,7 @@ class Settings:
         auth_provider_id: the LMS authentication provider that new users sign in through.
         account_subjects: subject codes by LMS sub-account.
         format_sequences: section sequence codes by delivery format.
+        sheet_headings: what date sheets call ``section_id``, ``start_at`` and ``end_at``.
         max_shrink_pct: how much smaller than the last one a batch upload may be.
         backfill_live: whether the backfill writes when its caller does not say.
     """
@@ -65,6 +73,7 @@ class Settings:
     auth_provider_id: str = "108"
     account_subjects: CodeMap = field(default_factory=lambda: ACCOUNT_SUBJECTS)
     format_sequences: CodeMap = field(default_factory=lambda: FORMAT_SEQUENCES)
+    sheet_headings: Mapping[str, str] = field(default_factory=lambda: SHEET_HEADINGS)
     max_shrink_pct: float = 20.0
     backfill_live: bool = False
 
@@ -76,6 +85,8 @@ class Settings:
         for name, codes in [*self.account_subjects.items(), *self.format_sequences.items()]:
             if isinstance(codes, str):
                 raise JobError(f"The codes of {name} must be a list")
+        if set(self.sheet_headings) != set(SHEET_HEADINGS):
+            raise JobError(f"sheet_headings must give exactly {', '.join(SHEET_HEADINGS)}")
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

@@ -34,6 +34,11 @@ _CSV_OPTIONS = {
 }
 
 
+def staged_table(staging: Location, table: str) -> Location:
+    """Where a table is written first. The name makes all staged tables one partitioned whole."""
+    return staging / f"file={table}.csv"
+
+
 def write_by_term(rows: DataFrame, order: Sequence[str], folder: Location) -> None:
     """Write one import table for all of its terms, in a partition for each ``term_code``.
 
@@ -59,7 +64,7 @@ def read_records(base: Location, tables: Iterable[Location]) -> DataFrame:
     return (
         parts.select(
             or_else("term_code", "").alias("term_code"),
-            F.regexp_extract(F.input_file_name(), r".*/(\w+\.csv)/", 1).alias("file_name"),
+            F.regexp_extract(F.input_file_name(), r".*[/=](\w+\.csv)/", 1).alias("file_name"),
             "value",
         )
         .select("*", F.posexplode(csv_records("value")).alias("place", "csv_record"))

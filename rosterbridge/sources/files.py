@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.text import or_else
 from rosterbridge.operators.ranking import number_rows
+from rosterbridge.plans.landed import USERS_PAGE
 from rosterbridge.sources.schemas import LMS_TABLES
 
 # The term listing is the only one that wraps each page's array in an object, under this key.
@@ -18,14 +20,23 @@ TERMS_ENVELOPE = "enrollment_terms"
 def read_listing_pages(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The JSON pages of an LMS listing, one per file under ``path``, as the table ``name``.
 
+    A page is an array of objects, and a listing that was saved as a single array is one page.
     A page that cannot be read fails the job: a listing with a gap would pass for a whole one.
     """
     reader = spark.read.options(multiLine=True, mode="FAILFAST")
     if name != "lms_terms":
         return reader.schema(LMS_TABLES[name]).json(path)
-    pages = reader.schema(f"{TERMS_ENVELOPE} array<struct<{LMS_TABLES[name]}>>").json(path)
+    fields = LMS_TABLES[name]
+    objects = reader.schema(f"{fields}, {TERMS_ENVELOPE} array<struct<{fields}>>").json(path)
+    bare_term = F.when(F.col("id").isNotNull(), F.array(F.struct(*objects.columns[:-1])))
     no_terms = F.raise_error(F.lit(f"A page of terms has no {TERMS_ENVELOPE} array"))
-    return pages.select(F.inline(F.coalesce(TERMS_ENVELOPE, no_terms)))
+    return objects.select(F.inline(F.coalesce(TERMS_ENVELOPE, bare_term, no_terms)))
+
+
+def read_as_user_fetch(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON pages under ``path`` as one fetch of the user listing, in ``landed_files`` rows."""
+    pages = read_as_landed(spark, [path], USERS_PAGE)
+    return pages.withColumns({"subject": F.lit(path), "http_status": F.lit(HTTPStatus.OK.value)})
 
 
 def read_as_landed(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:

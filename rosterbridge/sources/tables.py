@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterbridge.sinks.location import Location
 from rosterbridge.sources.schemas import SCHEMAS
 
 
@@ -25,11 +26,14 @@ class Tables:
         """These tables, with the named ones taken from the given DataFrames."""
         return replace(self, overrides={**self.overrides, **tables})
 
+    def has(self, name: str) -> bool:
+        return name in self.overrides or self._location(name).exists()
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, so with lower-case column names however stored."""
         if name in self.overrides:
             return self.overrides[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).uri)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
@@ -38,3 +42,6 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a directory; a pattern may match a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.data_dir}/{name}.parquet")

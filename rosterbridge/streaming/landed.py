@@ -94,7 +94,8 @@ class DateSheets(StreamJob):
     }
 
     def source(self) -> DataFrame:
-        return section_dates.sheet_records(self.stream("landed_files"))
+        headings = self.campus.settings.sheet_headings
+        return section_dates.sheet_records(self.stream("landed_files"), headings)
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
         requests = section_dates.changes(batch).select(

@@ -26,9 +26,13 @@ STAMPS = [
     "2026-07-07T08:00:00-6:00", "2026-02-30", "2026-07-07T24:00:00", "2026-07-07Z", "0000-07-07",
     "2026-07-07\n", " 2026-07-07", "２０２６-07-07", "2026-08-01", "soon", "", None,
 ]
-TIMES = [at(), at(microseconds=1), at(hours=23.5), at(hours=168), at(hours=168, seconds=1), at(days=-9)]
+TIMES = [
+    at(), at(microseconds=1), at(hours=23.5), at(hours=168), at(hours=168, seconds=1), at(days=-9),
+]
 ENDINGS = ["imported", "imported_with_messages", "failed", "aborted", "Imported", "importing", None]
-BROKEN_JSON = ['{"id": 1, "workfl', "<html>Bad gateway</html>", "", None, "null", "7", "{} x", "[] x"]
+BROKEN_JSON = [
+    '{"id": 1, "workfl', "<html>Bad gateway</html>", "", None, "null", "7", "{} x", "[] x",
+]
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -174,7 +178,8 @@ def _users_page(rng: random.Random) -> str:
 
 
 def _poll(rng: random.Random) -> str:
-    entries = [["a.csv", "Row 12 of 345"], ["a.csv", "Row 7 of 8"], [None, "No ３"], ["b.csv"], [], "x", None]
+    entries = [["a.csv", "Row 12 of 345"], ["a.csv", "Row 7 of 8"], [None, "No ３"]]
+    entries += [["b.csv"], [], "x", None]
     counts = _draw(rng, 3, users=[0, 4, -1], courses=[2.5, "3", 3], enrollments=[9, None, True])
     (reply,) = _draw(
         rng, 1, workflow_state=ENDINGS,

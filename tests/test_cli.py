@@ -9,14 +9,25 @@ import pytest
 
 from rosterbridge import cli
 from rosterbridge.jobs import reports
+from rosterbridge.sources.schemas import REGISTRAR_TABLES
 from rosterbridge.sources.snapshots import Snapshots
-from tests.support import landed, lms_course, lms_term, values
+from tests.support import (
+    STATUS_CODES,
+    add_file,
+    identity,
+    landed,
+    lms_course,
+    lms_term,
+    registration,
+    values,
+)
 
 
 @pytest.fixture
 def run(spark, data_root, workspace):
     def main(*arguments: object, data: str = str(data_root / "sf0.001")) -> int:
-        return cli.main(["--data", data, "--output", workspace.root.uri, *map(str, arguments)], spark)
+        folders = ["--data", data, "--output", workspace.root.uri]
+        return cli.main([*folders, *map(str, arguments)], spark)
 
     return main
 
@@ -44,6 +55,64 @@ def test_complete_fails_if_an_import_did(run, data_of):
         assert run("complete", "--skip-backfill", data=data_of(landed_files=[poll])) == exit_code
 
 
+def test_complete_shows_what_the_lms_loaded_and_objected_to(run, data_of, capsys):
+    result = {
+        "workflow_state": "imported_with_messages",
+        "data": {"counts": {"logins": 4711}},
+        "processing_warnings": [["users.csv", "Made-up warning"]],
+    }
+    data = data_of(landed_files=[landed(1, "import_poll", "1", result, term="202620")])
+    assert run("complete", "--skip-backfill", data=data) == 0
+    shown = capsys.readouterr().out
+    assert "4711" in shown and "Made-up warning" in shown
+
+
+def test_the_registrar_and_some_json_files_are_enough_to_provision(run, workspace, tmp_path):
+    data, pages, terms = tmp_path / "registrar", tmp_path / "users", tmp_path / "terms.json"
+    tables = {
+        "status_codes": STATUS_CODES,
+        "identities": [identity(1, "U1"), identity(2, "U2")],
+        "registrations": [registration(1), registration(2)],
+    }
+    data.mkdir()
+    for name in REGISTRAR_TABLES:
+        add_file(data, name, tables.get(name, []))
+    pages.mkdir()
+    terms.write_text(json.dumps([lms_term()]))
+    assert run("--pages", f"lms_terms={terms}", "snapshot-terms", data=str(data)) == 0
+
+    # A made-up page that is cut off, and then whole.
+    for page, exit_code in [('[{"sis_user_id": "U1"', 2), ('[{"sis_user_id": "U1"}]', 0)]:
+        (pages / "1.json").write_text(page)
+        assert run("snapshot-users", pages, data=str(data)) == exit_code
+    assert run("provision", data=str(data)) == 0
+    assert workspace.imports().of("202620").current.notes["users"] == 1
+
+
+def test_a_query_follows_the_settings_and_the_term(spark, run, tmp_path):
+    settings, saved = tmp_path / "settings.toml", tmp_path / "students"
+    settings.write_text('email_domain = "college.example"')
+    query = ["query", "students_extract", "--term", "202630", "--to", saved]
+    assert run("--settings", settings, *query) == 0
+    students = spark.read.parquet(str(saved))
+    assert set(values(students, "term_code")) == {"202630"}
+    assert all(email.endswith("@college.example") for email in values(students, "email"))
+
+
+def test_resuming_date_sheets_fails_while_an_update_has(run, data_of, workspace):
+    sheet = landed(1, "date_sheet", "a", "lms_section_id,sectionStartDate,sectionEndDate\n7,a,b")
+    for status, exit_code in [(200, 0), (503, 1)]:
+        data = data_of(landed_files=[sheet, landed(2, "section_reply", "7", "", status)])
+        assert run("resume-section-dates", data=data) == exit_code
+    assert workspace.change_set("remaining_section_dates").current.number == 2
+
+
+@pytest.mark.parametrize("arguments", [["next Friday"], ["2026-08-07", "--batch-size", "0"]])
+def test_mistaken_arguments_stop_a_job_before_it_starts(run, arguments):
+    with pytest.raises(SystemExit, match="2"):
+        run("course-end-dates", "202630", *arguments)
+
+
 def test_a_flag_overrides_the_settings_file(run, workspace, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text("backfill_live = true")
@@ -61,7 +130,7 @@ def test_terms_can_come_from_json_pages(run, workspace, tmp_path):
 
 def test_the_briefing_is_for_todays_term_unless_told(spark, run, data_of, workspace):
     term = reports.term_of(spark, date.today())
-    courses = [lms_course(number, term_id=number, workflow_state="unpublished") for number in (1, 2)]
+    courses = [lms_course(each, term_id=each, workflow_state="unpublished") for each in (1, 2)]
     data = data_of(lms_terms=[lms_term(1, term), lms_term(2, "199910")], lms_courses=courses)
     assert run("snapshot-terms", data=data) == run("briefing", data=data) == 0
     assert list(workspace.reports("unpublished_briefing").current()) == [term]
@@ -85,13 +154,16 @@ def test_the_other_jobs_publish_their_outputs(spark, run, workspace, tmp_path):
     run("snapshot-courses")
     end_dates = ["course-end-dates", "202630", "2026-08-07T17:00:00Z"]
     assert run(*end_dates, "--apply") == run(*end_dates, "--resume") == run("invitations") == 0
+    assert run(*end_dates, "--batch-size", 10) == 0
     assert (workspace.root / "change_sets").names() == [
+        "course_end_date_batches",
         "course_end_dates",
         "pending_invitations",
         "remaining_end_dates",
     ]
     assert run("enrollments", "--path", tmp_path / "listing") == 0
     assert (tmp_path / "listing" / "version-000001.json").exists()
-    assert run("stream", "import_monitor") == 0
+    assert run("stream", "import_monitor") == run("estimate", "section-demand", "202610") == 0
+    assert "estimates" in workspace.model("section_demand").names()
     assert run("query", "upload_mode", "--to", tmp_path / "modes") == 0
     assert "upload_mode" in spark.read.parquet(str(tmp_path / "modes")).columns

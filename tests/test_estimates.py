@@ -54,7 +54,8 @@ def test_headcounts_are_within_five_percent(spark, large):
     for got, wanted in zip(rows(estimated.drop("grain")), expected, strict=True):
         assert got[:3] == wanted[:3]
         assert got[3] == pytest.approx(wanted[3], rel=0.05, abs=2)
-    assert {(grain, term == "ALL", account == "ALL") for grain, term, account, *_ in rows(estimated)} == {
+    groups = rows(estimated, "grain", "term_code", "account_id")
+    assert {(grain, term == "ALL", account == "ALL") for grain, term, account in groups} == {
         ("term_account", False, False),
         ("term", False, True),
         ("account", True, False),
@@ -93,7 +94,7 @@ def test_large_sections_are_found_among_more_than_the_sketch_holds(spark):
         crn = F.when(F.col("id").between(taken, taken + size - 1), name).otherwise(crn)
         taken += size
     shuffled = spark.range(400_000).orderBy(F.xxhash64("id"))
-    found = rows(sizing.large_sections(shuffled.select(F.lit("T").alias("term_code"), crn.alias("crn"))))
+    found = rows(sizing.large_sections(shuffled.select(F.lit("T"), crn).toDF("term_code", "crn")))
     assert [row[1] for row in found] == ["at_limit", "third"]
     for _, name, term_rows, estimate in found:
         assert term_rows == 400_000 and abs(estimate - sizes[name]) <= 2_000
@@ -101,10 +102,8 @@ def test_large_sections_are_found_among_more_than_the_sketch_holds(spark):
 
 def with_coming_term_dropped(campus: Campus) -> Campus:
     coming = F.col("term_code") == COMING
-    changed = {
-        "rsts_code": F.when(coming, "DD").otherwise(F.col("rsts_code")),
-        "activity_date": F.when(coming, F.timestamp_seconds("pidm")).otherwise(F.col("activity_date")),
-    }
+    dropped = {"rsts_code": "DD", "activity_date": F.timestamp_seconds("pidm")}
+    changed = {name: F.when(coming, new).otherwise(F.col(name)) for name, new in dropped.items()}
     return campus.with_tables(registrations=campus["registrations"].withColumns(changed))
 
 
@@ -118,9 +117,8 @@ def test_drop_risk_ranks_the_held_out_term_without_seeing_it(spark, large, works
 
     seats = rows(scored.rows, "risk", "dropped")
     stays = [risk for risk, dropped in seats if not dropped]
-    outranked = [
-        (bisect_left(stays, risk) + bisect_right(stays, risk)) / 2 for risk, dropped in seats if dropped
-    ]
+    drops = [risk for risk, dropped in seats if dropped]
+    outranked = [(bisect_left(stays, risk) + bisect_right(stays, risk)) / 2 for risk in drops]
     auc = mean(outranked) / len(stays)
     assert auc >= 0.6 and 0 <= seats[0][0] <= seats[-1][0] <= 1
     assert scored.quality["auc"] == pytest.approx(auc, abs=1e-3)
@@ -176,16 +174,19 @@ def test_saved_models_score_a_later_term(campus_of, workspace):
 
     later = section_facts(campus.for_terms(["202720"])["class_sections"], campus.settings)
     seats = later.select("term_code", "crn", F.lit(999).alias("pidm"))
-    risks = dict(rows(DropRiskModel.load(workspace.model("drop_risk")).score(seats, later), "crn", "risk"))
-    sizes = dict(rows(DemandModel.load(workspace.model("section_demand")).forecast(later), "crn", "forecast"))
+    drop_risk = DropRiskModel.load(workspace.model("drop_risk"))
+    demand = DemandModel.load(workspace.model("section_demand"))
+    risks = dict(rows(drop_risk.score(seats, later), "crn", "risk"))
+    sizes = dict(rows(demand.forecast(later), "crn", "forecast"))
     assert risks["2"] < 0.2 and risks["1"] > 0.6
     assert sizes == pytest.approx({"1": 10, "2": 60}, rel=0.15)
 
 
 def suggested(campus_of, *titles: tuple) -> dict:
-    versions = [catalog_version(title, subject=subject, number=number) for subject, number, title in titles]
+    versions = [catalog_version(title, "000000", *course) for *course, title in titles]
     catalog = campus_of(catalog_versions=versions)["catalog_versions"]
-    return dict(rows(accounts.suggestions(catalog, ACCOUNT_SUBJECTS), "crse_numb", "suggested_account"))
+    found = accounts.suggestions(catalog, ACCOUNT_SUBJECTS)
+    return dict(rows(found, "crse_numb", "suggested_account"))
 
 
 def test_a_course_is_classified_by_the_other_courses_only(campus_of):
@@ -253,7 +254,8 @@ def test_planted_duplicates_are_found_and_coincidences_are_not(campus_of):
         registrations=[*seats, registration(3, "seminar"), registration(3003, "seminar")],
     )
     found = duplicates.candidates(campus["identities"], campus["registrations"])
-    assert rows(found, "pidm", "duplicate_pidm", "shared_id", "last_name_match", "shared_sections") == [
+    evidence = "shared_id", "last_name_match", "shared_sections"
+    assert rows(found, "pidm", "duplicate_pidm", *evidence) == [
         (1, 3001, True, "same", 1),
         (2, 3002, True, "similar", 1),
         (3, 3003, False, "same", 2),
@@ -266,7 +268,8 @@ def test_imports_are_held_against_their_own_term(campus_of):
     rng = random.Random(6)
 
     def result(name: str, term: str | None, size: int, deleted: int = 2, warnings: int = 1) -> dict:
-        counts = {"enrollments": int(size * rng.uniform(0.7, 1.4)), "batch_enrollments_deleted": deleted}
+        loaded = int(size * rng.uniform(0.7, 1.4))
+        counts = {"enrollments": loaded, "batch_enrollments_deleted": deleted}
         body = {
             "workflow_state": "imported",
             "data": {"counts": counts},
@@ -274,7 +277,8 @@ def test_imports_are_held_against_their_own_term(campus_of):
         }
         return landed(rng.getrandbits(60), "import_poll", name, body, term=term)
 
-    files = [result(f"{term}{n}", term, size) for term, size in [("big", 5000), ("small", 40)] for n in range(80)]
+    usual = {"big": 5000, "small": 40}
+    files = [result(f"{term}{n}", term, size) for term, size in usual.items() for n in range(80)]
     files += [
         result("truncated", "big", 40),
         result("mass drop", "big", 5000, deleted=900),

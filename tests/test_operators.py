@@ -38,7 +38,8 @@ def test_membership_ignores_repeats_and_never_matches_null(spark):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_the_row_kept_does_not_depend_on_partitioning(spark, partitions):
-    records = [(1, None, "a"), (1, 5, "c"), (1, 5, "b"), (1, 9, "d"), (None, 2, "e"), (None, 1, "f")]
+    records = [(1, None, "a"), (1, 5, "c"), (1, 5, "b"), (1, 9, "d")]
+    records += [(None, 2, "e"), (None, 1, "f")]
     table = frame(spark, "k int, n int, tag string", records).repartition(partitions)
     assert rows(keep_first(table, ["k"], ["n"])) == [(None, 1, "f"), (1, None, "a")]
     assert rows(keep_first(table, ["k"], nulls_last("n"))) == [(None, 1, "f"), (1, 5, "b")]

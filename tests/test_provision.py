@@ -66,8 +66,8 @@ def last_size(enrollment_rows) -> dict:
 
 
 def poll(import_id: int, state: str) -> dict:
-    body = {"workflow_state": state}
-    return landed(import_id, "import_poll", str(import_id), body, when=at(days=import_id), term=TERM)
+    body, when = {"workflow_state": state}, at(days=import_id)
+    return landed(import_id, "import_poll", str(import_id), body, when=when, term=TERM)
 
 
 def test_a_ready_term_gets_its_files_and_an_upload_request(college, workspace):
@@ -107,7 +107,8 @@ def test_one_large_section_is_split_into_parts_that_stay_in_order(college, works
 
 def test_only_saved_snapshots_filter_and_a_rerun_drops_stale_files(college, workspace):
     users = [{"id": pidm, "sis_user_id": f"U{pidm:03d}"} for pidm in range(4)]
-    campus = college(lms_courses=[IMPORTED_COURSE], landed_files=[landed(1, "users_page", "f", users)])
+    page = landed(1, "users_page", "f", users)
+    campus = college(lms_courses=[IMPORTED_COURSE], landed_files=[page])
     snapshots.save_terms(campus, workspace)
     provision.provision(campus.with_snapshots(Snapshots(workspace)), workspace)
     assert len(handed_over(workspace)) == 5
@@ -157,7 +158,8 @@ def test_shrink_guard(college, workspace, previous, limit, options, run_status):
     requested = "upload_request.json" in handed_over(workspace)
     assert requested == (run_status == "ready" and not options.dry_run)
     if limit == 19:
-        assert "has 4 enrollments, the last import had 5, and it may shrink by 19%" in status.message
+        reason = "has 4 enrollments, the last import had 5, and it may shrink by 19%"
+        assert reason in status.message
 
 
 def test_a_failed_run_leaves_the_earlier_files_in_force(college, workspace):
@@ -231,6 +233,13 @@ def test_completing_an_import_again_keeps_its_statistics(imported, workspace):
     assert outcome_of(next_import, workspace, skip_backfill=True) == (True, 8, None, 0, None)
 
 
+def test_the_statistics_are_those_of_the_files_that_were_sent(imported, workspace):
+    provision.provision(imported(students=9), workspace)
+    truncated = imported(poll(2, "imported"), students=2)
+    assert provision.provision(truncated, workspace)[0].run_status == "blocked"
+    assert outcome_of(truncated, workspace, skip_backfill=True) == (True, 9, None, 0, None)
+
+
 def test_a_failed_backfill_is_told_apart_and_keeps_the_statistics(imported, workspace):
     campus = imported(poll(2, "imported"))
     assert outcome_of(campus, workspace, live_backfill=True) == (True, 4, None, 1, "backfill")

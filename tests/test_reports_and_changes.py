@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from rosterbridge.actions import SPARK_FAILURES
+from rosterbridge.campus import Campus
 from rosterbridge.errors import UnknownTermError
 from rosterbridge.jobs import changes, reports, snapshots
 from rosterbridge.plans import briefing, course_dates, documents, rosters
+from rosterbridge.settings import Settings
 from rosterbridge.sinks.versions import Version
 from rosterbridge.sources.snapshots import Snapshots
 from tests.support import (
@@ -85,7 +87,8 @@ def test_the_detailed_report_is_by_name_and_may_be_empty(summer, workspace):
     assert sorted(written) == [TERM, "202630"]
     (full,), (empty,) = records_of(written[TERM]), records_of(written["202630"])
     assert (full["target_date"], full["total_courses"]) == ("2026-07-07", 2)
-    assert [(each["name"], len(each["sections"])) for each in full["courses"]] == [("Z", 1), ("b", 1)]
+    reported = [(each["name"], len(each["sections"])) for each in full["courses"]]
+    assert reported == [("Z", 1), ("b", 1)]
     assert (empty["total_courses"], empty["courses"]) == (0, [])
 
 
@@ -106,7 +109,7 @@ def test_a_listing_of_one_section_keeps_dotted_names_and_nulls(campus_of, worksp
     members = [lms_enrollment(1, 10, 100), lms_enrollment(2, 10, 101), lms_enrollment(3, 11, 100)]
     reports.write_listing(campus_of(lms_enrollments=members), workspace, 10, 100)
     (record,) = records_of(workspace.listing("course_10_section_100_enrollments").current)
-    assert (record["enrollment_id"], record["user_name"], record["user.login_id"]) == (1, None, None)
+    assert record.items() >= {"enrollment_id": 1, "user_name": None, "user.login_id": None}.items()
 
 
 def test_section_ids_given_as_text_are_compared_as_numbers(spark):
@@ -116,7 +119,8 @@ def test_section_ids_given_as_text_are_compared_as_numbers(spark):
 
 
 def test_a_preview_shows_the_columns_that_the_listing_has(spark):
-    listed = frame(spark, "course_id int, user_id int, x int", [(1, None, 0), (1, 8, 0), (1, 7, 0)])
+    members = [(1, None, 0), (1, 8, 0), (1, 7, 0)]
+    listed = frame(spark, "course_id int, user_id int, x int", members)
     preview = rosters.preview(listed, shown=2)
     assert preview.columns == ["course_id", "line_no", "user_id", "more_rows"]
     assert rows(preview) == [(1, 1, 7, 1), (1, 2, 8, 1)]
@@ -180,6 +184,13 @@ def test_sheets_are_checked_and_a_dry_run_publishes_nothing(sheets, workspace):
     assert len(records_of(workspace.change_set("section_dates").current)) == 4
 
 
+def test_sheets_may_use_the_institutions_own_headings(spark, data_of):
+    settings = Settings(sheet_headings={"end_at": "To", "start_at": "From", "section_id": "No"})
+    data = data_of(landed_files=[landed(1, "date_sheet", "own.csv", "From,No,To\na,7,b")])
+    changed = Campus.open(spark, data, settings=settings).section_changes
+    assert rows(changed.drop("landed_at")) == [(1, 2, "7", "a", "b")]
+
+
 def test_the_last_change_wins_and_a_stopped_run_leaves_the_table(sheets, workspace):
     applied = changes.apply_section_dates(sheets, workspace)
     expected = [(1, "S", "c", None, 3)] * 2 + [(2, "S", None, "old", None)]

@@ -67,6 +67,29 @@ def test_tables_change_together_or_not_at_all(spark, root):
         store.read("c")
 
 
+def test_a_change_reads_its_own_writes_and_nobody_else_does(spark, root):
+    TableStore(root).write(append={"a": spark.range(1)})
+    with TableStore(root).changing() as change:
+        added = change.append("a", spark.range(1, 3), also_to="log")
+        change.replace("total", added.groupBy().sum().toDF("id"))
+        assert change.read("a").count() == 3
+        assert TableStore(root).names() == ["a"] and TableStore(root).read("a").count() == 1
+    store = TableStore(root)
+    assert (rows(store.read("log")), rows(store.read("total"))) == ([(1,), (2,)], [(3,)])
+
+
+def test_compaction_leaves_large_old_folders_alone(spark, root):
+    store, folders = TableStore(root), []
+    for number in range(10):
+        with store.changing() as change:
+            change.append("t", spark.range(number, number + 2, numPartitions=1))
+            change.compact("t", 3, lambda table: table.distinct())
+        folders.append(store.folders("t"))
+    assert list(map(len, folders)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert len({each[0] for each in folders[2:8]}) == 1
+    assert rows(store.read("t")) == [(number,) for number in [*range(10), 9, 10]]
+
+
 def test_any_text_is_safe_as_a_term_code(spark, root):
     terms = ["202620", "007", "", "../up", "a/b", "100%", "a b+c", "*", "é=ü"]
     table = frame(spark, "term_code string", [(term,) for term in terms])

@@ -39,6 +39,12 @@ def test_term_pages_are_unwrapped_and_numeric_codes_become_text(spark, tmp_path)
         read_listing_pages(spark, "lms_terms", str(tmp_path)).collect()
 
 
+def test_terms_saved_as_one_plain_array_are_read_too(spark, tmp_path):
+    (tmp_path / "terms.json").write_text('[{"id": 1, "sis_term_id": "202620"}, {"id": 2}]')
+    terms = read_listing_pages(spark, "lms_terms", str(tmp_path / "terms.json"))
+    assert rows(terms, "id", "sis_term_id") == [(1, "202620"), (2, None)]
+
+
 def test_listing_pages_keep_nested_fields_and_a_cut_off_page_fails(spark, tmp_path):
     (tmp_path / "1.json").write_text('[{"id": 1, "user": {"name": "Ada"}}, {"id": 2}]')
     listed = read_listing_pages(spark, "lms_enrollments", str(tmp_path))
@@ -50,7 +56,8 @@ def test_listing_pages_keep_nested_fields_and_a_cut_off_page_fails(spark, tmp_pa
 
 
 def test_files_are_numbered_in_the_order_in_which_they_landed(spark, tmp_path):
-    for name, content, modified in [("a.csv", "é\r\n", 200), ("b.csv", "x", 100), ("c.csv", "", 300)]:
+    sheets = [("a.csv", "é\r\n", 200), ("b.csv", "x", 100), ("c.csv", "", 300)]
+    for name, content, modified in sheets:
         (tmp_path / name).write_bytes(content.encode())
         os.utime(tmp_path / name, (modified, modified))
     files = read_as_landed(spark, [str(each) for each in tmp_path.iterdir()], "date_sheet")
@@ -97,6 +104,7 @@ def test_settings_come_from_toml():
         "max_shrink_pct = 120",
         'backfill_live = "false"',
         'account_subjects = { LAW = "LW" }',
+        'sheet_headings = { section_id = "No" }',
         "not toml",
     ],
 )

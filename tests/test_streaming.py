@@ -116,7 +116,8 @@ def test_a_running_stream_picks_up_files_and_ignores_a_late_older_row(campus_of,
 
 
 def test_late_polls_can_push_a_result_past_the_waiting_limit(campus_of, workspace):
-    campus = campus_of(landed_files=[landed(500, "import_poll", "7", {"workflow_state": "imported"})])
+    ending = landed(500, "import_poll", "7", {"workflow_state": "imported"})
+    campus = campus_of(landed_files=[ending])
     monitor = ImportMonitor(campus, workspace)
     waiting = [landed(number, "import_poll", "7", None, status=None) for number in range(360)]
 
@@ -135,7 +136,8 @@ def test_an_enrollment_may_arrive_before_its_registration(campus_of, workspace):
     lag = ProvisioningLag(campus, workspace)
     assert lag.run().isEmpty()
     times = [at(microseconds=-1), at(), at(hours=168, milliseconds=-1500), at(hours=169)]
-    add_file(campus.tables.data_dir, "registrations", [registration(1, when=each) for each in times])
+    registered = [registration(1, when=each) for each in times]
+    add_file(campus.tables.data_dir, "registrations", registered)
     waits = [wait for _, wait in rows(lag.run(), "registered_at", "lag_seconds")]
     assert waits == [None, 168 * 3600, 1, None]
 
@@ -186,3 +188,7 @@ def test_untracked_events_can_be_replayed_after_a_backfill(one_course, workspace
     tracking.create_tables(one_course, workspace)
     tracking.run_backfill(one_course, workspace, live=True)
     assert values(watch.replayable_events(), "crn") == ["10001", "10001"]
+
+    later = [registration(1), registration(1, "10002")]
+    add_file(one_course.tables.data_dir, "registrations", later)
+    assert rows(watch.run(), "crn", "event_count") == [("10001", 2), ("10002", 2)]
