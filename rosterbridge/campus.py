@@ -24,7 +24,7 @@ from rosterbridge.plans import (
 )
 from rosterbridge.settings import Settings
 from rosterbridge.sources.snapshots import Snapshots
-from rosterbridge.sources.tables import Tables
+from rosterbridge.sources.tables import Override, Tables
 
 # Some term codes, or None for all terms.
 Terms = Iterable[str] | None
@@ -78,7 +78,7 @@ class Campus:
     def with_snapshots(self, snapshots: Snapshots) -> Campus:
         return replace(self, snapshots=snapshots)
 
-    def with_tables(self, **tables: DataFrame) -> Campus:
+    def with_tables(self, **tables: Override) -> Campus:
         return replace(self, tables=self.tables.using(**tables))
 
     @property

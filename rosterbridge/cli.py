@@ -342,9 +342,10 @@ def build_parser() -> ArgumentParser:
 
 def _open_campus(spark: SparkSession, args: Namespace) -> Campus:
     settings = Settings.from_toml(args.settings.read_text()) if args.settings else None
-    tables = read_registrar(spark, args.database.read_text()) if args.database else {}
+    terms = args.terms or None
+    tables = read_registrar(spark, args.database.read_text(), terms) if args.database else {}
     tables |= {name: read_listing_pages(spark, name, path) for name, path in args.pages}
-    return Campus.open(spark, args.data, args.terms or None, settings).with_tables(**tables)
+    return Campus.open(spark, args.data, terms, settings).with_tables(**tables)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

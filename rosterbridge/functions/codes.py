@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName, column, mapped, or_else, run_together
+from rosterbridge.functions.columns import ColumnOrName, column, mapped, or_else
+from rosterbridge.functions.text import run_together
 from rosterbridge.settings import (
     ACCOUNT_SUBJECTS,
     DEFAULT_FORMAT,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName
+from rosterbridge.functions.columns import ColumnOrName
 
 # A quote opens a cell only at its start, and runs to the end of the text if never closed.
 # Every quantifier is possessive, so matching takes linear time and no stack on long cells.

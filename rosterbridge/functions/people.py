@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName, cleaned, column, has_text, run_together, strip
+from rosterbridge.functions.columns import ColumnOrName, column
+from rosterbridge.functions.text import cleaned, has_text, run_together, strip
 
 # How registrar staff mark a record that must not get an account.
 PLACEHOLDER_PATTERN = "%do%not%use%"

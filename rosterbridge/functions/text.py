@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from rosterbridge.functions.columns import ColumnOrName, column, or_else
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -18,25 +15,6 @@ WHITE_SPACE = (
 )
 
 
-def column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def or_else(value: ColumnOrName, default: object) -> Column:
-    """The value, with a constant in place of null."""
-    return F.coalesce(value, F.lit(default))
-
-
-def mapped(key: ColumnOrName, values: Mapping[str | int, object], data_type: str) -> Column:
-    """The key's value in a small mapping, such as one with an entry per term; null if absent.
-
-    The mapping reaches Spark as one literal, which is folded to a constant before any task runs.
-    """
-    entries = F.from_json(F.lit(json.dumps(values)), f"map<string,{data_type}>")
-    return entries[column(key).cast("string")]
-
-
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at its ends; Spark's ``trim`` removes spaces only."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import SPARK_FAILURES, collect_per_term
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
-from rosterbridge.functions.text import mapped
+from rosterbridge.functions.columns import mapped
 from rosterbridge.jobs import provision, statistics, tracking
 from rosterbridge.plans import polls
 from rosterbridge.sinks.scratch import materialize

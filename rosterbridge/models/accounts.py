@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import sub_account
-from rosterbridge.functions.text import has_text, or_else
+from rosterbridge.functions.columns import or_else
+from rosterbridge.functions.text import has_text
 from rosterbridge.models.features import summable
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import COURSE_KEY

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans import polls
 from rosterbridge.sinks.scratch import materialize

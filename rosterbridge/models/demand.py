@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.actions import collect_per_term
-from rosterbridge.functions.text import mapped, or_else
+from rosterbridge.functions.columns import mapped, or_else
 from rosterbridge.models.features import summable
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import SECTION_KEY

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterbridge.actions import concurrently
 from rosterbridge.functions.codes import is_registered
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.models.features import summable
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY

@@ -17,8 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.people import is_placeholder
-from rosterbridge.functions.text import empty_as_null, or_else, strip
+from rosterbridge.functions.text import empty_as_null, strip
 from rosterbridge.operators.components import link_to_lowest
 from rosterbridge.operators.joins import flag_present, lookup, present_in
 from rosterbridge.operators.ranking import number_rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import delivery_format
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.plans.extracts import SECTION_KEY
 from rosterbridge.settings import Settings
 

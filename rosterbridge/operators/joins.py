@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# The most keys that are broadcast, as hashes of eight bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def _typed_like(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that ``rows`` has for them, so that equal values hash alike."""
+    return [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     key as well gives the join a partitioning of its own, so both conditions always hold. The
     hash comes first, so that sorting compares integers where it would compare term codes.
     """
-    key_hash = F.hash(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.hash(*_typed_like(rows, keys))
     return (
         rows.withColumn(_KEY_HASH, key_hash)
         .join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
@@ -42,3 +49,16 @@ def flag_present(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """All rows, with a boolean column that tells whether ``present_in`` would keep them."""
     marked = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """At least the rows that ``present_in`` would keep, found without shuffling ``table``.
+
+    This is for joining a large table to a few rows, such as a micro-batch. The keys are counted
+    first, and if there are more than ``limit`` the table is returned whole.
+    """
+    if keys.count() > limit:
+        return table
+    key_hash = F.xxhash64(*_typed_like(table, keys.columns))
+    hashes = F.broadcast(keys.select(key_hash.alias(_KEY_HASH)))
+    return table.join(hashes, key_hash == F.col(_KEY_HASH), "left_semi")

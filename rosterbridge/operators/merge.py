@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName
+from rosterbridge.functions.columns import ColumnOrName
 from rosterbridge.operators.ranking import keep_first
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName, column
+from rosterbridge.functions.columns import ColumnOrName, column
 from rosterbridge.operators.joins import lookup
 from rosterbridge.sinks.scratch import materialize
 

@@ -1,4 +1,5 @@
 """The rules of provisioning, as functions from DataFrames to DataFrames.
 
-Every plan covers all the terms in its input. ``rosterbridge.campus`` wires them together.
+Every plan covers all the terms in its input. ``rosterbridge.campus`` wires them together. None
+publishes anything, but one that reads an intermediate result twice writes it to shared storage.
 """

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import parse_section_id
-from rosterbridge.functions.text import empty_as_null, has_text, or_else
+from rosterbridge.functions.columns import or_else
+from rosterbridge.functions.text import empty_as_null, has_text
 from rosterbridge.operators.joins import lookup
 from rosterbridge.operators.merge import rows_to_insert
 from rosterbridge.operators.ranking import keep_last

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.dates import local_day
-from rosterbridge.functions.text import or_else
 from rosterbridge.operators.joins import lookup
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.plans.backfill import STUDENT, TEACHER

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.plans import landed
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import is_active, is_offered, section_import_id
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.dates import local_day
 from rosterbridge.functions.people import full_name
-from rosterbridge.functions.text import has_text, or_else, strip
-from rosterbridge.operators.joins import absent_from, flag_present, lookup
+from rosterbridge.functions.text import has_text, strip
+from rosterbridge.operators.joins import absent_from, lookup, present_in
 from rosterbridge.operators.ranking import keep_first
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans import backfill
@@ -169,19 +170,24 @@ def stale_tracking_rows(
     )
     # Read twice below, and far cheaper to read than to gather.
     gathered = materialize(gathered.select("*", member).select(*key, "pidm"))
-    keys = gathered.groupBy(*key).agg(F.max(F.col("pidm").isNotNull()).alias("resolves"))
-
-    audited = tracking_rows.where(F.col("kind").isin(*backfill.TRACKED_COLUMNS)).select("*", member)
+    audited = tracking_rows.where(F.col("kind").isin(*backfill.TRACKED_COLUMNS)).select(
+        "kind", *backfill.TRACKED_SECTION_KEY, "enrollment_id", "pidm"
+    )
+    # Most rows are gathered with their very person. Only the others need a closer look.
+    suspects = materialize(absent_from(audited.select("*", member), gathered))
+    keys = (
+        present_in(gathered, suspects.select(*key))
+        .groupBy(*key)
+        .agg(F.max(F.col("pidm").isNotNull()).alias("resolves"))
+    )
     reason = (
         F.when(F.greatest(*map(F.isnull, key)), "null_key")
         .when(F.isnull("resolves"), "not_gathered")
-        .when(F.col("resolves") & ~F.col("same_person"), "wrong_pidm")
+        .when(F.col("resolves"), "wrong_pidm")
     )
     return (
-        flag_present(lookup(audited, keys, key, "left"), gathered, "same_person")
-        .select(
-            "kind", *backfill.TRACKED_SECTION_KEY, "enrollment_id", "pidm", reason.alias("reason")
-        )
+        lookup(suspects, keys, key, "left")
+        .select(*audited.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -13,9 +13,10 @@ from rosterbridge.functions.codes import (
     section_import_id,
     sub_account,
 )
+from rosterbridge.functions.columns import ColumnOrName
 from rosterbridge.functions.dates import day_at
 from rosterbridge.functions.people import student_email
-from rosterbridge.functions.text import ColumnOrName, empty_as_null, has_text, run_together
+from rosterbridge.functions.text import empty_as_null, has_text, run_together
 from rosterbridge.operators.asof import join_version_in_force
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.identities import has_usable_name, is_current

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.actions import collect_per_term
+from rosterbridge.functions.columns import ColumnOrName, column
 from rosterbridge.functions.json_text import json_document
-from rosterbridge.functions.text import ColumnOrName, column
 from rosterbridge.operators.ranking import keep_last
 from rosterbridge.plans.landed import GUARD_STATS, of_kind
 

@@ -31,7 +31,7 @@ def known_course_ids(term_courses: DataFrame) -> DataFrame:
     )
 
 
-def _cleaned_students(students: DataFrame) -> DataFrame:
+def user_candidates(students: DataFrame) -> DataFrame:
     """The students whose id is not blank, with their text cleaned."""
     return students.select(
         "term_code",
@@ -47,7 +47,7 @@ def users(students: DataFrame, known_ids: DataFrame, auth_provider_id: str) -> D
     Of several with one id, the lowest person number is taken, and then the first by name. Most
     students have an account, so they are left out before that choice is made.
     """
-    new = absent_from(_cleaned_students(students), known_ids)
+    new = absent_from(user_candidates(students), known_ids)
     return keep_first(new, ["user_id", "term_code"], ["integration_id", *_USER_DETAILS]).select(
         "term_code",
         "user_id",
@@ -143,7 +143,7 @@ def new_only_counts(
         )
 
     offered = courses_extract.select("term_id", "course_id").distinct()
-    registered = _cleaned_students(students).select("term_code", "user_id").distinct()
+    registered = user_candidates(students).select("term_code", "user_id").distinct()
     return tally("users", registered, "term_code", user_ids).unionByName(
         tally("courses", offered, "term_id", course_ids)
     )

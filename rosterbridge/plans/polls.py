@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import ColumnOrName, column, or_else
+from rosterbridge.functions.columns import ColumnOrName, column, or_else
 from rosterbridge.operators.ranking import first_rows, keep_last
 from rosterbridge.plans.landed import IMPORT_POLL, of_kind, reply_json
 

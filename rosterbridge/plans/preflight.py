@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import is_active
-from rosterbridge.functions.text import empty_as_null, or_else
+from rosterbridge.functions.columns import or_else
+from rosterbridge.functions.text import empty_as_null
 from rosterbridge.operators.joins import absent_from, flag_present, lookup
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans import imports
@@ -46,7 +47,7 @@ def registration_rejects(
 
 def dangling_enrollments(
     extract: DataFrame,
-    new_users: DataFrame,
+    students: DataFrame,
     known_user_ids: DataFrame,
     new_sections: DataFrame,
     lms_sections: DataFrame,
@@ -57,7 +58,7 @@ def dangling_enrollments(
     """
     known_section_ids = lms_sections.select(F.col("sis_section_id").alias("section_id"))
     users, sections = materialize_all(
-        _existing_ids("user_id", new_users, known_user_ids),
+        _existing_ids("user_id", imports.user_candidates(students), known_user_ids),
         _existing_ids("section_id", new_sections, known_section_ids),
     )
     checked = _flag_missing(extract, users, "user_id", "missing_user")
@@ -67,7 +68,7 @@ def dangling_enrollments(
 
 
 def _existing_ids(key: str, imported: DataFrame, in_lms: DataFrame) -> DataFrame:
-    """Each id once, with whether it is ``in_lms`` and the ``terms`` whose import brings it."""
+    """Each id once, with whether it is ``in_lms`` and the ``terms`` whose import would bring it."""
     ids = stack([imported.select(key, "term_code"), in_lms])
     return ids.groupBy(key).agg(
         F.max(F.isnull("term_code")).alias("in_lms"), F.collect_set("term_code").alias("terms")

@@ -8,8 +8,9 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.csv_text import cell_value, csv_cells, csv_records
-from rosterbridge.functions.text import cleaned, empty_as_null, or_else
+from rosterbridge.functions.text import cleaned, empty_as_null
 from rosterbridge.operators.joins import absent_from, lookup
 from rosterbridge.operators.ranking import keep_last
 from rosterbridge.plans import landed

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import is_registered
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.actions import collect_per_term
-from rosterbridge.functions.text import mapped
+from rosterbridge.functions.columns import mapped
 from rosterbridge.operators.reshape import stack
 
 

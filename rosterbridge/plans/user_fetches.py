@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.dates import MICROS_PER_DAY
-from rosterbridge.functions.text import or_else
 from rosterbridge.plans.landed import USERS_PAGE, is_ok, of_kind, reply_json
 from rosterbridge.sources.schemas import USER_FIELDS
 

@@ -11,8 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.csv_text import csv_records
-from rosterbridge.functions.text import or_else
 from rosterbridge.operators.reshape import empty_table
 from rosterbridge.sinks.location import Location
 

@@ -120,6 +120,11 @@ class TableStore(StoredTables):
         current = self._versions.current
         return current.notes if current else {}
 
+    def refreshed(self) -> TableStore:
+        """This store, after taking up what others have published since it last looked."""
+        self._versions.refresh()
+        return self
+
     @contextmanager
     def changing(self) -> Iterator[TableChange]:
         """A change whose writes are published together if the block succeeds."""

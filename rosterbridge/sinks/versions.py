@@ -49,11 +49,12 @@ class VersionedFolder:
     def current(self) -> Version | None:
         matches = filter(None, map(_MANIFEST_NAME.fullmatch, self.root.names()))
         number = max((int(match[1]) for match in matches), default=None)
-        if number is None:
-            return None
-        manifest = self._manifest(number)
-        notes = json.loads(manifest.read_text())
-        return Version(number, self.root / notes.pop("folder"), manifest, notes)
+        return None if number is None else self._version(number)
+
+    def refresh(self) -> None:
+        """Take up what others have published since, without listing every version again."""
+        while self._manifest(self._next_number).exists():
+            self.current = self._version(self._next_number)
 
     @contextmanager
     def publishing(self) -> Iterator[Version]:
@@ -62,7 +63,7 @@ class VersionedFolder:
         It follows the version that this object saw, so of two runs that started from the same
         one only the first can publish.
         """
-        number = self.current.number + 1 if self.current else 1
+        number = self._next_number
         with self.root.new_folder(f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}") as folder:
             draft = Version(number, folder, self._manifest(number))
             yield draft
@@ -73,6 +74,15 @@ class VersionedFolder:
             raise ConcurrentRunError(f"Another run published to {self.root.uri} first") from error
         self.current = draft
 
+    @property
+    def _next_number(self) -> int:
+        return self.current.number + 1 if self.current else 1
+
+    def _version(self, number: int) -> Version:
+        manifest = self._manifest(number)
+        notes = json.loads(manifest.read_text())
+        return Version(number, self.root / notes.pop("folder"), manifest, notes)
+
     def _manifest(self, number: int) -> Location:
         return self.root / f"version-{number:06d}.json"
 

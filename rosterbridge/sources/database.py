@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +15,9 @@ from pyspark.sql.types import StructType
 from rosterbridge.errors import JobError
 from rosterbridge.operators.reshape import quoted
 from rosterbridge.settings import parse_toml
+from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sources.schemas import REGISTRAR_TABLES
+from rosterbridge.sources.tables import Override
 
 FETCH_SIZE = 10_000
 
@@ -28,7 +33,7 @@ class DatabaseTable:
         columns: the database's names of columns that differ by more than the prefix.
     """
 
-    options: Mapping[str, object]
+    options: Mapping[str, object] = field(repr=False)
     prefix: str = ""
     columns: Mapping[str, str] = field(default_factory=dict)
 
@@ -58,14 +63,22 @@ class DatabaseTable:
 
 
 def database_tables(config: str) -> dict[str, DatabaseTable]:
-    """The tables of a TOML text: shared ``[options]``, and a ``[tables.<name>]`` for each."""
+    """The tables of a TOML text: shared ``[options]``, and a ``[tables.<name>]`` for each.
+
+    ``password_variable`` names an environment variable, so that the text need hold no secret.
+    """
     described = parse_toml(config)
+    shared = described.get("options", {})
+    if variable := described.get("password_variable"):
+        if variable not in os.environ:
+            raise JobError(f"Set {variable} to the password of the registrar's database")
+        shared["password"] = os.environ[variable]
     unknown = sorted(set(described.get("tables", {})) - set(REGISTRAR_TABLES))
     if unknown:
         raise JobError(f"The registrar has no tables called {', '.join(unknown)}")
     return {
         name: DatabaseTable(
-            {**described.get("options", {}), **table.get("options", {})},
+            {**shared, **table.get("options", {})},
             table.get("prefix", ""),
             table.get("columns", {}),
         )
@@ -73,6 +86,24 @@ def database_tables(config: str) -> dict[str, DatabaseTable]:
     }
 
 
-def read_registrar(spark: SparkSession, config: str) -> dict[str, DataFrame]:
-    """The registrar tables that a TOML text describes, ready for ``Campus.with_tables``."""
-    return {name: table.read(spark, name) for name, table in database_tables(config).items()}
+def read_registrar(
+    spark: SparkSession, config: str, terms: Sequence[str] | None = None
+) -> dict[str, Override]:
+    """The registrar tables that a TOML text describes, ready for ``Campus.with_tables``.
+
+    A table's rows of the given terms are copied to shared storage when it is first used. The
+    database is so read once, and all steps of a job, and any task that is run again, see the
+    same rows while registrations keep coming in.
+    """
+    tables, copies, copying = database_tables(config), {}, Lock()
+
+    def copy_of(name: str) -> DataFrame:
+        with copying:
+            if name not in copies:
+                rows = tables[name].read(spark, name)
+                if terms is not None and "term_code" in rows.columns:
+                    rows = rows.where(F.col("term_code").isin(list(terms)))
+                copies[name] = materialize(rows)
+        return copies[name]
+
+    return {name: partial(copy_of, name) for name in tables}

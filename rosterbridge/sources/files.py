@@ -8,7 +8,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.text import or_else
+from rosterbridge.functions.columns import or_else
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.plans.landed import USERS_PAGE
 from rosterbridge.sources.schemas import LMS_TABLES

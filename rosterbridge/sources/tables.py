@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterbridge.errors import JobError
 from rosterbridge.sinks.location import Location
 from rosterbridge.sources.schemas import SCHEMAS
 
+# A table that lives elsewhere, or a function that fetches it when it is needed.
+Override = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -20,10 +24,10 @@ class Tables:
 
     spark: SparkSession
     data_dir: str
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    overrides: Mapping[str, Override] = field(default_factory=dict)
 
-    def using(self, **tables: DataFrame) -> Tables:
-        """These tables, with the named ones taken from the given DataFrames."""
+    def using(self, **tables: Override) -> Tables:
+        """These tables, with the named ones taken from elsewhere."""
         return replace(self, overrides={**self.overrides, **tables})
 
     def has(self, name: str) -> bool:
@@ -32,16 +36,21 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema, so with lower-case column names however stored."""
         if name in self.overrides:
-            return self.overrides[name]
+            given = self.overrides[name]
+            return given() if callable(given) else given
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).uri)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
+        if name in self.overrides:
+            raise JobError(f"Only files can be streamed, and {name} is taken from elsewhere")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A plain path must be a directory; a pattern may match a single file as well.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        table = self._location(name)
+        # A plain path must be a directory; only a pattern may stand for a single file.
+        path = f"{self.data_dir}/{{{table.name}}}" if table.is_file() else table.uri
+        return reader.parquet(path)
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.data_dir}/{name}.parquet")

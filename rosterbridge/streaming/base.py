@@ -5,6 +5,9 @@ and a state store would end up as a second copy of the result. The stored tables
 instead. Each micro-batch is reduced to an increment and appended, and a table's ``fold`` merges
 the increments of a key when it is read. Folds are commutative and associative, so the result
 depends neither on the order of arrival nor on where batches begin and end.
+
+The first batch takes in the whole backlog. Later ones are small, and narrow what is stored to the
+keys that they touch before they join it, so their shuffles do not grow with the history.
 """
 
 from __future__ import annotations
@@ -63,6 +66,7 @@ class StreamJob(ABC):
         self.campus = campus
         self.workspace = workspace
         self.pace = pace
+        self._store = self.open_store()
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -122,7 +126,7 @@ class StreamJob(ABC):
         After a stop, Spark repeats the last batch unless it saw it finish. The note makes that
         repeat harmless.
         """
-        store = self.open_store()
+        store = self._store.refreshed()
         query_id = self.campus.spark.sparkContext.getLocalProperty(_QUERY_ID)
         stored = store.notes.get("batches", {})
         if stored.get(query_id, -1) >= batch_id:

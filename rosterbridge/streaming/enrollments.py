@@ -12,7 +12,7 @@ from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.dates import MICROS_PER_SECOND
 from rosterbridge.jobs.tracking import require_tables
 from rosterbridge.operators.asof import with_next_event
-from rosterbridge.operators.joins import lookup, present_in
+from rosterbridge.operators.joins import lookup, narrowed_to, present_in
 from rosterbridge.plans import backfill
 from rosterbridge.plans.backfill import ENROLLMENTS_TABLE
 from rosterbridge.plans.extracts import SEAT_KEY
@@ -61,7 +61,10 @@ class TrackingMerge(StreamJob):
         return [self.campus.own_sections, self.campus.person_numbers]
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
-        new = backfill.enrollments_to_track(batch, change.read(ENROLLMENTS_TABLE))
+        tracked = change.read(ENROLLMENTS_TABLE)
+        if "streamed_inserts" in change.names():
+            tracked = narrowed_to(tracked, batch.select("enrollment_id"))
+        new = backfill.enrollments_to_track(batch, tracked)
         change.append(ENROLLMENTS_TABLE, new, also_to="streamed_inserts")
         change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
 
@@ -127,8 +130,9 @@ class ProvisioningLag(StreamJob):
         timeline = batch
         if "timeline" in change.names():
             stored = change.read("timeline").select(*batch.columns)
-            nearby = near_in_time(stored, batch, "at", MAX_LAG)
-            timeline = batch.unionByName(present_in(nearby, batch.select(*SEAT_KEY)))
+            seats = batch.select(*SEAT_KEY)
+            nearby = narrowed_to(near_in_time(stored, batch, "at", MAX_LAG), seats)
+            timeline = batch.unionByName(present_in(nearby, seats))
         seat = ["pidm", "crn", "term_code"]
         change.append(
             "timeline", with_next_event(timeline, seat, "at", "in_lms", MAX_LAG, "provisioned_at")

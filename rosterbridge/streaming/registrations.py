@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import cached
 from rosterbridge.functions.codes import is_registered, lms_status, section_import_id
 from rosterbridge.functions.dates import utc_day
 from rosterbridge.functions.text import has_text
-from rosterbridge.operators.joins import absent_from, lookup, present_in
+from rosterbridge.operators.joins import absent_from, lookup, narrowed_to, present_in
 from rosterbridge.operators.ranking import keep_first
 from rosterbridge.plans import backfill, identities
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
-from rosterbridge.sinks.table_store import TableChange
+from rosterbridge.sinks.table_store import TableChange, TableStore
 from rosterbridge.sources.schemas import SCHEMAS
 from rosterbridge.streaming.base import StoredTable, StreamJob, near_in_time
 
@@ -79,11 +82,19 @@ class NewUsers(StreamJob):
         return [self.campus.known_user_ids]
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
-        needed = self.campus.with_tables(registrations=batch).users_import.drop("term_code")
-        users = keep_first(needed, ["user_id"], [F.col("integration_id").cast("bigint")])
-        if "users" in change.names():
-            users = users.join(change.read("users"), "user_id", "left_anti")
-        change.append("users", users)
+        if "users" not in change.names():
+            change.append("users", self._needed(batch, self.campus["identities"]))
+            return
+        needed = self._needed(batch, narrowed_to(self.campus["identities"], batch.select("pidm")))
+        with cached(needed):
+            announced = narrowed_to(change.read("users"), needed.select("user_id"))
+            change.append("users", needed.join(announced, "user_id", "left_anti"))
+
+    def _needed(self, batch: DataFrame, people: DataFrame) -> DataFrame:
+        """The batch's students whom the LMS lacks, once however many terms they are in."""
+        users = self.campus.with_tables(registrations=batch, identities=people).users_import
+        lowest_person = [F.col("integration_id").cast("bigint")]
+        return keep_first(users.drop("term_code"), ["user_id"], lowest_person)
 
     def result(self) -> DataFrame:
         return self.read("users")
@@ -118,7 +129,7 @@ class RegistrationActivity(StreamJob):
         events = batch.distinct()
         if "events" in change.names():
             seen = near_in_time(change.read("events"), batch, "activity_date")
-            events = events.join(seen, events.columns, "left_anti")
+            events = events.join(narrowed_to(seen, batch), events.columns, "left_anti")
         days = change.append("events", events).select(
             "term_code",
             utc_day("activity_date").alias("activity_day"),
@@ -156,9 +167,13 @@ class UntrackedRegistrations(StreamJob):
         ),
     }
 
+    @cached_property
+    def _tracking(self) -> TableStore:
+        return self.workspace.tracking()
+
     def tracked_sections(self) -> DataFrame:
         """The keys in the workspace's section table, or in the export if there is none yet."""
-        store = self.workspace.tracking()
+        store = self._tracking.refreshed()
         if backfill.SECTIONS_TABLE in store.names():
             sections = store.read(backfill.SECTIONS_TABLE)
         else:

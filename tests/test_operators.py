@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterbridge.operators.asof import join_version_in_force, with_next_event
 from rosterbridge.operators.components import connected_components, link_to_lowest
-from rosterbridge.operators.joins import absent_from, flag_present, lookup, present_in
+from rosterbridge.operators.joins import absent_from, flag_present, lookup, narrowed_to, present_in
 from rosterbridge.operators.merge import rows_to_insert
 from rosterbridge.operators.ranking import keep_first, keep_last, nulls_last, number_rows
 from rosterbridge.operators.reshape import flatten, with_counts
@@ -36,6 +36,13 @@ def test_membership_ignores_repeats_and_never_matches_null(spark):
     assert [row[2] for row in rows(flag_present(left, keys, "f"))] == [True, True, False, False]
 
 
+def test_a_table_is_narrowed_by_few_keys_and_left_whole_by_many(spark):
+    table = frame(spark, "k bigint, a string", [(1, "x"), (1, "y"), (2, "z"), (None, "n")])
+    keys = frame(spark, "k int", [(1,), (1,), (3,)])
+    assert rows(narrowed_to(table, keys, limit=3)) == [(1, "x"), (1, "y")]
+    assert narrowed_to(table, keys, limit=2) is table
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_the_row_kept_does_not_depend_on_partitioning(spark, partitions):
     records = [(1, None, "a"), (1, 5, "c"), (1, 5, "b"), (1, 9, "d")]

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from rosterbridge.actions import SPARK_FAILURES
+from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
 from rosterbridge.settings import Settings
-from rosterbridge.sources.database import DatabaseTable, database_tables
+from rosterbridge.sources.database import DatabaseTable, database_tables, read_registrar
 from rosterbridge.sources.files import read_as_landed, read_listing_pages
 from rosterbridge.sources.tables import Tables
-from tests.support import frame, rows
+from rosterbridge.streaming.registrations import RegistrationActivity
+from tests.support import TERM, frame, registration, rows, values
 
 
 def test_columns_are_lower_case_however_they_are_stored(spark, tmp_path):
@@ -92,6 +94,44 @@ def test_database_tables_share_options():
         database_tables("[tables.grades]")
 
 
+def test_the_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
+    config = 'password_variable = "REGISTRAR_PASSWORD"\n[tables.identities]'
+    monkeypatch.delenv("REGISTRAR_PASSWORD", raising=False)
+    with pytest.raises(JobError, match="REGISTRAR_PASSWORD"):
+        database_tables(config)
+    # A password that is made up for the test.
+    monkeypatch.setenv("REGISTRAR_PASSWORD", "made-up")
+    table = database_tables(config)["identities"]
+    assert table.options == {"password": "made-up"} and "made-up" not in repr(table)
+
+
+def test_a_database_table_is_read_once_and_only_if_it_is_needed(spark, campus_of, monkeypatch):
+    database = campus_of(registrations=[registration(1), registration(2, term="202630")])
+    reads = []
+
+    def read(table, session, name):
+        reads.append(name)
+        return database[name]
+
+    monkeypatch.setattr(DatabaseTable, "read", read)
+    tables = read_registrar(spark, "[tables.registrations]\n[tables.identities]", [TERM])
+    campus = campus_of().with_tables(**tables)
+    assert values(campus["registrations"].union(campus["registrations"]), "pidm") == [1, 1]
+    assert reads == ["registrations"]
+    with pytest.raises(JobError, match="Only files"):
+        campus.tables.stream("registrations")
+
+
+def test_a_table_may_be_partitioned_by_term(spark, campus_of, tmp_path, workspace):
+    flat = campus_of(registrations=[registration(1, term="000123"), registration(2)])
+    folder = tmp_path / "partitioned"
+    flat["registrations"].write.partitionBy("term_code").parquet(f"{folder}/registrations.parquet")
+    campus = Campus.open(spark, str(folder), ["000123"])
+    assert rows(campus["registrations"], "term_code", "pidm") == [("000123", 1)]
+    streamed = RegistrationActivity(campus, workspace).run()
+    assert rows(streamed, "term_code", "adds") == [("000123", 1)]
+
+
 def test_settings_come_from_toml():
     settings = Settings.from_toml('max_shrink_pct = 5\n[account_subjects]\nLAW = ["LW"]')
     assert (settings.max_shrink_pct, settings.account_subjects) == (5, {"LAW": ["LW"]})
