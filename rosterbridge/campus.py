@@ -170,10 +170,16 @@ class Campus:
     def weighted_enrollments(self) -> DataFrame:
         return extracts.weighted_enrollments(**{name: self[name] for name in _ENROLLMENT_SOURCES})
 
+    @cached_property
+    def offerings(self) -> DataFrame:
+        """The course extract with one row per section, under the title that an import takes."""
+        titles = extracts.first_titles(self["catalog_versions"])
+        return extracts.courses(self["class_sections"], titles, self.settings)
+
     @cached_property
     def new_offerings(self) -> DataFrame:
-        """The course extract, without the courses that the LMS already has under that term."""
-        return absent_from(self.courses_extract, self.known_course_ids)
+        """The offerings, without the courses that the LMS already has under that term."""
+        return absent_from(self.offerings, self.known_course_ids)
 
     @cached_property
     def users_import(self) -> DataFrame:

@@ -17,6 +17,7 @@ from argparse import (
 )
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,8 @@ def snapshot_courses(campus: Campus, workspace: Workspace, args: Namespace) -> i
 def snapshot_users(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Save the LMS's users, unless the saved ones are still fresh."""
     if args.fetch:
-        campus = campus.with_tables(landed_files=read_as_user_fetch(campus.spark, args.fetch))
+        pages = partial(read_as_user_fetch, campus.spark, args.fetch)
+        campus = campus.with_tables(landed_files=pages)
     snapshots.save_users(campus, workspace, args.force, args.max_age_days)
     return SUCCEEDED if workspace.users_snapshot().current else ABORTED
 

@@ -58,10 +58,10 @@ def enrollments(extract: DataFrame, gathered: DataFrame) -> DataFrame:
     )
 
 
-def courses(term_courses: DataFrame, courses_extract: DataFrame) -> DataFrame:
+def courses(term_courses: DataFrame, offerings: DataFrame) -> DataFrame:
     """The imported LMS courses that are no longer offered, or whose name or code differs."""
     offered = course_candidates(
-        courses_extract.select("term_id", "course_id", "section_id", "long_name", "short_name")
+        offerings.select("term_id", "course_id", "section_id", "long_name", "short_name")
     ).withColumnsRenamed({"term_id": "term_code", "course_id": "sis_course_id"})
     is_listed = F.col("section_id").isNotNull()
 

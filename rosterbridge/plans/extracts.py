@@ -102,6 +102,12 @@ def with_catalog_titles(sections: DataFrame, catalog_versions: DataFrame) -> Dat
     return join_version_in_force(sections.distinct(), titles, COURSE_KEY, "term_code", "eff_term")
 
 
+def first_titles(catalog_versions: DataFrame) -> DataFrame:
+    """The catalogue with only the smallest of tied titles, so that ties multiply no sections."""
+    versions = catalog_versions.groupBy(*COURSE_KEY, "eff_term")
+    return versions.agg(F.min(empty_as_null("title")).alias("title"))
+
+
 def with_account_and_format(class_sections: DataFrame, settings: Settings) -> DataFrame:
     """The sections with their LMS sub-account and delivery format."""
     return class_sections.withColumns(

@@ -29,7 +29,7 @@ def upload_modes(terms: DataFrame, new_offerings: DataFrame) -> DataFrame:
     """Each term's new courses and sections, and the mode that follows from them."""
     counts = new_offerings.groupBy(F.col("term_id").alias("term_code")).agg(
         F.count_distinct("course_id").alias("new_courses"),
-        F.count_distinct("section_id").alias("new_sections"),
+        F.count("*").alias("new_sections"),
     )
     mode = upload_mode("new_courses", "new_sections")
     return (

@@ -63,15 +63,13 @@ def users(students: DataFrame, known_ids: DataFrame, auth_provider_id: str) -> D
     )
 
 
-def course_candidates(courses_extract: DataFrame) -> DataFrame:
-    """One extract row per course: the smallest section id, then the smallest title."""
-    return keep_first(
-        courses_extract, ["course_id", "term_id"], ["section_id", *nulls_last("long_name")]
-    )
+def course_candidates(offerings: DataFrame) -> DataFrame:
+    """One row per course id. Where the codes of two sections run together alike, the first wins."""
+    return keep_first(offerings, ["course_id", "term_id"], ["section_id", *nulls_last("long_name")])
 
 
 def courses(new_offerings: DataFrame) -> DataFrame:
-    """The course import, from the extract rows of courses that the LMS lacks."""
+    """The course import, from the offerings that the LMS lacks."""
     return course_candidates(
         new_offerings.drop("start_date", "end_date").withColumnRenamed("format", "course_format")
     ).select(
@@ -87,7 +85,7 @@ def courses(new_offerings: DataFrame) -> DataFrame:
 
 
 def sections(new_offerings: DataFrame) -> DataFrame:
-    """The section import, from the extract rows of courses that the LMS lacks."""
+    """The section import, from the offerings that the LMS lacks."""
     return new_offerings.select(
         F.col("term_id").alias("term_code"),
         "section_id",
@@ -97,7 +95,7 @@ def sections(new_offerings: DataFrame) -> DataFrame:
         "start_date",
         "end_date",
         "integration_id",
-    ).distinct()
+    )
 
 
 def enrollments(extract: DataFrame, *carried: str) -> DataFrame:
@@ -127,7 +125,7 @@ def role_counts(weighted: DataFrame) -> DataFrame:
 
 
 def new_only_counts(
-    students: DataFrame, user_ids: DataFrame, courses_extract: DataFrame, course_ids: DataFrame
+    students: DataFrame, user_ids: DataFrame, offerings: DataFrame, course_ids: DataFrame
 ) -> DataFrame:
     """How many users and courses of each term the LMS already has, and how many remain."""
 
@@ -142,7 +140,7 @@ def new_only_counts(
             )
         )
 
-    offered = courses_extract.select("term_id", "course_id").distinct()
+    offered = offerings.select("term_id", "course_id").distinct()
     registered = user_candidates(students).select("term_code", "user_id").distinct()
     return tally("users", registered, "term_code", user_ids).unionByName(
         tally("courses", offered, "term_id", course_ids)

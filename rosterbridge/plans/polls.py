@@ -20,8 +20,12 @@ MESSAGE_ARRAYS = {"error": "processing_errors", "warning": "processing_warnings"
 
 
 def read_polls(landed_files: DataFrame) -> DataFrame:
-    """The polls, with whether each is ``readable`` and the ``final_state`` that it reports."""
+    """The polls, with whether each is ``readable`` and the ``final_state`` that it reports.
+
+    Only polls that report an end keep their ``body``, so the others cost little to shuffle.
+    """
     state = F.col("reply.workflow_state")
+    has_ended = state.isin(*SUCCESS_STATES, *FAILURE_STATES)
     return (
         of_kind(landed_files, IMPORT_POLL)
         .withColumn("reply", reply_json("struct<workflow_state:string>"))
@@ -30,9 +34,9 @@ def read_polls(landed_files: DataFrame) -> DataFrame:
             "file_id",
             "term_code",
             "landed_at",
-            "body",
+            F.when(has_ended, F.col("body")).alias("body"),
             F.col("reply").isNotNull().alias("readable"),
-            F.when(state.isin(*SUCCESS_STATES, *FAILURE_STATES), state).alias("final_state"),
+            F.when(has_ended, state).alias("final_state"),
         )
     )
 

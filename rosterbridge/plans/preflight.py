@@ -110,7 +110,7 @@ def shared_campus_ids(identities: DataFrame) -> DataFrame:
     return lookup(held, shared, ["campus_id"])
 
 
-def sections_without_teacher(courses_extract: DataFrame, extract: DataFrame) -> DataFrame:
+def sections_without_teacher(offerings: DataFrame, extract: DataFrame) -> DataFrame:
     """The offered sections that the import gives no teacher, with their active students.
 
     The sections are found from the teachers alone, and only their own students are counted.
@@ -118,10 +118,8 @@ def sections_without_teacher(courses_extract: DataFrame, extract: DataFrame) ->
     key = ["term_code", "section_id"]
     active = extract.where(is_active())
     taught = active.where((F.col("role") == "teacher") & F.col("user_id").isNotNull()).select(*key)
-    offered = courses_extract.withColumnRenamed("term_id", "term_code")
-    untaught = materialize(
-        absent_from(offered.select(*key, "course_id", "short_name"), taught).distinct()
-    )
+    offered = offerings.withColumnRenamed("term_id", "term_code")
+    untaught = materialize(absent_from(offered.select(*key, "course_id", "short_name"), taught))
     students = (
         lookup(active.where(F.col("role") == "student"), untaught, key, "left_semi")
         .select(*key, "user_id")

@@ -42,7 +42,7 @@ def shared_campus_ids(spark: SparkSession, source: Source) -> DataFrame:
 def sections_without_teacher(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The offered sections that would have no teacher to publish them."""
     campus = Campus.open(spark, source, terms)
-    return preflight.sections_without_teacher(campus.courses_extract, campus.weighted_enrollments)
+    return preflight.sections_without_teacher(campus.offerings, campus.weighted_enrollments)
 
 
 def batch_mode_deletions(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
@@ -61,7 +61,7 @@ def enrollment_drift(spark: SparkSession, source: Source, terms: Terms = None) -
 def course_drift(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
     """The LMS courses that the registrar no longer offers, or names differently."""
     campus = Campus.open(spark, source, terms)
-    return drift.courses(campus.term_courses, campus.courses_extract)
+    return drift.courses(campus.term_courses, campus.offerings)
 
 
 def section_date_drift(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:

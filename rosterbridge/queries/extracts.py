@@ -88,7 +88,7 @@ def new_only_counts(spark: SparkSession, source: Source, terms: Terms = None) ->
     return imports.new_only_counts(
         campus.students_extract,
         campus.known_user_ids,
-        campus.courses_extract,
+        campus.offerings,
         campus.known_course_ids,
     )
 

@@ -52,7 +52,10 @@ def provision_all_terms(
     output_dir: str | None = None,
     options: ProvisionOptions = ProvisionOptions(),
 ) -> DataFrame:
-    """Snapshot the LMS and provision every term of the registrar; return each term's status."""
+    """Snapshot the LMS and provision every term of the registrar; return each term's status.
+
+    Given the ``output_dir`` and ``options.run_id`` of a stopped run, it does the terms still left.
+    """
     workspace = _snapshot_and_provision(Campus.open(spark, source), output_dir, options)
     return provision.recorded_statuses(workspace)
 

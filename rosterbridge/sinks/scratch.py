@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterbridge-"))
     return context.getCheckpointDir()
