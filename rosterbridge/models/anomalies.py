@@ -2,7 +2,7 @@
 
 The shrink guard sees one number before an upload. This looks at what the LMS reports afterwards:
 what was loaded, deleted and warned about. Each measure is compared, on a logarithmic scale, with
-the median and spread of its term, which the very outliers that are sought cannot drag along.
+the quartiles of its term, which the very outliers that are sought cannot drag along.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ MEASURES = (*LOADED, "deletions", "warnings", "errors")
 
 # How many spreads from the usual value make an import abnormal.
 THRESHOLD = 3.0
-# A term's baseline is blended with that of all terms as if it had this many more imports.
-PRIOR_IMPORTS = 10
+# A term's quartiles are blended with those of the median term as if it had this many more imports.
+# A spread takes far more imports to measure, and one outlier among few would inflate it.
+PRIOR_IMPORTS, PRIOR_IMPORTS_FOR_SPREAD = 10, 200
 # The least spread assumed, so that a measure that never varies is not alarmed by a count of 1.
 MIN_SPREAD = 0.5
-# The standard normal distribution's interquartile range, and its 90th percentile.
-NORMAL_IQR, NORMAL_P90 = 1.349, 1.282
+# The standard normal distribution's upper quartile and 90th percentile.
+NORMAL_P75, NORMAL_P90 = 0.674, 1.282
 
 
 def import_measures(import_results: DataFrame) -> DataFrame:
@@ -57,39 +58,60 @@ def import_measures(import_results: DataFrame) -> DataFrame:
 
 
 def _baselines(observed: DataFrame) -> DataFrame:
-    """The ``usual`` level and the ``spread`` of each measure in each term."""
+    """Each measure's ``lower``, ``usual`` and ``upper`` quartile and its ``spread``, by term."""
     # Levels have two decimals, so an exact percentile never holds more than a few thousand.
     quantiles = F.percentile("level", [0.25, 0.5, 0.75, 0.9])
-    lower, median, upper, high = (quantiles[place] for place in range(4))
+    lower, usual, upper, high = (quantiles[place] for place in range(4))
+    # A measure that is mostly 0, such as warnings, shows its spread only in its upper tail.
     spread = F.greatest(
-        (upper - lower) / NORMAL_IQR, (high - median) / NORMAL_P90, F.lit(MIN_SPREAD)
+        (upper - lower) / (2 * NORMAL_P75),
+        (high - upper) / (NORMAL_P90 - NORMAL_P75),
+        F.lit(MIN_SPREAD),
     )
-    grains = observed.groupingSets([["measure", "term"], ["measure"]], "measure", "term").agg(
-        F.count("*").alias("imports"), median.alias("usual"), spread.alias("spread")
+    quartiles = {"lower": lower, "usual": usual, "upper": upper}
+    terms = observed.groupBy("measure", "term").agg(
+        F.count("*").alias("imports"),
+        spread.alias("spread"),
+        *[level.alias(name) for name, level in quartiles.items()],
     )
 
-    def blended(name: str) -> Column:
-        overall = F.max(F.when(F.isnull("term"), F.col(name))).over(Window.partitionBy("measure"))
-        own_share = F.col("imports") / (F.col("imports") + PRIOR_IMPORTS)
-        return (own_share * F.col(name) + (1 - own_share) * overall).alias(name)
+    def across_terms(name: str, share: float) -> Column:
+        return F.percentile(name, share, F.col("imports")).over(Window.partitionBy("measure"))
 
-    return grains.select("measure", "term", blended("usual"), blended("spread"))
+    def borrowed(prior: int) -> Column:
+        return prior / (F.col("imports") + prior)
+
+    def blended(name: str, prior: int = PRIOR_IMPORTS) -> Column:
+        return F.col(name) + borrowed(prior) * (across_terms(name, 0.5) - F.col(name))
+
+    # A level that is borrowed from other terms is as uncertain as terms are different.
+    between_terms = (across_terms("usual", 0.75) - across_terms("usual", 0.25)) / (2 * NORMAL_P75)
+    doubt = borrowed(PRIOR_IMPORTS) * between_terms
+    return terms.select(
+        "measure",
+        "term",
+        *[blended(name).alias(name) for name in quartiles],
+        F.hypot(blended("spread", PRIOR_IMPORTS_FOR_SPREAD), doubt).alias("spread"),
+    )
 
 
 def abnormal_imports(import_results: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each successful import with its most unusual measure, and whether that is ``abnormal``.
 
-    Too many is unusual for every measure, and too few for enrollments as well.
+    Too many is unusual for every measure, and too few for enrollments as well. Deletions are
+    judged, and reported as ``observed`` and ``usual``, in percent of the enrollments affected.
     """
     measures = materialize(import_measures(import_results))
+    deleted = F.col("deletions").cast("double")
+    deleted_pct = F.round(F.try_divide(100 * deleted, deleted + F.col("enrollments")), 1)
     observed = (
-        measures.withColumn("term", or_else("term_code", ""))
+        measures.withColumns({"term": or_else("term_code", ""), "deletions": deleted_pct})
         .unpivot(["import_id", "term"], list(MEASURES), "measure", "value")
         .where(F.col("value") >= 0)
         .withColumn("level", F.round(F.log1p("value"), 2))
     )
-    excess = (F.col("level") - F.col("usual")) / F.col("spread")
-    score = F.when(F.col("measure") == "enrollments", F.abs(excess)).otherwise(excess)
+    too_few = F.when(F.col("measure") == "enrollments", F.col("lower") - F.col("level"))
+    score = NORMAL_P75 + F.greatest(F.col("level") - F.col("upper"), too_few) / F.col("spread")
     finding = F.struct(
         F.round(score, 3).alias("score"),
         "measure",

@@ -21,7 +21,7 @@ from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.people import is_placeholder
 from rosterbridge.functions.text import empty_as_null, strip
 from rosterbridge.operators.components import link_to_lowest
-from rosterbridge.operators.joins import flag_present, lookup, present_in
+from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
@@ -44,12 +44,15 @@ def _letters(name: str) -> Column:
 
 def _records(identities: DataFrame) -> DataFrame:
     """Every current or former id and name, normalised. A placeholder is not a name."""
-    is_name = ~or_else(is_placeholder("first_name") | is_placeholder("last_name"), False)
+
+    def real(name: str) -> Column:
+        return F.when(~is_placeholder(name), _letters(name))
+
     return identities.select(
         "pidm",
         empty_as_null(F.upper(strip("campus_id"))).alias("id"),
-        F.when(is_name, _letters("first_name")).alias("first"),
-        F.when(is_name, _letters("last_name")).alias("last"),
+        real("first_name").alias("first"),
+        real("last_name").alias("last"),
         F.substring(_letters("mi"), 1, 1).alias("middle"),
     ).distinct()
 
@@ -140,7 +143,8 @@ def _traits(
 
 
 def _evidence(pairs: DataFrame, traits: DataFrame) -> DataFrame:
-    """The pairs with the bits of their rarest shared value of each trait, or null."""
+    """The pairs with the bits of their rarest shared value of each trait, or null, and with the
+    parts of a name that each record has."""
     # A record has one partner per group that it is in, so this join cannot fan out by group size.
     offered = lookup(traits, pairs, ["pidm"])
     shared = present_in(offered, traits.select(F.col("pidm").alias("lowest"), "token"))
@@ -152,9 +156,10 @@ def _evidence(pairs: DataFrame, traits: DataFrame) -> DataFrame:
         ],
         F.count_if(trait == "crn").alias("shared_sections"),
     )
-    with_middle = traits.where(trait == "middle").select("pidm")
-    evidence = flag_present(evidence, with_middle, "has_middle")
-    return flag_present(evidence, with_middle.toDF("lowest"), "lowest_has_middle")
+    parts = [F.max(trait == name).alias(name) for name in ("first", "middle", "last")]
+    named = traits.groupBy("pidm").agg(F.struct(*parts).alias("has"))
+    evidence = lookup(evidence, named, ["pidm"])
+    return lookup(evidence, named.toDF("lowest", "lowest_has"), ["lowest"])
 
 
 def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -167,17 +172,28 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
     traits = materialize(_traits(records, paired, seats, registrations, people))
     pairs = pairs.unionByName(_pairs_by_section(pairs, seats)).distinct()
 
-    both_have_middle = F.col("has_middle") & F.col("lowest_has_middle")
+    def both_have(part: str) -> Column:
+        return F.col("has")[part] & F.col("lowest_has")[part]
+
+    def against(part: str, bits: float) -> Column:
+        """A part of the name that one record lacks is no evidence either way."""
+        return F.when(both_have(part), -bits).otherwise(0.0)
+
+    misspelt = F.col("spelling") - LAST_NAME_MISSPELT
     same_term = F.col("term_code").isNotNull()
     score = (
         or_else("id", 0.0)
-        + or_else("first", -FIRST_NAME_DIFFERS)
-        + F.coalesce("last", F.col("spelling") - LAST_NAME_MISSPELT, F.lit(-LAST_NAME_DIFFERS))
-        + F.coalesce("middle", F.when(both_have_middle, -MIDDLE_NAME_DIFFERS), F.lit(0.0))
+        + F.coalesce("first", against("first", FIRST_NAME_DIFFERS))
+        + F.coalesce("last", misspelt, against("last", LAST_NAME_DIFFERS))
+        + F.coalesce("middle", against("middle", MIDDLE_NAME_DIFFERS))
         + F.coalesce("crn", F.when(same_term, -SEPARATE_TIMETABLES), F.lit(0.0))
         + math.log2(DUPLICATE_RATE / people)
     )
-    last_name = F.when(F.col("last").isNotNull(), "same").when(F.isnull("spelling"), "different")
+    last_name = (
+        F.when(F.col("last").isNotNull(), "same")
+        .when(F.col("spelling").isNotNull(), "similar")
+        .when(both_have("last"), "different")
+    )
     likely = (
         _evidence(pairs, traits)
         .select(
@@ -186,7 +202,7 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
             F.round(score, 3).alias("score"),
             F.col("id").isNotNull().alias("shared_id"),
             F.col("first").isNotNull().alias("same_first_name"),
-            last_name.otherwise("similar").alias("last_name_match"),
+            last_name.otherwise("unknown").alias("last_name_match"),
             "shared_sections",
         )
         .where(F.col("score") > 0)

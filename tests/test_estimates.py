@@ -241,6 +241,7 @@ def test_planted_duplicates_are_found_and_coincidences_are_not(campus_of):
         crowd[1] | {"pidm": 3001, "campus_id": " u1", "change_ind": "I"},
         crowd[2] | {"pidm": 3002, "last_name": crowd[2]["last_name"][1:]},
         crowd[3] | {"pidm": 3003, "campus_id": None},
+        crowd[5] | {"pidm": 3005, "campus_id": "NEW", "last_name": crowd[5]["last_name"] + "e"},
     ]
     coincidences = [
         identity(4000, "U4", word(), word()),
@@ -259,9 +260,17 @@ def test_planted_duplicates_are_found_and_coincidences_are_not(campus_of):
         (1, 3001, True, "same", 1),
         (2, 3002, True, "similar", 1),
         (3, 3003, False, "same", 2),
+        (5, 3005, False, "similar", 1),
     ]
     scores = [score for _, score in rows(found, "rank", "score")]
-    assert values(found, "rank") == [1, 2, 3] and scores == sorted(scores, reverse=True)
+    assert values(found, "rank") == [1, 2, 3, 4] and scores == sorted(scores, reverse=True)
+
+
+def test_a_name_replaced_by_a_placeholder_is_not_held_against_a_pair(campus_of):
+    crowd = [identity(pidm, f"U{pidm}", f"First{pidm}", f"Last{pidm}") for pidm in range(500)]
+    campus = campus_of(identities=[*crowd, crowd[7] | {"pidm": 900, "last_name": "DO NOT USE"}])
+    found = duplicates.candidates(campus["identities"], campus["registrations"])
+    assert rows(found, "pidm", "duplicate_pidm", "last_name_match") == [(7, 900, "unknown")]
 
 
 def test_imports_are_held_against_their_own_term(campus_of):
