@@ -1,5 +1,5 @@
 """Estimates that help to tell a normal extract or import from a suspect one.
 
-Sums are taken over integers or decimals, whose order of addition does not matter, so that a
-rerun gives the same scores however the rows are partitioned.
+Sums are taken over integers, whose order of addition does not matter, so that a rerun gives the
+same scores however the rows are partitioned.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterbridge.functions.codes import sub_account
 from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.text import has_text
-from rosterbridge.models.features import summable
+from rosterbridge.models.features import stable_sum
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import COURSE_KEY
 from rosterbridge.settings import ROOT_ACCOUNT, CodeMap
@@ -52,9 +52,10 @@ def suggestions(catalog_versions: DataFrame, account_subjects: CodeMap) -> DataF
         return F.try_divide(others, sum(sizes.values()) - is_labelled.cast("int"))
 
     def standing(account: str) -> Column:
+        prior = share(account)
         seen = without_own(F.try_element_at("uses", F.lit(account)), account)
-        evidence = F.sum(summable(F.log1p(seen / (PRIOR_COURSES * share(account)))))
-        score = F.log(share(account)) + or_else(evidence, 0)
+        evidence = stable_sum(F.log1p(seen / (PRIOR_COURSES * prior)))
+        score = F.log(prior) + or_else(evidence, 0)
         return F.struct(score.alias("score"), F.lit(account).alias("account"))
 
     nothing = F.lit(None).cast("struct<score:double,account:string>")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterbridge.actions import collect_per_term
 from rosterbridge.functions.columns import mapped, or_else
-from rosterbridge.models.features import summable
+from rosterbridge.models.features import stable_sum
 from rosterbridge.operators.joins import lookup
 from rosterbridge.plans.extracts import SECTION_KEY
 from rosterbridge.plans.sizing import section_sizes
@@ -52,7 +52,7 @@ class DemandModel:
             rows.groupBy("term_code").agg(
                 ((F.count_if(F.col("students") > 0) / F.count("*")) ** 2).alias("weight"),
                 F.count("*").alias("sections"),
-                F.sum(summable(F.col("rest"))).cast("double").alias("total"),
+                stable_sum(F.col("rest")).alias("total"),
             )
         )
         sections = math.fsum(term.weight * term.sections for term in terms)
@@ -60,8 +60,7 @@ class DemandModel:
 
         weights = mapped("term_code", {term.term_code: term.weight for term in terms}, "double")
         rows = rows.withColumns({"weight": weights, "rest": F.col("rest") - mean})
-        total = F.sum(summable(F.col("weight") * F.col("rest"))).cast("double")
-        weight = F.sum(summable(F.col("weight"))).cast("double")
+        total, weight = stable_sum(F.col("weight") * F.col("rest")), stable_sum(F.col("weight"))
         effects = {}
         for name, facts in EFFECTS.items():
             effect = (total / (weight + PRIOR_SECTIONS)).alias(name + "_effect")

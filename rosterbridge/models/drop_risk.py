@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import concurrently
 from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.columns import or_else
-from rosterbridge.models.features import summable
+from rosterbridge.models.features import stable_sum
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 from rosterbridge.sinks.scratch import materialize
@@ -132,15 +132,15 @@ def _fact_rows(sections: DataFrame) -> DataFrame:
 def _fact_history(training: DataFrame, sections: DataFrame) -> DataFrame:
     """The weighted seats and drops of each value of each section fact, by term."""
     weight = 1 / (1 + F.col("seats") / SECTION_WEIGHT)
-    sums = [F.sum(summable(F.col(name) * weight)).alias(name) for name in ("seats", "drops")]
+    sums = [stable_sum(F.col(name) * weight).alias(name) for name in ("seats", "drops")]
     tallied = _tally(training, "crn").join(sections, SECTION_KEY)
     return _fact_rows(tallied).groupBy("term_code", "fact", "value").agg(*sums)
 
 
 def _lift(seat_count: Column, drops: Column, overall: float) -> Column:
     """How far a smoothed drop rate is from the overall one, in log-odds; 0 without evidence."""
-    for_dropping = F.log1p(drops.cast("double") / (PRIOR_SEATS * overall))
-    for_staying = F.log1p((seat_count - drops).cast("double") / (PRIOR_SEATS * (1 - overall)))
+    for_dropping = F.log1p(drops / (PRIOR_SEATS * overall))
+    for_staying = F.log1p((seat_count - drops) / (PRIOR_SEATS * (1 - overall)))
     return (for_dropping - for_staying).alias("lift")
 
 

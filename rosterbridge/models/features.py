@@ -10,10 +10,13 @@ from rosterbridge.functions.columns import or_else
 from rosterbridge.plans.extracts import SECTION_KEY
 from rosterbridge.settings import Settings
 
+# A power of two, so that the sums can in turn be added up as doubles without rounding.
+_FIXED_POINT = 2**20
 
-def summable(value: Column) -> Column:
-    """A real number in fixed point, so that a sum of them is the same in any order."""
-    return value.cast("decimal(18,6)")
+
+def stable_sum(value: Column) -> Column:
+    """A sum of real numbers taken in fixed point, so that it is the same in any order."""
+    return F.sum(F.rint(value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT
 
 
 def section_facts(class_sections: DataFrame, settings: Settings) -> DataFrame:
