@@ -18,6 +18,7 @@ from rosterbridge.models.drop_risk import DropRiskModel
 from rosterbridge.models.features import section_facts
 from rosterbridge.plans import sizing
 from rosterbridge.queries import estimates as queries
+from rosterbridge.queries import reports
 from rosterbridge.queries.sql import sql_for
 from rosterbridge.settings import ACCOUNT_SUBJECTS
 from tests.support import (
@@ -42,6 +43,16 @@ def large(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+def test_students_are_counted_exactly_whatever_their_numbers(campus_of):
+    people = [0, 1, 63, 64, 127, -1, -64, -65, 2**63 - 1, -(2**63)]
+    campus = campus_of(
+        class_sections=[class_section("1"), class_section("2", subject="AR")],
+        registrations=[registration(pidm, crn) for pidm in people for crn in "112"],
+    )
+    load = reports.department_load(campus.spark, campus)
+    assert set(rows(load, "seats", "students")) == {(10, 10), (20, 10)}
+
+
 def test_headcounts_are_within_five_percent(spark, large):
     exact = """
         SELECT coalesce(term_code, 'ALL') AS term, coalesce(account_id, 'ALL') AS account,
@@ -87,6 +98,21 @@ def test_quantiles_are_sizes_within_one_percent_of_their_rank(spark, large):
             assert estimate in sizes[first - 1 : math.ceil((share + 0.01) * count)]
 
 
+def test_large_sections_agree_with_exact_counts(spark, large):
+    exact = """
+        SELECT term_code, crn, count(*) AS size,
+               (sum(count(*)) OVER (PARTITION BY term_code))::BIGINT AS total
+        FROM registrations GROUP BY term_code, crn"""
+    found = {row[:2]: row[2:] for row in rows(queries.approx_large_sections(spark, large))}
+    for term, crn, size, total in bag(run_sql(large, exact)):
+        if (term, crn) in found:
+            assert found.pop((term, crn)) == (total, pytest.approx(size, abs=0.005 * total))
+            assert size >= 0.005 * total
+        else:
+            assert size < 0.01 * total
+    assert not found
+
+
 def test_large_sections_are_found_among_more_than_the_sketch_holds(spark):
     sizes = {"third": 130_000, "at_limit": 4_000, "below_half": 1_999}
     crn, taken = F.col("id").cast("string"), 0

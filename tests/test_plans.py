@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.campus import Campus
-from rosterbridge.operators.joins import lookup
+from rosterbridge.operators.joins import lookup, narrowed_to
 from rosterbridge.queries import catalog
+from tests.support import catalog_version, class_section, values
 
 
 @pytest.fixture
@@ -59,6 +60,21 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, set_conf, p
     assert not is_split(facts.join(table, "k", how))
 
 
+def test_a_small_batch_narrows_a_table_without_shuffling_it(spark, set_conf, plan_of):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(narrowed_to(spark.range(10**12), spark.range(10)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_tied_titles_do_not_multiply_the_sections_of_a_course(campus_of):
+    campus = campus_of(
+        class_sections=[class_section(str(crn)) for crn in range(50)],
+        catalog_versions=[catalog_version(title) for title in ["b", "a", "", None]],
+    )
+    assert campus.courses_extract.count() == 150
+    assert values(campus.offerings, "long_name") == ["a"] * 50
+
+
 def test_a_term_filter_reaches_every_scan(spark, data, plan_of):
     campus = Campus.open(spark, data, ["202620"])
     plan = plan_of(campus.enrollments_import) + plan_of(campus.users_import)
