@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.operators.joins import lookup
-from rosterbridge.sinks.scratch import materialize
+from rosterbridge.sinks.scratch import materialize, release
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,13 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that the two-column ``links`` join to another node.
 
     A component is named after its lowest node. Every pass is written to shared storage, so a
-    lost executor costs part of one pass.
+    lost executor costs part of one pass, and is removed once the next is written.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        before, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(before)
     return edges.select(
         F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")
     ).distinct()

@@ -33,6 +33,11 @@ class Location:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The URI with its scheme and authority, for readers that lack Hadoop's defaults."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -53,12 +58,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Put a small file in this folder, whole or not at all; ``FileExistsError`` if taken."""
         pending = self / f"_pending-{uuid.uuid4().hex}"
         stream = self._files.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         try:
@@ -89,9 +94,17 @@ class Location:
             if not kept:
                 self._files.delete(child._path, True)
 
-    def session_folder(self, label: str) -> Location:
+    def session_folder(self, label: str) -> SessionFolder:
         """A child under a fresh name that lasts until the Spark application ends."""
-        child = self._unused_child(label)
+        child = SessionFolder(self.spark, self._unused_child(label).uri)
         self._files.mkdirs(child._path)
         self._files.deleteOnExit(child._path)
         return child
+
+
+class SessionFolder(Location):
+    """A folder that this application made for itself, and so may remove before it ends."""
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import tempfile
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.actions import concurrently
 from rosterbridge.errors import JobError
-from rosterbridge.sinks.location import Location
+from rosterbridge.sinks.location import Location, SessionFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, SessionFolder] = WeakKeyDictionary()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="rosterbridge-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,26 +31,48 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rosterbridge-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> SessionFolder:
     """A new folder on shared storage that lasts as long as the application."""
     return Location(spark, shared_folder(spark)).session_folder("rosterbridge")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have actions in the block free their shuffle files on ending, not on garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows, computed once and read back from a written table.
 
     Unlike ``checkpoint()``, this gives later plans column pruning and a measured size instead of
     an inherited estimate, which in a loop of self-joins would be squared on every pass.
     """
-    table = (scratch_folder(rows.sparkSession) / "rows").uri
-    rows.write.parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with shuffles_removed(spark):
+        rows.write.parquet((folder / "rows").uri, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet((folder / "rows").uri)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _folders.pop(table).remove()
 
 
 def materialize_all(first: DataFrame, *others: DataFrame) -> list[DataFrame]:

@@ -12,7 +12,7 @@ from rosterbridge.actions import MAX_TERMS, SPARK_FAILURES, collect_per_term
 from rosterbridge.errors import ConcurrentRunError, JobError, MissingTableError
 from rosterbridge.sinks.json_files import publish_json, publish_json_by_term, read_json
 from rosterbridge.sinks.location import Location
-from rosterbridge.sinks.scratch import materialize, shared_folder
+from rosterbridge.sinks.scratch import materialize, release, shared_folder
 from rosterbridge.sinks.table_store import TableStore
 from rosterbridge.sinks.versions import TermFolders, VersionedFolder
 from tests.support import at, failing, frame, rows
@@ -106,6 +106,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in part
 
 
+def test_only_an_intermediate_result_can_be_released(spark, tmp_path):
+    table = materialize(spark.range(1, numPartitions=1))
+    (part,) = table.inputFiles()
+    release(table)
+    assert not Location(spark, part).exists()
+
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(tmp_path / "given")))
+    assert (tmp_path / "given").exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
