@@ -4,8 +4,8 @@ The scheme is that of Nong, Zhang and Chan (2009), with queues in place of the s
 Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013). A suffix
 is *small* if it sorts before the next one, else *large*; a *valley* is a small one after a large
 one. Given the valleys in order, one sweep up induces the large suffixes and one sweep down the
-small. The valleys' order comes from the same sweeps on the stretches between them, which are
-named, and from sorting the shorter text of those names in the same way.
+small. To order the valleys, each stretch from one to the next is replaced by its rank, and the
+shorter text of those ranks is sorted in the same way.
 
 Within a level a symbol is doubled, plus 1 where its suffix is small. That is the order in which
 suffixes sort, and makes tuples of different kinds share no prefix.
@@ -16,15 +16,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from rosterbridge.llm.arrays import opens_run, ranges
+from rosterbridge.llm.arrays import blobs, opens_run, ranges
+from rosterbridge.llm.suffixes.naming import ranked
 from rosterbridge.llm.suffixes.queues import (
     LCP,
     POSITION,
     SYMBOL,
-    BandQueue,
     SuffixQueue,
     minima_since_last,
+    stable_order,
 )
 from rosterbridge.llm.suffixes.tapes import PageStore, Tape
 
@@ -61,7 +63,7 @@ def _turned(tape: Tape) -> Blocks:
 
 
 class _Level:
-    """One text of the recursion. Each of ``splitters`` is a band alone; few suffixes lie between."""
+    """One text of the recursion. Each splitter is a band alone, with few suffixes between two."""
 
     def __init__(self, store: PageStore, symbols: Tape, splitters: np.ndarray) -> None:
         self.store, self.size = store, len(symbols)
@@ -94,7 +96,7 @@ class _Level:
     def agreement(
         self, left: np.ndarray, right: np.ndarray, most: np.ndarray, step: int = 1, shift: int = 0
     ) -> np.ndarray:
-        """How far the text agrees from two positions on, but for ``shift`` bits; exact to ``most``."""
+        """How far the text agrees from two places, but for ``shift`` bits; exact to ``most``."""
         lengths, active, width = np.zeros_like(left), np.flatnonzero(most > 0), 1
         while len(active):
             ahead = step * (lengths[active] + np.arange(width)[:, None])
@@ -115,97 +117,66 @@ class _Level:
     def _in_order(self, arrived: np.ndarray, kind: int) -> np.ndarray:
         """A mixed band's tuples in sweep order, with all that repeats of their symbol induce."""
         symbols, positions = arrived[SYMBOL], arrived[POSITION]
-        reach = np.where(symbols & 1 == kind, self.size, 0)
-        copies = 1 + self.agreement(positions - 1, positions, reach, step=-1)
-        places, repeats = np.repeat(np.arange(len(copies)), copies), ranges(0, copies)
-        signed = symbols[places].astype(np.int64) * (-1 if kind == _SMALL else 1)
-        keys = signed * copies.max() + repeats
-        order = np.argsort(keys, kind="stable")
+        keys = symbols.max() - symbols if kind == _SMALL else symbols - symbols.min()
+        in_run = (symbols & 1 == kind) & (self._at(positions - 1) == symbols)
+        places, repeats = np.arange(len(keys)), np.zeros_like(keys)
+        if in_run.any():
+            copies = 1 + self.agreement(positions - 1, positions, in_run * self.size, step=-1)
+            places, repeats = np.repeat(places, copies), ranges(0, copies)
+            keys = keys[places].astype(np.int64) * copies.max() + repeats
+        order = stable_order(keys)
         places, repeats, opens = places[order], repeats[order], opens_run(keys[order])
         tuples = arrived.take(places, axis=1)
         tuples[POSITION] -= repeats
-        tuples[LCP] = np.where(opens, 0, minima_since_last(arrived[LCP], places, opens)) + repeats
+        tuples[LCP] = minima_since_last(arrived[LCP], places, opens) * ~opens + repeats
         return tuples
 
-    def _closed(self, arrived: np.ndarray, kind: int, low: int, high: int) -> np.ndarray:
-        """A mixed band in sweep order, with all that its tuples induce within the band."""
+    def _closed(
+        self, arrived: np.ndarray, kind: int, low: int, high: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A mixed band in order with all that it induces in itself, and ``_induced`` beyond it."""
         inner = arrived[:, :0]
         while True:
             tuples = self._in_order(np.concatenate([arrived, inner], axis=1), kind)
             longer, chosen = self._induced(tuples, kind)
             symbols = longer[SYMBOL][chosen]
-            chosen = chosen[(low <= symbols) & (symbols < high) & (symbols != tuples[SYMBOL][chosen])]
-            if len(chosen) == inner.shape[1]:
-                return tuples
-            inner = longer.take(chosen, axis=1)
-            starts = np.append(0, chosen[:-1] + 1)
-            inner[LCP] = np.minimum.reduceat(longer[LCP, : chosen[-1] + 1], starts)
-
-    def _sweep(self, seeds: Blocks, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The seeds and the suffixes of ``kind`` that they induce, with the symbols before them.
-
-        Large suffixes are swept upwards and small ones downwards.
-        """
+            within = (low <= symbols) & (symbols < high)
+            further = chosen[within & (symbols != tuples[SYMBOL][chosen])]
+            if len(further) == inner.shape[1]:
+                return tuples, longer, chosen[~within]
+            inner = longer.take(further, axis=1)
+            starts = np.append(0, further[:-1] + 1)
+            inner[LCP] = np.minimum.reduceat(longer[LCP, : further[-1] + 1], starts)
+
+    def _sweep(self, seeds: Blocks, kind: int) -> Blocks:
+        """Sorted seeds and the suffixes of ``kind`` that they induce: large up, small down."""
         queue = SuffixQueue(self.store, self.bounds)
         for tuples in seeds:
-            queue.push(tuples, np.arange(tuples.shape[1]))
+            queue.add(tuples)
         edges = [0, *self.bounds.tolist(), np.iinfo(self.kind).max]
         for band in range(len(queue.bands))[:: -1 if kind == _SMALL else 1]:
             low, high = edges[band : band + 2]
             if high - low == 1:
                 for tuples in queue.bands[band].drain():
-                    longer, chosen = self._induced(tuples, kind)
-                    queue.push(longer, chosen)
-                    yield tuples, longer[SYMBOL]
+                    queue.push(*self._induced(tuples, kind))
+                    yield tuples
             elif queue.bands[band]:
-                tuples = self._closed(queue.pop_band(band), kind, low, high)
-                longer, chosen = self._induced(tuples, kind)
-                symbols = longer[SYMBOL][chosen]
-                queue.push(longer, chosen[(symbols < low) | (high <= symbols)])
-                yield tuples, longer[SYMBOL]
-
-    def _both_sweeps(self, valleys: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All suffixes in descending order. Nothing induces the end, so it seeds both sweeps."""
-        upwards = (
-            (tuples, (tuples[SYMBOL] & 1 == _LARGE) | (tuples[SYMBOL] == _END))
-            for tuples, _ in self._sweep(valleys, _LARGE)
-        )
-        return self._sweep(_turned(Tape(self.store).extend(_thinned(upwards))), _SMALL)
-
-    @property
-    def _alike(self) -> int:
-        """The LCP of two valleys with one symbol, so long that it marks equal stretches."""
-        return np.iinfo(self.kind).max // 2
-
-    def _valleys_by_stretch(self) -> Tape:
-        """The valleys in descending order of the text from each up to the next."""
-        unsorted = (
-            np.stack([self._at(positions), positions, np.full_like(positions, self._alike)])
-            for positions in self.valleys.blocks()
-        )
-        marked = (
-            (tuples, (tuples[SYMBOL] & 1 == _SMALL) & (before & 1 == _LARGE))
-            for tuples, before in self._both_sweeps(unsorted)
-        )
-        return Tape(self.store).extend(_thinned(marked))
-
-    def _level_below(self, valleys: Tape, distinct: int) -> _Level:
-        """The text that has, for each valley, the rank of its stretch among the distinct ones."""
-        block = self.store.block_items
-        band_items = min(block, max(_LEAST_BAND_ITEMS, len(valleys) // _BANDS))
-        by_position = BandQueue(self.store, np.arange(2 * block, self.size, 2 * block))
-        splitters, name, seen = [], distinct, 0
-        for tuples in valleys.drain():
-            names = name - np.cumsum(tuples[LCP] < self._alike, dtype=self.kind)
-            by_position.add(np.stack([tuples[POSITION], names]))
-            splitters += names[-seen % band_items :: band_items].tolist()
-            name, seen = int(names[-1]), seen + len(names)
-        symbols = Tape(self.store)
-        for band, tape in enumerate(by_position.bands):
-            if tape:
-                positions, names = by_position.pop_band(band)
-                symbols.append(names[np.argsort(positions)])
-        return _Level(self.store, symbols, np.array(splitters))
+                tuples, *induced = self._closed(queue.pop_band(band), kind, low, high)
+                queue.push(*induced)
+                yield tuples
+
+    def _stretches(self) -> Iterator[pa.BinaryArray]:
+        """The text from each valley to the next, both included, as bytes that sort alike."""
+        codes = np.empty(0, self.kind)
+        spelling = np.dtype(self.kind).newbyteorder(">")
+        for block in self.text.blocks(16 * self.store.block_items):
+            codes = np.concatenate([codes, block])
+            valleys = np.flatnonzero(np.diff(codes & 1) > 0) + 1
+            if len(valleys):
+                doubled = np.insert(codes, valleys[1:-1], codes[valleys[1:-1]]).astype(spelling)
+                yield blobs(valleys + np.arange(len(valleys)), doubled)
+                codes = codes[valleys[-1] - 1 :]
+        yield blobs(np.arange(2), np.array([_END], spelling))
 
     def _lifted(self, below: Blocks) -> Blocks:
         """Suffixes of the level below as valleys, with the length of their common stretches."""
@@ -221,19 +192,27 @@ class _Level:
             _, positions, known = tuples = tuples.copy()
             others = np.append(before, positions[:-1])
             known += self.agreement(positions + known, others + known, depth - known, shift=shift)
+            np.minimum(known, depth, out=known)
             before = positions[-1]
             yield tuples
 
     def descending(self, depth: int) -> Blocks:
         """All suffixes in descending order. This uses the level up."""
-        valleys = self._valleys_by_stretch()
-        distinct = sum(int((tuples[LCP] < self._alike).sum()) for tuples in valleys.blocks())
-        if distinct < len(valleys):
+        if len(self.valleys) > 1:
+            band_items = max(_LEAST_BAND_ITEMS, len(self.valleys) // _BANDS)
+            ranks = ranked(self.store, self._stretches(), min(band_items, self.store.block_items))
             # A stretch covers at least two symbols, so half the depth will do below.
-            below = self._level_below(valleys, distinct).descending((depth + 1) // 2)
-            valleys.extend(self.completed(self._lifted(below), depth))
+            below = _Level(self.store, *ranks).descending((depth + 1) // 2)
+        else:
+            below = iter([np.zeros((3, 1), self.kind)])
+        valleys = Tape(self.store).extend(self.completed(self._lifted(below), depth))
         self.valleys.clear()
-        yield from (tuples for tuples, _ in self._both_sweeps(_turned(valleys)))
+        # Nothing induces the end, so it seeds both sweeps.
+        large = _thinned(
+            (tuples, (tuples[SYMBOL] & 1 == _LARGE) | (tuples[SYMBOL] == _END))
+            for tuples in self._sweep(_turned(valleys), _LARGE)
+        )
+        yield from self._sweep(_turned(Tape(self.store).extend(large)), _SMALL)
         self.text.clear()
 
 
@@ -243,7 +222,7 @@ def sorted_suffixes(
     """Blocks of suffix positions in descending order, and each one's LCP with the one before.
 
     ``symbols`` are used up. There must be at least two, all under ``alphabet``, and the last must
-    be the only 0. An LCP under ``depth`` is exact; a longer one is given as at least ``depth``.
+    be the only 0. An LCP of more than ``depth`` is given as at least ``depth``.
     """
     level = _Level(store, symbols, np.arange(alphabet))
     for tuples in level.completed(level.descending(depth), depth, shift=1):

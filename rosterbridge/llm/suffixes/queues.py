@@ -6,6 +6,7 @@ key, and then is in order as it stands, or few enough items to be sorted in memo
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,16 +18,26 @@ from rosterbridge.llm.suffixes.tapes import PageStore, Tape
 SYMBOL, POSITION, LCP = range(3)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The order of non-negative keys. Where they fit 16 bits, numpy sorts them by radix."""
+    return np.argsort(_narrowed(keys), kind="stable")
+
+
 def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least of each non-empty ``values[start:end]``, by a sparse table."""
-    levels = np.frexp((ends - starts).astype(np.float64))[1].astype(np.int64) - 1
-    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
-    table[0] = values
+    levels, narrow = np.frexp(ends - starts)[1].astype(np.int64) - 1, _narrowed(values)
+    table = np.empty((levels.max(initial=0) + 1, len(values)), narrow.dtype)
+    table[0] = narrow
     for level in range(1, len(table)):
         half = 1 << (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     rows = levels * len(values)
-    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+    minima = np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+    return minima.astype(values.dtype)
 
 
 def minima_since_last(values: np.ndarray, places: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -45,16 +56,17 @@ class BandQueue:
     """Records, as columns with the key in row 0. Band ``b`` ends before key ``bounds[b]``."""
 
     def __init__(self, store: PageStore, bounds: np.ndarray) -> None:
-        self.bounds = bounds
+        self._band_of = partial(np.searchsorted, bounds, side="right")
+        if (highest := bounds.max(initial=0)) < 4 * store.block_items:
+            self._band_of = partial(self._band_of(np.arange(highest + 1)).take, mode="clip")
         # The open pages of all bands together take no more room than some blocks.
         page_items = max(1, min(store.block_items, 32 * store.block_items // (len(bounds) + 1)))
         self.bands = [Tape(store, page_items) for _ in range(len(bounds) + 1)]
 
     def _by_band(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stable order of the keys by band, and the bands in that order."""
-        bands = np.searchsorted(self.bounds, keys, side="right")
-        bands = bands.astype(np.min_scalar_type(len(self.bounds)))
-        order = np.argsort(bands, kind="stable")
+        bands = self._band_of(keys)
+        order = stable_order(bands)
         return order, bands[order]
 
     def _deal(self, records: np.ndarray, bands: np.ndarray) -> None:

@@ -114,18 +114,18 @@ class Tape:
             self._pages.append((page, self._tail_items))
             self._tail, self._tail_items = [], 0
 
-    def _in_blocks(self, items: np.ndarray) -> Iterator[np.ndarray]:
-        size = self._store.block_items
+    def _in_blocks(self, items: np.ndarray, size: int | None = None) -> Iterator[np.ndarray]:
+        size = size or self._store.block_items
         return (items[..., start : start + size] for start in range(0, items.shape[-1], size))
 
-    def blocks(self) -> Iterator[np.ndarray]:
-        """The items in order, a bounded number at a time."""
+    def blocks(self, size: int) -> Iterator[np.ndarray]:
+        """The items in order, at most ``size`` at a time."""
         self._close_page()
         for page, _ in self._pages:
-            yield from self._in_blocks(self._store.get(page))
+            yield from self._in_blocks(self._store.get(page), size)
 
     def drain(self, backwards: bool = False) -> Iterator[np.ndarray]:
-        """Like ``blocks``, but removing what is read. Forwards, it takes in what is appended."""
+        """Remove the items, a block at a time. Forwards, it takes in what is appended meanwhile."""
         while self._items:
             if backwards or not self._pages:
                 self._close_page()
