@@ -7,8 +7,9 @@ windows always share a shard:
    anchors, so a window whose anchor occurs once in the corpus is unique and needs no sorting.
 2. Every other anchor is *owned* by one stretch of one document that has it. Along a copied text
    the owner stays the same, so the windows travel to their owner's shard as whole passages.
-3. An owner that draws too much, as boilerplate does, is split. Identical passages are reduced to
-   their first, and the rest are dealt out again with the whole window as the anchor.
+3. Identical passages are reduced to their first before they are dealt out, so a mass of copies
+   weighs on no shard. An owner that still draws too much, as boilerplate does, is split by dealing
+   its passages out again with the whole window as the anchor.
 
 Hashes only decide where a window goes. What is removed is decided on the bytes.
 """
@@ -135,18 +136,24 @@ def _passages(pieces: DataFrame, window: int, gram: int) -> DataFrame:
     return passages
 
 
-def _firsts_and_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of identical passages, written, and the spans of all later ones."""
+def _firsts_and_copies(
+    passages: DataFrame, written: list[DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The first of each set of identical passages, and the spans of all later ones.
+
+    The tables that the two are read from are added to ``written``.
+    """
     place = F.struct(*_PLACE)
-    firsts = passages.groupBy("owner", "data").agg(F.min(place).alias("first"))
-    firsts = materialize(firsts.select("owner", "first.*", "data"))
-    copies = lookup(passages, firsts.select("owner", "data", place.alias("first")), ["owner", "data"])
+    firsts = passages.groupBy("owner", "data").agg(F.min(place).alias("first"), F.count("*"))
+    firsts = materialize(firsts.toDF("owner", "data", "first", "copies"))
+    copies = lookup(passages, firsts.where(F.col("copies") > 1), ["owner", "data"])
     spans = copies.where(place > F.col("first")).select(
         *DOCUMENT_KEY,
         F.col("offset").alias("start"),
         (F.col("offset") + F.length("data")).alias("end"),
     )
-    return firsts, spans
+    written += [passages, firsts]
+    return firsts.select("owner", "first.*", "data"), spans
 
 
 def _sort_shards(
@@ -184,17 +191,16 @@ def repeated_spans(
     """``(*DOCUMENT_KEY, spans)``: the maximal runs of bytes that ``remove_repeats`` removes."""
     if window < 1:
         raise ValueError("A window needs at least one byte")
-    passages = _passages(_pieces(docs, window), window, gram=math.ceil(window / 3))
+    written = []
+    dealt = _passages(_pieces(docs, window), window, gram=math.ceil(window / 3))
+    passages, copies = _firsts_and_copies(dealt, written)
     sizes = passages.groupBy("owner").agg(F.sum(F.length("data")).alias("bytes"))
-    crowded = materialize(sizes.where(F.col("bytes") > shard_bytes // 2).select("owner"))
-    written, copies = [passages, crowded], []
+    crowded = materialize(sizes.where(F.col("bytes") > shard_bytes // 8).select("owner"))
     if not crowded.isEmpty():
-        distinct, identical = _firsts_and_copies(present_in(passages, crowded))
-        dealt_again = _passages(distinct, window, gram=window)
-        remaining, identical_now = _firsts_and_copies(dealt_again)
+        dealt_again = _passages(present_in(passages, crowded), window, gram=window)
+        remaining, more_copies = _firsts_and_copies(dealt_again, written)
         passages = absent_from(passages, crowded).unionByName(remaining)
-        written += [distinct, dealt_again, remaining]
-        copies += [identical, identical_now]
+        copies = copies.unionByName(more_copies)
 
     spills = scratch_folder(docs.sparkSession)
     spans = map_partitions(
@@ -202,10 +208,8 @@ def repeated_spans(
         partial(_sort_shards, window, spills.qualified, memory_bytes),
         "doc long, variant long, start long, end long",
     )
-    for more in copies:
-        spans = spans.unionByName(more)
-    spans = materialize(merged_spans(spans, DOCUMENT_KEY))
-    release(*written)
+    spans = materialize(merged_spans(spans.unionByName(copies), DOCUMENT_KEY))
+    release(crowded, *written)
     spills.remove()
     return spans
 
