@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once per row however often, and wherever, it is used."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
 def mapped(key: ColumnOrName, values: Mapping[str | int, object], data_type: str) -> Column:
     """The key's value in a small mapping, such as one with an entry per term; null if absent.
 

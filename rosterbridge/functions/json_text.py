@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.columns import ColumnOrName
+from rosterbridge.functions.columns import ColumnOrName, column, once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TAG = "s"
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 
 
 def json_document(text: ColumnOrName, data_type: str) -> Column:
@@ -16,17 +18,87 @@ def json_document(text: ColumnOrName, data_type: str) -> Column:
 
     ``from_json`` alone ignores whatever follows the first value and takes an object for an
     array of one. Parsing the text inside an envelope, which must come out whole, rules both out.
+    Its last key is a digest of the text, so that no text can close the envelope by itself.
     """
+    seal = F.sha2(text, 256)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"end":[]}')),
+        F.concat(F.lit('{"values":['), text, F.lit('],"'), seal, F.lit('":[]}')),
         f"map<string,array<{data_type}>>",
         _STANDARD_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
         values = parsed["values"]
-        is_intact = F.map_keys(parsed) == F.lit(["values", "end"])
+        is_intact = F.map_keys(parsed) == F.array(F.lit("values"), seal)
         return F.when(is_intact & (F.size(values) == 1), F.get(values, 0))
 
-    # Passing the envelope through a lambda parses it once, however often it is used there.
-    return F.get(F.transform(F.array(envelope), only_value), 0)
+    return once(envelope, only_value)
+
+
+def tagged(text: ColumnOrName) -> Column:
+    """JSON with a tag at the start of every string and name, for values of any type.
+
+    Read as ``string``, a value of any shape comes out as text, whatever its neighbours hold, but
+    3 and "3" come out alike. The tag keeps them apart. Variants would too, but they refuse an
+    object that repeats a name.
+    """
+    return F.regexp_replace(text, f'"{_STRING_CONTENT}"', f'"{_TAG}$1"')
+
+
+def tagged_field(text: ColumnOrName, path: list[str], data_type: str) -> Column:
+    """What lies under a path of names in an object, with its strings and names ``tagged``."""
+    for name in reversed(path):
+        data_type = f"struct<{_TAG}{name}:{data_type}>"
+    value = F.from_json(tagged(text), data_type)
+    for name in path:
+        value = value[_TAG + name]
+    return value
+
+
+def value_type(value: ColumnOrName) -> Column:
+    """``string``, ``object``, ``array``, ``boolean``, ``null`` or ``number``, of a tagged value."""
+    first = F.left(value, F.lit(1))
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == _TAG, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def untagged(value: ColumnOrName) -> Column:
+    """The text of a tagged string or name, and the JSON of any other tagged value."""
+    as_json = F.regexp_replace(value, f'"{_TAG}{_STRING_CONTENT}"', '"$1"')
+    return F.when(column(value).startswith(_TAG), F.substr(value, F.lit(2))).otherwise(as_json)
+
+
+def members(tagged_object: Column) -> Column:
+    """An object's ``array<struct<name, value>>``, values still tagged. A name's last one counts."""
+
+    def without_repeats(entries: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(entries, place + 2, F.size(entries)).key, entry.key)
+
+        has_repeats = F.size(F.array_distinct(entries.key)) < F.size(entries)
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+    return F.transform(
+        once(F.map_entries(F.from_json(tagged_object, "map<string,string>")), without_repeats),
+        lambda entry: F.struct(untagged(entry.key).alias("name"), entry.value.alias("value")),
+    )
+
+
+def object_text(fields: Column) -> Column:
+    """The JSON of an object with these ``members``."""
+
+    def literal(text: Column) -> Column:
+        return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+    def member(field: Column) -> Column:
+        plain = untagged(field["value"])
+        value = F.when(value_type(field["value"]).isin("string", "null"), literal(plain))
+        return F.concat(literal(field["name"]), F.lit(":"), value.otherwise(plain))
+
+    return F.concat(F.lit("{"), F.array_join(F.transform(fields, member), ","), F.lit("}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import SPARK_FAILURES, collect_per_term
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
-from rosterbridge.functions.columns import mapped
+from rosterbridge.functions.columns import mapped, or_else
 from rosterbridge.jobs import provision, statistics, tracking
 from rosterbridge.plans import polls
 from rosterbridge.sinks.scratch import materialize
@@ -34,9 +35,11 @@ def complete_imports(
     """
     latest = materialize(polls.latest_per_term(campus.import_results))
     succeeded = F.col("outcome") == "succeeded"
-    imported = campus.for_terms(row.term_code for row in collect_per_term(latest.where(succeeded)))
+    started_at = or_else(F.unix_micros("started_at"), 0)
+    starts = dict(collect_per_term(latest.where(succeeded).select("term_code", started_at)))
+    imported, latest = campus.for_terms(starts), latest.drop("started_at")
 
-    size = mapped("term_code", _imported_sizes(imported, workspace), "bigint")
+    size = mapped("term_code", _imported_sizes(imported, workspace, starts), "bigint")
     if imported.terms:
         sizes = latest.select("term_code", "import_id", size).where(size.isNotNull())
         statistics.save(sizes.toDF("term", "import_id", "enrollment_rows"), workspace)
@@ -59,14 +62,17 @@ def complete_imports(
     )
 
 
-def _imported_sizes(imported: Campus, workspace: Workspace) -> dict[str, int]:
+def _imported_sizes(
+    imported: Campus, workspace: Workspace, starts: Mapping[str, int]
+) -> dict[str, int]:
     """The number of enrollments in each imported term that has any.
 
-    That is the size of the files that were handed over, since the registrar's data may have
-    changed meanwhile. Only a term that was provisioned elsewhere is counted from the sources.
+    That is the size of the last files handed over before the import started, since the registrar's
+    data and the files may both have changed since. Only a term that was provisioned elsewhere is
+    counted from the sources.
     """
-    sizes = provision.requested_sizes(workspace, imported.terms)
-    others = imported.for_terms(term for term in imported.terms if term not in sizes)
+    sizes = {term: provision.requested_size(workspace, term, at) for term, at in starts.items()}
+    others = imported.for_terms(term for term, size in sizes.items() if size is None)
     if others.terms:
         sizes.update(collect_per_term(others.enrollments_import.groupBy("term_code").count()))
     return {term: size for term, size in sizes.items() if size}

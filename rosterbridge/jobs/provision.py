@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, fields
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,8 @@ from rosterbridge.jobs import statistics
 from rosterbridge.plans import guards, imports
 from rosterbridge.sinks import import_files
 from rosterbridge.sinks.location import Location
-from rosterbridge.sinks.scratch import materialize
-from rosterbridge.sinks.versions import VersionedFolder, term_partitions
+from rosterbridge.sinks.scratch import materialize, release
+from rosterbridge.sinks.versions import Version, VersionedFolder, term_partitions
 from rosterbridge.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -48,7 +51,9 @@ class ProvisionOptions:
         dry_run: write the files and resolve the term, but check no guard and request no upload.
         skip_upload: only write the files; the LMS need not even have the term.
         force: request a batch upload although the shrink guard objects.
-        run_id: names the run. Started again under the same name, it skips the terms it finished.
+        run_id: names the run. Started again with the same name and options, it skips the terms
+            that it finished. Without a name, a run takes up the last one with the same terms and
+            options if that was stopped, and otherwise starts afresh.
     """
 
     dry_run: bool = False
@@ -61,6 +66,16 @@ class ProvisionOptions:
         return not (self.dry_run or self.skip_upload)
 
 
+@dataclass(frozen=True)
+class _Run:
+    """What the manifests that one run published have in common. Times are in microseconds."""
+
+    run_id: str
+    flags: list[bool]
+    terms_digest: str
+    started_at: int
+
+
 @dataclass(frozen=True)
 class TermStatus:
     """How provisioning a term ended, as recorded in the manifest of its files."""
@@ -96,7 +111,9 @@ def provision(
     """Provision the campus's terms, or every term that the registrar has if it names none."""
     output = workspace.imports()
     terms = _codes(campus.registrar_terms) if campus.terms is None else campus.terms
-    finished = _finished_by(options.run_id, workspace, terms)
+    current = output.current(terms)
+    run = _run_for(options, terms, current)
+    finished = _finished_by(run, current)
     pending = campus.for_terms(term for term in terms if term not in finished)
     if pending.terms:
         with_students = _codes(pending.terms_with_students)
@@ -104,7 +121,7 @@ def provision(
             staged = _write_tables(pending.for_terms(with_students), staging)
             uploads = _uploads(pending, with_students, staging, staged)
             for status in _decide(uploads, pending, workspace, options):
-                _publish(status, staged, output.of(status.term_code), options)
+                _publish(status, staged, output.of(status.term_code), options, run)
                 finished[status.term_code] = status
                 log.log(logging.ERROR if status.aborted else logging.INFO, "%s", status.message)
     return [finished[term] for term in sorted(finished)]
@@ -116,11 +133,13 @@ def recorded_statuses(workspace: Workspace, terms: Iterable[str] | None = None)
     return workspace.spark.read.schema(STATUS_SCHEMA).json(manifests)
 
 
-def requested_sizes(workspace: Workspace, terms: Iterable[str] | None = None) -> dict[str, int]:
-    """The enrollments in the last upload that was requested for each term, if there was one."""
-    versions = workspace.imports().current(terms)
-    sizes = {term: version.notes["requested_enrollments"] for term, version in versions.items()}
-    return {term: size for term, size in sizes.items() if size is not None}
+def requested_size(workspace: Workspace, term: str, before: int) -> int | None:
+    """The enrollments in the term's last upload request before a time in microseconds, if any."""
+    for version in workspace.imports().of(term).history():
+        requested_at = version.notes.get("requested_at")
+        if requested_at is not None and requested_at < before:
+            return version.notes["enrollments"]
+    return None
 
 
 def written_records(workspace: Workspace, terms: Iterable[str] | None = None) -> DataFrame:
@@ -135,16 +154,37 @@ def _codes(terms: DataFrame) -> list[str]:
     return [row.term_code for row in collect_per_term(terms)]
 
 
-def _finished_by(
-    run_id: str | None, workspace: Workspace, terms: Iterable[str]
-) -> dict[str, TermStatus]:
-    """The terms whose current files the named run published."""
-    if run_id is None:
-        return {}
+def _now() -> int:
+    return time.time_ns() // 1000
+
+
+def _runs(current: Mapping[str, Version]) -> dict[str, _Run]:
+    notes = {term: version.notes.get("run") for term, version in current.items()}
+    return {term: _Run(**run) for term, run in notes.items() if run}
+
+
+def _run_for(
+    options: ProvisionOptions, terms: Sequence[str], current: Mapping[str, Version]
+) -> _Run:
+    """The run as named; else the last like it, if it left a term behind; else a new one."""
+    flags = [options.dry_run, options.skip_upload, options.force]
+    digest = sha256(json.dumps(sorted(terms)).encode()).hexdigest()
+    new = _Run(uuid.uuid4().hex, flags, digest, _now())
+    if options.run_id is not None:
+        return replace(new, run_id=options.run_id)
+    runs = _runs(current).values()
+    alike = [run for run in runs if (run.flags, run.terms_digest) == (flags, digest)]
+    last = max(alike, key=lambda run: run.started_at, default=new)
+    reached = sum(run.run_id == last.run_id or run.started_at > last.started_at for run in runs)
+    return last if reached < len(terms) else new
+
+
+def _finished_by(run: _Run, current: Mapping[str, Version]) -> dict[str, TermStatus]:
+    """The terms whose current files this run published, under the options that it has now."""
     return {
-        term: TermStatus(*(version.notes[field.name] for field in fields(TermStatus)))
-        for term, version in workspace.imports().current(terms).items()
-        if version.notes["run_id"] == run_id
+        term: TermStatus(*(current[term].notes[field.name] for field in fields(TermStatus)))
+        for term, publisher in _runs(current).items()
+        if (publisher.run_id, publisher.flags) == (run.run_id, run.flags)
     }
 
 
@@ -162,6 +202,7 @@ def _write_tables(campus: Campus, staging: Location) -> Staged:
         concurrently(
             campus.spark, [lambda: write("courses", courses), lambda: write("sections", sections)]
         )
+        release(offerings)
 
     if campus.terms:
         concurrently(
@@ -180,8 +221,11 @@ def _uploads(
 ) -> DataFrame:
     """Each term's sizes and mode. Records are counted in the files, as those are what is sent."""
     folders = [folder for by_term in staged.values() for folder in by_term.values()]
-    counts = [F.count_if(F.col("file_name") == f"{name}.csv").alias(name) for name in TABLE_ORDER]
-    sizes = import_files.read_records(staging, folders).groupBy("term_code").agg(*counts)
+    counts = [
+        F.sum(F.when(F.col("file_name") == f"{name}.csv", F.col("records"))).alias(name)
+        for name in TABLE_ORDER
+    ]
+    sizes = import_files.count_records(staging, folders).groupBy("term_code").agg(*counts)
     mode = F.when(F.col("term_code").isin(with_students), guards.upload_mode("courses", "sections"))
     return (
         term_table(campus.spark, campus.terms)
@@ -231,7 +275,11 @@ def _decide(
 
 
 def _publish(
-    status: TermStatus, staged: Staged, output: VersionedFolder, options: ProvisionOptions
+    status: TermStatus,
+    staged: Staged,
+    output: VersionedFolder,
+    options: ProvisionOptions,
+    run: _Run,
 ) -> None:
     """Replace a term's files. An aborted term is published too, which withdraws older requests."""
     with output.publishing() as draft:
@@ -239,7 +287,6 @@ def _publish(
             if status.term_code in folders:
                 folders[status.term_code].move_to(draft.folder / f"{table}.csv")
         requested = options.uploads and not status.aborted
-        last_size = output.current.notes["requested_enrollments"] if output.current else None
         if requested:
             request = {
                 "term_code": status.term_code,
@@ -252,6 +299,6 @@ def _publish(
             asdict(status),
             files=status.files,
             upload_requested=requested,
-            requested_enrollments=status.enrollments if requested else last_size,
-            run_id=options.run_id,
+            requested_at=_now() if requested else None,
+            run=asdict(run),
         )

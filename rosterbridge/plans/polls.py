@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.columns import ColumnOrName, column, or_else
+from rosterbridge.functions.json_text import tagged_field, untagged, value_type
 from rosterbridge.operators.ranking import first_rows, keep_last
 from rosterbridge.plans.landed import IMPORT_POLL, of_kind, reply_json
 
@@ -76,56 +77,63 @@ def results(landed_files: DataFrame) -> DataFrame:
 
 
 def latest_per_term(import_results: DataFrame) -> DataFrame:
-    """``(term_code, import_id, outcome)`` of the import that each term started last."""
+    """``(term_code, import_id, outcome, started_at)`` of each term's last import."""
     started = import_results.where(F.col("term_code").isNotNull()).select(
         "term_code", "import_id", "outcome", "started_at"
     )
-    return keep_last(started, ["term_code"], ["started_at", "import_id"]).drop("started_at")
+    return keep_last(started, ["term_code"], ["started_at", "import_id"])
 
 
-def entity_counts(import_results: DataFrame) -> DataFrame:
-    """What each successful import loaded: its non-zero whole counts, by entity."""
-    # Variants keep 3, 3.0 and "3" apart, and one odd value does not void the others.
-    counts = F.from_json("result", "data struct<counts:map<string,variant>>")["data"]["counts"]
-    is_integer = F.schema_of_variant("value") == "BIGINT"
+def reported_counts(import_results: DataFrame) -> DataFrame:
+    """The whole numbers that each successful import reports, by entity."""
+    counts = tagged_field("result", ["data", "counts"], "map<string,string>")
     return (
         import_results.where(F.col("outcome") == "succeeded")
-        .select("import_id", "term_code", F.posexplode(counts).alias("place", "entity", "value"))
-        .withColumn("row_count", F.when(is_integer, F.col("value").try_cast("bigint")))
-        .groupBy("import_id", "term_code", "entity")
-        .agg(F.max_by("row_count", "place").alias("row_count"))
-        .where(F.col("row_count") != 0)
+        .select("import_id", "term_code", F.posexplode(counts).alias("place", "name", "value"))
+        .groupBy("import_id", "term_code", untagged("name").alias("entity"))
+        .agg(F.max_by(F.col("value").try_cast("bigint"), "place").alias("row_count"))
+        .where(F.col("row_count").isNotNull())
     )
 
 
+def entity_counts(import_results: DataFrame) -> DataFrame:
+    """What each successful import loaded: its non-zero whole counts, by entity."""
+    return reported_counts(import_results).where(F.col("row_count") != 0)
+
+
 def message_lists() -> Column:
-    """A result's errors and warnings, as ``array<struct<severity, entries>>``."""
-    schema = ", ".join(f"{name} array<variant>" for name in MESSAGE_ARRAYS.values())
-    reply = F.from_json("result", schema)
+    """A result's errors and warnings, as ``array<struct<severity, entries>>`` of tagged values."""
     return F.array(
         *[
-            F.struct(F.lit(severity).alias("severity"), reply[name].alias("entries"))
+            F.struct(
+                F.lit(severity).alias("severity"),
+                tagged_field("result", [name], "array<string>").alias("entries"),
+            )
             for severity, name in MESSAGE_ARRAYS.items()
         ]
     )
 
 
-def messages(import_results: DataFrame, shown: int | None = None) -> DataFrame:
-    """The errors and warnings of each ended import: all, or the first ``shown`` of each kind."""
+def messages(import_results: DataFrame, shown: int | None = None, *carried: str) -> DataFrame:
+    """The errors and warnings of each ended import: all, or the first ``shown`` of each kind.
+
+    The ``carried`` columns of the results are kept.
+    """
     entries = F.col("entries") if shown is None else F.slice("entries", 1, shown)
+    parts = F.when(value_type("entry") == "array", F.from_json("entry", "array<string>"))
     return (
-        import_results.select("import_id", F.inline(message_lists()))
+        import_results.select("import_id", *carried, F.inline(message_lists()))
         .withColumn("total_messages", F.size("entries").cast("bigint"))
-        .select(
-            "import_id", "severity", "total_messages", F.posexplode(entries).alias("place", "entry")
-        )
+        .select("*", F.posexplode(entries).alias("place", "entry"))
+        .withColumn("parts", parts)
         .select(
             "import_id",
             "severity",
             (F.col("place") + 1).alias("message_no"),
-            F.try_variant_get("entry", "$[0]", "string").alias("file_name"),
-            F.try_variant_get("entry", "$[1]", "string").alias("message"),
+            untagged(F.get("parts", 0)).alias("file_name"),
+            untagged(F.get("parts", 1)).alias("message"),
             "total_messages",
+            *carried,
         )
     )
 

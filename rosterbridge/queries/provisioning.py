@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterbridge.campus import Campus, Source, Terms
-from rosterbridge.jobs import completion, provision, snapshots
+from rosterbridge.jobs import completion, provision, snapshots, statistics
 from rosterbridge.jobs.provision import ProvisionOptions
 from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import guards, polls
 from rosterbridge.queries.defaults import PROVISIONED_TERM
-from rosterbridge.settings import Settings
 from rosterbridge.workspace import Workspace
 
 
@@ -54,7 +53,7 @@ def provision_all_terms(
 ) -> DataFrame:
     """Snapshot the LMS and provision every term of the registrar; return each term's status.
 
-    Given the ``output_dir`` and ``options.run_id`` of a stopped run, it does the terms still left.
+    Given the ``output_dir`` and ``options`` of a stopped run, it does the terms still left.
     """
     workspace = _snapshot_and_provision(Campus.open(spark, source), output_dir, options)
     return provision.recorded_statuses(workspace)
@@ -78,14 +77,21 @@ def shrink_guard(
     spark: SparkSession,
     source: Source,
     terms: Terms = None,
-    max_shrink_pct: float = Settings.max_shrink_pct,
+    max_shrink_pct: float | None = None,
     force: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Whether each term's upload is safe, going by the size of its last successful import."""
+    """Whether each term's upload is safe, going by the size of its last successful import.
+
+    As in provisioning, the threshold defaults to that of the settings, and statistics saved in
+    ``output_dir`` go before landed ones. Nothing is written.
+    """
     campus = Campus.open(spark, source, terms)
+    if max_shrink_pct is None:
+        max_shrink_pct = campus.settings.max_shrink_pct
     modes = campus.upload_modes.select("term_code", "upload_mode")
     uploads = with_counts(modes, "term_code", current_rows=campus.enrollments_import)
-    previous = guards.landed_statistics(campus["landed_files"])
+    previous = statistics.previous_sizes(campus, Workspace.at(spark, output_dir))
     return guards.shrink_verdicts(uploads, previous, max_shrink_pct, force).drop("upload_mode")
 
 

@@ -48,6 +48,20 @@ def write_by_term(rows: DataFrame, order: Sequence[str], folder: Location) -> No
     ordered.write.options(**_CSV_OPTIONS).partitionBy("term_code").csv(folder.uri)
 
 
+def count_records(staging: Location, tables: Iterable[Location]) -> DataFrame:
+    """``(term_code, file_name, records)`` of staged tables, as a CSV reader finds them."""
+    paths = [table.uri for table in tables]
+    if not paths:
+        return empty_table(staging.spark, "term_code string, file_name string, records bigint")
+    records = (
+        staging.spark.read.schema("first_field string, file string, term_code string")
+        .options(basePath=staging.uri, header=True, multiLine=True, lineSep="\n", escape='"')
+        .csv(paths)
+    )
+    counts = records.groupBy(or_else("term_code", ""), "file").count()
+    return counts.toDF("term_code", "file_name", "records")
+
+
 def read_records(base: Location, tables: Iterable[Location]) -> DataFrame:
     """``(term_code, file_name, csv_record)``: the data records of written tables, as written.
 

@@ -51,6 +51,13 @@ class VersionedFolder:
         number = max((int(match[1]) for match in matches), default=None)
         return None if number is None else self._version(number)
 
+    def history(self) -> Iterator[Version]:
+        """The versions from the newest back to the oldest whose manifest is still there."""
+        number = self._next_number - 1
+        while self._manifest(number).exists():
+            yield self._version(number)
+            number -= 1
+
     def refresh(self) -> None:
         """Take up what others have published since, without listing every version again."""
         while self._manifest(self._next_number).exists():

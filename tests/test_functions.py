@@ -135,6 +135,7 @@ def test_json_document_accepts_one_whole_value_of_the_right_shape(check):
     refused = [
         '{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1}]', "{'n': 1}",
         '{"n": 1}],"more":[', '{"n": NaN}', '[{"n": 1}]', "null", "1", "", None,
+        '{"n": 1}],"end":[]} junk',
     ]
     check(json_document("a", "struct<n:bigint>"), accepted | dict.fromkeys(refused))
     check(json_document("a", "array<struct<n:bigint>>"), {"[]": [], '{"n": 1}': None, "[1]": None})

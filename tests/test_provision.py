@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from rosterbridge.actions import SPARK_FAILURES
 from rosterbridge.jobs import completion, provision, snapshots, statistics, tracking
 from rosterbridge.jobs.provision import ProvisionOptions
+from rosterbridge.queries import provisioning
 from rosterbridge.settings import Settings
 from rosterbridge.sinks.location import Location
 from rosterbridge.sources.snapshots import Snapshots
@@ -65,8 +67,8 @@ def last_size(enrollment_rows) -> dict:
     return landed(1, "guard_stats", "guard.json", {"enrollment_rows": enrollment_rows}, term=TERM)
 
 
-def poll(import_id: int, state: str) -> dict:
-    body, when = {"workflow_state": state}, at(days=import_id)
+def poll(import_id: int, state: str, when: datetime | None = None) -> dict:
+    body, when = {"workflow_state": state}, when or at(days=import_id)
     return landed(import_id, "import_poll", str(import_id), body, when=when, term=TERM)
 
 
@@ -173,10 +175,11 @@ def test_a_failed_run_leaves_the_earlier_files_in_force(college, workspace):
     assert workspace.imports().root.names() == [f"term_code={TERM}"]
 
 
-def test_a_restart_finishes_only_the_terms_that_are_left(college, workspace, monkeypatch):
+@pytest.mark.parametrize("run_id", ["nightly", None])
+def test_a_restart_finishes_only_the_terms_that_are_left(college, workspace, monkeypatch, run_id):
     terms = [TERM, "202630", "202640"]
     campus = college(registrations=[registration(1, term=term) for term in terms])
-    options = ProvisionOptions(run_id="nightly")
+    options = ProvisionOptions(run_id=run_id)
     create_file = Location.create_file
 
     def stop_at_second_term(folder, name, text):
@@ -195,6 +198,17 @@ def test_a_restart_finishes_only_the_terms_that_are_left(college, workspace, mon
     assert [status.run_status for status in restarted] == ["ready", "unknown_term", "unknown_term"]
     assert restarted == provision.provision(campus, workspace)
     assert records == rows(provision.written_records(workspace))
+    assert [version.number for version in workspace.imports().current().values()] == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    ("previous", "first", "second"), [(4, {"dry_run": True}, {}), (9, {}, {"force": True})]
+)
+def test_a_named_run_is_redone_under_other_options(college, workspace, previous, first, second):
+    campus = college(lms_courses=[IMPORTED_COURSE], landed_files=[last_size(previous)])
+    for options, requested in [(first, False), (second, True)]:
+        provision.provision(campus, workspace, ProvisionOptions(run_id="nightly", **options))
+        assert ("upload_request.json" in handed_over(workspace)) == requested
 
 
 def outcome_of(campus, workspace, **options) -> tuple:
@@ -235,11 +249,29 @@ def test_completing_an_import_again_keeps_its_statistics(imported, workspace):
 
 def test_the_statistics_are_those_of_the_files_that_were_sent(imported, workspace):
     provision.provision(imported(students=9), workspace)
-    truncated = imported(poll(2, "imported"), students=2)
+    truncated = imported(poll(2, "imported", datetime.now(UTC)), students=2)
     assert provision.provision(truncated, workspace)[0].run_status == "blocked"
     assert outcome_of(truncated, workspace, skip_backfill=True) == (True, 9, None, 0, None)
 
 
+def test_a_later_upload_does_not_lend_its_size_to_an_earlier_import(imported, workspace):
+    provision.provision(imported(students=9), workspace)
+    started = datetime.now(UTC)
+    provision.provision(imported(students=2), workspace, ProvisionOptions(force=True))
+    first_import = imported(poll(2, "imported", started), students=5)
+    assert outcome_of(first_import, workspace, skip_backfill=True) == (True, 9, None, 0, None)
+    made_elsewhere = imported(poll(3, "imported", datetime(2020, 1, 1, tzinfo=UTC)), students=5)
+    assert outcome_of(made_elsewhere, workspace, skip_backfill=True) == (True, 5, None, 0, None)
+
+
+def test_the_guard_query_agrees_with_provisioning(spark, imported, workspace):
+    outcome_of(imported(poll(2, "imported"), students=10), workspace, skip_backfill=True)
+    strict = replace(imported(students=9), settings=Settings(max_shrink_pct=5))
+    checked = provisioning.shrink_guard(spark, strict, output_dir=workspace.root.uri)
+    assert rows(checked, "previous_rows", "verdict") == [(10, "shrunk")]
+    assert provision.provision(strict, workspace)[0].run_status == "blocked"
+
+
 def test_a_failed_backfill_is_told_apart_and_keeps_the_statistics(imported, workspace):
     campus = imported(poll(2, "imported"))
     assert outcome_of(campus, workspace, live_backfill=True) == (True, 4, None, 1, "backfill")
