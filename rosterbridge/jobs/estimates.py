@@ -14,6 +14,7 @@ from rosterbridge.campus import Campus
 from rosterbridge.functions.codes import is_offered
 from rosterbridge.models import accounts, demand, drop_risk
 from rosterbridge.models.features import section_facts
+from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sinks.table_store import TableChange
 from rosterbridge.workspace import Workspace
 
@@ -28,13 +29,19 @@ class Estimates:
     quality: dict[str, Any]
 
 
-def score_drop_risk(campus: Campus, workspace: Workspace, term: str) -> Estimates:
+def score_drop_risk(
+    campus: Campus,
+    workspace: Workspace,
+    term: str,
+    feature_step: float | None = drop_risk.FEATURE_STEP,
+) -> Estimates:
     """Learn drop risk from all other terms, save the model, and score the term's seats."""
-    sections = section_facts(campus["class_sections"], campus.settings)
+    sections = materialize(section_facts(campus["class_sections"], campus.settings))
     seats = drop_risk.seats(campus["registrations"])
     held_out = F.col("term_code") == term
     with workspace.model("drop_risk").changing() as change:
-        drop_risk.DropRiskModel.fit(seats.where(~held_out), sections.where(~held_out)).save(change)
+        training = seats.where(~held_out), sections.where(~held_out)
+        drop_risk.DropRiskModel.fit(*training, feature_step).save(change)
         saved = drop_risk.DropRiskModel.load(change)
         scored = saved.score(seats.where(held_out), sections.where(held_out))
         return _record(scored, drop_risk.quality, change)

@@ -23,6 +23,9 @@ THRESHOLD = 3.0
 # A term's quartiles are blended with those of the median term as if it had this many more imports.
 # A spread takes far more imports to measure, and one outlier among few would inflate it.
 PRIOR_IMPORTS, PRIOR_IMPORTS_FOR_SPREAD = 10, 200
+# A term in which fewer imports say what they deleted has no history of deleting, and the silence
+# of the others counts as 0. Elsewhere it means a standard upload, which cannot delete.
+MIN_DELETION_REPORTS = 10
 # The least spread assumed, so that a measure that never varies is not alarmed by a count of 1.
 MIN_SPREAD = 0.5
 # The standard normal distribution's upper quartile and 90th percentile.
@@ -30,11 +33,11 @@ NORMAL_P75, NORMAL_P90 = 0.674, 1.282
 
 
 def import_measures(import_results: DataFrame) -> DataFrame:
-    """The measures of each successful import. ``deletions`` is null unless there were any."""
+    """The measures of each successful import. ``deletions`` is null unless it is reported."""
     succeeded = import_results.where(F.col("outcome") == "succeeded")
     entity, count = F.col("entity"), F.col("row_count")
     loaded = (
-        polls.entity_counts(succeeded)
+        polls.reported_counts(succeeded)
         .groupBy("import_id")
         .agg(
             *[F.max(F.when(entity == name, count)).alias(name) for name in LOADED],
@@ -102,10 +105,14 @@ def abnormal_imports(import_results: DataFrame, threshold: float = THRESHOLD) ->
     judged, and reported as ``observed`` and ``usual``, in percent of the enrollments affected.
     """
     measures = materialize(import_measures(import_results))
-    deleted = F.col("deletions").cast("double")
-    deleted_pct = F.round(F.try_divide(100 * deleted, deleted + F.col("enrollments")), 1)
+    by_term = measures.withColumn("term", or_else("term_code", ""))
+    reports = by_term.groupBy("term").agg(F.count("deletions").alias("reports"))
+    unreported = F.when(F.col("reports") < MIN_DELETION_REPORTS, 0)
+    deleted = F.coalesce("deletions", unreported).cast("double")
+    affected = F.greatest(deleted + F.col("enrollments"), F.lit(1))
     observed = (
-        measures.withColumns({"term": or_else("term_code", ""), "deletions": deleted_pct})
+        lookup(by_term, reports, ["term"])
+        .withColumn("deletions", F.round(100 * deleted / affected, 1))
         .unpivot(["import_id", "term"], list(MEASURES), "measure", "value")
         .where(F.col("value") >= 0)
         .withColumn("level", F.round(F.log1p("value"), 2))

@@ -16,13 +16,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterbridge.actions import concurrently
 from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.columns import or_else
 from rosterbridge.models.features import stable_sum
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
-from rosterbridge.sinks.scratch import materialize
+from rosterbridge.sinks.scratch import materialize, materialize_all, release
 from rosterbridge.sinks.table_store import StoredTables, TableChange
 
 SECTION_FACTS = ("subject", "course", "level", "format", "status")
@@ -33,6 +32,8 @@ PRIOR_SEATS = 20
 # Seats in one section rise and fall together, so a section's weight levels off at this many.
 # Otherwise one campus-wide section would set the rate of its whole subject and format.
 SECTION_WEIGHT = 100
+# Training seats whose features round to the same multiples of this are one weighted example.
+FEATURE_STEP = 0.1
 # The area under the ROC curve is taken over this many equal steps of risk.
 AUC_STEPS = 10_000
 
@@ -55,24 +56,28 @@ class DropRiskModel:
     weights: Mapping[str, float]
 
     @classmethod
-    def fit(cls, training: DataFrame, sections: DataFrame) -> DropRiskModel:
-        """Learn from the ``seats`` in known sections. Without any, every risk is one half."""
+    def fit(
+        cls, training: DataFrame, sections: DataFrame, feature_step: float | None = FEATURE_STEP
+    ) -> DropRiskModel:
+        """Learn from the ``seats`` in known sections. Without any, every risk is one half.
+
+        Without a ``feature_step``, the weights are fitted to the unrounded features.
+        """
         training = materialize(present_in(training, sections.select(*SECTION_KEY)))
-        (total, dropped), fact_history, student_history = concurrently(
-            training.sparkSession,
-            [
-                lambda: training.agg(F.count("*"), F.count_if("dropped")).first(),
-                lambda: materialize(_fact_history(training, sections)),
-                lambda: materialize(_tally(training, "pidm")),
-            ],
+        fact_history, student_history = materialize_all(
+            _fact_history(training, sections), _tally(training, "pidm")
         )
+        totals = [or_else(F.sum(name), 0) for name in ("seats", "drops")]
+        total, dropped = student_history.agg(*totals).first()
         overall = (dropped + 1) / (total + 2)
 
         intercept, weights = math.log(overall / (1 - overall)), [0.0] * len(FEATURES)
         if 0 < dropped < total:
             by_student = _lifts_from_other_terms(student_history, ["pidm"], overall)
             by_fact = _lifts_from_other_terms(fact_history, ["fact", "value"], overall)
-            intercept, weights = _regress(_with_features(training, sections, by_fact, by_student))
+            examples = _with_features(training, sections, by_fact, by_student)
+            intercept, weights = _regress(examples, feature_step)
+        release(training)
         return cls(
             _lifts(fact_history, ["fact", "value"], overall),
             _lifts(student_history, ["pidm"], overall),
@@ -99,10 +104,10 @@ class DropRiskModel:
         return cls(*tables, store.notes["intercept"], store.notes["weights"])
 
 
-def quality(scored: DataFrame) -> DataFrame:
+def quality(scored: DataFrame, auc_steps: int = AUC_STEPS) -> DataFrame:
     """One row on a term's scored seats: drops seen and expected, and the area under the ROC
     curve, which is null unless both outcomes occur."""
-    steps = scored.groupBy("term_code", F.floor(F.col("risk") * AUC_STEPS).alias("step")).agg(
+    steps = scored.groupBy("term_code", F.floor(F.col("risk") * auc_steps).alias("step")).agg(
         F.count_if("dropped").alias("drops"),
         F.count_if(~F.col("dropped")).alias("stays"),
         F.sum("risk").alias("risk"),
@@ -181,15 +186,20 @@ def _with_features(
     return lookup(by_student, by_section, SECTION_KEY).fillna(0.0, list(FEATURES))
 
 
-def _regress(examples: DataFrame) -> tuple[float, list[float]]:
+def _regress(examples: DataFrame, step: float | None) -> tuple[float, list[float]]:
     """The intercept and weights, cut to a precision that the order of summation cannot reach.
 
-    Seats whose features agree to a tenth become one weighted example, so the optimiser's many
+    Seats whose features agree to a ``step`` become one weighted example, so the optimiser's many
     passes run over a grid that stops growing, rather than over all seats.
     """
-    steps = [(F.rint(F.col(name) * 10) / 10).alias(name) for name in FEATURES]
-    grid = examples.groupBy(*steps, F.col("dropped").cast("double").alias("label")).count()
+    if step:
+        examples = examples.withColumns(
+            {name: F.rint(F.col(name) / step) * step for name in FEATURES}
+        )
+    label = F.col("dropped").cast("double").alias("label")
+    grid = materialize(examples.groupBy(*FEATURES, label).count())
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-    fitted = regression.fit(assembler.transform(materialize(grid)))
+    fitted = regression.fit(assembler.transform(grid))
+    release(grid)
     return round(fitted.intercept, 4), [round(float(each), 4) for each in fitted.coefficients]

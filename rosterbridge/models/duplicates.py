@@ -4,15 +4,20 @@ Pairs are weighed as in Fellegi and Sunter, "A Theory for Record Linkage" (1969)
 records share counts for as many bits as it is rare. A stand-in id that hundreds share, or a
 campus-wide section, therefore proves little, and needs no list of exceptions.
 
-Records are compared if they share a campus id or a name, give or take a letter. Each such group
-is compared with its oldest record, which is the one that the others would be merged into, so the
-work grows with the size of a group and not with its square. Narrower groups (the same name and
-also the same id, middle initial or section) bring out the likely pairs within a large one.
+Records are compared within blocks. The widest are those who share a campus id, and those who share
+a name give or take a letter. Each is also split by every further trait that could raise a pair's
+score: the other parts of the name, the id and, where a block is crowded, a section. So however
+many namesakes two records have, they meet in the block of all that they share. In a block that is
+not crowded, every record is compared with every other. In a crowded one, identical profiles count
+once; what is crowded even so is tied to its oldest record, which the others would be merged into.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +25,11 @@ from pyspark.sql import functions as F
 from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.people import is_placeholder
 from rosterbridge.functions.text import empty_as_null, strip
-from rosterbridge.operators.components import link_to_lowest
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.operators.ranking import number_rows
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
-from rosterbridge.sinks.scratch import materialize
+from rosterbridge.sinks.scratch import materialize, release
 
 # The share of people assumed to have a second record, before any evidence.
 DUPLICATE_RATE = 0.01
@@ -36,10 +40,23 @@ LAST_NAME_MISSPELT = 3.0
 MIDDLE_NAME_DIFFERS = 4.0
 SEPARATE_TIMETABLES = 2.0
 
+# A block of more records than this is crowded. It bounds a record's partners in any one block.
+PAIRED_BLOCK = 16
+
+# Unicode's blocks of accented Latin letters, and its combining accents.
+_LATIN_CODES = (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))
+_ACCENTS = r"[\u0300-\u036F]"
+_PLAIN_LETTERS = {
+    chr(code): named[1].lower()
+    for code in _LATIN_CODES
+    if (named := re.match(r"LATIN SMALL LETTER (\w) WITH ", unicodedata.name(chr(code), "")))
+}
+
 
 def _letters(name: str) -> Column:
-    """A name in lower case without spacing or punctuation; null if nothing is left."""
-    return empty_as_null(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", ""))
+    """A name in lower case without accents, spacing or punctuation; null if nothing is left."""
+    plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return empty_as_null(F.regexp_replace(plain, rf"[^\p{{L}}\p{{M}}\p{{N}}]+|{_ACCENTS}", ""))
 
 
 def _records(identities: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def _with_spellings(records: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
+def _tokens(rows: DataFrame, *keys: tuple[str, ...]) -> DataFrame:
     """The rows once for each combination of columns that they have in full, with a hash of it as
     ``token`` and the name of its last column as ``trait``."""
     tokens = [
@@ -81,41 +98,57 @@ def _tokens(rows: DataFrame, *combinations: tuple[str, ...]) -> DataFrame:
                 F.xxhash64(F.lit("+".join(names)), *names).alias("token"),
             ),
         )
-        for names in combinations
+        for names in keys
     ]
     return rows.select("*", F.inline(F.array(*tokens))).where(F.col("token").isNotNull())
 
 
-def _pairs_by_name_or_id(records: DataFrame) -> DataFrame:
-    """``(pidm, lowest)``: each record with the oldest one of every group that it is in."""
-    name = ("first", "last")
-    groups = _tokens(
-        records, ("id",), ("first", "id"), ("last", "id"), name, (*name, "id"), (*name, "middle")
-    )
-    return link_to_lowest(groups, "pidm", "token")
+def _narrowings(shared: tuple[str, ...], *further: str) -> list[tuple[str, ...]]:
+    """The ``shared`` columns with each subset of the ``further`` ones."""
+    sizes = range(len(further) + 1)
+    return [(*shared, *extra) for size in sizes for extra in combinations(further, size)]
 
 
-def _pairs_by_spelling(records: DataFrame) -> DataFrame:
-    """``(pidm, lowest)``: the oldest holders of names whose last parts differ by a letter.
+def _sized(members: DataFrame) -> DataFrame:
+    """The members of blocks of two or more, with the ``oldest`` and whether it is ``crowded``."""
+    blocks = members.groupBy("token").agg(F.min("pidm").alias("oldest"), F.count("*").alias("size"))
+    sized = lookup(members, blocks.where(F.col("size") > 1), ["token"])
+    return sized.withColumn("crowded", F.col("size") > PAIRED_BLOCK)
 
-    A name enters once however many hold it, and the alphabet bounds the number of names that
-    share a spelling, so no window grows with the data.
-    """
-    names = records.groupBy("first", "last").agg(F.min("pidm").alias("pidm")).dropna()
+
+def _blocks(records: DataFrame) -> DataFrame:
+    """The ``_sized`` blocks by name and id, with a hash of each member's ``profile``."""
+    # A spelling adds a block only where it unites different names. The alphabet bounds the number
+    # of names that share one, so this window does not grow with the data.
     same_spelling = Window.partitionBy(F.xxhash64("first", "spelling"))
-    return (
-        _with_spellings(names)
-        .select("pidm", F.min("pidm").over(same_spelling).alias("lowest"))
-        .where(F.col("pidm") != F.col("lowest"))
+    variants = (
+        _with_spellings(records.select("first", "last").dropna().distinct())
+        .withColumn("unites", F.min("last").over(same_spelling) < F.max("last").over(same_spelling))
+        .where("unites")
+    )
+    exact = _narrowings(("id",), "first", "last", "middle")
+    exact += _narrowings(("first", "last"), "middle")
+    similar = _narrowings(("first", "spelling"), "id", "middle")
+    members = stack(
+        [_tokens(records, *exact), _tokens(lookup(records, variants, ["first", "last"]), *similar)]
     )
+    profile = F.xxhash64("id", "first", "last", "middle")
+    return _sized(members.groupBy("token", "pidm").agg(F.min(profile).alias("profile")))
 
 
-def _pairs_by_section(pairs: DataFrame, seats: DataFrame) -> DataFrame:
-    """The further pairs among those who have the same partner and sit in the same section."""
-    classmates = lookup(seats, pairs, ["pidm"]).select(
-        "pidm", F.xxhash64("lowest", *SECTION_KEY).alias("token")
-    )
-    return link_to_lowest(classmates, "pidm", "token")
+def _split(crowded: DataFrame, seats: DataFrame) -> DataFrame:
+    """``_sized`` blocks within crowded ones: one per section, and one of the distinct profiles."""
+    classmates = lookup(seats, crowded, ["pidm"]).select(F.xxhash64("token", *SECTION_KEY), "pidm")
+    profiles = crowded.groupBy("token", "profile").agg(F.min("pidm").alias("pidm"))
+    return _sized(profiles.drop("profile").union(classmates))
+
+
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """``(pidm, lowest)`` for the records that ``_sized`` blocks have compared."""
+    crowded, few = blocks.where("crowded"), blocks.where(~F.col("crowded"))
+    partners = few.join(few.select("token", F.col("pidm").alias("lowest")), "token")
+    pairs = partners.select("pidm", "lowest").union(crowded.select("pidm", "oldest"))
+    return pairs.where(F.col("lowest") < F.col("pidm")).distinct()
 
 
 def _traits(
@@ -145,7 +178,7 @@ def _traits(
 def _evidence(pairs: DataFrame, traits: DataFrame) -> DataFrame:
     """The pairs with the bits of their rarest shared value of each trait, or null, and with the
     parts of a name that each record has."""
-    # A record has one partner per group that it is in, so this join cannot fan out by group size.
+    # A record has few older partners per block, so this join cannot fan out by block size.
     offered = lookup(traits, pairs, ["pidm"])
     shared = present_in(offered, traits.select(F.col("pidm").alias("lowest"), "token"))
     trait = F.col("trait")
@@ -166,11 +199,11 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
     """The pairs that are more likely than not one person, ranked from the most certain."""
     records = materialize(_records(identities))
     people = max(records.select("pidm").distinct().count(), 1)
-    pairs = materialize(_pairs_by_name_or_id(records).union(_pairs_by_spelling(records)).distinct())
-    paired = pairs.select(F.explode(F.array("pidm", "lowest")).alias("pidm"))
+    blocks = materialize(_blocks(records))
+    paired = blocks.select("pidm")
     seats = materialize(present_in(registrations.select(*SEAT_KEY), paired).distinct())
     traits = materialize(_traits(records, paired, seats, registrations, people))
-    pairs = pairs.unionByName(_pairs_by_section(pairs, seats)).distinct()
+    pairs = _pairs(stack([blocks, _split(blocks.where("crowded"), seats)]))
 
     def both_have(part: str) -> Column:
         return F.col("has")[part] & F.col("lowest_has")[part]
@@ -208,4 +241,6 @@ def candidates(identities: DataFrame, registrations: DataFrame) -> DataFrame:
         .where(F.col("score") > 0)
     )
     order = [F.desc("score"), "pidm", "duplicate_pidm"]
-    return number_rows(likely, [], order, "rank", "pairs").select("rank", *likely.columns)
+    ranked = number_rows(likely, [], order, "rank", "pairs")
+    release(records, blocks, seats, traits)
+    return ranked.select("rank", *likely.columns)

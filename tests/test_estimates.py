@@ -299,6 +299,46 @@ def test_a_name_replaced_by_a_placeholder_is_not_held_against_a_pair(campus_of):
     assert rows(found, "pidm", "duplicate_pidm", "last_name_match") == [(7, 900, "unknown")]
 
 
+@pytest.mark.parametrize("namesakes", [1, 12, 60])
+def test_older_namesakes_and_accents_do_not_hide_a_pair(campus_of, namesakes):
+    rng = random.Random(2)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2001)]
+    people = [identity(pidm, f"U{pidm}", *names[pidm : pidm + 2]) for pidm in range(2000)]
+    people += [identity(3000 + n, f"N{n}", "Zelda", "Quimby", mi="B") for n in range(namesakes)]
+    people += [
+        identity(4001, "A", "Zelda", "Quimby", mi="R"),
+        identity(4002, "B", "Zelda", "Quimbey", mi="R"),
+        identity(4003, "C", "José", "Quimby", mi="R"),
+        identity(4004, "D", "Jose", "Quimby", mi="R"),
+        identity(4005, "E", "Zelda", "Quimby"),
+        identity(4006, "F", "Zelda", "Quimby"),
+    ]
+    seats = [registration(pidm, f"seminar {(pidm + 1) // 2}") for pidm in range(4003, 4007)]
+    campus = campus_of(identities=people, registrations=seats)
+    found = duplicates.candidates(campus["identities"], campus["registrations"])
+    assert {(4001, 4002), (4003, 4004), (4005, 4006)} <= set(rows(found, "pidm", "duplicate_pidm"))
+
+
+def test_copies_of_one_record_are_tied_to_the_oldest_and_not_to_each_other(campus_of):
+    crowd = [identity(pidm, f"U{pidm}", f"F{pidm}", "Lee") for pidm in range(100, 30_000)]
+    copies = [identity(pidm, "SAME", "Zelda", "Quimby", mi="R") for pidm in range(50)]
+    campus = campus_of(identities=crowd + copies)
+    found = duplicates.candidates(campus["identities"], campus["registrations"])
+    assert rows(found, "pidm", "duplicate_pidm") == [(0, pidm) for pidm in range(1, 50)]
+
+
+@pytest.mark.parametrize("usual", [{"batch_enrollments_deleted": 0}, {}])
+def test_a_mass_deletion_stands_out_among_imports_that_delete_nothing(campus_of, usual):
+    def result(number: int, counts: dict) -> dict:
+        body = {"workflow_state": "imported", "data": {"counts": {"enrollments": 5000} | counts}}
+        return landed(number, "import_poll", str(number), body, term="202620")
+
+    files = [result(number, usual) for number in range(80)]
+    files.append(result(80, {"batch_enrollments_deleted": 4000}))
+    scored = anomalies.abnormal_imports(campus_of(landed_files=files).import_results)
+    assert rows(scored.where("abnormal"), "import_id", "measure") == [("80", "deletions")]
+
+
 def test_imports_are_held_against_their_own_term(campus_of):
     rng = random.Random(6)
 
