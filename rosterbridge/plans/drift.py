@@ -21,7 +21,7 @@ from rosterbridge.operators.ranking import keep_first
 from rosterbridge.operators.reshape import stack
 from rosterbridge.plans import backfill
 from rosterbridge.plans.extracts import ENROLLMENT_KEY, SECTION_KEY
-from rosterbridge.plans.identities import campus_ids, is_current
+from rosterbridge.plans.identities import campus_ids, held_ids, is_current
 from rosterbridge.plans.imports import course_candidates
 from rosterbridge.sinks.scratch import materialize
 
@@ -134,22 +134,23 @@ def user_names(lms_users: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def outdated_accounts(lms_users: DataFrame, identities: DataFrame) -> DataFrame:
-    """The LMS accounts under a campus id that nobody holds any more.
+    """The LMS accounts under a campus id that an import, which strips ids, sends for nobody.
 
-    If exactly one person once held it, they are named with their current id. The next import
-    gives them a second account unless the id of this one is corrected first.
+    If exactly one person ever held it, they are named with the id that an import sends for them.
+    The next import gives them a second account unless the id of this one is corrected first.
     """
     accounts = lms_users.where(has_text("sis_user_id")).select(
         F.col("id").alias("lms_user_id"), "sis_user_id"
     )
-    holders = identities.groupBy(F.col("campus_id").alias("sis_user_id")).agg(
+    held = held_ids(identities, "change_ind")
+    holders = held.groupBy("campus_id").agg(
         F.max(is_current()).alias("in_use"),
         F.when(F.min("pidm") == F.max("pidm"), F.min("pidm")).alias("pidm"),
     )
-    outdated = lookup(accounts.distinct(), holders, ["sis_user_id"], "left").where(
-        ~or_else("in_use", False)
-    )
-    return lookup(outdated, campus_ids(identities), ["pidm"], "left").select(
+    stripped = accounts.distinct().withColumn("campus_id", strip("sis_user_id"))
+    is_sent = or_else("in_use", False) & (F.col("sis_user_id") == F.col("campus_id"))
+    outdated = lookup(stripped, holders, ["campus_id"], "left").where(~is_sent).drop("campus_id")
+    return lookup(outdated, campus_ids(held), ["pidm"], "left").select(
         *accounts.columns, "pidm", F.col("campus_id").alias("current_id")
     )
 

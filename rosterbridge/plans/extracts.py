@@ -73,9 +73,8 @@ def students(
         "email", student_email("first_name", "last_name", email_domain)
     )
     identity_rows = named.groupBy("pidm").agg(F.count("*").alias("identity_rows"))
-    # A person has one load per term, so no key is hot. The join is outer so that Spark can leave
-    # it out for callers that do not select the status.
-    loads = loads.join(identity_rows, "pidm", "left")
+    # The join is outer so that Spark can leave it out for callers that do not select the status.
+    people = lookup(people, identity_rows, ["pidm"], "left")
     full_time = F.col("credits") * F.col("identity_rows") >= FULL_TIME_CREDITS
     return lookup(loads, people, ["pidm"]).select(
         F.col("pidm").alias("integration_id"),

@@ -23,9 +23,9 @@ def has_usable_name() -> Column:
     return has_both_names() & ~is_placeholder("first_name") & ~is_placeholder("last_name")
 
 
-def held_ids(identities: DataFrame) -> DataFrame:
-    """``(pidm, campus_id)`` for every row whose id is not blank, with the id stripped."""
-    held = identities.select("pidm", strip("campus_id").alias("campus_id"))
+def held_ids(identities: DataFrame, *carried: str) -> DataFrame:
+    """``(pidm, campus_id, *carried)`` for every row whose id is not blank, with the id stripped."""
+    held = identities.select("pidm", strip("campus_id").alias("campus_id"), *carried)
     return held.where(has_text("campus_id"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.operators.reshape import with_counts
@@ -30,16 +31,18 @@ def enrollments_extract(spark: SparkSession, source: Source, terms: Terms = None
 
 
 def input_checks(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
-    """Each term's students, courses and distinct enrollments; without students it is aborted."""
+    """The rows of each term's three extracts; without students the term is aborted."""
     campus = Campus.open(spark, source, terms)
     sizes = with_counts(
         campus.registrar_terms,
         "term_code",
         student_rows=campus.students_extract,
         course_rows=campus.courses_extract.withColumnRenamed("term_id", "term_code"),
-        enrollment_rows=campus.enrollments_import,
     )
-    return sizes.withColumn("can_provision", sizes["student_rows"] > 0)
+    extracted = F.sum("copies").alias("enrollment_rows")
+    enrollments = campus.weighted_enrollments.groupBy("term_code").agg(extracted)
+    sizes = sizes.join(enrollments, "term_code", "left").fillna(0, ["enrollment_rows"])
+    return sizes.withColumn("can_provision", F.col("student_rows") > 0)
 
 
 def catalog_as_of(spark: SparkSession, source: Source, terms: Terms = None) -> DataFrame:
