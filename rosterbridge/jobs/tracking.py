@@ -15,8 +15,8 @@ from rosterbridge.campus import Campus
 from rosterbridge.errors import MissingTableError
 from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import backfill
-from rosterbridge.plans.backfill import ENROLLMENTS_TABLE, SECTIONS_TABLE
-from rosterbridge.sinks.scratch import materialize
+from rosterbridge.plans.backfill import ENROLLMENT_ORDER, ENROLLMENTS_TABLE, SECTIONS_TABLE
+from rosterbridge.sinks.scratch import materialize, release
 from rosterbridge.sinks.table_store import TableStore
 from rosterbridge.workspace import Workspace
 
@@ -26,8 +26,6 @@ BOTH_TABLES = (SECTIONS_TABLE, ENROLLMENTS_TABLE)
 # What the last live backfill could not track.
 SKIPPED, UNRESOLVED = "skipped_sections", "unresolved_users"
 
-_KINDS = {SECTIONS_TABLE: "section", ENROLLMENTS_TABLE: "enrollment"}
-
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -54,7 +52,11 @@ def create_tables(
     new = [name for name in names if name not in store.names()]
     if new:
         rows = campus["tracking_rows"]
-        store.write(replace={name: backfill.tracked(rows, _KINDS[name]) for name in new})
+        exported = {
+            SECTIONS_TABLE: backfill.tracked(rows, "section"),
+            ENROLLMENTS_TABLE: backfill.tracked(rows, "enrollment").orderBy(ENROLLMENT_ORDER),
+        }
+        store.write(replace={name: exported[name] for name in new})
     return store
 
 
@@ -98,12 +100,12 @@ def run_backfill(campus: Campus, workspace: Workspace, live: bool | None = None)
     campus.require_known_terms()
     # The merge and the list of unresolved users must split the very same rows between them.
     resolved = materialize(campus.resolved_enrollments)
-    sections = backfill.sections_to_track(campus.gathered_sections, store.read(SECTIONS_TABLE))
-    enrollments = backfill.enrollments_to_track(resolved, store.read(ENROLLMENTS_TABLE))
+    sections, enrollments = _new_sections(campus, store), _new_enrollments(campus, store, resolved)
     store.write(
         append={SECTIONS_TABLE: sections, ENROLLMENTS_TABLE: enrollments},
         replace={SKIPPED: campus.skipped_sections, UNRESOLVED: backfill.unresolved_users(resolved)},
     )
+    release(resolved)
     skipped, unresolved = store.read(SKIPPED), store.read(UNRESOLVED)
     counts = _count_by_term(
         campus,
@@ -117,16 +119,25 @@ def run_backfill(campus: Campus, workspace: Workspace, live: bool | None = None)
 
 def merge_sections(campus: Campus, store: TableStore) -> DataFrame:
     """Backfill the section table alone, and return it with its ``inserted`` rows marked."""
-    new = backfill.sections_to_track(campus.gathered_sections, store.read(SECTIONS_TABLE))
-    return _insert(store, SECTIONS_TABLE, new)
+    return _insert(store, SECTIONS_TABLE, _new_sections(campus, store))
 
 
 def merge_enrollments(campus: Campus, store: TableStore) -> DataFrame:
     """Backfill the enrollment table alone, and return it with its ``inserted`` rows marked."""
-    new = backfill.enrollments_to_track(campus.resolved_enrollments, store.read(ENROLLMENTS_TABLE))
+    new = _new_enrollments(campus, store, campus.resolved_enrollments)
     return _insert(store, ENROLLMENTS_TABLE, new)
 
 
+def _new_sections(campus: Campus, store: TableStore) -> DataFrame:
+    tracked = campus.in_terms(store.read(SECTIONS_TABLE), "term")
+    return backfill.sections_to_track(campus.gathered_sections, tracked)
+
+
+def _new_enrollments(campus: Campus, store: TableStore, resolved: DataFrame) -> DataFrame:
+    tracked = campus.in_terms(store.read(ENROLLMENTS_TABLE), "term")
+    return backfill.enrollments_to_track(resolved, tracked)
+
+
 def _insert(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     before = store.read(name).withColumn("inserted", F.lit(False))
     store.write(append={name: rows})

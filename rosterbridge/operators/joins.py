@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 # The most keys that are broadcast, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = 1_000_000
+# The most key ranges that a scan is asked to pick out.
+MAX_SCAN_RANGES = 256
 
 
 def _typed_like(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -62,3 +64,29 @@ def narrowed_to(table: DataFrame, keys: DataFrame, limit: int = MAX_BROADCAST_KE
     key_hash = F.xxhash64(*_typed_like(table, keys.columns))
     hashes = F.broadcast(keys.select(key_hash.alias(_KEY_HASH)))
     return table.join(hashes, key_hash == F.col(_KEY_HASH), "left_semi")
+
+
+def _in_any(key: str, spans: Sequence[Sequence]) -> Column:
+    """A balanced tree of conditions, as a long chain of them would be too deep for Spark."""
+    if len(spans) < 2:
+        return F.col(key).between(*spans[0]) if spans else F.lit(False)
+    return _in_any(key, spans[: len(spans) // 2]) | _in_any(key, spans[len(spans) // 2 :])
+
+
+def in_key_ranges(
+    table: DataFrame, keys: DataFrame, zone: Column | None = None, limit: int = MAX_SCAN_RANGES
+) -> DataFrame:
+    """At least the rows with a value of the one-column ``keys``, by a filter that a scan can use.
+
+    Of a table that is stored in the order of that column, only the pages with such values are
+    read. The keys of one ``zone``, by default each key alone, make one range; neighbouring ranges
+    are united where there are more than ``limit``. The column must be a number, text or a date.
+    """
+    (key,) = keys.columns
+    zones = keys.dropna().groupBy((F.col(key) if zone is None else zone).alias("_zone"))
+    zones = zones.agg(F.min(key).alias("low"), F.max(key).alias("high")).drop("_zone")
+    spans = zones.limit(limit + 1).collect()
+    if len(spans) > limit:
+        united = zones.repartitionByRange(limit, "low").withColumn("_zone", F.spark_partition_id())
+        spans = united.groupBy("_zone").agg(F.min("low"), F.max("high")).drop("_zone").collect()
+    return table.where(_in_any(key, spans))

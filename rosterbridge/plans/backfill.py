@@ -25,6 +25,8 @@ SECTIONS_TABLE, ENROLLMENTS_TABLE = "tracked_sections", "tracked_enrollments"
 URL_LENGTH = 128
 TRACKED_SECTION_KEY = ["term", "crn", "course_id", "section_id"]
 TRACKED_ENROLLMENT_KEY = ["enrollment_id", *TRACKED_SECTION_KEY]
+# The enrollment table is written in this order, so that a micro-batch can look its ids up.
+ENROLLMENT_ORDER = "enrollment_id"
 SIS_COLUMNS = ["sis_course_id", "sis_section_id"]
 TRACKED_COLUMNS = {
     "section": [*TRACKED_SECTION_KEY, *SIS_COLUMNS],
@@ -134,4 +136,4 @@ def enrollments_to_track(resolved: DataFrame, target: DataFrame) -> DataFrame:
     """The rows to add to the enrollment table. Of several listings, the earliest is taken."""
     order = ["updated_at", "type", "pidm", "user_id", "url"]
     source = resolved.where(F.col("pidm").isNotNull()).select(*TRACKED_ENROLLMENT_KEY, *order)
-    return rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order)
+    return rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order).orderBy(ENROLLMENT_ORDER)

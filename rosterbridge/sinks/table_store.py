@@ -19,6 +19,9 @@ from rosterbridge.sinks.versions import Version, VersionedFolder
 
 Frames = Mapping[str, DataFrame]
 
+# A scan skips whole pages, so small ones let it pick a few keys out of a sorted table.
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": 2000}
+
 
 class StoredTables:
     """Named tables under one manifest, which lists the folders that make up each of them.
@@ -104,7 +107,7 @@ class TableChange(StoredTables):
 
     def _write(self, name: str, rows: DataFrame, folds: int = 0) -> dict[str, Any]:
         folder = f"{self._draft.folder.name}/{name}" + (f"-fold-{folds}" if folds else "")
-        rows.write.parquet((self.root / folder).uri)
+        rows.write.options(**_PARQUET_OPTIONS).parquet((self.root / folder).uri)
         return {"folder": folder, "folds": folds}
 
 

@@ -6,8 +6,9 @@ instead. Each micro-batch is reduced to an increment and appended, and a table's
 the increments of a key when it is read. Folds are commutative and associative, so the result
 depends neither on the order of arrival nor on where batches begin and end.
 
-The first batch takes in the whole backlog. Later ones are small, and narrow what is stored to the
-keys that they touch before they join it, so their shuffles do not grow with the history.
+The first batch takes in the whole backlog. Later ones are small. What they have to look up is
+stored in the order of its key, and they read only the ranges that they touch, so neither their
+scans nor their shuffles grow with the history.
 """
 
 from __future__ import annotations
@@ -15,11 +16,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterbridge.actions import cached
@@ -50,10 +49,20 @@ class Pace:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table that a stream keeps. Without a ``fold``, its rows are simply appended."""
+    """A table that a stream keeps. Without a ``fold``, its rows are simply appended.
+
+    One in which micro-batches look up rows is stored ``sorted_by`` the column that they go by.
+    """
 
     schema: str
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sorted_by: str | None = None
+
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sorted_by) if self.sorted_by else rows
+
+    def compacted(self, increments: DataFrame) -> DataFrame:
+        return self.in_order(self.fold(increments))
 
 
 class StreamJob(ABC):
@@ -134,18 +143,5 @@ class StreamJob(ABC):
         with store.changing() as change:
             self.ingest(batch, change)
             for name, table in self.tables.items():
-                change.compact(name, self.pace.compact_after, table.fold)
+                change.compact(name, self.pace.compact_after, table.compacted)
             change.notes["batches"] = {**stored, query_id: batch_id}
-
-
-def near_in_time(
-    history: DataFrame, batch: DataFrame, at: str, margin: timedelta = timedelta()
-) -> DataFrame:
-    """The stored rows within ``margin`` of a batch's time span.
-
-    History is stored in order of arrival, so the scan can skip most of its files.
-    """
-    micros = F.unix_micros(at)
-    span = batch.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-    return history.where(F.col(at).between(first - F.lit(margin), last + F.lit(margin)))

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterbridge.actions import cached
 from rosterbridge.functions.codes import is_registered
-from rosterbridge.functions.dates import MICROS_PER_SECOND
+from rosterbridge.functions.dates import MICROS_PER_SECOND, utc_day
 from rosterbridge.jobs.tracking import require_tables
 from rosterbridge.operators.asof import with_next_event
-from rosterbridge.operators.joins import lookup, narrowed_to, present_in
+from rosterbridge.operators.joins import in_key_ranges, lookup, narrowed_to, present_in
 from rosterbridge.plans import backfill
-from rosterbridge.plans.backfill import ENROLLMENTS_TABLE
+from rosterbridge.plans.backfill import ENROLLMENT_ORDER, ENROLLMENTS_TABLE
 from rosterbridge.plans.extracts import SEAT_KEY
 from rosterbridge.sinks.table_store import TableChange, TableStore
-from rosterbridge.streaming.base import StoredTable, StreamJob, near_in_time
+from rosterbridge.streaming.base import StoredTable, StreamJob
 
 # An enrollment made later than this after a registration is not taken to result from it.
 MAX_LAG = timedelta(hours=168)
+# The LMS numbers enrollments in order, so a batch's ids fall into few zones of this many bits.
+_ID_ZONE_BITS = 10
 
 _TRACKED_SCHEMA = (
     "term string, crn string, type string, pidm bigint, user_id bigint, enrollment_id bigint, "
@@ -37,7 +40,7 @@ class TrackingMerge(StreamJob):
 
     name = "tracking_merge"
     tables = {
-        ENROLLMENTS_TABLE: StoredTable(_TRACKED_SCHEMA),
+        ENROLLMENTS_TABLE: StoredTable(_TRACKED_SCHEMA, sorted_by=ENROLLMENT_ORDER),
         "streamed_inserts": StoredTable(_TRACKED_SCHEMA),
         "streamed_unresolved": StoredTable(
             "term string, crn string, enrollment_id bigint, user_id bigint, sis_user_id string, "
@@ -61,36 +64,41 @@ class TrackingMerge(StreamJob):
         return [self.campus.own_sections, self.campus.person_numbers]
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
-        tracked = change.read(ENROLLMENTS_TABLE)
-        if "streamed_inserts" in change.names():
-            tracked = narrowed_to(tracked, batch.select("enrollment_id"))
-        new = backfill.enrollments_to_track(batch, tracked)
-        change.append(ENROLLMENTS_TABLE, new, also_to="streamed_inserts")
-        change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
+        with cached(batch):
+            tracked = change.read(ENROLLMENTS_TABLE)
+            if "streamed_inserts" in change.names():
+                ids = batch.select(ENROLLMENT_ORDER)
+                zone = F.shiftright(ENROLLMENT_ORDER, _ID_ZONE_BITS)
+                tracked = narrowed_to(in_key_ranges(tracked, ids, zone), ids)
+            new = backfill.enrollments_to_track(batch, tracked)
+            change.append(ENROLLMENTS_TABLE, new, also_to="streamed_inserts")
+            change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
 
     def result(self) -> DataFrame:
         return self.read("streamed_inserts")
 
 
+_EVENT_KEY = [*SEAT_KEY, "at", "in_lms", "day"]
+
+
 def _earliest_match(timeline: DataFrame) -> DataFrame:
-    return timeline.groupBy(*SEAT_KEY, "at", "in_lms").agg(
-        F.min("provisioned_at").alias("provisioned_at")
-    )
+    return timeline.groupBy(*_EVENT_KEY).agg(F.min("provisioned_at").alias("provisioned_at"))
 
 
 class ProvisioningLag(StreamJob):
     """How long each registration waited for its LMS enrollment.
 
     Either side may arrive first, so both are stored on one timeline, and each batch is matched
-    together with the stored rows of the seats that it touches.
+    together with the stored rows of the seats and days that it touches.
     """
 
     name = "provisioning_lag"
     tables = {
         "timeline": StoredTable(
             "term_code string, crn string, pidm bigint, at timestamp, in_lms boolean, "
-            "provisioned_at timestamp",
+            "day date, provisioned_at timestamp",
             _earliest_match,
+            sorted_by="day",
         )
     }
 
@@ -124,19 +132,34 @@ class ProvisioningLag(StreamJob):
             return rows.select(*SEAT_KEY, F.col(at).alias("at"), F.lit(in_lms).alias("in_lms"))
 
         both = side(registered, "activity_date", False).union(side(enrolled, "created_at", True))
-        return self.campus.in_terms(both)
+        return self.campus.in_terms(both).withColumn("day", utc_day("at"))
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
-        timeline = batch
-        if "timeline" in change.names():
-            stored = change.read("timeline").select(*batch.columns)
-            seats = batch.select(*SEAT_KEY)
-            nearby = narrowed_to(near_in_time(stored, batch, "at", MAX_LAG), seats)
-            timeline = batch.unionByName(present_in(nearby, seats))
-        seat = ["pidm", "crn", "term_code"]
-        change.append(
-            "timeline", with_next_event(timeline, seat, "at", "in_lms", MAX_LAG, "provisioned_at")
-        )
+        def matched(events: DataFrame) -> DataFrame:
+            seat = ["pidm", "crn", "term_code"]
+            return with_next_event(events, seat, "at", "in_lms", MAX_LAG, "provisioned_at")
+
+        in_order = self.tables["timeline"].in_order
+        if "timeline" not in change.names():
+            change.append("timeline", in_order(matched(batch)))
+            return
+        with cached(batch):
+            stored = self._within_reach(change.read("timeline"), batch)
+            with cached(stored):
+                timeline = matched(batch.unionByName(stored.select(*_EVENT_KEY)))
+                before = stored.select(*_EVENT_KEY, F.struct("provisioned_at").alias("before"))
+                match, known = F.col("provisioned_at"), F.col("before.provisioned_at")
+                is_news = F.isnull("before") | ~F.least(match, known).eqNullSafe(known)
+                news = timeline.join(before, _EVENT_KEY, "left").where(is_news).drop("before")
+                change.append("timeline", in_order(news))
+
+    @staticmethod
+    def _within_reach(timeline: DataFrame, batch: DataFrame) -> DataFrame:
+        """The stored rows that could match a row of the batch, or be matched by one."""
+        around = F.sequence(F.date_sub("day", MAX_LAG.days), F.date_add("day", MAX_LAG.days))
+        days = batch.select("day").distinct().select(F.explode(around).alias("day"))
+        seats = batch.select(*SEAT_KEY)
+        return _earliest_match(present_in(narrowed_to(in_key_ranges(timeline, days), seats), seats))
 
     def result(self) -> DataFrame:
         waited = F.unix_micros("provisioned_at") - F.unix_micros("at")

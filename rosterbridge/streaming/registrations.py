@@ -8,59 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.actions import cached
-from rosterbridge.functions.codes import is_registered, lms_status, section_import_id
+from rosterbridge.functions.codes import is_registered
 from rosterbridge.functions.dates import utc_day
 from rosterbridge.functions.text import has_text
-from rosterbridge.operators.joins import absent_from, lookup, narrowed_to, present_in
+from rosterbridge.operators.joins import absent_from, in_key_ranges, narrowed_to, present_in
 from rosterbridge.operators.ranking import keep_first
-from rosterbridge.plans import backfill, identities
+from rosterbridge.plans import backfill, identities, seats
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 from rosterbridge.sinks.table_store import TableChange, TableStore
 from rosterbridge.sources.schemas import SCHEMAS
-from rosterbridge.streaming.base import StoredTable, StreamJob, near_in_time
-
-
-def _latest_times(seats: DataFrame) -> DataFrame:
-    return seats.groupBy(*SEAT_KEY).agg(
-        F.max("changed_at").alias("changed_at"), F.max("registered_at").alias("registered_at")
-    )
+from rosterbridge.streaming.base import StoredTable, StreamJob
 
 
 class EnrollmentFeed(StreamJob):
-    """Each student's current status in each section.
-
-    A seat stores when it last changed and when it was last registered, and is active if the two
-    are the same. A late, older row can raise neither above a newer one.
-    """
+    """Each student's current status in each section. A late, older row never overwrites it."""
 
     name = "enrollment_feed"
     tables = {
         "seats": StoredTable(
-            "term_code string, crn string, pidm bigint, changed_at timestamp, "
-            "registered_at timestamp",
-            _latest_times,
+            "term_code string, crn string, pidm bigint, section_id string, user_id string, "
+            "status string, changed_at timestamp",
+            seats.latest,
         )
     }
 
+    @cached_property
+    def _campus_ids(self) -> DataFrame:
+        return identities.campus_ids(self.campus["identities"])
+
+    def lookups(self) -> list[DataFrame]:
+        return [self._campus_ids]
+
     def source(self) -> DataFrame:
-        return self.campus.in_terms(self.stream("registrations")).select(
-            *SEAT_KEY,
-            F.col("activity_date").alias("changed_at"),
-            F.when(is_registered(), F.col("activity_date")).alias("registered_at"),
-        )
+        return self.campus.in_terms(self.stream("registrations")).drop("credit_hr")
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
-        change.append("seats", _latest_times(batch))
+        change.append("seats", seats.statuses(batch, self._campus_ids).drop("event_count"))
 
     def result(self) -> DataFrame:
-        people = identities.campus_ids(self.campus["identities"])
-        return lookup(self.read("seats"), people, ["pidm"], "left").select(
-            *SEAT_KEY,
-            section_import_id().alias("section_id"),
-            F.col("campus_id").alias("user_id"),
-            lms_status(F.col("registered_at") == F.col("changed_at")).alias("status"),
-            "changed_at",
-        )
+        return self.read("seats")
 
 
 class NewUsers(StreamJob):
@@ -71,7 +57,8 @@ class NewUsers(StreamJob):
         "users": StoredTable(
             "user_id string, login_id string, authentication_provider_id string, "
             "first_name string, last_name string, full_name string, sortable_name string, "
-            "email string, status string, integration_id string"
+            "email string, status string, integration_id string",
+            sorted_by="user_id",
         )
     }
 
@@ -82,13 +69,15 @@ class NewUsers(StreamJob):
         return [self.campus.known_user_ids]
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
+        people, in_order = self.campus["identities"], self.tables["users"].in_order
         if "users" not in change.names():
-            change.append("users", self._needed(batch, self.campus["identities"]))
+            change.append("users", in_order(self._needed(batch, people)))
             return
-        needed = self._needed(batch, narrowed_to(self.campus["identities"], batch.select("pidm")))
+        needed = self._needed(batch, narrowed_to(people, batch.select("pidm")))
         with cached(needed):
-            announced = narrowed_to(change.read("users"), needed.select("user_id"))
-            change.append("users", needed.join(announced, "user_id", "left_anti"))
+            ids = needed.select("user_id")
+            announced = narrowed_to(in_key_ranges(change.read("users"), ids), ids)
+            change.append("users", in_order(needed.join(announced, "user_id", "left_anti")))
 
     def _needed(self, batch: DataFrame, people: DataFrame) -> DataFrame:
         """The batch's students whom the LMS lacks, once however many terms they are in."""
@@ -112,7 +101,9 @@ class RegistrationActivity(StreamJob):
     name = "registration_activity"
     tables = {
         "events": StoredTable(
-            "term_code string, crn string, pidm bigint, rsts_code string, activity_date timestamp"
+            "term_code string, crn string, pidm bigint, rsts_code string, activity_date timestamp, "
+            "activity_day date",
+            sorted_by="activity_day",
         ),
         "days": StoredTable(
             "term_code string, activity_day date, adds bigint, drops bigint", _daily_sums
@@ -122,17 +113,17 @@ class RegistrationActivity(StreamJob):
     def source(self) -> DataFrame:
         registrations = self.campus.in_terms(self.stream("registrations"))
         return registrations.where(has_text("rsts_code")).select(
-            *SEAT_KEY, "rsts_code", "activity_date"
+            *SEAT_KEY, "rsts_code", "activity_date", utc_day("activity_date").alias("activity_day")
         )
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
         events = batch.distinct()
         if "events" in change.names():
-            seen = near_in_time(change.read("events"), batch, "activity_date")
+            seen = in_key_ranges(change.read("events"), batch.select("activity_day"))
             events = events.join(narrowed_to(seen, batch), events.columns, "left_anti")
-        days = change.append("events", events).select(
+        days = change.append("events", self.tables["events"].in_order(events)).select(
             "term_code",
-            utc_day("activity_date").alias("activity_day"),
+            "activity_day",
             is_registered().cast("bigint").alias("adds"),
             (~is_registered()).cast("bigint").alias("drops"),
         )

@@ -113,6 +113,8 @@ def test_a_running_stream_picks_up_files_and_ignores_a_late_older_row(campus_of,
             assert rows(feed.result(), "status", "changed_at") == [(status, at(days=2))]
     finally:
         query.stop()
+    stored = feed.open_store().last_added("seats")
+    assert rows(stored, "section_id", "status") == [("20262010001", "active")]
 
 
 def test_late_polls_can_push_a_result_past_the_waiting_limit(campus_of, workspace):
@@ -141,6 +143,12 @@ def test_an_enrollment_may_arrive_before_its_registration(campus_of, workspace):
     waits = [wait for _, wait in rows(lag.run(), "registered_at", "lag_seconds")]
     assert waits == [None, 168 * 3600, 1, None]
 
+    # Only what is new or matched earlier than before is stored again.
+    earlier = lms_enrollment(2, 10, 100, "U1", created_at=at(hours=1))
+    add_file(campus.tables.data_dir, "lms_enrollments", [earlier])
+    lag.run()
+    assert values(lag.open_store().last_added("timeline"), "at") == [*times[:2], at(hours=1)]
+
 
 def test_a_user_is_announced_once_across_terms_and_restarts(campus_of, workspace):
     campus = campus_of(
