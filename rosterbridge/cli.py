@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterbridge import queries
-from rosterbridge.actions import MAX_TERMS, SPARK_FAILURES
+from rosterbridge.actions import SPARK_FAILURES
 from rosterbridge.campus import Campus
 from rosterbridge.errors import JobError
 from rosterbridge.jobs import (
@@ -39,6 +39,7 @@ from rosterbridge.jobs import (
 from rosterbridge.plans import course_dates, landed, polls, rosters, section_dates, user_fetches
 from rosterbridge.session import build_session
 from rosterbridge.settings import Settings
+from rosterbridge.sinks.json_files import json_line
 from rosterbridge.sources.database import read_registrar
 from rosterbridge.sources.files import read_as_landed, read_as_user_fetch, read_listing_pages
 from rosterbridge.sources.schemas import LMS_TABLES
@@ -49,16 +50,26 @@ from rosterbridge.workspace import Workspace
 log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, ABORTED = 0, 1, 2
-# How much of a long result is printed. The whole of it is in the output folder.
+# How much is previewed of a result that can be had in full as files. All else is printed whole.
 LINES_SHOWN = 20
 
 MODELS = {"drop-risk": estimates.score_drop_risk, "section-demand": estimates.forecast_demand}
+# The queries that consult what jobs have saved in the output folder.
+QUERIES_ON_OUTPUT = ("shrink_guard",)
 
 Command = Callable[[Campus, Workspace, Namespace], int]
 
 
-def _show(rows: DataFrame, lines: int = LINES_SHOWN) -> None:
-    rows.show(lines, truncate=False)
+def _show(rows: DataFrame) -> None:
+    rows.show(LINES_SHOWN, truncate=False)
+
+
+def _print_all(rows: DataFrame, what: str) -> None:
+    """Print every row as JSON, holding one partition at a time, and then how many there were."""
+    total = 0
+    for total, (line,) in enumerate(rows.select(json_line("*")).toLocalIterator(), 1):
+        print(line)
+    print(f"{what}: {total}")
 
 
 def _worst_exit_code(outcomes: DataFrame) -> int:
@@ -72,7 +83,7 @@ def _from_snapshots(campus: Campus, workspace: Workspace) -> Campus:
 def snapshot_terms(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Save the LMS's active terms."""
     snapshots.save_terms(campus, workspace)
-    _show(Snapshots(workspace).terms().orderBy("id"), MAX_TERMS)
+    _print_all(Snapshots(workspace).terms().orderBy("id"), "Active terms")
     return SUCCEEDED
 
 
@@ -109,10 +120,10 @@ def complete(campus: Campus, workspace: Workspace, args: Namespace) -> int:
         _from_snapshots(campus, workspace), workspace, args.skip_backfill, args.live_backfill
     )
     latest = campus.import_results.join(completed.select("import_id"), "import_id")
-    _show(polls.entity_counts(latest).orderBy("term_code", "entity"), MAX_TERMS)
+    _print_all(polls.entity_counts(latest).orderBy("term_code", "entity"), "Counts")
     messages = polls.messages(latest, polls.MESSAGES_SHOWN)
-    _show(messages.orderBy("import_id", "severity", "message_no"), MAX_TERMS)
-    _show(completed.orderBy("term_code"), MAX_TERMS)
+    _print_all(messages.orderBy("import_id", "severity", "message_no"), "Leading messages")
+    _print_all(completed.orderBy("term_code"), "Terms")
     return _worst_exit_code(completed)
 
 
@@ -125,10 +136,10 @@ def create_tracking(campus: Campus, workspace: Workspace, args: Namespace) -> in
 def backfill(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Add the LMS's sections and enrollments to the tracking tables; a dry run by default."""
     report = tracking.run_backfill(_from_snapshots(campus, workspace), workspace, args.live)
-    _show(report.counts.orderBy("term"), MAX_TERMS)
-    _show(report.skipped_sections)
+    _print_all(report.skipped_sections, "Skipped sections")
     if report.live:
-        _show(report.unresolved_users)
+        _print_all(report.unresolved_users, "Unresolved users")
+    _print_all(report.counts.orderBy("term"), "Terms")
     return SUCCEEDED
 
 
@@ -138,8 +149,8 @@ def briefing(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     campus = _from_snapshots(campus, workspace).for_terms(terms)
     pages = reports.write_briefings(campus, workspace, args.target_date)
     reports.write_detailed_reports(campus, workspace, args.target_date)
-    _show(pages.where(F.col("page") == 1).select("term_code", "summary.*"), MAX_TERMS)
-    _show(reports.summary_items(pages), MAX_TERMS)
+    _print_all(pages.where(F.col("page") == 1).select("term_code", "summary.*"), "Terms")
+    _print_all(reports.summary_items(pages), "Leading critical items")
     return SUCCEEDED
 
 
@@ -172,26 +183,34 @@ def course_end_dates(campus: Campus, workspace: Workspace, args: Namespace) -> i
     return SUCCEEDED
 
 
+def _with_sheets(campus: Campus, paths: Sequence[str]) -> Campus:
+    """The campus with the given files, if any, in place of its landed date sheets."""
+    if not paths:
+        return campus
+    files = read_as_landed(campus.spark, paths, landed.DATE_SHEET)
+    if campus.tables.has("landed_files"):
+        files = files.unionByName(landed.of_kind(campus["landed_files"], landed.SECTION_REPLY))
+    return campus.with_tables(landed_files=files)
+
+
 def date_sheets(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Check CSV sheets of new section dates, and write the changes that they ask for."""
-    if args.sheets:
-        sheets = read_as_landed(campus.spark, args.sheets, landed.DATE_SHEET)
-        campus = campus.with_tables(landed_files=sheets)
+    campus = _with_sheets(campus, args.sheets)
     report = changes.write_section_date_changes(campus, workspace, args.dry_run)
-    _show(report.changes.orderBy("file_id", "row_no"))
-    _show(report.issues.orderBy("file_id", "row_no"))
+    _print_all(report.changes.orderBy("file_id", "row_no"), "Changes")
+    _print_all(report.issues.orderBy("file_id", "row_no"), "Skipped records and rejected sheets")
     if args.apply:
         unmatched = changes.apply_section_dates(campus, workspace).unmatched
-        log.info("%d changes name no section", unmatched.count())
-        _show(unmatched)
+        _print_all(unmatched, "Changes that name no section")
     rejected = report.issues.where(F.col("reason") == "missing_columns")
     return SUCCEEDED if rejected.isEmpty() else FAILED
 
 
 def resume_date_sheets(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Tell from the LMS's replies how each date sheet fared, and write what is still to be sent."""
+    campus = _with_sheets(campus, args.sheets)
     summary = section_dates.update_summary(changes.section_date_states(campus))
-    _show(summary.orderBy(F.desc("exit_code"), F.desc("file_id")))
+    _print_all(summary.orderBy("exit_code", "file_id"), "Sheets")
     _show(changes.write_remaining_section_dates(campus, workspace))
     return _worst_exit_code(summary)
 
@@ -212,6 +231,8 @@ def stream(campus: Campus, workspace: Workspace, args: Namespace) -> int:
 def query(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Run a query, and show or save its rows. Nothing is published to the output folder."""
     function = queries.catalog()[args.name]
+    if args.name in QUERIES_ON_OUTPUT:
+        function = partial(function, output_dir=args.output)
     if args.term and "term" in inspect.signature(function).parameters:
         rows = function(campus.spark, campus, term=args.term)
     else:
@@ -319,7 +340,8 @@ def build_parser() -> ArgumentParser:
     mode = job.add_mutually_exclusive_group()
     mode.add_argument("--dry-run", action="store_true", help="only check the sheets")
     mode.add_argument("--apply", action="store_true", help="update the stored section table too")
-    add("resume-section-dates", resume_date_sheets)
+    job = add("resume-section-dates", resume_date_sheets)
+    job.add_argument("sheets", nargs="*", help="CSV files; the landed date sheets if none")
 
     job = add("estimate", estimate)
     job.add_argument("model", choices=MODELS)

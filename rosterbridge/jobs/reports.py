@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rosterbridge.campus import Campus
 from rosterbridge.functions.dates import calendar_term
-from rosterbridge.operators.ranking import first_rows
 from rosterbridge.plans import briefing, documents, rosters
 from rosterbridge.sinks.json_files import publish_json, publish_json_by_term, read_json
 from rosterbridge.sinks.location import Location
@@ -33,8 +32,7 @@ def write_briefings(campus: Campus, workspace: Workspace, target_date: date) ->
 def summary_items(briefing_pages: DataFrame) -> DataFrame:
     """The critical items that lead each term's briefing."""
     items = briefing_pages.select("term_code", F.inline("critical_items"))
-    leading = first_rows(items, ["term_code"], ["course_id"], briefing.SUMMARY_ITEMS, "item_no")
-    return leading.orderBy("term_code", "item_no")
+    return items.where("in_summary").orderBy("term_code", "item_no")
 
 
 def write_detailed_reports(campus: Campus, workspace: Workspace, target_date: date) -> DataFrame:
@@ -69,4 +67,5 @@ def write_listing(
         output = VersionedFolder(Location(campus.spark, path))
     else:
         output = workspace.listing(f"{name}enrollments")
-    return publish_json(rosters.listing(campus["lms_enrollments"], course_id, section_id), output)
+    enrollments = campus.tables.read_whole("lms_enrollments")
+    return publish_json(rosters.listing(enrollments, course_id, section_id), output)

@@ -1,4 +1,7 @@
-"""Saving what the LMS holds, so that imports can leave it out."""
+"""Saving what the LMS holds, so that imports can leave it out.
+
+A snapshot has every field that the LMS returned, whether or not a schema declares it.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,12 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import concurrently
 from rosterbridge.campus import Campus
 from rosterbridge.plans import terms, user_fetches
-from rosterbridge.sinks.json_files import publish_json, publish_json_by_term
+from rosterbridge.sinks.json_files import (
+    json_line,
+    publish_json,
+    publish_json_by_term,
+    publish_lines,
+)
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.workspace import Workspace
 
@@ -21,7 +29,8 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 
 def save_terms(campus: Campus, workspace: Workspace) -> None:
     """Save the LMS's active terms, which every later term lookup reads."""
-    publish_json(terms.active_terms(campus["lms_terms"]), workspace.terms_snapshot())
+    active = terms.active_terms(campus.tables.read_whole("lms_terms"))
+    publish_json(active, workspace.terms_snapshot())
 
 
 def save_courses(campus: Campus, workspace: Workspace, skip_unknown: bool = False) -> list[str]:
@@ -32,7 +41,11 @@ def save_courses(campus: Campus, workspace: Workspace, skip_unknown: bool = Fals
     if not skip_unknown:
         campus.require_known_terms()
     known = list(campus.known_terms)
-    publish_json_by_term(campus.term_courses, workspace.course_snapshots(), even_if_empty=known)
+    # The snapshot needs these two names for the registrar's term.
+    renamed = {name: f"lms_{name}" for name in ("term", "term_code")}
+    listed = campus.tables.read_whole("lms_courses").withColumnsRenamed(renamed)
+    courses = terms.term_courses(listed, campus.known_terms)
+    publish_json_by_term(courses, workspace.course_snapshots(), even_if_empty=known)
     return known
 
 
@@ -78,9 +91,12 @@ def save_users(
         log.warning("No user fetch is complete; the user snapshot is left as it is")
         return False
 
-    users = user_fetches.users_of(pages, found.last_complete.fetch_name)
+    users = user_fetches.whole_users_of(pages, found.last_complete.fetch_name)
+    declared = json_line(*users.drop("undeclared").columns)
+    spliced = F.concat(F.regexp_replace(declared, r"\}\z", ","), F.substr("undeclared", F.lit(2)))
+    lines = users.select(F.when(F.isnull("undeclared"), declared).otherwise(spliced))
     fetched_at = _EPOCH + timedelta(microseconds=found.last_complete.micros)
-    publish_json(users, snapshot, fetched_at=fetched_at.isoformat())
+    publish_lines(lines, snapshot, fetched_at=fetched_at.isoformat())
     return True
 
 

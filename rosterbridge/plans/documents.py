@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.columns import or_else
@@ -26,7 +26,10 @@ def _page_of(number: str, page_size: int) -> Column:
 def briefing_pages(
     unpublished: DataFrame, generated_at: datetime, page_size: int = COURSES_PER_PAGE
 ) -> DataFrame:
-    """Each term's briefing: its totals, its courses by department and its critical items."""
+    """Each term's briefing: its totals, its courses by department and its critical items.
+
+    A department's ``course_count`` and an item's ``item_no`` count across all of a term's pages.
+    """
     courses = number_rows(unpublished, ["term_code"], ["id"], "course_no", "total_courses")
     item = F.struct(
         F.col("id").alias("course_id"),
@@ -34,18 +37,34 @@ def briefing_pages(
         F.size("starting").alias("matching_sections"),
         F.col("starting.name").alias("section_names"),
     )
+
+    def numbered(critical: Column, place: Column) -> Column:
+        item_no = F.col("items_before") + place + 1
+        in_summary = item_no <= briefing.SUMMARY_ITEMS
+        return critical.withField("item_no", item_no).withField("in_summary", in_summary)
+
+    courses = courses.withColumn("page", _page_of("course_no", page_size))
+    sizes = courses.groupBy("term_code", "department").agg(F.count("*").alias("course_count"))
+    before = F.sum("critical").over(Window.partitionBy("term_code").orderBy("page"))
+    offsets = (
+        courses.groupBy("term_code", "page")
+        .agg(F.count_if(briefing.is_critical()).alias("critical"))
+        .withColumn("items_before", before - F.col("critical"))
+    )
+    listed = courses.groupBy("term_code", "page", "department").agg(
+        F.sort_array(F.collect_list(briefing.course_outline())).alias("courses"),
+        F.collect_list(F.when(briefing.is_critical(), item)).alias("items"),
+    )
+    department = F.struct("department", F.struct("course_count", "courses"))
     pages = (
-        courses.groupBy("term_code", _page_of("course_no", page_size).alias("page"), "department")
-        .agg(
-            F.sort_array(F.collect_list(briefing.course_outline())).alias("courses"),
-            F.collect_list(F.when(briefing.is_critical(), item)).alias("items"),
-        )
+        lookup(listed, sizes, ["term_code", "department"])
         .groupBy("term_code", "page")
         .agg(
-            F.sort_array(F.collect_list(F.struct("department", "courses"))).alias("departments"),
+            F.sort_array(F.collect_list(department)).alias("departments"),
             F.sort_array(F.flatten(F.collect_list("items"))).alias("critical_items"),
         )
     )
+    pages = pages.join(offsets, ["term_code", "page"])
     return lookup(pages, briefing.totals(unpublished), ["term_code"]).select(
         "term_code",
         F.lit(generated_at).alias("generated_at"),
@@ -54,7 +73,7 @@ def briefing_pages(
         _page_of("unpublished_courses", page_size).alias("pages"),
         F.struct("unpublished_courses", "matching_courses", "matching_sections").alias("summary"),
         F.map_from_entries("departments").alias("courses_by_department"),
-        "critical_items",
+        F.transform("critical_items", numbered).alias("critical_items"),
     )
 
 

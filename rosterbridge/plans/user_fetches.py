@@ -9,9 +9,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.dates import MICROS_PER_DAY
+from rosterbridge.functions.json_text import members, object_text, tagged
 from rosterbridge.plans.landed import USERS_PAGE, is_ok, of_kind, reply_json
 from rosterbridge.sources.schemas import USER_FIELDS
 
@@ -72,16 +74,32 @@ def _latest_complete(landed_files: DataFrame, count: int) -> DataFrame:
     return complete.orderBy(F.desc("saved_at"), F.desc("fetch_name")).limit(count)
 
 
-def _entries(pages: DataFrame, *kept: str) -> DataFrame:
-    """The users on good pages, each with its page, its place there and the ``kept`` columns."""
-    entries = F.from_json("body", f"array<struct<{USER_FIELDS}>>")
+def _listed() -> Column:
+    return F.from_json("body", f"array<struct<{USER_FIELDS}>>")
+
+
+def _entries(pages: DataFrame, entries: Column, *kept: str) -> DataFrame:
+    """The ``entries`` of good pages, each with its page, its place and the ``kept`` columns."""
     listed = pages.select(*kept, "file_id", F.posexplode(entries).alias("place", "entry"))
     return listed.select(*kept, "file_id", (F.col("place") + 1).alias("entry_no"), "entry.*")
 
 
 def users_of(landed_files: DataFrame, fetch_name: str | Column) -> DataFrame:
     """The users of one complete fetch, repeats kept."""
-    return _entries(_pages(landed_files).where(F.col("fetch_name") == fetch_name))
+    return _entries(_pages(landed_files).where(F.col("fetch_name") == fetch_name), _listed())
+
+
+def whole_users_of(landed_files: DataFrame, fetch_name: str) -> DataFrame:
+    """``users_of``, with ``undeclared``: a JSON object of each user's other fields, or null."""
+    declared = StructType.fromDDL(USER_FIELDS).names
+
+    def whole(user: Column, text: Column) -> Column:
+        others = F.filter(members(tagged(text)), lambda field: ~field["name"].isin(declared))
+        has_others = F.exists(F.json_object_keys(text), lambda name: ~name.isin(declared))
+        return user.withField("undeclared", F.when(has_others, object_text(others)))
+
+    entries = F.zip_with(_listed(), F.from_json("body", "array<string>"), whole)
+    return _entries(_pages(landed_files).where(F.col("fetch_name") == fetch_name), entries)
 
 
 def latest_users(landed_files: DataFrame) -> DataFrame:
@@ -107,7 +125,7 @@ def changes_between_fetches(landed_files: DataFrame) -> DataFrame:
         .when(F.col("old") != F.col("new"), "changed")
     )
     return (
-        _entries(pages, "recency")
+        _entries(pages, _listed(), "recency")
         .where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(last_listed(1).alias("new"), last_listed(2).alias("old"))

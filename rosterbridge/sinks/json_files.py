@@ -4,20 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterbridge.operators.reshape import empty_table
 from rosterbridge.sinks.versions import TermFolders, Version, VersionedFolder, term_partitions
 
 _RECORDS = "records"
+# These keep null fields and microseconds, both of which Spark drops by default.
+_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that keeps null fields and microseconds, both of which Spark drops by default."""
-    return rows.write.options(
-        ignoreNullFields=False, timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+    return rows.write.options(**_OPTIONS)
+
+
+def json_line(*columns: str) -> Column:
+    """The columns as one object, as ``publish_json`` would write it."""
+    return F.to_json(F.struct(*columns), _OPTIONS)
+
+
+def publish_lines(lines: DataFrame, output: VersionedFolder, **notes: object) -> Version:
+    """Publish objects that are JSON text already, and so need not share a schema.
+
+    The text is the last column. Any others partition the output.
+    """
+    with output.publishing() as draft:
+        lines.write.partitionBy(lines.columns[:-1]).text((draft.folder / _RECORDS).uri)
+        draft.notes.update(notes)
+    return draft
 
 
 def publish_json(rows: DataFrame, output: VersionedFolder, **notes: object) -> DataFrame:

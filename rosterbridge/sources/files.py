@@ -7,11 +7,13 @@ from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rosterbridge.functions.columns import or_else
 from rosterbridge.operators.ranking import number_rows
+from rosterbridge.operators.reshape import quoted
 from rosterbridge.plans.landed import USERS_PAGE
-from rosterbridge.sources.schemas import LMS_TABLES
+from rosterbridge.sources.schemas import LMS_TABLES, widened
 
 # The term listing is the only one that wraps each page's array in an object, under this key.
 TERMS_ENVELOPE = "enrollment_terms"
@@ -22,13 +24,17 @@ def read_listing_pages(spark: SparkSession, name: str, path: str) -> DataFrame:
 
     A page is an array of objects, and a listing that was saved as a single array is one page.
     A page that cannot be read fails the job: a listing with a gap would pass for a whole one.
+    Fields that the table does not declare are found by a first pass over the pages, and kept.
     """
     reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    declared, found = StructType.fromDDL(LMS_TABLES[name]), reader.json(path).schema
     if name != "lms_terms":
-        return reader.schema(LMS_TABLES[name]).json(path)
-    fields = LMS_TABLES[name]
-    objects = reader.schema(f"{fields}, {TERMS_ENVELOPE} array<struct<{fields}>>").json(path)
-    bare_term = F.when(F.col("id").isNotNull(), F.array(F.struct(*objects.columns[:-1])))
+        return reader.schema(widened(declared, found)).json(path)
+    term = widened(declared, StructType([each for each in found if each.name != TERMS_ENVELOPE]))
+    envelope = widened(StructType().add(TERMS_ENVELOPE, ArrayType(term)), found)[TERMS_ENVELOPE]
+    term = envelope.dataType.elementType
+    objects = reader.schema(StructType([*term, envelope])).json(path)
+    bare_term = F.when(F.col("id").isNotNull(), F.array(F.struct(*map(quoted, term.names))))
     no_terms = F.raise_error(F.lit(f"A page of terms has no {TERMS_ENVELOPE} array"))
     return objects.select(F.inline(F.coalesce(TERMS_ENVELOPE, bare_term, no_terms)))
 

@@ -1,5 +1,9 @@
 """The schemas of the source tables. Nothing is inferred, so opening a table starts no job."""
 
+from __future__ import annotations
+
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
 REGISTRAR_TABLES = {
     "identities": """
         pidm bigint, campus_id string, first_name string, mi string, last_name string,
@@ -52,3 +56,17 @@ SCHEMAS = REGISTRAR_TABLES | LMS_TABLES | EXCHANGE_TABLES
 # The user listing has no table of its own; it is assembled from landed pages.
 USER_FIELDS = "id bigint, name string, sortable_name string, sis_user_id string, login_id string"
 USERS_SNAPSHOT = f"file_id bigint, entry_no int, {USER_FIELDS}"
+
+
+def widened(declared: DataType, found: DataType | None) -> DataType:
+    """The declared type, followed at every depth by the fields that only ``found`` has."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(widened(declared.elementType, found.elementType))
+    if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+        return declared
+    others = {field.name.lower(): field for field in found}
+    fields = []
+    for field in declared:
+        same = others.pop(field.name.lower(), None)
+        fields.append(StructField(field.name, widened(field.dataType, same and same.dataType)))
+    return StructType([*fields, *others.values()])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.errors import JobError
 from rosterbridge.sinks.location import Location
-from rosterbridge.sources.schemas import SCHEMAS
+from rosterbridge.sources.schemas import SCHEMAS, widened
 
 # A table that lives elsewhere, or a function that fetches it when it is needed.
 Override = DataFrame | Callable[[], DataFrame]
@@ -40,6 +40,15 @@ class Tables:
             return given() if callable(given) else given
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).uri)
 
+    def read_whole(self, name: str) -> DataFrame:
+        """``read``, with the undeclared fields that the table's files have as well."""
+        declared = self.read(name)
+        if name in self.overrides or not declared.inputFiles():
+            return declared
+        path = self._location(name).uri
+        found = self.spark.read.option("mergeSchema", True).parquet(path).schema
+        return self.spark.read.schema(widened(declared.schema, found)).parquet(path)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
         if name in self.overrides:

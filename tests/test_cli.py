@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,9 +16,11 @@ from rosterbridge.sources.snapshots import Snapshots
 from tests.support import (
     STATUS_CODES,
     add_file,
+    at,
     identity,
     landed,
     lms_course,
+    lms_section,
     lms_term,
     registration,
     values,
@@ -149,6 +153,63 @@ def test_date_sheets_from_files(run, workspace, tmp_path, capsys):
     assert run("section-dates", tmp_path / "absent.csv") == 2
 
 
+def test_dry_runs_report_every_skipped_row_and_a_total(run, data_of, tmp_path, capsys):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("lms_section_id,sectionStartDate,sectionEndDate\n7,a,b\n" + ",a,b\n" * 50)
+    assert run("section-dates", sheet, "--dry-run") == 0
+    shown = capsys.readouterr().out
+    assert shown.count("missing_id") == 50
+    assert "Changes: 1\n" in shown and "Skipped records and rejected sheets: 50\n" in shown
+
+    sections = [lms_section(number, 10, "by hand") for number in range(30)]
+    data = data_of(lms_terms=[lms_term()], lms_courses=[lms_course(10)], lms_sections=sections)
+    assert run("snapshot-terms", data=data) == run("backfill", data=data) == 0
+    shown = capsys.readouterr().out
+    assert shown.count("unparsable") == 30 and "Skipped sections: 30\n" in shown
+
+
+def saved_records(version) -> list[dict]:
+    parts = Path(version.folder.uri).glob("records/part-*")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
+def test_a_sheet_file_is_summarised_and_resumed(run, data_of, workspace, tmp_path, capsys):
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_text("lms_section_id,sectionStartDate,sectionEndDate\n7,a,b\n8,a,b\n9,a,b\n,a,b\n")
+    os.utime(sheet, (at(days=-1).timestamp(),) * 2)
+    replies = [landed(1, "section_reply", "7", "{}"), landed(2, "section_reply", "8", "", 503)]
+    assert run("resume-section-dates", sheet, data=data_of(landed_files=replies)) == 1
+    assert '"succeeded":1,"failed":1,"pending":1,"skipped":1' in capsys.readouterr().out
+    remaining = saved_records(workspace.change_set("remaining_section_dates").current)
+    assert sorted(each["section_id"] for each in remaining) == ["8", "9"]
+
+
+def test_undeclared_fields_reach_listings_and_snapshots(run, workspace, tmp_path):
+    more = {"id": 1, "extra": {"deep": {"note": 'say "hi"'}, "list": [1, 2]}}
+    listings = {
+        "lms_terms": {"enrollment_terms": [lms_term() | more]},
+        "lms_courses": [lms_course(1) | more | {"term": {"name": "Spring"}}],
+        "lms_enrollments": [more | {"user": {"name": "Ada", "pronouns": "they/them"}}],
+        "users": [more | {"name": "Ada"}, {"id": 2}],
+    }
+    pages = []
+    for name, page in listings.items():
+        (tmp_path / name).write_text(json.dumps(page))
+        pages += ["--pages", f"{name}={tmp_path / name}"] * (name != "users")
+    for job in ("snapshot-terms", "snapshot-courses", "enrollments"):
+        assert run(*pages, job) == 0
+    assert run("snapshot-users", tmp_path / "users") == 0
+
+    (listed,) = saved_records(workspace.listing("enrollments").current)
+    assert (listed["user.pronouns"], listed["extra.deep.note"]) == ("they/them", 'say "hi"')
+    (term,) = saved_records(workspace.terms_snapshot().current)
+    (course,) = saved_records(workspace.course_snapshots().of("202620").current)
+    user, plain_user = saved_records(workspace.users_snapshot().current)
+    assert term["extra"] == course["extra"] == user["extra"] == more["extra"]
+    assert (course["term"], course["lms_term"]) == ("202620", {"name": "Spring"})
+    assert user["name"] == "Ada" and "extra" not in plain_user
+
+
 def test_the_other_jobs_publish_their_outputs(spark, run, workspace, tmp_path):
     run("snapshot-terms")
     run("snapshot-courses")

@@ -69,15 +69,17 @@ def test_the_briefing_is_one_nested_document_per_term_that_needs_one(summer, wor
     assert started <= datetime.fromisoformat(document["generated_at"]) <= datetime.now(UTC)
     assert list(document["summary"].values()) == [3, 2, 2]
     departments = document["courses_by_department"]
-    assert {name: [each["id"] for each in departments[name]] for name in departments} == {
-        "4": [1, 3],
-        "Unknown": [2],
-    }
+    assert {
+        name: (listed["course_count"], [each["id"] for each in listed["courses"]])
+        for name, listed in departments.items()
+    } == {"4": (2, [1, 3]), "Unknown": (1, [2])}
     assert document["critical_items"][0] == {
         "course_id": 1,
         "course_name": "b",
         "matching_sections": 1,
         "section_names": ["Unnamed"],
+        "item_no": 1,
+        "in_summary": True,
     }
 
 
@@ -105,6 +107,22 @@ def test_long_documents_are_cut_into_pages_that_lose_nothing(summer):
     assert rows(pages, "page", "pages", "courses.id") == [(1, 2, (2,)), (2, 2, (1,))]
 
 
+def test_counts_and_item_numbers_run_across_a_briefings_pages(campus_of):
+    starting = [{"id": 1, "start_at": DAY.isoformat()}]
+    courses = [
+        lms_course(n, workflow_state="unpublished", account_id=4, sections=starting * (n != 3))
+        for n in range(1, 13)
+    ]
+    listed = campus_of(lms_terms=[lms_term()], lms_courses=courses).term_courses
+    pages = documents.briefing_pages(briefing.unpublished_courses(listed, DAY), at(), page_size=5)
+    numbers = "critical_items.item_no", "critical_items.in_summary"
+    assert rows(pages, "page", "courses_by_department.4.course_count", *numbers) == [
+        (1, 12, (1, 2, 3, 4), (True,) * 4),
+        (2, 12, (5, 6, 7, 8, 9), (True,) * 5),
+        (3, 12, (10, 11), (True, False)),
+    ]
+
+
 def test_a_listing_of_one_section_keeps_dotted_names_and_nulls(campus_of, workspace):
     members = [lms_enrollment(1, 10, 100), lms_enrollment(2, 10, 101), lms_enrollment(3, 11, 100)]
     reports.write_listing(campus_of(lms_enrollments=members), workspace, 10, 100)

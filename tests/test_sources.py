@@ -27,6 +27,7 @@ def test_columns_are_lower_case_however_they_are_stored(spark, tmp_path):
     codes = Tables(spark, str(tmp_path)).read("status_codes")
     assert codes.columns == ["code", "incl_sect_enrl", "description"]
     assert rows(codes) == [("RE", "Y", None)]
+    assert rows(Tables(spark, str(tmp_path)).read_whole("status_codes")) == [("RE", "Y", None, 1)]
 
 
 def test_term_pages_are_unwrapped_and_numeric_codes_become_text(spark, tmp_path):
