@@ -32,11 +32,20 @@ from rosterbridge.jobs import (
     completion,
     estimates,
     provision,
+    replay,
     reports,
     snapshots,
     tracking,
 )
-from rosterbridge.plans import course_dates, landed, polls, rosters, section_dates, user_fetches
+from rosterbridge.plans import (
+    course_dates,
+    landed,
+    polls,
+    replies,
+    rosters,
+    section_dates,
+    user_fetches,
+)
 from rosterbridge.session import build_session
 from rosterbridge.settings import Settings
 from rosterbridge.sinks.json_files import json_line
@@ -45,6 +54,7 @@ from rosterbridge.sources.files import read_as_landed, read_as_user_fetch, read_
 from rosterbridge.sources.schemas import LMS_TABLES
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.streaming import STREAMS, Pace
+from rosterbridge.streaming.registrations import UntrackedRegistrations
 from rosterbridge.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -114,6 +124,13 @@ def provision_terms(campus: Campus, workspace: Workspace, args: Namespace) -> in
     return ABORTED if any(status.aborted for status in statuses) else SUCCEEDED
 
 
+def logins(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+    """Write the changes that give every new user a login of their own."""
+    assigned = changes.write_login_changes(_from_snapshots(campus, workspace), workspace)
+    _show(assigned.where("renumbered"))
+    return SUCCEEDED
+
+
 def complete(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """After the LMS has answered, save the guard statistics and run the backfill."""
     completed = completion.complete_imports(
@@ -143,6 +160,26 @@ def backfill(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     return SUCCEEDED
 
 
+def replay_events(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+    """After a backfill, write requests for the events that untracked_registrations has kept."""
+    discarded = UntrackedRegistrations(campus, workspace).read("events")
+    actions = replay.replay_events(campus, workspace, discarded)
+    _print_all(actions.groupBy("action").count().orderBy("action"), "Kinds of action")
+    return SUCCEEDED
+
+
+def flatten(campus: Campus, workspace: Workspace, args: Namespace) -> int:
+    """Write JSON pages or the landed replies as flat records, and list the fields found."""
+    if args.files:
+        files = read_as_landed(campus.spark, args.files, args.kind)
+    else:
+        files = campus["landed_files"].where(F.col("kind").isin(*replies.REPLY_KINDS))
+    fields, unreadable = reports.write_flat_replies(files, workspace)
+    _print_all(fields.orderBy("kind", "field", "value_type"), "Fields")
+    _print_all(unreadable, "Unreadable files")
+    return SUCCEEDED
+
+
 def briefing(campus: Campus, workspace: Workspace, args: Namespace) -> int:
     """Write the briefing and the detailed report on unpublished courses."""
     terms = campus.terms or [reports.term_of(campus.spark, date.today())]
@@ -303,6 +340,7 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--skip-upload", action="store_true", help="only write the files")
     job.add_argument("--force", action="store_true", help="override the shrink guard")
     job.add_argument("--run-id", help="skip the terms that a run of this name has finished")
+    add("logins", logins)
 
     job = add("complete", complete, "all")
     job.add_argument("--skip-backfill", action="store_true")
@@ -312,6 +350,7 @@ def build_parser() -> ArgumentParser:
     mode = add("backfill", backfill, "all").add_mutually_exclusive_group()
     mode.add_argument("--live", action="store_const", const=True, help="overrides the settings")
     mode.add_argument("--dry-run", dest="live", action="store_const", const=False, help="likewise")
+    add("replay-events", replay_events, "all")
 
     job = add("briefing", briefing, "today's")
     job.add_argument(
@@ -326,6 +365,9 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--section", type=int)
     job.add_argument("--path", help="where to publish the listing, if not in the output folder")
     add("invitations", invitations)
+    job = add("flatten", flatten)
+    job.add_argument("files", nargs="*", help="JSON pages; the landed replies if none")
+    job.add_argument("--kind", default="page", help="what the pages list, such as enrollments")
 
     job = add("course-end-dates", course_end_dates)
     job.add_argument("term", type=str.strip)

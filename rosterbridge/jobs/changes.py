@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from rosterbridge.actions import SPARK_FAILURES, concurrently
 from rosterbridge.campus import Campus
-from rosterbridge.plans import course_dates, rosters, section_dates
+from rosterbridge.plans import course_dates, logins, rosters, section_dates
 from rosterbridge.sinks.json_files import publish_json
 from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sinks.table_store import TableStore
@@ -142,6 +142,14 @@ def write_pending_invitations(campus: Campus, workspace: Workspace) -> DataFrame
     return publish_json(pending, workspace.change_set("pending_invitations"))
 
 
+def write_login_changes(campus: Campus, workspace: Workspace) -> DataFrame:
+    """Publish the logins that have to be renumbered, and return every new user's login."""
+    domain = campus.settings.email_domain
+    assigned = materialize(logins.free_logins(campus.users_import, campus.user_snapshot, domain))
+    publish_json(assigned.where("renumbered").drop("renumbered"), workspace.change_set("logins"))
+    return assigned
+
+
 def _stored(campus: Campus, store: TableStore, name: str) -> DataFrame:
     """The stored copy of a listing, which starts out as the source table."""
     return store.read(name) if name in store.names() else campus[name]

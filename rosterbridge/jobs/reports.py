@@ -7,11 +7,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterbridge.actions import concurrently
 from rosterbridge.campus import Campus
 from rosterbridge.functions.dates import calendar_term
-from rosterbridge.plans import briefing, documents, rosters
-from rosterbridge.sinks.json_files import publish_json, publish_json_by_term, read_json
+from rosterbridge.functions.json_text import object_text
+from rosterbridge.plans import briefing, documents, replies, rosters
+from rosterbridge.sinks.json_files import (
+    publish_json,
+    publish_json_by_term,
+    publish_lines,
+    read_json,
+)
 from rosterbridge.sinks.location import Location
+from rosterbridge.sinks.scratch import materialize
 from rosterbridge.sinks.versions import TermFolders, VersionedFolder
 from rosterbridge.workspace import Workspace
 
@@ -69,3 +77,20 @@ def write_listing(
         output = workspace.listing(f"{name}enrollments")
     enrollments = campus.tables.read_whole("lms_enrollments")
     return publish_json(rosters.listing(enrollments, course_id, section_id), output)
+
+
+def write_flat_replies(files: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Publish the flattened records of some landed files, by kind, and the unreadable files.
+
+    The inventory of the fields that were found is returned, and the unreadable files.
+    """
+    records = materialize(replies.records(files))
+    lines = records.where(F.col("fields").isNotNull()).select("kind", object_text(F.col("fields")))
+    _, unreadable = concurrently(
+        files.sparkSession,
+        [
+            lambda: publish_lines(lines, workspace.listing("flat_replies")),
+            lambda: publish_json(replies.unreadable(records), workspace.listing("unread_replies")),
+        ],
+    )
+    return replies.field_inventory(records), unreadable

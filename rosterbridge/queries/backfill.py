@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterbridge.campus import Campus, Source, Terms
-from rosterbridge.jobs import tracking
+from rosterbridge.jobs import replay, tracking
+from rosterbridge.operators.joins import absent_from
 from rosterbridge.plans import backfill
+from rosterbridge.plans.extracts import SECTION_KEY
 from rosterbridge.workspace import Workspace
 
 
@@ -66,3 +68,15 @@ def merge_tracked_enrollments(
     campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
     store = tracking.create_tables(campus, workspace, [backfill.ENROLLMENTS_TABLE])
     return tracking.merge_enrollments(campus, store)
+
+
+def replay_discarded_events(
+    spark: SparkSession, source: Source, terms: Terms = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run a live backfill, and turn the events of sections untracked before it into requests."""
+    campus, workspace = Campus.open(spark, source, terms), Workspace.at(spark, output_dir)
+    tracking.create_tables(campus, workspace)
+    tracking.run_backfill(campus, workspace, live=True)
+    tracked_before = backfill.tracked(campus["tracking_rows"], "section").select("term", "crn")
+    discarded = absent_from(campus["registrations"], tracked_before.toDF(*SECTION_KEY))
+    return replay.replay_events(campus, workspace, discarded)

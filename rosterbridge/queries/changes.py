@@ -8,6 +8,7 @@ from rosterbridge.campus import Campus, Source
 from rosterbridge.jobs import changes, snapshots
 from rosterbridge.plans import course_dates, rosters, section_dates
 from rosterbridge.queries.defaults import CLOSING_AT, CLOSING_TERM
+from rosterbridge.settings import Settings
 from rosterbridge.sources.snapshots import Snapshots
 from rosterbridge.workspace import Workspace
 
@@ -125,3 +126,14 @@ def pending_invitations(
     """Write the course invitations that are still waiting to be accepted."""
     campus, workspace = Campus.open(spark, source), Workspace.at(spark, output_dir)
     return changes.write_pending_invitations(campus, workspace)
+
+
+def assign_free_logins(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """A login for each new user that nobody else has; those renumbered are written as changes."""
+    campus = Campus.open(spark, source, settings=settings)
+    return changes.write_login_changes(campus, Workspace.at(spark, output_dir))

@@ -9,7 +9,7 @@ from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.jobs import completion, provision, snapshots, statistics
 from rosterbridge.jobs.provision import ProvisionOptions
 from rosterbridge.operators.reshape import with_counts
-from rosterbridge.plans import guards, polls
+from rosterbridge.plans import guards, polls, worklist
 from rosterbridge.queries.defaults import PROVISIONED_TERM
 from rosterbridge.workspace import Workspace
 
@@ -128,3 +128,15 @@ def import_messages(
 def import_message_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """All import errors and warnings by their wording, to show which problems recur."""
     return polls.message_patterns(polls.messages(Campus.open(spark, source).import_results))
+
+
+def import_problem_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """The people and sections that import errors and warnings name, and if the LMS has them now."""
+    campus = Campus.open(spark, source)
+    return worklist.problems(
+        polls.messages(campus.import_results, None, "started_at"),
+        campus["identities"],
+        campus["class_sections"],
+        campus.user_snapshot,
+        campus["lms_sections"],
+    )

@@ -11,7 +11,7 @@ from rosterbridge.campus import Campus, Source, Terms
 from rosterbridge.functions.codes import is_offered
 from rosterbridge.functions.dates import calendar_term, local_day
 from rosterbridge.jobs import reports
-from rosterbridge.plans import briefing, documents, extracts, rosters, sizing
+from rosterbridge.plans import briefing, documents, extracts, replies, rosters, sizing
 from rosterbridge.queries.defaults import BRIEFING_DATE
 from rosterbridge.workspace import Workspace
 
@@ -100,3 +100,13 @@ def department_load(spark: SparkSession, source: Source, terms: Terms = None) ->
     offered = campus["class_sections"].where(is_offered())
     accounts = extracts.section_accounts(offered, campus.settings)
     return sizing.department_load(campus["registrations"], accounts)
+
+
+def flatten_lms_replies(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Save the LMS's landed replies as flat JSON; return every field found, with its types."""
+    files = Campus.open(spark, source)["landed_files"]
+    from_lms = files.where(files["kind"].isin(*replies.REPLY_KINDS))
+    fields, _ = reports.write_flat_replies(from_lms, Workspace.at(spark, output_dir))
+    return fields
