@@ -35,7 +35,7 @@ from rosterbridge.llm.documents import (
     whole_text,
 )
 from rosterbridge.llm.workers import map_slices
-from rosterbridge.operators.joins import absent_from, lookup
+from rosterbridge.operators.joins import absent_from, lookup, present_in
 from rosterbridge.sinks.scratch import materialize
 
 # 16 MB. A benchmark that fills the filter only lets more fingerprints through to the join.
@@ -150,12 +150,15 @@ def _occurrences(
     )
     probed = materialize(probed)
     probes = probed.select("digest", F.inline("probes"))
-    hits = lookup(probes, windows.drop("item_id").distinct(), ["fingerprint"])
-    skipped, start = F.col("before") - F.col("lead"), F.col("place") - F.col("lead")
-    extended = F.when(skipped >= 0, F.slice("context", skipped + 1, F.size("words")))
-    occurrences = hits.where(extended == F.col("words")).select(
+    # However many windows chose a fingerprint, they extend from it in only a few ways.
+    reaches = windows.select("fingerprint", "lead", F.size("words").alias("length")).distinct()
+    hits = lookup(probes, reaches, ["fingerprint"]).where(F.col("before") >= F.col("lead"))
+    start = F.col("place") - F.col("lead")
+    skipped = F.greatest(F.col("before") - F.col("lead"), F.lit(0))
+    extended = hits.withColumn("words", F.slice("context", skipped + 1, F.col("length"))).select(
         "digest", start.alias("start"), (start + F.size("words")).alias("end"), "words"
     )
+    occurrences = present_in(extended, windows.select("words"))
     return occurrences, probed.select("digest", "n_words").distinct(), windows
 
 
