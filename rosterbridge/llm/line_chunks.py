@@ -12,11 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.columns import or_else
+from rosterbridge.functions.columns import once, or_else
 from rosterbridge.llm.documents import (
     DOCUMENT_KEY,
     document_key,
-    once,
     restored,
     selected,
     set_aside,

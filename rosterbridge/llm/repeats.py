@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterbridge.functions.columns import once
 from rosterbridge.llm.arrays import blobs, bounds_of, bytes_of, opens_run, rolling_hashes, sliding
 from rosterbridge.llm.documents import (
     DOCUMENT_KEY,
     covered,
     document_key,
     merged_spans,
-    once,
     restored,
     selected,
     set_aside,
@@ -230,7 +230,7 @@ def remove_repeats(
     shard_bytes: int = SHARD_BYTES,
     memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
-    """Every row, with ``n_bytes``, ``n_removed``, ``removed_spans`` and ``kept_bytes`` for ``text``.
+    """Every row, with ``n_bytes``, ``n_removed``, ``removed_spans`` and ``kept_bytes`` for text.
 
     A byte of the UTF-8 text is removed if it lies in ``window`` bytes that also start earlier, in
     an earlier document or further left in its own. Windows may overlap, never cross documents,

@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LONGEST_PIECE = 130
+
 # Names that the operators use within their plans, and one that is hard to quote.
 CLASHING_NAMES = (
     "doc", "variant", "digest", "rows", "row", "spans", "chunks", "data", "position", "found",
@@ -25,7 +27,7 @@ ODD_DOCS = [
     (4, "Twice listed, naïve 東京 <|endoftext|>it's"),
     (4, "Twice listed, naïve 東京 <|endoftext|>it's"),
     (5, "one text under a shared id"),
-    (5, "ΑΝΟΤΗΕΡΣ é ́x y\x1cz\x00 12.5"),
+    (5, "ΑΝΟΤΗΕΡΣ e\u0301 \u0301x\u00a0y\x1cz\x00 12.5"),
     (None, "a text without an id"),
 ]
 
@@ -115,7 +117,8 @@ def greedy_pieces(word: bytes, starting: set[bytes], continuing: set[bytes]) ->
     pieces = 0
     while word:
         known = continuing if pieces else starting
-        longest = max((n for n in range(1, min(len(word), 130) + 1) if word[:n] in known), default=0)
+        lengths = range(1, min(len(word), LONGEST_PIECE) + 1)
+        longest = max((length for length in lengths if word[:length] in known), default=0)
         if not longest:
             return 0
         word, pieces = word[longest:], pieces + 1

@@ -15,8 +15,8 @@ from tests.support import frame, rows
 def tricky_texts() -> list[str]:
     """Random runs of what normalisation, splitting and special tokens could get wrong."""
     parts = [
-        "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "the", "İ", "Σ", "e", "́", "ᄀ", "ᅡ", "1",
-        "٣", "!", "😀", " ", " ", "\n", "\xa0", "\x85", " ", "\x1f", "​",
+        "<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "the", "İ", "Σ", "e", "\u0301", "\u1100",
+        "\u1161", "1", "٣", "!", "😀", " ", " ", "\n", "\xa0", "\x85", "\u2003", "\x1f", "\u200b",
     ]
     chance = random.Random(2)
     return ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(300)]

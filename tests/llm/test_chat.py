@@ -99,10 +99,12 @@ def test_reply_spans_hold_what_the_assistant_said_and_no_text_forges_a_turn(turn
 def test_odd_rows(turns_of, part_turns):
     records = [
         *[(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a")],
-        *[(1, 0, "user", "a"), (None, 5, None, None), (None, 3, "user", ""), (None, 7, "user", "x")],
+        (1, 0, "user", "a"),
+        *[(None, 5, None, None), (None, 3, "user", ""), (None, 7, "user", "x")],
     ]
     extra = {name: F.lit("extra") for name in ("chat", "part", "turns", "number", "first")}
-    found = format_chats(turns_of(records).withColumns(extra), template=BRIEF, part_turns=part_turns)
+    turns = turns_of(records).withColumns(extra)
+    found = format_chats(turns, template=BRIEF, part_turns=part_turns)
     texts = "".join(text for *_, text in rows(found, "conv_id", "part", "text"))
     assert texts == "u()a()u(x)a()" + "u(a+a+b)a(last)"
     assert format_chats(turns_of([])).isEmpty()

@@ -50,7 +50,7 @@ def test_spans_are_maximal_and_stay_within_a_document(docs_of, items_of):
 
 
 def test_odd_rows(docs_of, items_of):
-    records = [(1, None), (2, "?!"), (10, "Naïve 東京"), (9, "listed"), (9, "listed"), (None, "shared")]
+    records = [(1, None), (2, "?!"), (10, "Naïve 東京"), *[(9, "listed")] * 2, (None, "shared")]
     docs = plain.with_clashing_columns(docs_of(plain.ODD_DOCS))
     items = plain.with_clashing_columns(items_of(records))
     found = mark_contamination(docs, items)

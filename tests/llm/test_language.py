@@ -16,7 +16,7 @@ QUICK = Design(steps=120)
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    texts = [(plain.prose(n, 60, each), lang) for lang, each in ALPHABETS.items() for n in range(40)]
+    texts = [(plain.prose(n, 60, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(40)]
     odd = [(None, "zz"), ("12 34", "zz"), ("unlabelled", None), *[texts[0]] * 100]
     return frame(spark, "text string, lang string", texts + odd)
 

@@ -55,7 +55,7 @@ def test_the_threshold_short_texts_case_and_long_texts(docs_of):
 
 
 def test_the_unions_sketch_is_that_of_the_merged_values():
-    texts = [plain.prose("shared", shared) + " " + plain.prose(shared, 9) for shared in (9, 40, 300)]
+    texts = [plain.prose("shared", size) + " " + plain.prose(size, 9) for size in (9, 40, 300)]
     sketches = Similarity().sketches(pa.array(texts))
     kept = [set(row[used]) for row, used in zip(sketches.values, sketches.in_use)]
     for text, own in enumerate(kept):

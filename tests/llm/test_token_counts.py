@@ -45,7 +45,8 @@ def test_odd_rows_under_a_byte_level_vocabulary(spark, docs_of):
     ranks = Path(tokenizer_file(BYTE_TOKENIZER)).with_suffix(".tiktoken").read_bytes()
     pieces = {b64decode(line.split()[0]) for line in ranks.splitlines()}
     starting = {piece.lstrip(b" ") for piece in pieces if piece[:1] == b" " or len(piece) == 1}
-    records = [*plain.ODD_DOCS, (6, plain.prose("word", 3000).replace(" ", "")), (7, "a " * 300_000)]
+    long_word = "".join(plain.made_up_words("word", 3000))
+    records = [*plain.ODD_DOCS, (6, long_word), (7, "a " * 300_000)]
     expected = []
     for doc_id, text in records:
         words = (text or "").encode().split()
