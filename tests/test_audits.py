@@ -110,7 +110,10 @@ def test_user_name_drift(run):
             {"sis_user_id": "U9", "name": "Nobody"},
         ),
     )
-    assert rows(found) == [(2, "U1", "Ada Milbanke", 1, "Ada Byron"), (3, "U1", None, 1, "Ada Byron")]
+    assert rows(found) == [
+        (2, "U1", "Ada Milbanke", 1, "Ada Byron"),
+        (3, "U1", None, 1, "Ada Byron"),
+    ]
 
 
 def test_outdated_accounts_go_by_the_ids_that_an_import_sends(run):
@@ -222,7 +225,8 @@ def test_login_collisions(run):
 def test_shared_campus_ids(run):
     people = [identity(1, "A"), identity(2, " A"), identity(3, "A", change_ind="I")]
     people += [identity(4, "B"), identity(4, "B"), identity(5, " "), identity(6, " ")]
-    assert rows(run(audits.shared_campus_ids, identities=people)) == [("A", 1, 2, 1), ("A", 2, 2, 1)]
+    found = run(audits.shared_campus_ids, identities=people)
+    assert rows(found) == [("A", 1, 2, 1), ("A", 2, 2, 1)]
 
 
 def test_sections_without_teacher(run):
