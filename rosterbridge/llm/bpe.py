@@ -18,18 +18,19 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.decoders import Decoder
 
 from rosterbridge.functions.columns import or_else
 from rosterbridge.llm.arrays import blobs, bounds_of, bytes_of, lists, ranges
 from rosterbridge.llm.documents import own_names, restored, set_aside, whole_text
 from rosterbridge.llm.vocabulary import (
-    IDS,
     drops_white_space,
     encode_each,
+    read_definition,
     shared_definition,
     tokenizer_of,
 )
-from rosterbridge.llm.workers import computed, map_partitions
+from rosterbridge.llm.workers import computed, map_partitions, slices
 from rosterbridge.operators.joins import lookup
 from rosterbridge.sinks.scratch import materialize, release
 
@@ -40,8 +41,9 @@ MAX_COMMON_WORD_BYTES = 32
 MAX_PIECES = 1 << 21
 
 _GAP = 0
-_OUTLINE_SLICE_BYTES = 16 << 20
-_TOKENS_PER_JOINING = 1 << 18
+# Outlining hashes the common words once per slice. Filling in makes ten times the bytes it takes.
+_OUTLINE_SLICE_BYTES, _FILL_SLICE_BYTES = 8 << 20, 1 << 17
+_DECODE_BATCH_BYTES = 1 << 19
 
 
 def _to_varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +67,20 @@ def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat((data & 0x7F) << 7 * ranges(0, sizes), starts), starts
 
 
+def _packed(words: pa.ListArray) -> pa.BinaryArray:
+    """Each word's ids as varints from 1, ended by a 0, so that words can be strung together."""
+    bounds = words.offsets.to_numpy()
+    data, byte_bounds = _to_varints(np.insert(words.values.to_numpy() + 1, bounds[1:], 0))
+    return blobs(byte_bounds[bounds + np.arange(len(bounds))], data)
+
+
+def _unpacked(packed: pa.BinaryArray) -> pa.ListArray:
+    """The ids of every word in some strings of ``_packed`` words."""
+    numbers, _ = _from_varints(bytes_of(packed)[0])
+    lengths = np.diff(np.flatnonzero(numbers == 0), prepend=-1) - 1
+    return lists(bounds_of(lengths), (numbers[numbers > 0] - 1).astype(np.int32))
+
+
 def _words() -> Column:
     return F.split(whole_text(), r"[\x20\x09-\x0D]+")
 
@@ -74,8 +90,8 @@ def _word_table(docs: DataFrame, definition: Broadcast) -> DataFrame:
     ids = computed(
         docs.sparkSession,
         F.col("word"),
-        lambda words: encode_each(tokenizer_of(definition.value), words.to_pylist()),
-        "array<int>",
+        lambda words: _packed(encode_each(tokenizer_of(definition.value), words.to_pylist())),
+        "binary",
     )
     is_short = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
     tier = F.when(is_short, F.floor(4 * F.log2("count"))).otherwise(0).cast("int")
@@ -109,7 +125,7 @@ def _filled_in(common_ids: Broadcast, outlines: pa.StructArray) -> pa.StructArra
     codes, starts = _from_varints(data)
     is_gap = codes == _GAP
     common = common_ids.value.take(codes[~is_gap] - 1)
-    known = pa.concat_arrays([common, outlines.field("fillings").flatten().cast(IDS)])
+    known = pa.concat_arrays([common, _unpacked(outlines.field("fillings").drop_null())])
     words = known.take(np.where(is_gap, len(common) + is_gap.cumsum(), (~is_gap).cumsum()) - 1)
 
     bounds = words.offsets.to_numpy()[np.searchsorted(starts, byte_bounds)]
@@ -137,7 +153,8 @@ def encode(
     is_common = F.col("tier") > _highest_rare_tier(table, max_common_words)
     common = table.where(is_common).toArrow().sort_by([("tier", "descending")])
     common_words = spark.sparkContext.broadcast(common["word"].combine_chunks())
-    common_ids = spark.sparkContext.broadcast(common["ids"].combine_chunks().cast(IDS))
+    in_slices = [pa.array([], pa.binary()), *slices(common["ids"].chunks)]
+    common_ids = spark.sparkContext.broadcast(pa.concat_arrays(list(map(_unpacked, in_slices))))
 
     kernel, data_type = partial(_outlines, common_words), "codes binary, rare array<string>"
     outline = computed(spark, _words(), kernel, data_type, _OUTLINE_SLICE_BYTES)
@@ -149,13 +166,15 @@ def encode(
     common_words.destroy()
 
     gaps = outlines.select("row", F.posexplode("rare").alias("position", "word"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).ids
-    fillings = lookup(gaps, table.where(~is_common), ["word"]).groupBy("row")
-    fillings = materialize(fillings.agg(in_order.alias("fillings")))
+    filled = materialize(lookup(gaps, table.where(~is_common), ["word"]).drop("word", "tier"))
     release(table)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).ids
+    strung = F.array_join(in_order.cast("array<string>"), "").cast("binary")
+    fillings = materialize(filled.repartition("row").groupBy("row").agg(strung.alias("fillings")))
+    release(filled)
 
     kernel, data_type = partial(_filled_in, common_ids), "ids array<int>, packed binary"
-    encoded = computed(spark, F.struct("codes", "fillings"), kernel, data_type)
+    encoded = computed(spark, F.struct("codes", "fillings"), kernel, data_type, _FILL_SLICE_BYTES)
     return restored(
         outlines.join(fillings, "row", "left").withColumn("encoded", encoded),
         docs,
@@ -167,60 +186,64 @@ def encode(
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens again, in larger batches that each begin with a row's first."""
+    """The joined ids again, in batches that are cut only where a ``row`` begins."""
     held, size = [], 0
-    for tokens in batches:
-        cut = pc.index(tokens["position"], 0).as_py() if size >= _TOKENS_PER_JOINING else -1
+    for joined in batches:
+        cut = pc.index(joined["row"].is_valid(), True).as_py() if size > _DECODE_BATCH_BYTES else -1
         if cut >= 0:
-            yield pa.concat_batches([*held, tokens[:cut]])
-            held, size, tokens = [], 0, tokens[cut:]
-        held.append(tokens)
-        size += len(tokens)
-    if size:
+            yield pa.concat_batches([*held, joined[:cut]])
+            held, size, joined = [], 0, joined[cut:]
+        held.append(joined)
+        size += joined.nbytes
+    if held:
         yield pa.concat_batches(held)
 
 
-def _joined_up(definition: Broadcast, tokens: pa.RecordBatch) -> pa.RecordBatch:
-    """One text for each run of pieces whose positions count up from 0."""
-    positions = tokens["position"].to_numpy()
-    bounds = np.append(np.flatnonzero(positions == 0), len(positions))
-    if not np.array_equal(positions, ranges(0, np.diff(bounds))):
-        raise RuntimeError("The join with the pieces did not keep the tokens in order")
-    is_known = tokens["piece"].is_valid().to_numpy(zero_copy_only=False)
-    pieces = lists(bounds_of(is_known)[bounds], tokens["piece"].drop_null())
-    if decoder := tokenizer_of(definition.value).decoder:
+def _joined_up(decoder: Decoder | None, joined: pa.RecordBatch) -> pa.RecordBatch:
+    """Each row's text, from the pieces that the join found for its distinct ids."""
+    rows = joined["row"].drop_null()
+    ids, lengths = rows.field("ids").flatten(), rows.field("ids").value_lengths().fill_null(0)
+    places = pc.index_in(ids, joined["id"])
+    if places.null_count:
+        raise RuntimeError("The join with the pieces did not keep a row's ids together")
+    pieces, bounds = joined["piece"].take(places), bounds_of(lengths.to_numpy())
+    if pieces.null_count:
+        bounds = bounds_of(pieces.is_valid().to_numpy(zero_copy_only=False))[bounds]
+    pieces = lists(bounds, pieces.drop_null())
+    if decoder:
         texts = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
     else:
         texts = pc.binary_join(pieces, " ")
-    return pa.record_batch({"row": tokens["row"].take(bounds[:-1]), "decoded": texts})
+    return pa.record_batch({"row": rows, "decoded": texts})
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Every row, with ``decoded`` in place of ``ids``: what the tokenizer decodes them to.
 
     Special tokens are kept. Ids that are null or not in the vocabulary are skipped, and a null or
-    empty list gives an empty text. The vocabulary is broadcast, so a row's pieces stay next to
-    each other and are put together again without a shuffle.
+    empty list gives an empty text. Each row's distinct ids are joined with the vocabulary. That is
+    broadcast, so a row's pieces stay next to each other and are put together without a shuffle.
     """
     spark = encoded.sparkSession
-    definition = shared_definition(spark, tokenizer_path)
-    vocabulary = tokenizer_of(definition.value).get_vocab(with_added_tokens=True)
+    tokenizer = tokenizer_of(read_definition(spark, tokenizer_path))
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     if len(vocabulary) > MAX_PIECES:
         raise ValueError(f"{tokenizer_path} has more than {MAX_PIECES} pieces")
     by_id = {number: piece for piece, number in vocabulary.items()}
     pieces = pa.table({"id": pa.array(by_id, pa.int32()), "piece": list(by_id.values())})
 
-    others, position = own_names(encoded, but="ids"), or_else("position", 0)
-    row = F.when(position == 0, F.struct("position", *others))
-    tokens = (
+    carried = [*own_names(encoded, but="ids"), "ids"]
+    row = F.when(or_else("place", 0) == 0, F.struct(*carried))
+    joined = (
         set_aside(encoded, ids=F.col("ids"))
-        .select(*others, F.posexplode_outer("ids").alias("position", "id"))
+        .select(*carried, F.posexplode_outer(F.array_distinct("ids")).alias("place", "id"))
         .join(F.broadcast(spark.createDataFrame(pieces)), "id", "left")
-        .select(row.alias("row"), position.alias("position"), "piece")
+        .select(row.alias("row"), "id", "piece")
     )
+    kernel = partial(_joined_up, tokenizer.decoder)
     decoded = map_partitions(
-        tokens,
-        lambda batches: map(partial(_joined_up, definition), _whole_rows(batches)),
-        tokens.select("row", F.col("piece").alias("decoded")).schema,
+        joined,
+        lambda batches: map(kernel, _whole_rows(batches)),
+        joined.select("row", F.col("piece").alias("decoded")).schema,
     )
     return restored(decoded.select("row.*", "decoded"), encoded, ids=None, decoded="decoded")

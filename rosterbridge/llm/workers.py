@@ -58,6 +58,12 @@ def slices(batches: Iterable[Rows], limit: int = SLICE_BYTES) -> Iterator[Rows]:
             yield rows
 
 
+def _giving_back_memory(results: Iterable[Rows]) -> Iterator[Rows]:
+    """Arrow's allocator keeps what is freed, and a worker outlives its task."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame,
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -65,7 +71,7 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a kernel of this package."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    return rows.mapInArrow(lambda batches: _giving_back_memory(kernel(batches)), schema)
 
 
 def map_slices(
@@ -88,7 +94,7 @@ def computed(
     """A column with one result of ``kernel`` for each value, computed slice by slice."""
 
     def by_slices(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(kernel, slices(arrays, limit))
+        return _giving_back_memory(map(kernel, slices(arrays, limit)))
 
     ship_library(spark)
     return F.arrow_udf(by_slices, data_type)(values)
