@@ -7,13 +7,16 @@
 3. The lists that start with the same text are one neighbourhood. It is cut into blocks of bounded
    size, each with that first text. Within a block, the sketch of a pair's union estimates its
    similarity and the exact Jaccard confirms it. A block returns a spanning forest, never pairs.
-4. Blocks of one neighbourhood are then compared with each other, except for what is connected
-   already. So a group of mutual near copies costs linear work, and no link is lost.
+4. A neighbourhood of many blocks is dealt into new ones while that joins its components, which
+   connects any group of mutual near copies in linear work. What is still apart from its largest
+   component is then compared with all of it, block by block, so that no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,7 @@ from rosterbridge.llm.documents import (
     whole_text,
 )
 from rosterbridge.llm.sketches import Similarity
-from rosterbridge.llm.workers import map_slices
+from rosterbridge.llm.workers import map_slices, ship_library
 from rosterbridge.operators.components import connected_components, link_to_lowest
 from rosterbridge.operators.joins import lookup, present_in
 from rosterbridge.sinks.scratch import materialize, release
@@ -38,6 +41,8 @@ from rosterbridge.sinks.scratch import materialize, release
 BLOCK_BYTES = 1 << 19
 # A text takes up at least this much of a block, which bounds the pairs within one.
 _LEAST_WEIGHT = 1024
+# Blocks are compared with each other at once if that takes at most this many tiles for each.
+_FEW_TILES = 4
 
 
 def _sketched(similarity: Similarity, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -79,27 +84,21 @@ def _inverted_lists(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks))
+def _block_among(blocks: str, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(blocks))
 
 
-def _seats_within_blocks(members: DataFrame) -> DataFrame:
+def _seats_within_blocks(members: DataFrame, seed: int) -> DataFrame:
     """One tile for each block of a neighbourhood, with the neighbourhood's head."""
-    seated = members.select("head", _block_among("blocks").alias("block"), "node")
-    heads = seated.select("head", "block", F.col("head").alias("node")).distinct()
-    return seated.union(heads).select(
-        F.struct("head", "block").alias("tile"),
-        "node",
-        F.col("node").alias("component"),
-        F.col("node").alias("side"),
-    )
+    tile = F.struct("head", _block_among("blocks", seed).alias("block"))
+    seated = members.select(tile.alias("tile"), "node", "component")
+    heads = seated.select("tile").distinct().select("tile", "tile.head", "tile.head")
+    return seated.union(heads).withColumn("side", F.col("node"))
 
 
-def _seats_across_blocks(members: DataFrame, components: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair what lies outside a neighbourhood's largest component with all of it."""
-    members = lookup(members, components, ["node"], "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    layouts = (
+def _layouts(members: DataFrame, block_bytes: int) -> DataFrame:
+    """For each neighbourhood of several components, the blocks of its largest and of the rest."""
+    return (
         members.groupBy("head", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("head")
@@ -110,6 +109,10 @@ def _seats_across_blocks(members: DataFrame, components: DataFrame, block_bytes:
         )
         .where(F.col("loose") > 0)
     )
+
+
+def _seats_across_blocks(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles that pair what lies outside a neighbourhood's largest component with all of it."""
     is_settled, loose = F.col("component") == F.col("largest"), F.col("loose")
     block = F.when(is_settled, loose + _block_among("settled")).otherwise(_block_among("loose"))
     partners = F.when(is_settled, loose).otherwise(loose + F.col("settled"))
@@ -131,8 +134,37 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         ends = tile["node"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"left": ends[:, 0], "right": ends[:, 1]})
 
-    tiles = lookup(seats, texts.select("node", "text"), ["node"]).groupBy("tile")
-    return tiles.applyInArrow(compare, "left long, right long")
+    ship_library(seats.sparkSession)
+    # A tile's work is far more than its bytes suggest, so Spark must not merge these partitions.
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = lookup(seats, texts.select("node", "text"), ["node"]).repartition(tasks, "tile")
+    return tiles.groupBy("tile").applyInArrow(compare, "left long, right long")
+
+
+def _connected(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """``(node, component)`` by all the links within the neighbourhoods of ``members``."""
+    seats = _seats_within_blocks(members.withColumn("component", F.col("node")), seed=0)
+    components = connected_components(_links(seats, texts, similarity))
+    divided, tiles_before = members.where(F.col("blocks") > 1), math.inf
+    blocks = F.col("loose") + F.col("settled")
+    for seed in count(1):
+        labelled = lookup(divided, components, ["node"], "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+        layouts = materialize(_layouts(labelled, block_bytes))
+        tiles, all_blocks = layouts.agg(F.sum(F.col("loose") * blocks), F.sum(blocks)).first()
+        if not tiles:
+            return components
+        deal_again = _FEW_TILES * all_blocks < tiles <= tiles_before / 2
+        if deal_again:
+            seats = _seats_within_blocks(present_in(labelled, layouts.select("head")), seed)
+        else:
+            seats = _seats_across_blocks(labelled, layouts)
+        components = connected_components(components.union(_links(seats, texts, similarity)))
+        if not deal_again:
+            return components
+        tiles_before = tiles
 
 
 def _components(
@@ -151,12 +183,7 @@ def _components(
     members = lookup(members, suspects.select("node", "weight"), ["node"])
     sizes = members.groupBy("head").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     members = materialize(lookup(members, sizes, ["head"]))
-
-    components = connected_components(_links(_seats_within_blocks(members), suspects, similarity))
-    divided = members.where(F.col("blocks") > 1)
-    if not divided.isEmpty():
-        seats = _seats_across_blocks(divided, components, block_bytes)
-        components = connected_components(components.union(_links(seats, suspects, similarity)))
+    components = _connected(members, suspects, similarity, block_bytes)
     release(listed, suspects, members)
     return components
 

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rosterbridge.llm import near_copies
 from rosterbridge.llm.near_copies import drop_near_copies, mark_near_copies
 from rosterbridge.llm.sketches import Similarity
 from tests.llm import plain
-from tests.support import rows, values
+from tests.support import frame, rows, values
 
 RESULT = "doc_id", "n_shingles", "component_id"
 
@@ -41,6 +42,23 @@ def test_components_are_those_of_comparing_every_pair(docs_of, width, block_byte
     assert rows(marked, *RESULT) == plain.near_copies(records, width)
 
 
+def test_a_mass_of_near_copies_costs_linear_work_though_its_head_is_none(spark, monkeypatch):
+    text, seats = plain.prose("mass", 60), []
+    records = [(0, plain.prose("head", 60)), *[(n, f"{text} {n}") for n in range(1, 2001)]]
+    texts = frame(spark, "node long, text string", records)
+    members = texts.selectExpr("node", "0L head", "1 weight", "50 blocks").where("node > 0")
+    links = near_copies._links
+
+    def noting_the_seats(*arguments):
+        seats.append(arguments[0])
+        return links(*arguments)
+
+    monkeypatch.setattr(near_copies, "_links", noting_the_seats)
+    components = near_copies._connected(members, texts, Similarity(), block_bytes=40)
+    assert values(components, "component") == [1] * 2000
+    assert sum(each.count() for each in seats) < 3 * 2000
+
+
 def test_the_threshold_short_texts_case_and_long_texts(docs_of):
     words, long = plain.made_up_words("edge", 1003), plain.prose("long", 150_000)
     others = plain.made_up_words("below", 1003)
