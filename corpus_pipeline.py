@@ -7,6 +7,8 @@ third; given to a later stage, they are treated as its operator describes. No ro
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from rosterbridge.llm.contamination import drop_contaminated
 from rosterbridge.llm.language import fit_language_model, keep_languages
 from rosterbridge.llm.line_chunks import drop_repeated_chunks
 from rosterbridge.llm.near_copies import drop_near_copies
-from rosterbridge.llm.queries import WORD_TOKENIZER, read_table
+from rosterbridge.llm.queries import WORD_TOKENIZER, read_documents, read_table
 from rosterbridge.llm.vocabulary import tokenizer_file
+from rosterbridge.session import build_session
 from rosterbridge.sinks.scratch import materialize, release
 
 
@@ -61,9 +64,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables on shared storage."""
-    docs, written = read_table(spark, sf_dir), []
+    docs, written = read_documents(spark, sf_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
         release(*written)
         written = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)

@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for heavy work: dealt to all cores if their files are too few to busy them."""
+    docs, cores = read_table(spark, data_dir), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the chunks of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_chunks(read_table(spark, data_dir))
@@ -50,7 +56,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row without an id is neither held out nor learned from.
     """
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_language_model(docs.where(~held_out))
     return identify_language(docs, model).select(
@@ -60,14 +66,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component of texts that share 80% of their four-word shingles."""
-    marked = mark_near_copies(read_table(spark, data_dir), Similarity(shingle_words=4))
+    marked = mark_near_copies(read_documents(spark, data_dir), Similarity(shingle_words=4))
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of words and of greedy word pieces."""
     automaton = read_automaton(spark, tokenizer_file(BYTE_TOKENIZER))
-    counted = count_tokens(read_table(spark, data_dir), automaton)
+    counted = count_tokens(read_documents(spark, data_dir), automaton)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
@@ -86,7 +92,7 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir).select("doc_id", "text"), tokenizer)
+    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), tokenizer)
     encoded = encoded.withColumn("ids_sha256", F.sha2("packed_ids", 256)).drop("packed_ids")
     return bpe.decode(encoded, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
@@ -100,7 +106,7 @@ def chat_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings that occur earlier, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir)).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
