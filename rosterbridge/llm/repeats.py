@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterbridge.functions.columns import once
+from rosterbridge.functions.columns import once, or_else
 from rosterbridge.llm.arrays import blobs, bounds_of, bytes_of, opens_run, rolling_hashes, sliding
 from rosterbridge.llm.documents import (
     DOCUMENT_KEY,
@@ -103,6 +103,20 @@ def _anchor_runs(window: int, gram: int, pieces: pa.RecordBatch) -> pa.RecordBat
     return pa.record_batch(runs).filter(starts < ends[owners])
 
 
+def _joined_runs(runs: Column) -> Column:
+    """A piece's sorted runs, with neighbours of one owner and one stretch made into one."""
+
+    def is_border(before: Column, after: Column) -> Column:
+        adjoins = (before.end == after.start) & (after.start % (1 << _STRETCH_BITS) != 0)
+        return ~or_else(adjoins & (before.owner == after.owner), False)
+
+    return F.zip_with(
+        F.filter(runs, lambda run, place: is_border(F.get(runs, place - 1), run)),
+        F.filter(runs, lambda run, place: is_border(run, F.get(runs, place + 1))),
+        lambda first, last: first.withField("end", last.end),
+    )
+
+
 def _passages(pieces: DataFrame, window: int, gram: int) -> DataFrame:
     """``(owner, *_PLACE, data)``, written: the parts of the pieces whose anchors repeat."""
     runs = map_slices(
@@ -119,10 +133,9 @@ def _passages(pieces: DataFrame, window: int, gram: int) -> DataFrame:
         .agg(F.min(claim).alias("owner"), F.sum(1 + F.col("recurs").cast("int")).alias("places"))
         .where(F.col("places") > 1)
     )
-    routed = lookup(runs, owners, ["anchor"]).withColumns(
-        {"end": F.col("start") + F.col("windows"), "stretch": stretch}
-    )
-    routes = materialize(merged_spans(routed, _PLACE, apart=["owner", "stretch"]))
+    run = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "owner")
+    spans = once(F.sort_array(F.collect_set(run)), _joined_runs).alias("spans")
+    routes = materialize(lookup(runs, owners, ["anchor"]).groupBy(*_PLACE).agg(spans))
 
     def passage(data: Column, span: Column) -> Column:
         content = F.substring(data, span.start + 1, span.end - span.start + window - 1)

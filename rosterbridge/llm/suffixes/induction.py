@@ -33,7 +33,7 @@ from rosterbridge.llm.suffixes.tapes import PageStore, Tape
 _LARGE, _SMALL = 0, 1
 _END = 2 * 0 + _SMALL
 # Bands that a level's symbols are cut into, unless that leaves them too small or too large.
-_BANDS, _LEAST_BAND_ITEMS = 24, 4096
+_BANDS, _LEAST_BAND_ITEMS = 64, 4096
 
 Blocks = Iterator[np.ndarray]
 
@@ -97,10 +97,15 @@ class _Level:
         self, left: np.ndarray, right: np.ndarray, most: np.ndarray, step: int = 1, shift: int = 0
     ) -> np.ndarray:
         """How far the text agrees from two places, but for ``shift`` bits; exact to ``most``."""
-        lengths, active, width = np.zeros_like(left), np.flatnonzero(most > 0), 1
+
+        def agree(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+            return (self._at(these) ^ self._at(those)) >> shift == 0
+
+        lengths = (agree(left, right) & (most > 0)).astype(left.dtype)
+        active, width = np.flatnonzero(lengths), 1
         while len(active):
             ahead = step * (lengths[active] + np.arange(width)[:, None])
-            same = (self._at(left[active] + ahead) ^ self._at(right[active] + ahead)) >> shift == 0
+            same = agree(left[active] + ahead, right[active] + ahead)
             gained = np.where(same, width, np.arange(width)[:, None]).min(axis=0)
             lengths[active] += gained
             active = active[(gained == width) & (lengths[active] < most[active])]
@@ -120,8 +125,9 @@ class _Level:
         keys = symbols.max() - symbols if kind == _SMALL else symbols - symbols.min()
         in_run = (symbols & 1 == kind) & (self._at(positions - 1) == symbols)
         places, repeats = np.arange(len(keys)), np.zeros_like(keys)
-        if in_run.any():
-            copies = 1 + self.agreement(positions - 1, positions, in_run * self.size, step=-1)
+        if len(ends := positions[in_run]):
+            copies = np.ones(len(keys), np.int64)
+            copies[in_run] += self.agreement(ends - 1, ends, ends, step=-1)
             places, repeats = np.repeat(places, copies), ranges(0, copies)
             keys = keys[places].astype(np.int64) * copies.max() + repeats
         order = stable_order(keys)

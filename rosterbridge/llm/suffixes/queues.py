@@ -100,7 +100,10 @@ class SuffixQueue(BandQueue):
         records[LCP, opens] = np.minimum(records[LCP, opens], self._passed[touched])
         self._deal(records, bands)
 
-        onwards = np.full(tuples.shape[1] + 1, np.iinfo(tuples.dtype).max, tuples.dtype)
-        onwards[:-1] = np.minimum.accumulate(tuples[LCP, ::-1])[::-1]
+        lasts = np.append(places[:-1][opens[1:]], places[-1:])
+        order = np.argsort(lasts)
+        shared = np.append(tuples[LCP], tuples.dtype.type(np.iinfo(tuples.dtype).max))
+        between = np.minimum.reduceat(shared, np.append(0, lasts[order] + 1))
+        onwards = np.minimum.accumulate(between[::-1])[::-1]
         np.minimum(self._passed, onwards[0], out=self._passed)
-        self._passed[touched] = onwards[places[np.roll(opens, -1)] + 1]
+        self._passed[touched[order]] = onwards[1:]
