@@ -35,7 +35,8 @@ from rosterbridge.sinks.location import Location
 from rosterbridge.sinks.scratch import materialize, release
 
 MANIFEST = "manifest"
-_REMEMBERED_WORDS = 400_000
+# A worker remembers the ids of this many words of up to this many bytes, in some 150 MB.
+_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 1 << 20, 32
 _SLICE_BYTES = 2 << 20
 _TOKENS_PER_READ = 1 << 18
 
@@ -57,9 +58,9 @@ class _Encoder:
         new = [place for place, ids in enumerate(packed) if ids is None]
         encoded = self._packed([spellings[place].decode() for place in new])
         for place, ids in zip(new, encoded.to_numpy(zero_copy_only=False)):
-            packed[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(ids) <= 32:
-                self._known[spellings[place]] = ids
+            packed[place], word = ids, spellings[place]
+            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
+                self._known[word] = ids
         return pa.array(packed, pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
