@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 
-from rosterbridge.llm.arrays import LOWER_CASE, Words, rolling_hashes
+from rosterbridge.llm.arrays import LOWER_CASE, Words, bounds_of, opens_run, rolling_hashes
 
 _UNUSED = np.iinfo(np.int64).max
 
@@ -23,6 +23,13 @@ class Sketches:
     n_shingles: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, sets: Sequence[np.ndarray], size: int) -> Sketches:
+        values = np.full((len(sets), size), _UNUSED)
+        for row, hashes in zip(values, sets):
+            row[: len(hashes)] = hashes[:size]
+        return cls(np.fromiter(map(len, sets), np.int64), values)
+
     @cached_property
     def lengths(self) -> np.ndarray:
         return np.minimum(self.n_shingles, self.values.shape[1])
@@ -45,6 +52,12 @@ class Sketches:
         return union - (shared & (rank_in_union < size)).sum(axis=1)
 
 
+def _shared_with_any(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many of each set's values another set has too, which bounds all its intersections."""
+    _, places, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return np.diff(bounds_of(holders[places] > 1)[bounds_of(list(map(len, sets)))])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near copies, and how such pairs are looked for.
@@ -81,20 +94,22 @@ class Similarity:
         difference = n_shingles * (100 - self.min_percent) // self.min_percent
         return np.minimum(difference, self._most_unshared)
 
-    def sketches(self, texts: pa.Array) -> Sketches:
+    def _hash_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct hashes of each text's shingles, in order."""
         words, width = Words.of(texts, LOWER_CASE), self.shingle_words
         hashes = words.hashes()
         shingles = rolling_hashes(hashes, width)
-        sizes = np.zeros(len(texts), np.int64)
-        values = np.full((len(texts), self.sketch_size), _UNUSED)
-        for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
-            if end - start >= width:
-                own = np.sort(shingles[start : end - width + 1])
-                own = np.append(own[:1], own[1:][own[1:] != own[:-1]])
-            else:
-                own = rolling_hashes(hashes[start:end], max(1, end - start))
-            sizes[text], values[text, : len(own)] = len(own), own[: self.sketch_size]
-        return Sketches(sizes, values)
+
+        def of_text(start: int, end: int) -> np.ndarray:
+            if end - start < width:
+                return rolling_hashes(hashes[start:end], max(1, end - start))
+            own = np.sort(shingles[start : end - width + 1])
+            return own[opens_run(own)]
+
+        return list(starmap(of_text, pairwise(words.bounds.tolist())))
+
+    def sketches(self, texts: pa.Array) -> Sketches:
+        return Sketches.of(self._hash_sets(texts), self.sketch_size)
 
     def shingle_set(self, text: str) -> set[bytes]:
         words = text.encode().lower().split()
@@ -111,15 +126,17 @@ class Similarity:
         """Enough links, as pairs of places, to join all that any link between two sides joins.
 
         Texts that are in one component already are not compared, so there are fewer links than
-        texts. Each passed the sketches' estimate and was then confirmed on the shingles' bytes.
+        texts. Nor are those with too much that is theirs alone. Each link has passed the sketches'
+        estimate and was then confirmed on the shingles' bytes.
         """
-        sketches, components = self.sketches(texts), components.copy()
+        sets, components = self._hash_sets(texts), components.copy()
+        sketches, shareable = Sketches.of(sets, self.sketch_size), _shared_with_any(sets)
         sizes, slack = sketches.n_shingles, self.slack(sketches.n_shingles)
         set_of = cache(lambda place: self.shingle_set(texts[place].as_py()))
         for text in range(1, len(texts)):
             is_open = (components[:text] != components[text]) & (sides[:text] != sides[text])
-            larger = np.maximum(sizes[:text], sizes[text])
-            is_open &= 100 * np.minimum(sizes[:text], sizes[text]) >= self.min_percent * larger
+            most = np.minimum(shareable[:text], shareable[text])
+            is_open &= 100 * most >= self.min_percent * (sizes[:text] + sizes[text] - most)
             others = np.flatnonzero(is_open)
             if not len(others):
                 continue
