@@ -29,7 +29,8 @@ def whole_text() -> Column:
 
 def digest_of(text: Column) -> Column:
     """The text's SHA-256, which stands for it where a result depends on the text alone."""
-    return F.unhex(F.sha2(text, 256))
+    # Spark takes it for nullable, and would compute it once more to test a join's key for null.
+    return or_else(F.unhex(F.sha2(text, 256)), b"")
 
 
 def id_order() -> Column:
@@ -78,24 +79,22 @@ def one_row_per(work: DataFrame, docs: DataFrame, key: str, may_repeat: Column)
     return restored(work.where(~may_repeat).select(own_names(docs)).union(chosen), docs)
 
 
-def merged_spans(spans: DataFrame, keys: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+def merged_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's ``(start, end)`` intervals as the sorted array ``spans`` of their maximal runs.
 
-    Intervals that differ in a column of ``apart`` are not merged, and keep that column. A key
-    stands for one text, so its distinct intervals are bounded by that text's length.
+    A key stands for one text, so its distinct intervals are bounded by that text's length.
     """
-    in_order = Window.partitionBy(*keys, *apart).orderBy("start", "end")
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select(*keys, *apart, "start", "end")
+        spans.select(*keys, "start", "end")
         .distinct()
-        .repartition(*keys)
         .withColumn("opens", or_else(F.col("start") > reach, True))
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*keys, *apart, "run")
+        .groupBy(*keys, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", *apart))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 

@@ -26,7 +26,7 @@ from rosterbridge.llm.documents import (
     set_aside,
     whole_text,
 )
-from rosterbridge.operators.joins import lookup
+from rosterbridge.operators.joins import absent_from, flag_present, lookup
 from rosterbridge.sinks.scratch import materialize, release
 
 _IDENTITY = ("prefix", "digest", "n_bytes", "checksum")
@@ -39,16 +39,23 @@ def normalised_text() -> Column:
     return F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
-def _identified(rows: DataFrame) -> DataFrame:
-    """The rows with the ``_IDENTITY`` of their column ``normal``."""
+def _spelling() -> Column:
+    """Stands for a text as it is written, and so spares later passes the normalising."""
+    return digest_of(whole_text())
+
+
+def _leaves(docs: DataFrame) -> DataFrame:
+    """Each row's ``rank`` in the tree, ``doc_id``, ``spelling`` and ``_IDENTITY``."""
+    keys = {"rank": F.spark_partition_id(), "doc_id": F.col("doc_id"), "spelling": _spelling()}
     leading = F.substring(F.hex("digest"), 1, _PREFIX_BITS // 4)
-    return rows.withColumn("digest", digest_of(F.col("normal"))).withColumns(
-        {
-            "prefix": F.conv(leading, 16, 10).cast("long"),
-            "n_bytes": F.octet_length("normal"),
-            "checksum": F.xxhash64("normal"),
-        }
-    )
+    identity = {
+        "prefix": F.conv(leading, 16, 10).cast("long"),
+        "n_bytes": F.octet_length("normal"),
+        "checksum": F.xxhash64("normal"),
+    }
+    texts = selected(docs, **keys, normal=normalised_text())
+    digested = texts.withColumn("digest", digest_of(F.col("normal")))
+    return digested.withColumns(identity).drop("normal")
 
 
 def _range_of(prefix: Column, bits: int) -> Column:
@@ -81,15 +88,8 @@ def _merge_level(runs: DataFrame, fan_in: int, bits: int) -> DataFrame:
     )
 
 
-def copy_groups(docs: DataFrame, fan_in: int = 4, run_entries: int = 4096) -> DataFrame:
-    """One row per normalised text: what identifies it, its ``keep_id`` and its ``rows``."""
-    if fan_in < 2:
-        raise ValueError("A merge needs a fan-in of at least 2")
-    ranked = selected(
-        docs, rank=F.spark_partition_id(), doc_id=F.col("doc_id"), normal=normalised_text()
-    )
-    # Written once, so that a task that is run again cannot deal rows to other ranks.
-    leaves = materialize(_identified(ranked).drop("normal"))
+def _tree_merged(leaves: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
+    """One row per normalised text: its ``_IDENTITY``, its ``keep_id`` and its ``rows``."""
     extent = leaves.groupBy("rank").count().agg(F.max("rank") + 1, F.max("count")).first()
     ranks, longest = extent[0] or 1, extent[1] or 1
     bits = max(0, math.ceil(math.log2(longest / run_entries)))
@@ -105,34 +105,45 @@ def copy_groups(docs: DataFrame, fan_in: int = 4, run_entries: int = 4096) -> Da
     while ranks > 1:
         ranks, bits = math.ceil(ranks / fan_in), bits + math.ceil(math.log2(fan_in))
         runs = _merge_level(runs, fan_in, bits)
-    groups = materialize(runs.select(F.inline("run")).select("text.*", "keep_id", "rows"))
-    release(leaves)
-    return groups
-
-
-def _grouped(rows: DataFrame, docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with their group. One whose bytes are not its keeper's is a group of its own."""
-    texts = _identified(selected(docs, doc_id=F.col("doc_id"), normal=normalised_text()))
-    keepers = (
-        lookup(texts, groups.where(F.col("rows") > 1), _IDENTITY)
-        .where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-        .groupBy(*_IDENTITY)
-        .agg(F.min("normal").alias("kept_text"))
-    )
-    verified = (F.col("rows") == 1) | (F.col("normal") == F.col("kept_text"))
-    with_texts = groups.join(keepers, list(_IDENTITY), "left")
-    return lookup(_identified(rows), with_texts, _IDENTITY).withColumns(
-        {
-            "keep_id": F.when(verified, F.col("keep_id")).otherwise(F.col("doc_id")),
-            "rows": F.when(verified, F.col("rows")).otherwise(1),
-        }
+    return runs.select(F.inline("run")).select("text.*", "keep_id", "rows")
+
+
+def _verified(docs: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The grouped spellings, written, and whether each one's bytes ``differ`` from its keeper's."""
+    texts = selected(docs, spelling=_spelling(), doc_id=F.col("doc_id"), text=F.col("text"))
+    copies = materialize(
+        lookup(texts, spellings.where(F.col("rows") > 1), ["spelling"])
+        .groupBy(*spellings.columns, "text")
+        .agg(F.min("doc_id").alias("first_id"))
+        .withColumn("text", normalised_text())
     )
+    keepers = copies.where(F.col("first_id").eqNullSafe(F.col("keep_id")))
+    unequal = absent_from(copies, keepers.select(*_IDENTITY, "text")).select("spelling")
+    verified = materialize(flag_present(spellings, unequal, "differ"))
+    release(copies)
+    return verified
 
 
 def _decided(docs: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
-    work = set_aside(docs, doc_id=F.col("doc_id"), normal=normalised_text())
-    grouped = _grouped(work, docs, copy_groups(docs, fan_in, run_entries))
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    """The rows set aside, with their group. One whose bytes differ is a group of its own."""
+    if fan_in < 2:
+        raise ValueError("A merge needs a fan-in of at least 2")
+    # Written once, so that a task that is run again cannot deal rows to other ranks.
+    leaves = materialize(_leaves(docs))
+    spellings = leaves.select("spelling", *_IDENTITY).distinct()
+    spellings = materialize(lookup(spellings, _tree_merged(leaves, fan_in, run_entries), _IDENTITY))
+    groups = _verified(docs, spellings)
+    release(leaves, spellings)
+
+    work = set_aside(docs, doc_id=F.col("doc_id"), spelling=_spelling())
+    keep_id = F.when(F.col("differ"), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return lookup(work, groups, ["spelling"]).withColumns(
+        {
+            "keep_id": keep_id,
+            "rows": F.when(F.col("differ"), 1).otherwise(F.col("rows")),
+            "kept": F.col("doc_id").eqNullSafe(keep_id),
+        }
+    )
 
 
 def mark_exact_copies(docs: DataFrame, fan_in: int = 4, run_entries: int = 4096) -> DataFrame:

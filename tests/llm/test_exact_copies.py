@@ -33,6 +33,8 @@ def test_only_runs_of_ascii_white_space_are_alike(docs_of):
 
 
 def test_a_row_is_dropped_only_if_its_bytes_agree(docs_of, monkeypatch):
+    # A made-up collision of all digests and checksums of normalised texts.
+    monkeypatch.setattr(exact_copies, "_spelling", lambda: F.col("text"))
     monkeypatch.setattr(exact_copies, "digest_of", lambda text: F.lit(bytes(32)))
     monkeypatch.setattr(F, "xxhash64", lambda value: F.lit(0))
     marked = mark_exact_copies(docs_of([(1, "abc"), (2, "abc"), (3, "xyz"), (4, "longer")]))
