@@ -12,10 +12,11 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from rosterbridge.llm.vocabulary import (
     shared_definition,
     tokenizer_of,
 )
+from rosterbridge.llm.word_ids import word_encoder_of
 from rosterbridge.llm.workers import file_system, map_partitions, slices
 from rosterbridge.sinks.location import Location
 from rosterbridge.sinks.scratch import materialize, release
@@ -41,36 +43,38 @@ _SLICE_BYTES = 2 << 20
 _TOKENS_PER_READ = 1 << 18
 
 
+def _packed(ids: pa.ListArray) -> pa.BinaryArray:
+    return blobs(ids.offsets.to_numpy(), ids.values.to_numpy())
+
+
 class _Encoder:
     """Encodes texts, word by word if the tokenizer allows, remembering the first words seen."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer_of(definition)
+        self._tokenizer, self._word_encoder = tokenizer_of(definition), word_encoder_of(definition)
         self._by_word = drops_white_space(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
-    def _packed(self, texts: list[str]) -> pa.BinaryArray:
-        ids = encode_each(self._tokenizer, texts)
-        return blobs(ids.offsets.to_numpy(), ids.values.to_numpy())
+    def _packed_words(self, words: Words) -> pa.BinaryArray:
+        spellings = words.spellings()
+        packed = pa.array(list(map(self._known.get, spellings)), pa.binary())
+        is_new = packed.is_null().to_numpy(zero_copy_only=False)
+        new = words.distinct.filter(is_new)
+        encoded = _packed(self._word_encoder.encode(new))
 
-    def _packed_words(self, spellings: np.ndarray) -> pa.BinaryArray:
-        packed = list(map(self._known.get, spellings))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._packed([spellings[place].decode() for place in new])
-        for place, ids in zip(new, encoded.to_numpy(zero_copy_only=False)):
-            packed[place], word = ids, spellings[place]
-            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-                self._known[word] = ids
-        return pa.array(packed, pa.binary())
+        is_short = pc.binary_length(new).to_numpy() <= _REMEMBERED_WORD_BYTES
+        entries = zip(spellings[is_new][is_short], encoded.to_numpy(zero_copy_only=False)[is_short])
+        self._known.update(islice(entries, _REMEMBERED_WORDS - len(self._known)))
+        return pc.replace_with_mask(packed, is_new, encoded)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids laid end to end, and each text's bounds in them."""
         if self._by_word:
             words = Words.of(texts)
-            data, bounds = bytes_of(self._packed_words(words.spellings()).take(words.codes))
+            data, bounds = bytes_of(self._packed_words(words).take(words.codes))
             bounds = bounds[words.bounds]
         else:
-            data, bounds = bytes_of(self._packed(texts.to_pylist()))
+            data, bounds = bytes_of(_packed(encode_each(self._tokenizer, texts.to_pylist())))
         return data.view(np.uint32), bounds // 4
 
 

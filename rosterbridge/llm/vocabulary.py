@@ -17,7 +17,6 @@ from rosterbridge.sinks.location import Location
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 IDS = pa.list_(pa.int32())
-_TEXTS_PER_CALL = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,11 +48,13 @@ def tokenizer_of(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+def encode_each(
+    tokenizer: Tokenizer, texts: Sequence[str], texts_per_call: int = 1000
+) -> pa.ListArray:
     """The ids of each text, with no special tokens added."""
     parts = [pa.array([], IDS)]
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        some = texts[start : start + _TEXTS_PER_CALL]
+    for start in range(0, len(texts), texts_per_call):
+        some = texts[start : start + texts_per_call]
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         parts.append(pa.array([encoding.ids for encoding in encodings], IDS))
     return pa.concat_arrays(parts)
