@@ -25,11 +25,11 @@ from rosterbridge.llm.arrays import blobs, bounds_of, bytes_of, lists, ranges
 from rosterbridge.llm.documents import own_names, restored, set_aside, whole_text
 from rosterbridge.llm.vocabulary import (
     drops_white_space,
-    encode_each,
     read_definition,
     shared_definition,
     tokenizer_of,
 )
+from rosterbridge.llm.word_ids import word_encoder_of
 from rosterbridge.llm.workers import computed, map_partitions, slices
 from rosterbridge.operators.joins import lookup
 from rosterbridge.sinks.scratch import materialize, release
@@ -90,7 +90,7 @@ def _word_table(docs: DataFrame, definition: Broadcast) -> DataFrame:
     ids = computed(
         docs.sparkSession,
         F.col("word"),
-        lambda words: _packed(encode_each(tokenizer_of(definition.value), words.to_pylist())),
+        lambda words: _packed(word_encoder_of(definition.value).encode(words)),
         "binary",
     )
     is_short = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
