@@ -10,22 +10,27 @@ from rosterbridge.campus import Campus
 from rosterbridge.jobs.tracking import BOTH_TABLES, require_tables
 from rosterbridge.plans import identities, seats
 from rosterbridge.sinks.json_files import publish_json
-from rosterbridge.sinks.scratch import materialize
+from rosterbridge.sinks.scratch import materialize, release
 from rosterbridge.workspace import Workspace
 
 
-def replay_events(campus: Campus, workspace: Workspace, discarded: DataFrame) -> DataFrame:
+def replay_events(
+    campus: Campus, workspace: Workspace, discarded: DataFrame, untracked: DataFrame | None = None
+) -> DataFrame:
     """Publish the requests that the events call for, and the events that cannot be sent yet.
 
     Both outputs are replaced as a whole from the events and the tracking tables as they stand, so
     a rerun or a restart neither loses nor doubles a request. Each seat's action is returned.
+
+    Where the discarded events were not kept apart, give all events, and the ``term_code`` and
+    ``crn`` of the sections that were ``untracked``. Only their events are then replayed.
     """
     store = workspace.tracking()
     require_tables(store)
-    events = campus.in_terms(discarded)
-    tracked = [campus.in_terms(store.read(name), "term") for name in BOTH_TABLES]
-    statuses = seats.statuses(events, identities.campus_ids(campus["identities"]))
-    actions = materialize(seats.replay_actions(statuses, *tracked))
+    sections, enrollments = (campus.in_terms(store.read(name), "term") for name in BOTH_TABLES)
+    events = materialize(seats.placed_events(campus.in_terms(discarded), sections, untracked))
+    campus_ids = identities.campus_ids(campus["identities"])
+    actions = materialize(seats.replay_actions(events, enrollments, campus_ids))
 
     requests = actions.where(F.col("action").isin(*seats.REQUESTS))
     unsendable = seats.unsendable_events(events, actions)
@@ -36,4 +41,5 @@ def replay_events(campus: Campus, workspace: Workspace, discarded: DataFrame) ->
             lambda: publish_json(unsendable, workspace.listing("unsendable_events")),
         ],
     )
+    release(events)
     return actions

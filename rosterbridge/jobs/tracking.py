@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rosterbridge.actions import term_table
 from rosterbridge.campus import Campus
 from rosterbridge.errors import MissingTableError
+from rosterbridge.operators.joins import narrowed_to
 from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import backfill
 from rosterbridge.plans.backfill import ENROLLMENT_ORDER, ENROLLMENTS_TABLE, SECTIONS_TABLE
@@ -99,13 +100,15 @@ def run_backfill(campus: Campus, workspace: Workspace, live: bool | None = None)
     require_tables(store)
     campus.require_known_terms()
     # The merge and the list of unresolved users must split the very same rows between them.
-    resolved = materialize(campus.resolved_enrollments)
-    sections, enrollments = _new_sections(campus, store), _new_enrollments(campus, store, resolved)
+    members, places = _stored_members(campus)
+    sections = _new_sections(campus, store)
+    enrollments = _new_enrollments(campus, store, members, places)
+    unknown = backfill.unresolved_users(backfill.placed_members(members, places))
     store.write(
         append={SECTIONS_TABLE: sections, ENROLLMENTS_TABLE: enrollments},
-        replace={SKIPPED: campus.skipped_sections, UNRESOLVED: backfill.unresolved_users(resolved)},
+        replace={SKIPPED: campus.skipped_sections, UNRESOLVED: unknown},
     )
-    release(resolved)
+    release(members, places)
     skipped, unresolved = store.read(SKIPPED), store.read(UNRESOLVED)
     counts = _count_by_term(
         campus,
@@ -124,8 +127,22 @@ def merge_sections(campus: Campus, store: TableStore) -> DataFrame:
 
 def merge_enrollments(campus: Campus, store: TableStore) -> DataFrame:
     """Backfill the enrollment table alone, and return it with its ``inserted`` rows marked."""
-    new = _new_enrollments(campus, store, campus.resolved_enrollments)
-    return _insert(store, ENROLLMENTS_TABLE, new)
+    members, places = _stored_members(campus)
+    merged = _insert(store, ENROLLMENTS_TABLE, _new_enrollments(campus, store, members, places))
+    release(members, places)
+    return merged
+
+
+def _stored_members(campus: Campus) -> tuple[DataFrame, DataFrame]:
+    """The LMS's members with their person numbers, and their places in the campus's terms.
+
+    Places are traced apart from their many members, which spares the members a shuffle.
+    """
+    members = backfill.active_members(campus["lms_enrollments"])
+    places = materialize(backfill.member_places(members, campus.term_courses, campus.own_sections))
+    if campus.terms is not None:
+        members = narrowed_to(members, places.select("section_id"))
+    return materialize(backfill.resolve_people(members, campus.person_numbers)), places
 
 
 def _new_sections(campus: Campus, store: TableStore) -> DataFrame:
@@ -133,9 +150,11 @@ def _new_sections(campus: Campus, store: TableStore) -> DataFrame:
     return backfill.sections_to_track(campus.gathered_sections, tracked)
 
 
-def _new_enrollments(campus: Campus, store: TableStore, resolved: DataFrame) -> DataFrame:
+def _new_enrollments(
+    campus: Campus, store: TableStore, members: DataFrame, places: DataFrame
+) -> DataFrame:
     tracked = campus.in_terms(store.read(ENROLLMENTS_TABLE), "term")
-    return backfill.enrollments_to_track(resolved, tracked)
+    return backfill.enrollments_to_track(members, tracked, places)
 
 
 def _insert(store: TableStore, name: str, rows: DataFrame) -> DataFrame:

@@ -9,24 +9,45 @@ from pyspark.sql import functions as F
 
 from rosterbridge.functions.columns import ColumnOrName
 from rosterbridge.operators.ranking import keep_first
+from rosterbridge.operators.reshape import stack
+
+_IS_NEW, _APART = "_is_new", "_apart"
 
 
 def rows_to_insert(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ()
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName] = (),
+    ranges: int | None = None,
 ) -> DataFrame:
     """What ``MERGE ... WHEN NOT MATCHED THEN INSERT`` would add, in the target's columns.
 
     A key that the source repeats is inserted once, from its first row by ``order``. As in SQL,
     a key that holds a null matches nothing, not even its own repeats, and a column that the
     source does not give is left null.
+
+    With ``ranges``, the rows come in that many sorted ranges of the keys, and one shuffle serves
+    both the merge and the sort. All repeats of a key then go to one task, so a source that may
+    hold masses of them should pass through ``group_hot_keys`` first.
     """
     # One test on all keys stays above the source's joins, so both branches share their shuffles.
     has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
-    firsts = keep_first(source.where(~has_null), keys, order)
-    # Both sides now hold one row per key and are partitioned by it, so no key is hot.
-    new = firsts.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    taken = target.select(*keys).distinct()
+    if ranges:
+        # A number of its own keeps a row with a null in its key from being grouped with others.
+        apart = F.when(has_null, F.monotonically_increasing_id())
+        both = stack([source.withColumns({_IS_NEW: F.lit(True), _APART: apart}), taken.dropna()])
+        # The target's row has no mark, and so is the first of any key that it has.
+        in_ranges = both.repartitionByRange(ranges, *keys)
+        firsts = keep_first(in_ranges, [*keys, _APART], [_IS_NEW, *order])
+        new = firsts.where(_IS_NEW).sortWithinPartitions(*keys)
+    else:
+        firsts = keep_first(source.where(~has_null), keys, order)
+        # Both sides now hold one row per key and are partitioned by it, so no key is hot.
+        new = firsts.join(taken, list(keys), "left_anti").unionByName(source.where(has_null))
     given = {name.lower() for name in source.columns}
-    return new.unionByName(source.where(has_null)).select(
+    return new.select(
         *[
             (F.col(field.name) if field.name.lower() in given else F.lit(None))
             .cast(field.dataType)

@@ -6,15 +6,18 @@ and a bulk import does not add them there. The backfill gathers them from the LM
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import parse_section_id
 from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.text import empty_as_null, has_text
+from rosterbridge.operators.grouping import group_hot_keys, tasks_for
 from rosterbridge.operators.joins import lookup
 from rosterbridge.operators.merge import rows_to_insert
-from rosterbridge.operators.ranking import keep_last
+from rosterbridge.operators.ranking import keep_first, keep_last
 
 # The LMS's enrollment types that are tracked, and the import roles that they come from.
 STUDENT, TEACHER = "StudentEnrollment", "TeacherEnrollment"
@@ -24,9 +27,9 @@ ROLES = {STUDENT: "student", TEACHER: "teacher"}
 SECTIONS_TABLE, ENROLLMENTS_TABLE = "tracked_sections", "tracked_enrollments"
 URL_LENGTH = 128
 TRACKED_SECTION_KEY = ["term", "crn", "course_id", "section_id"]
-TRACKED_ENROLLMENT_KEY = ["enrollment_id", *TRACKED_SECTION_KEY]
 # The enrollment table is written in this order, so that a micro-batch can look its ids up.
 ENROLLMENT_ORDER = "enrollment_id"
+TRACKED_ENROLLMENT_KEY = [ENROLLMENT_ORDER, *TRACKED_SECTION_KEY]
 SIS_COLUMNS = ["sis_course_id", "sis_section_id"]
 TRACKED_COLUMNS = {
     "section": [*TRACKED_SECTION_KEY, *SIS_COLUMNS],
@@ -34,6 +37,8 @@ TRACKED_COLUMNS = {
         "term", "crn", "type", "pidm", "user_id", "enrollment_id", "course_id", "section_id", "url",
     ],
 }
+# Where the LMS lists a member.
+_PLACE_KEY = ["course_id", "section_id"]
 
 
 def tracked(tracking_rows: DataFrame, kind: str) -> DataFrame:
@@ -85,11 +90,9 @@ def member_campus_id() -> Column:
     return F.coalesce(empty_as_null("sis_user_id"), F.col("user.sis_user_id"))
 
 
-def gathered_enrollments(
-    lms_enrollments: DataFrame, term_courses: DataFrame, sections: DataFrame
-) -> DataFrame:
-    """The active students and teachers of each term's own sections, repeats kept."""
-    members = lms_enrollments.where(
+def active_members(lms_enrollments: DataFrame) -> DataFrame:
+    """The LMS's active students and teachers, repeats kept."""
+    return lms_enrollments.where(
         F.col("type").isin(*ROLES) & (F.col("enrollment_state") == "active")
     ).select(
         "type",
@@ -101,10 +104,31 @@ def gathered_enrollments(
         or_else(F.substring("html_url", 1, URL_LENGTH), "").alias("url"),
         "updated_at",
     )
-    in_term = lookup(members, _course_terms(term_courses), ["course_id"])
+
+
+def _traced(listed: DataFrame, term_courses: DataFrame, sections: DataFrame) -> DataFrame:
+    """The rows whose section is an own one of their course's term, with its term and crn."""
+    in_term = lookup(listed, _course_terms(term_courses), ["course_id"])
     return lookup(
         in_term, sections.select("term", "section_id", "crn"), ["term", "section_id"]
-    ).select("term", "crn", *members.columns)
+    ).select("term", "crn", *listed.columns)
+
+
+def gathered_enrollments(
+    lms_enrollments: DataFrame, term_courses: DataFrame, sections: DataFrame
+) -> DataFrame:
+    """The active students and teachers of each term's own sections, repeats kept."""
+    return _traced(active_members(lms_enrollments), term_courses, sections)
+
+
+def member_places(members: DataFrame, term_courses: DataFrame, sections: DataFrame) -> DataFrame:
+    """The ``term`` and ``crn`` of each course and section whose members are gathered."""
+    return _traced(members.select(*_PLACE_KEY).distinct(), term_courses, sections)
+
+
+def placed_members(members: DataFrame, places: DataFrame) -> DataFrame:
+    """The members that ``gathered_enrollments`` keeps, by one join with their ``member_places``."""
+    return lookup(members, places, _PLACE_KEY).select("term", "crn", *members.columns)
 
 
 def resolve_people(enrollments: DataFrame, person_numbers: DataFrame) -> DataFrame:
@@ -132,8 +156,23 @@ def sections_to_track(sections: DataFrame, target: DataFrame) -> DataFrame:
     return rows_to_insert(sections, target, TRACKED_SECTION_KEY)
 
 
-def enrollments_to_track(resolved: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows to add to the enrollment table. Of several listings, the earliest is taken."""
+def enrollments_to_track(
+    resolved: DataFrame, target: DataFrame, places: DataFrame | None = None
+) -> DataFrame:
+    """The rows to add to the enrollment table. Of several listings, the earliest is taken.
+
+    A whole listing is best given as stored members, who get their term and crn from ``places``.
+    Only enrollments that are listed very often are then shuffled before the rows are sorted.
+    """
     order = ["updated_at", "type", "pidm", "user_id", "url"]
-    source = resolved.where(F.col("pidm").isNotNull()).select(*TRACKED_ENROLLMENT_KEY, *order)
-    return rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order).orderBy(ENROLLMENT_ORDER)
+    trackable = resolved.where(F.col("pidm").isNotNull())
+    if places is None:
+        source = trackable.select(*TRACKED_ENROLLMENT_KEY, *order)
+        new = rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order)
+        return new.orderBy(ENROLLMENT_ORDER)
+
+    key = [ENROLLMENT_ORDER, *_PLACE_KEY]
+    earliest = partial(keep_first, keys=key, order=order)
+    listings = group_hot_keys(trackable.select(*key, *order), [ENROLLMENT_ORDER], earliest)
+    source, ranges = placed_members(listings, places), tasks_for(resolved, target)
+    return rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order, ranges)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterbridge.functions.codes import is_active, is_registered, lms_status, section_import_id
-from rosterbridge.operators.joins import lookup, present_in
+from rosterbridge.operators.grouping import group_and_lookup
+from rosterbridge.operators.joins import lookup, narrowed_to, present_in
 from rosterbridge.operators.ranking import keep_first, nulls_last
+from rosterbridge.operators.reshape import stack
 from rosterbridge.plans.backfill import STUDENT
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 
 REQUESTS = ("enroll", "drop")
-UNSENDABLE = ("still_untracked", "no_user")
 
 
 def _final_status(active: Column, at: str) -> list[Column]:
@@ -42,39 +43,78 @@ def latest(seats: DataFrame) -> DataFrame:
     )
 
 
-def replay_actions(seats: DataFrame, sections: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """The ``action`` that brings the LMS in line with each seat, going by the tracking tables."""
+def placed_events(
+    events: DataFrame, sections: DataFrame, untracked: DataFrame | None = None
+) -> DataFrame:
+    """The events with the ``course_id`` and ``section_id`` that their section is tracked under.
+
+    Given the sections that were ``untracked``, the same join picks out their events. Events that
+    name no section were never tracked either, and so stay as well.
+    """
     sections = sections.withColumnRenamed("term", "term_code")
     sections = keep_first(
         sections.select(*SECTION_KEY, "course_id", "section_id"),
         SECTION_KEY,
         [*nulls_last("section_id"), *nulls_last("course_id")],
     )
+    if untracked is None:
+        placed = lookup(events, sections, SECTION_KEY, "left")
+    else:
+        wanted = untracked.select(*SECTION_KEY).distinct().join(sections, SECTION_KEY, "left")
+        placed = lookup(events, wanted.withColumn("_wanted", F.lit(True)), SECTION_KEY, "left")
+        placed = placed.where(F.col("_wanted") | F.isnull("term_code") | F.isnull("crn"))
+    return placed.select(*events.columns, "course_id", "section_id")
+
+
+def _seat_states(entries: DataFrame) -> DataFrame:
+    """One row per seat that has events, out of its events and its tracked enrollments."""
+    states = entries.groupBy("pidm", *SECTION_KEY).agg(
+        F.count("registered").alias("event_count"),
+        *_final_status(F.col("registered"), "activity_date"),
+        F.max("course_id").alias("course_id"),
+        F.max("section_id").alias("section_id"),
+        F.sort_array(F.collect_set("enrollment_id")).alias("enrollment_ids"),
+    )
+    return states.where(F.col("event_count") > 0)
+
+
+def replay_actions(placed: DataFrame, enrollments: DataFrame, campus_ids: DataFrame) -> DataFrame:
+    """The ``action`` that brings the LMS in line with each seat of the stored ``placed_events``."""
+    events = placed.select(
+        *SEAT_KEY, is_registered().alias("registered"), "activity_date", "course_id", "section_id"
+    )
     students = enrollments.where(F.col("type") == STUDENT).withColumnRenamed("term", "term_code")
-    distinct_ids = F.sort_array(F.collect_set("enrollment_id"))
-    held = students.groupBy(*SEAT_KEY).agg(distinct_ids.alias("ids"))
+    held = students.select(*SEAT_KEY, "enrollment_id").dropna()
+    users = campus_ids.withColumnRenamed("campus_id", "user_id")
 
-    ids = F.coalesce("ids", F.array())
+    is_held = F.size("enrollment_ids") > 0
     action = (
         F.when(F.isnull("section_id"), "still_untracked")
-        .when(~is_active() & (F.size(ids) > 0), "drop")
-        .when(~is_active() | (F.size(ids) > 0), "none")
+        .when(~is_active() & is_held, "drop")
+        .when(~is_active() | is_held, "none")
         .when(F.isnull("user_id"), "no_user")
         .otherwise("enroll")
     )
-    placed = lookup(seats.drop("section_id"), sections, SECTION_KEY, "left")
-    return placed.join(held, SEAT_KEY, "left").select(
+    return group_and_lookup(stack([events, held]), _seat_states, users, ["pidm"], "left").select(
         *SEAT_KEY,
         "event_count",
         "status",
         "user_id",
         "course_id",
         "section_id",
-        ids.alias("enrollment_ids"),
+        "enrollment_ids",
         action.alias("action"),
     )
 
 
-def unsendable_events(events: DataFrame, actions: DataFrame) -> DataFrame:
-    """The events of the seats for which no request can be made yet."""
-    return present_in(events, actions.where(F.col("action").isin(*UNSENDABLE)).select(*SEAT_KEY))
+def unsendable_events(placed: DataFrame, actions: DataFrame) -> DataFrame:
+    """The events of the seats for which no request can be made yet.
+
+    An event shows by itself that its section is still untracked, so only the few seats without a
+    user have to be matched with their events. An event with a null in its key matches no seat.
+    """
+    untracked = F.isnull("section_id")
+    no_user = actions.where(F.col("action") == "no_user").select(*SEAT_KEY)
+    without_section = placed.where(untracked).dropna(subset=SEAT_KEY)
+    without_user = present_in(narrowed_to(placed.where(~untracked), no_user), no_user)
+    return without_section.unionByName(without_user).drop("course_id", "section_id")

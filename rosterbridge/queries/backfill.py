@@ -78,5 +78,7 @@ def replay_discarded_events(
     tracking.create_tables(campus, workspace)
     tracking.run_backfill(campus, workspace, live=True)
     tracked_before = backfill.tracked(campus["tracking_rows"], "section").select("term", "crn")
-    discarded = absent_from(campus["registrations"], tracked_before.toDF(*SECTION_KEY))
-    return replay.replay_events(campus, workspace, discarded)
+    events = campus["registrations"]
+    sections = events.select(*SECTION_KEY).distinct()
+    untracked = absent_from(sections, tracked_before.toDF(*SECTION_KEY))
+    return replay.replay_events(campus, workspace, events, untracked)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterbridge.operators.asof import join_version_in_force, with_next_event
 from rosterbridge.operators.components import connected_components, link_to_lowest
+from rosterbridge.operators.grouping import group_and_lookup, group_hot_keys
 from rosterbridge.operators.joins import absent_from, flag_present, lookup, narrowed_to, present_in
 from rosterbridge.operators.merge import rows_to_insert
 from rosterbridge.operators.ranking import keep_first, keep_last, nulls_last, number_rows
@@ -81,6 +82,38 @@ def test_insert_only_merge(spark):
     assert rows_to_insert(source.dropna(), target.union(new), ["k"]).isEmpty()
 
 
+def test_a_merge_in_ranges_inserts_the_same_rows_in_key_order(spark):
+    draw = random.Random(5)
+    listed = [(draw.choice([None, *range(60)]), f"v{n}", draw.randrange(3)) for n in range(300)]
+    source = frame(spark, "k int, v string, seen int", [*listed, (70, None, None)])
+    held = [(k, "kept", "x") for k in (None, 3, 3, 40, 99)]
+    target = frame(spark, "K bigint, V string, note string", held)
+    new = rows_to_insert(source, target, ["k"], ["seen"], ranges=4)
+    assert new.dtypes == target.dtypes
+    assert rows(new) == rows(rows_to_insert(source, target, ["k"], ["seen"]))
+    keys = [row.K for row in new.collect() if row.K is not None]
+    assert keys == sorted({k for k, _, _ in listed} - {None, 3, 40} | {70})
+
+
+def test_only_hot_keys_are_grouped_early(spark):
+    table = frame(spark, "k int", [(1,)] * 5 + [(None,)] * 5 + [(2,)] * 2)
+    fewer = group_hot_keys(table, ["k"], lambda some: some.distinct(), hot_rows=3)
+    assert rows(fewer) == [(None,), (1,), (2,), (2,)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_grouping_with_a_lookup_treats_hot_and_ordinary_keys_alike(spark, how):
+    keys = [1] * 6 + [None] * 6 + [4] * 6 + [2, 2, 3]
+    left = frame(spark, "k bigint, a int", [(k, n % 2) for n, k in enumerate(keys)])
+    right = frame(spark, "k int, b string", [(1, "p"), (1, "q"), (2, "r"), (None, "s")])
+
+    def counted(some):
+        return some.groupBy("k", "a").count()
+
+    found = group_and_lookup(left, counted, right, ["k"], how, hot_rows=3)
+    assert rows(found) == rows(counted(left).join(right, "k", how))
+
+
 def test_version_in_force_keeps_ties_and_ignores_the_future(spark):
     asked = frame(spark, "k int, term string", [(1, "05"), (1, "20"), (1, "30"), (2, "30")])
     versions = [(1, "10", "a"), (1, "30", "b"), (1, "30", "c"), (1, "40", "d")]
