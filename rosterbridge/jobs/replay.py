@@ -10,7 +10,7 @@ from rosterbridge.campus import Campus
 from rosterbridge.jobs.tracking import BOTH_TABLES, require_tables
 from rosterbridge.plans import identities, seats
 from rosterbridge.sinks.json_files import publish_json
-from rosterbridge.sinks.scratch import materialize, release
+from rosterbridge.sinks.scratch import materialize_by, release
 from rosterbridge.workspace import Workspace
 
 
@@ -28,9 +28,11 @@ def replay_events(
     store = workspace.tracking()
     require_tables(store)
     sections, enrollments = (campus.in_terms(store.read(name), "term") for name in BOTH_TABLES)
-    events = materialize(seats.placed_events(campus.in_terms(discarded), sections, untracked))
+    placed = seats.placed_events(campus.in_terms(discarded), sections, untracked)
+    # Events and actions are stored by what the outputs filter on, so each reads only its share.
+    events = materialize_by(placed, seats.NO_SECTION)
     campus_ids = identities.campus_ids(campus["identities"])
-    actions = materialize(seats.replay_actions(events, enrollments, campus_ids))
+    actions = materialize_by(seats.replay_actions(events, enrollments, campus_ids), "action")
 
     requests = actions.where(F.col("action").isin(*seats.REQUESTS))
     unsendable = seats.unsendable_events(events, actions)

@@ -17,7 +17,7 @@ from rosterbridge.operators.joins import narrowed_to
 from rosterbridge.operators.reshape import with_counts
 from rosterbridge.plans import backfill
 from rosterbridge.plans.backfill import ENROLLMENT_ORDER, ENROLLMENTS_TABLE, SECTIONS_TABLE
-from rosterbridge.sinks.scratch import materialize, release
+from rosterbridge.sinks.scratch import materialize, materialize_by, release
 from rosterbridge.sinks.table_store import TableStore
 from rosterbridge.workspace import Workspace
 
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 BOTH_TABLES = (SECTIONS_TABLE, ENROLLMENTS_TABLE)
 # What the last live backfill could not track.
 SKIPPED, UNRESOLVED = "skipped_sections", "unresolved_users"
+# Members are stored by this flag, so that listing the unresolved ones reads no others.
+_NO_PERSON = "no_person"
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def run_backfill(campus: Campus, workspace: Workspace, live: bool | None = None)
     members, places = _stored_members(campus)
     sections = _new_sections(campus, store)
     enrollments = _new_enrollments(campus, store, members, places)
-    unknown = backfill.unresolved_users(backfill.placed_members(members, places))
+    unknown = backfill.unresolved_users(backfill.placed_members(members.where(_NO_PERSON), places))
     store.write(
         append={SECTIONS_TABLE: sections, ENROLLMENTS_TABLE: enrollments},
         replace={SKIPPED: campus.skipped_sections, UNRESOLVED: unknown},
@@ -142,7 +144,8 @@ def _stored_members(campus: Campus) -> tuple[DataFrame, DataFrame]:
     places = materialize(backfill.member_places(members, campus.term_courses, campus.own_sections))
     if campus.terms is not None:
         members = narrowed_to(members, places.select("section_id"))
-    return materialize(backfill.resolve_people(members, campus.person_numbers)), places
+    resolved = backfill.resolve_people(members, campus.person_numbers)
+    return materialize_by(resolved.withColumn(_NO_PERSON, F.isnull("pidm")), _NO_PERSON), places
 
 
 def _new_sections(campus: Campus, store: TableStore) -> DataFrame:

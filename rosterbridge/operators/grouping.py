@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterbridge.sinks.scratch import materialize
@@ -19,24 +20,43 @@ _DRAWS_PER_HOT_KEY = 50
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(*stored: DataFrame) -> int:
-    """How many tasks to group these tables' rows in, so that none has to spill.
+@dataclass(frozen=True)
+class KeyProfile:
+    """How many rows a table has, and which of its keys are hot."""
+
+    row_count: int
+    hot: DataFrame
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to group so many rows in, so that none has to spill.
 
     Adaptive execution goes by compressed size, and so packs too many narrow rows into a task.
     """
-    needed = sum(rows.count() for rows in stored) // ROWS_PER_TASK + 1
-    return max(needed, stored[0].sparkSession.sparkContext.defaultParallelism)
+    return max(row_count // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """The keys with about ``hot_rows`` rows or more, which are thus few enough to broadcast.
+def profile_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> KeyProfile:
+    """Count the rows, and in the same pass find the keys with about ``hot_rows`` rows or more.
 
-    They are told from a sample, and written once so that all readers see the same ones. A key
-    that is misjudged takes the other route to the same result.
+    Those keys are told from a sample; one that is misjudged takes the other route to the same
+    result. The rows that are not drawn make one group of their own, so the count is exact.
     """
     share = min(1.0, _DRAWS_PER_HOT_KEY / hot_rows)
-    draws = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    return F.broadcast(materialize(draws.where(F.col("count") >= share * hot_rows).select(*keys)))
+    marked = rows.select(*keys, (F.rand(seed=0) < share).alias("_drawn"))
+    drawn_keys = [F.when(F.col("_drawn"), F.col(key)).alias(key) for key in keys]
+    tally, total = marked.groupBy("_drawn", *drawn_keys).count(), Observation()
+    draws = tally.observe(total, F.sum("count").alias("rows")).where("_drawn")
+    hot = _hot_keys(draws, keys, share * hot_rows)
+    return KeyProfile(total.get["rows"] or 0, hot)
+
+
+def _hot_keys(draws: DataFrame, keys: Sequence[str], least: float) -> DataFrame:
+    """The keys that were drawn ``least`` times or more, which are thus few enough to broadcast.
+
+    They are written once so that all readers see the same ones.
+    """
+    return F.broadcast(materialize(draws.where(F.col("count") >= least).select(*keys)))
 
 
 def _split(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -47,14 +67,19 @@ def _split(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def group_hot_keys(
-    rows: DataFrame, keys: Sequence[str], group: Grouping, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    group: Grouping,
+    hot_rows: int = HOT_KEY_ROWS,
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """The rows, with those of hot keys reduced by ``group`` and all others left where they are.
 
     This goes before a step that groups all rows alike, but takes each key in one task. The rows
-    are read more than once, so they should be stored.
+    are read more than once, so they should be stored. Giving their ``profile`` saves one pass.
     """
-    ordinary, crowded = _split(rows, _hot_keys(rows, keys, hot_rows))
+    profile = profile or profile_keys(rows, keys, hot_rows)
+    ordinary, crowded = _split(rows, profile.hot)
     return ordinary.unionByName(group(crowded))
 
 
@@ -73,7 +98,8 @@ def group_and_lookup(
     spread by the grouping, and meet their rows of ``table`` by broadcast. The rows are read more
     than once, so they should be stored.
     """
-    hot, tasks = _hot_keys(rows, keys, hot_rows), tasks_for(rows)
+    profile = profile_keys(rows, keys, hot_rows)
+    hot, tasks = profile.hot, tasks_for(rows.sparkSession, profile.row_count)
     ordinary, crowded = _split(rows, hot)
     _, hot_table = _split(table, hot)
     grouped = group(ordinary.repartition(tasks, *keys))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterbridge.functions.codes import parse_section_id
 from rosterbridge.functions.columns import or_else
 from rosterbridge.functions.text import empty_as_null, has_text
-from rosterbridge.operators.grouping import group_hot_keys, tasks_for
+from rosterbridge.operators.grouping import group_hot_keys, profile_keys, tasks_for
 from rosterbridge.operators.joins import lookup
 from rosterbridge.operators.merge import rows_to_insert
 from rosterbridge.operators.ranking import keep_first, keep_last
@@ -173,6 +173,8 @@ def enrollments_to_track(
 
     key = [ENROLLMENT_ORDER, *_PLACE_KEY]
     earliest = partial(keep_first, keys=key, order=order)
-    listings = group_hot_keys(trackable.select(*key, *order), [ENROLLMENT_ORDER], earliest)
-    source, ranges = placed_members(listings, places), tasks_for(resolved, target)
+    listed, profile = trackable.select(*key, *order), profile_keys(resolved, [ENROLLMENT_ORDER])
+    listings = group_hot_keys(listed, [ENROLLMENT_ORDER], earliest, profile=profile)
+    source = placed_members(listings, places)
+    ranges = tasks_for(resolved.sparkSession, profile.row_count + target.count())
     return rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order, ranges)

@@ -14,6 +14,8 @@ from rosterbridge.plans.backfill import STUDENT
 from rosterbridge.plans.extracts import SEAT_KEY, SECTION_KEY
 
 REQUESTS = ("enroll", "drop")
+# The flag of the placed events whose section is still untracked.
+NO_SECTION = "no_section"
 
 
 def _final_status(active: Column, at: str) -> list[Column]:
@@ -63,7 +65,8 @@ def placed_events(
         wanted = untracked.select(*SECTION_KEY).distinct().join(sections, SECTION_KEY, "left")
         placed = lookup(events, wanted.withColumn("_wanted", F.lit(True)), SECTION_KEY, "left")
         placed = placed.where(F.col("_wanted") | F.isnull("term_code") | F.isnull("crn"))
-    return placed.select(*events.columns, "course_id", "section_id")
+    no_section = F.isnull("section_id").alias(NO_SECTION)
+    return placed.select(*events.columns, "course_id", "section_id", no_section)
 
 
 def _seat_states(entries: DataFrame) -> DataFrame:
@@ -113,8 +116,8 @@ def unsendable_events(placed: DataFrame, actions: DataFrame) -> DataFrame:
     An event shows by itself that its section is still untracked, so only the few seats without a
     user have to be matched with their events. An event with a null in its key matches no seat.
     """
-    untracked = F.isnull("section_id")
+    untracked = F.col(NO_SECTION)
     no_user = actions.where(F.col("action") == "no_user").select(*SEAT_KEY)
     without_section = placed.where(untracked).dropna(subset=SEAT_KEY)
     without_user = present_in(narrowed_to(placed.where(~untracked), no_user), no_user)
-    return without_section.unionByName(without_user).drop("course_id", "section_id")
+    return without_section.unionByName(without_user).drop("course_id", "section_id", NO_SECTION)

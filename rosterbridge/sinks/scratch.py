@@ -16,6 +16,9 @@ from rosterbridge.sinks.location import Location, SessionFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# With more partitions than this to write, a task sorts the rest of its rows after all.
+_MAX_OPEN_FILES = 8
 
 _folders: WeakKeyDictionary[DataFrame, SessionFolder] = WeakKeyDictionary()
 
@@ -54,6 +57,17 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
+@contextmanager
+def _partitions_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have tasks in the block keep a file open for each partition, instead of sorting by it."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows, computed once and read back from a written table.
 
@@ -69,6 +83,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, but a reader that filters on ``column`` skips its other values' files.
+
+    The column is a flag, or holds a few labels that are never empty. It comes back as the last.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with shuffles_removed(spark), _partitions_unsorted(spark):
+        rows.write.parquet((folder / "rows").uri, partitionBy=column, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet((folder / "rows").uri)
+    _folders[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
