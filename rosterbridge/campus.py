@@ -49,12 +49,15 @@ class Campus:
         terms: the term codes to cover, or None for all. The scans themselves are filtered.
         snapshots: the saved snapshots that say which terms, courses and users the LMS has.
             Without them, that is worked out from the source tables.
+        registrants: the stored ``term_registrants`` of these tables, for these terms at least.
+            With them, the terms and the user import need not read the registrations.
     """
 
     tables: Tables
     settings: Settings = field(default_factory=Settings)
     terms: tuple[str, ...] | None = None
     snapshots: Snapshots | None = None
+    registrants: DataFrame | None = None
 
     @classmethod
     def open(
@@ -78,6 +81,9 @@ class Campus:
     def with_snapshots(self, snapshots: Snapshots) -> Campus:
         return replace(self, snapshots=snapshots)
 
+    def with_registrants(self, registrants: DataFrame) -> Campus:
+        return replace(self, registrants=registrants)
+
     def with_tables(self, **tables: Override) -> Campus:
         return replace(self, tables=self.tables.using(**tables))
 
@@ -112,7 +118,8 @@ class Campus:
 
     @cached_property
     def registrar_terms(self) -> DataFrame:
-        return terms.registrar_terms(self["registrations"], self["class_sections"])
+        registered = self["registrations"] if self.registrants is None else self._own_registrants
+        return terms.registrar_terms(registered, self["class_sections"])
 
     @cached_property
     def resolved_terms(self) -> DataFrame:
@@ -143,10 +150,18 @@ class Campus:
 
     # From the registrar to the import
 
+    @cached_property
+    def term_registrants(self) -> DataFrame:
+        return extracts.term_registrants(self["registrations"], self["status_codes"])
+
+    @cached_property
+    def _own_registrants(self) -> DataFrame | None:
+        return None if self.registrants is None else self.in_terms(self.registrants)
+
     @cached_property
     def terms_with_students(self) -> DataFrame:
         return extracts.terms_with_students(
-            self["registrations"], self["identities"], self["status_codes"]
+            self["registrations"], self["identities"], self["status_codes"], self._own_registrants
         )
 
     @cached_property
@@ -156,6 +171,7 @@ class Campus:
             self["identities"],
             self["status_codes"],
             self.settings.email_domain,
+            self._own_registrants,
         )
 
     @cached_property

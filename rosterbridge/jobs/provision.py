@@ -110,12 +110,18 @@ def provision(
 ) -> list[TermStatus]:
     """Provision the campus's terms, or every term that the registrar has if it names none."""
     output = workspace.imports()
-    terms = _codes(campus.registrar_terms) if campus.terms is None else campus.terms
+    terms, registrants = campus.terms, None
+    if terms is None:
+        registrants = materialize(campus.term_registrants)
+        terms = _codes(campus.with_registrants(registrants).registrar_terms)
     current = output.current(terms)
     run = _run_for(options, terms, current)
     finished = _finished_by(run, current)
     pending = campus.for_terms(term for term in terms if term not in finished)
     if pending.terms:
+        if registrants is None:
+            registrants = materialize(pending.term_registrants)
+        pending = pending.with_registrants(registrants)
         with_students = _codes(pending.terms_with_students)
         with output.staging() as staging:
             staged = _write_tables(pending.for_terms(with_students), staging)
@@ -124,6 +130,8 @@ def provision(
                 _publish(status, staged, output.of(status.term_code), options, run)
                 finished[status.term_code] = status
                 log.log(logging.ERROR if status.aborted else logging.INFO, "%s", status.message)
+    if registrants is not None:
+        release(registrants)
     return [finished[term] for term in sorted(finished)]
 
 

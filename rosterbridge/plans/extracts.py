@@ -32,36 +32,62 @@ COURSE_KEY = ["subj_code", "crse_numb"]
 ENROLLMENT_KEY = ["term_code", "section_id", "user_id", "role"]
 
 
+def _counted_codes(status_codes: DataFrame) -> DataFrame:
+    counted = status_codes.where((F.col("incl_sect_enrl") == "Y") & has_text("code"))
+    return counted.select(F.col("code").alias("rsts_code"))
+
+
 def counted_registrations(registrations: DataFrame, status_codes: DataFrame) -> DataFrame:
     """The registrations whose status counts towards a section's enrollment."""
-    counted = status_codes.where((F.col("incl_sect_enrl") == "Y") & has_text("code"))
-    codes = counted.select(F.col("code").alias("rsts_code"))
-    return registrations.join(codes, "rsts_code", "left_semi")
+    return registrations.join(_counted_codes(status_codes), "rsts_code", "left_semi")
+
+
+def term_registrants(registrations: DataFrame, status_codes: DataFrame) -> DataFrame:
+    """``(pidm, term_code)``: who has a counted registration in which term.
+
+    The other registrations fall to a null person, whom no join matches, so every term is listed.
+    """
+    codes = _counted_codes(status_codes).withColumn("counted", F.lit(True))
+    person = F.when(F.col("counted"), F.col("pidm")).alias("pidm")
+    return registrations.join(codes, "rsts_code", "left").select(person, "term_code").distinct()
 
 
 def terms_with_students(
-    registrations: DataFrame, identities: DataFrame, status_codes: DataFrame
+    registrations: DataFrame,
+    identities: DataFrame,
+    status_codes: DataFrame,
+    registrants: DataFrame | None = None,
 ) -> DataFrame:
     """The ``term_code`` values that ``students`` has, at a fraction of its cost."""
     people = identities.where(is_current() & has_usable_name()).select("pidm")
-    counted = counted_registrations(registrations, status_codes)
-    return present_in(counted, people).select("term_code").distinct()
+    if registrants is None:
+        registrants = counted_registrations(registrations, status_codes)
+    return present_in(registrants, people).select("term_code").distinct()
 
 
 def students(
-    registrations: DataFrame, identities: DataFrame, status_codes: DataFrame, email_domain: str
+    registrations: DataFrame,
+    identities: DataFrame,
+    status_codes: DataFrame,
+    email_domain: str,
+    registrants: DataFrame | None = None,
 ) -> DataFrame:
     """Each term's registered students, once for each distinct current identity.
 
     The registrar's full-time rule counts a student's credits once per current identity row.
     Summing them per person first and multiplying by the number of rows gives the same total,
     and only the sums are shuffled.
+
+    Given their stored ``term_registrants``, the registrations are read for that rule alone.
     """
     loads = (
         counted_registrations(registrations, status_codes)
         .groupBy("pidm", "term_code")
         .agg(F.sum("credit_hr").alias("credits"))
     )
+    if registrants is not None:
+        # Spark leaves this outer join out, and so the registrations, unless the status is selected.
+        loads = registrants.join(loads, ["pidm", "term_code"], "left")
     named = identities.where(is_current() & has_usable_name()).select(
         "pidm",
         empty_as_null("campus_id").alias("student_id"),

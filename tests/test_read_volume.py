@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rosterbridge.jobs.provision import recorded_statuses
 from rosterbridge.operators.grouping import profile_keys
-from rosterbridge.queries import backfill
+from rosterbridge.queries import backfill, provisioning
 from rosterbridge.sinks.json_files import read_json
-from rosterbridge.sinks.scratch import materialize_by
+from rosterbridge.sinks.scratch import materialize, materialize_by
 from rosterbridge.sources.schemas import SCHEMAS
 from tests.support import (
+    STATUS_CODES,
     TERM,
+    catalog_version,
+    class_section,
     frame,
     identity,
     lms_course,
@@ -116,3 +120,52 @@ def test_a_partitioned_table_is_written_unsorted_and_read_by_its_flag(spark):
     (reading,) = stages_of(spark, stored[0].where("rare").collect)
     assert reading.inputRecords() == 1
     assert materialize_by(table.limit(0), "rare").where("rare").isEmpty()
+
+
+@pytest.mark.parametrize("terms", [None, [TERM]])
+def test_the_export_reads_the_registrations_twice(spark, data_of, terms):
+    data = data_of(
+        status_codes=STATUS_CODES,
+        identities=[identity(pidm, f"U{pidm}") for pidm in PEOPLE],
+        registrations=[registration(pidm, str(section)) for pidm, section in SEATS],
+    )
+    stages = stages_of(spark, lambda: provisioning.export_import_files(spark, data, terms))
+    # The third pass counts the records of the written enrollment file.
+    assert 2 <= sum(stage.inputRecords() for stage in stages) / len(SEATS) < 3.5
+
+
+@pytest.fixture
+def odd_registrar(campus_of):
+    return campus_of(
+        status_codes=STATUS_CODES * 2,
+        identities=[identity(1, "U1"), identity(1, "U1"), identity(2, "U2")],
+        catalog_versions=[catalog_version()],
+        class_sections=[class_section(term=term) for term in ("dropped", "planned")],
+        registrations=[
+            *[registration(1, code=code, credit_hr=3) for code in ("RE", "RE", "DD")],
+            *[registration(2, code=code) for code in ("DD", "", None)],
+            registration(1, code="DD", term="dropped"),
+            registration(1, code=None, term="uncoded"),
+            *[registration(pidm, term="strangers") for pidm in (9, None)],
+        ],
+    )
+
+
+def test_the_export_reports_terms_in_which_nobody_counts(spark, odd_registrar, workspace):
+    written = provisioning.export_import_files(spark, odd_registrar, None, workspace.root.uri)
+    first_field = F.substring_index("csv_record", ",", 1)
+    assert rows(written.withColumn("csv_record", first_field)) == [
+        (TERM, "enrollments.csv", "20262010001"),
+        (TERM, "users.csv", "U1"),
+    ]
+    assert rows(recorded_statuses(workspace), "term_code", "run_status") == [
+        (TERM, "ready"),
+        *[(term, "no_students") for term in ("dropped", "planned", "strangers", "uncoded")],
+    ]
+
+
+def test_stored_registrants_give_the_same_students(odd_registrar):
+    stored = odd_registrar.with_registrants(materialize(odd_registrar.term_registrants))
+    assert rows(stored.students_extract) == rows(odd_registrar.students_extract)
+    assert values(stored.students_extract, "ft_pt_status") == ["F"]
+    assert stored.for_terms(["dropped"]).students_extract.isEmpty()
