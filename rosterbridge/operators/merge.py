Scan each micro-batch less often in stream_tracking_merge

Symptom: stream_tracking_merge computed part of a micro-batch twice and scanned the cached batch four times.
Evidence: On 0.08 GB, two stages raced to fill the cache. The branch for null keys scanned all 1,191,607 cached rows twice, once for the sort's sampling.
Fix: The unresolved rows are written first, which fills the cache in one job. Rows with a null key are added after the sort, by a filter that skips cached blocks without nulls.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 593 -> 572 s, shuffle 2.10 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 4.69 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 2410 -> 2367 s, shuffle 21.72 -> 21.82 GB, spill 0.00 -> 0.00 GB, read 42.21 -> 29.45 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 1 GB of input CPU 559 -> 502 s, shuffle 1.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.53 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ def rows_to_insert(
     keys: Sequence[str],
     order: Sequence[ColumnOrName] = (),
     ranges: int | None = None,
+    sorted_by: str | None = None,
 ) -> DataFrame:
     """What ``MERGE ... WHEN NOT MATCHED THEN INSERT`` would add, in the target's columns.
 
@@ -30,6 +33,9 @@ def rows_to_insert(
     With ``ranges``, the rows come in that many sorted ranges of the keys, and one shuffle serves
     both the merge and the sort. All repeats of a key then go to one task, so a source that may
     hold masses of them should pass through ``group_hot_keys`` first.
+
+    Without ``ranges``, the rows can be ``sorted_by`` a column in a shuffle of their own. Those with
+    a null in their key follow unsorted, so that the sort's sampling does not read the source again.
     """
     # One test on all keys stays above the source's joins, so both branches share their shuffles.
     has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
@@ -45,7 +51,10 @@ def rows_to_insert(
     else:
         firsts = keep_first(source.where(~has_null), keys, order)
         # Both sides now hold one row per key and are partitioned by it, so no key is hot.
-        new = firsts.join(taken, list(keys), "left_anti").unionByName(source.where(has_null))
+        keyed = firsts.join(taken, list(keys), "left_anti")
+        # Spelt out like this, the test lets a cached source skip its blocks without a null.
+        unkeyed = source.where(reduce(or_, map(F.isnull, keys)))
+        new = (keyed.orderBy(sorted_by) if sorted_by else keyed).unionByName(unkeyed)
     given = {name.lower() for name in source.columns}
     return new.select(
         *[

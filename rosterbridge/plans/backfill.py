@@ -168,8 +168,9 @@ def enrollments_to_track(
     trackable = resolved.where(F.col("pidm").isNotNull())
     if places is None:
         source = trackable.select(*TRACKED_ENROLLMENT_KEY, *order)
-        new = rows_to_insert(source, target, TRACKED_ENROLLMENT_KEY, order)
-        return new.orderBy(ENROLLMENT_ORDER)
+        return rows_to_insert(
+            source, target, TRACKED_ENROLLMENT_KEY, order, sorted_by=ENROLLMENT_ORDER
+        )
 
     key = [ENROLLMENT_ORDER, *_PLACE_KEY]
     earliest = partial(keep_first, keys=key, order=order)

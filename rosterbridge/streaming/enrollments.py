@@ -65,6 +65,8 @@ class TrackingMerge(StreamJob):
 
     def ingest(self, batch: DataFrame, change: TableChange) -> None:
         with cached(batch):
+            # This goes first, as the merge's two readers would each start a job to fill the cache.
+            change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
             tracked = change.read(ENROLLMENTS_TABLE)
             if "streamed_inserts" in change.names():
                 ids = batch.select(ENROLLMENT_ORDER)
@@ -72,7 +74,6 @@ class TrackingMerge(StreamJob):
                 tracked = narrowed_to(in_key_ranges(tracked, ids, zone), ids)
             new = backfill.enrollments_to_track(batch, tracked)
             change.append(ENROLLMENTS_TABLE, new, also_to="streamed_inserts")
-            change.append("streamed_unresolved", backfill.unresolved_users(batch).distinct())
 
     def result(self) -> DataFrame:
         return self.read("streamed_inserts")

@@ -10,14 +10,17 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rosterbridge.jobs.provision import recorded_statuses
+from rosterbridge.jobs.tracking import create_tables
 from rosterbridge.operators.grouping import profile_keys
-from rosterbridge.queries import backfill, provisioning
+from rosterbridge.queries import backfill, provisioning, streams
 from rosterbridge.sinks.json_files import read_json
 from rosterbridge.sinks.scratch import materialize, materialize_by
 from rosterbridge.sources.schemas import SCHEMAS
+from rosterbridge.streaming.enrollments import TrackingMerge
 from tests.support import (
     STATUS_CODES,
     TERM,
+    at,
     catalog_version,
     class_section,
     frame,
@@ -169,3 +172,45 @@ def test_stored_registrants_give_the_same_students(odd_registrar):
     assert rows(stored.students_extract) == rows(odd_registrar.students_extract)
     assert values(stored.students_extract, "ft_pt_status") == ["F"]
     assert stored.for_terms(["dropped"]).students_extract.isEmpty()
+
+
+@pytest.fixture
+def one_section(campus_of):
+    """A campus with the given LMS enrollments in one section, and the given ids tracked."""
+    place = {"kind": "enrollment", "term": TERM, "crn": "10001", "course_id": 10, "section_id": 100}
+    return lambda listed, tracked: campus_of(
+        identities=[identity(1, "U1"), identity(2, "U2")],
+        lms_terms=[lms_term()],
+        lms_courses=[lms_course(10)],
+        lms_sections=[lms_section(100, 10, "20262010001")],
+        lms_enrollments=listed,
+        tracking_rows=[{**place, "enrollment_id": number} for number in tracked],
+    )
+
+
+def test_a_batch_is_cached_once_and_read_three_times(spark, one_section, workspace, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Stages count the blocks that they read from a cache, so each block holds one row.
+    set_conf({"spark.sql.inMemoryColumnarStorage.batchSize": "1"})
+    campus = one_section([lms_enrollment(n, 10, 100, "U1") for n in range(1000)], range(900))
+    batch = materialize(campus.resolved_enrollments)
+    with create_tables(campus, workspace).changing() as change:
+        stages = stages_of(spark, lambda: TrackingMerge(campus, workspace).ingest(batch, change))
+    reads = sorted(stage.inputRecords() for stage in stages if stage.inputRecords())
+    # The tracked keys; and the batch for the cache, the unresolved, the merge and the null keys.
+    assert reads == [900, 1000, 1000, 1000, 1000]
+
+
+def test_the_stream_inserts_a_repeat_once_but_every_null_id(spark, one_section, workspace):
+    listed = [
+        lms_enrollment(1, 10, 100, "U1"),
+        lms_enrollment(2, 10, 100, "U1", updated_at=at(days=1)),
+        lms_enrollment(2, 10, 100, "U2"),
+        lms_enrollment(3, 10, 100, "U1", id=None),
+        lms_enrollment(4, 10, 100, None),
+    ]
+    campus = one_section(listed * 2, [1, 1, None])
+    inserted = streams.stream_tracking_merge(spark, campus, workspace.root.uri)
+    assert rows(inserted, "enrollment_id", "pidm") == [(None, 1), (None, 1), (2, 2)]
+    unresolved = workspace.tracking().read("streamed_unresolved")
+    assert rows(unresolved, "enrollment_id", "reason") == [(4, "no_id")]
